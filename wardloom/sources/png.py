@@ -1,0 +1,43 @@
+"""Decoding plain grey PNG pictures without an imaging library."""
+
+import struct
+import zlib
+
+import numpy as np
+
+_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# Bit depth, colour type, compression, filter method and interlacing of a plain 8-bit grey picture.
+_PLAIN_GREY = (8, 0, 0, 0, 0)
+
+
+def decode_grey_png(content: bytes) -> np.ndarray | None:
+    """The pixel rows of a complete 8-bit grey PNG without interlacing or row filters, else None."""
+    try:
+        chunks = _chunks(content)
+        width, height, *layout = struct.unpack(">IIBBBBB", chunks[0][1])
+        size = height * (width + 1)
+        inflater = zlib.decompressobj()
+        raw = inflater.decompress(b"".join(body for kind, body in chunks if kind == b"IDAT"), size + 1)
+    except (ValueError, OverflowError, struct.error, zlib.error):
+        return None
+    if chunks[0][0] != b"IHDR" or tuple(layout) != _PLAIN_GREY or not width or not height:
+        return None
+    if len(raw) != size or not inflater.eof:
+        return None
+    rows = np.frombuffer(raw, np.uint8).reshape(height, width + 1)
+    return None if rows[:, 0].any() else rows[:, 1:]
+
+
+def _chunks(content: bytes) -> list[tuple[bytes, bytes]]:
+    """Kind and body of every chunk up to the closing one."""
+    if not content.startswith(_SIGNATURE):
+        raise ValueError("not a PNG")
+    chunks, start = [], len(_SIGNATURE)
+    while not chunks or chunks[-1][0] != b"IEND":
+        length, kind = struct.unpack_from(">I4s", content, start)
+        body, checksum = struct.unpack_from(f">{length}sI", content, start + 8)
+        if zlib.crc32(kind + body) != checksum:
+            raise ValueError("damaged chunk")
+        chunks.append((kind, body))
+        start += length + 12
+    return chunks
