@@ -36,7 +36,9 @@ def finite_sql(value: str) -> str:
 
 def double_sql(value: float | None) -> str:
     """A double literal that keeps every digit."""
-    return "double(null)" if value is None else f"double('{float(value)!r}')"
+    if is_finite_number(value):
+        return f"({float(value)!r}d)"
+    return "double(null)" if value is None else f"double('{value}')"
 
 
 def box_cox_sql(value: str, power: float | None = BOX_COX_LAMBDA) -> str:

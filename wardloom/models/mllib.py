@@ -16,6 +16,9 @@ from wardloom.models.base import TARGET, VECTOR, Classifier, Trainer, TrainingSe
 
 # The greatest depth that MLlib's trees support.
 MAX_TREE_DEPTH = 30
+# A model is sent to every task, and fully grown trees gain leaves with every noisy row. So a leaf
+# must hold at least such a share of the rows that a whole model stays below this many leaves.
+MAX_LEAVES = 800_000
 FOREST_SIZE = 100
 BOOSTING_STAGES, BOOSTING_DEPTH, BOOSTING_RATE = 100, 3, 0.1
 
@@ -73,15 +76,13 @@ def as_trainer(estimator: Estimator) -> Trainer:
 
 
 def train_tree(data: TrainingSet) -> MllibClassifier:
-    """One Gini tree, grown as deep as MLlib allows."""
-    return fit_estimator(DecisionTreeClassifier(impurity="gini", maxDepth=MAX_TREE_DEPTH, seed=DEFAULT_SEED), data)
+    """One deep Gini tree."""
+    return fit_estimator(DecisionTreeClassifier(**_deep_trees(1)), data)
 
 
 def train_forest(data: TrainingSet) -> MllibClassifier:
     """A random forest of deep Gini trees, each split choosing among the square root of the inputs."""
-    forest = RandomForestClassifier(
-        numTrees=FOREST_SIZE, impurity="gini", featureSubsetStrategy="sqrt", maxDepth=MAX_TREE_DEPTH, seed=DEFAULT_SEED
-    )
+    forest = RandomForestClassifier(numTrees=FOREST_SIZE, featureSubsetStrategy="sqrt", **_deep_trees(FOREST_SIZE))
     return fit_estimator(forest, data)
 
 
@@ -91,3 +92,13 @@ def train_boosting(data: TrainingSet) -> MllibClassifier:
         maxIter=BOOSTING_STAGES, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, lossType="logistic", seed=DEFAULT_SEED
     )
     return fit_estimator(boosting, data)
+
+
+def _deep_trees(n_trees: int) -> dict[str, Any]:
+    return {
+        "impurity": "gini",
+        "maxDepth": MAX_TREE_DEPTH,
+        "minWeightFractionPerNode": n_trees / MAX_LEAVES,
+        "cacheNodeIds": True,  # Otherwise every pass walks each row down from the root again.
+        "seed": DEFAULT_SEED,
+    }

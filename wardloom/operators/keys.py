@@ -11,17 +11,17 @@ SALTS = 1024
 
 
 def small_copy(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """A copy of `df` marked for broadcast, or None if it is too large for that."""
+    """An in-memory copy of `df` that is safe to broadcast, or None if it is too large for that."""
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
         return None
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return df.sparkSession.createDataFrame(head, df.schema)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """`df` marked for broadcast if it is small enough, and otherwise left to a shuffle join."""
     copy = small_copy(df, max_rows)
-    return df if copy is None else copy
+    return df if copy is None else F.broadcast(copy)
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
@@ -45,7 +45,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     saves shuffling the table. For a large batch the table is returned whole.
     """
     keys = small_copy(batch.select(*key))
-    return table if keys is None else table.join(keys, list(key), "left_semi")
+    return table if keys is None else table.join(F.broadcast(keys), list(key), "left_semi")
 
 
 def attach_by_key(rows: DataFrame, facts: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

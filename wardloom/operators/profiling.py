@@ -4,7 +4,7 @@ Columns are turned into rows first. One small aggregation then serves any number
 single scan, and it is combined within each task before anything is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from wardloom.session import local_frame, materialize, union_all
 NUMERIC, CATEGORICAL = "numeric", "categorical"
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# 2^14 registers give a standard error below 1%.
-_SKETCH_BITS = 14
+# These sizes give a standard error below 1% for distinct counts, and below 0.01% for ranks.
+_HLL_BITS = 14
+_KLL_SIZE = 16_384
 
 
 def column_kinds(df: DataFrame) -> dict[str, str]:
@@ -39,6 +40,12 @@ def name_at(columns: Sequence[str], position: str = "position") -> Column:
     return F.get(F.lit(list(columns)).cast("array<string>"), F.col(position))
 
 
+def for_every_feature(statistics: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The statistics, with a row of `n` 0 for each feature that has none because the table is empty."""
+    listed = local_frame(statistics.sparkSession, ({"feature": name} for name in features), "feature string")
+    return listed.join(statistics, "feature", "left").fillna(0, ["n"])
+
+
 def column_moments(df: DataFrame, columns: Sequence[str], label: str, box_cox: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample sd and Pearson r with the label, for each numeric column.
 
@@ -108,23 +115,23 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    return summary.select(name_at(columns).alias("feature"), "n", "mean", "sd", "min_value", *QUARTILES, "max_value")
+    named = summary.select(name_at(columns).alias("feature"), "n", "mean", "sd", "min_value", *QUARTILES, "max_value")
+    return for_every_feature(named, columns)
 
 
-def describe_approx(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Exact count and extremes, and quartiles whose rank is off by at most `rank_error` * n."""
-    summary = (
-        _numeric_cells(df, columns)
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("n"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", list(QUARTILES.values()), int(1 / rank_error)).alias("quartiles"),
-            F.max("value").alias("max_value"),
-        )
+def describe_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact count and extremes, and quartiles from a KLL sketch: values whose rank is off by far below 0.1%."""
+
+    def summarise(value: str) -> dict[str, str]:
+        sketch = f"kll_sketch_agg_double({value}, {_KLL_SIZE})"
+        return {"n": f"count({value})", "min_value": f"min({value})", "max_value": f"max({value})", "sketch": sketch}
+
+    values = {name: finite_sql(f"double({quoted(name)})") for name in columns}
+    quartiles = (
+        f"if(n > 0, kll_sketch_get_quantile_double(sketch, {share}d), null) AS {name}"
+        for name, share in QUARTILES.items()
     )
-    quartiles = (F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES))
-    return summary.select(name_at(columns).alias("feature"), "n", "min_value", *quartiles, "max_value")
+    return _sketch_columns(df, values, summarise).selectExpr("name AS feature", "n", "min_value", *quartiles, "max_value")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -141,17 +148,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
-    """Each column's kind, exact missing values and a HyperLogLog estimate of its distinct values."""
-    missing = F.col("value").isNull()
-    sketch = F.hll_sketch_agg(F.when(~missing, F.xxhash64("value")), _SKETCH_BITS)
-    estimate = F.hll_sketch_estimate(sketch) + F.bool_or(missing).cast("bigint")
-    profile = union_all(
-        values.groupBy("position")
-        .agg(F.count_if(missing).alias("n_missing"), estimate.alias("approx_distinct"))
-        .select(name_at(columns).alias("column_name"), "n_missing", "approx_distinct")
-        for columns, values in _cells_by_type(df)
+    """Each column's exact missing values, and a HyperLogLog estimate of its distinct ones, missing included."""
+
+    def hashed(name: str, sql_type: str) -> str:
+        value = finite_sql(quoted(name)) if sql_type in ("double", "float") else quoted(name)
+        return f"if({value} IS NULL, null, xxhash64({quoted(name)}))"
+
+    def summarise(value: str) -> dict[str, str]:
+        return {"n_missing": f"count(*) - count({value})", "sketch": f"hll_sketch_agg({value}, {_HLL_BITS})"}
+
+    return _sketch_columns(df, {name: hashed(name, sql_type) for name, sql_type in df.dtypes}, summarise).selectExpr(
+        "name AS column_name", "n_missing", "hll_sketch_estimate(sketch) + least(n_missing, 1) AS approx_distinct"
     )
-    return _for_every_column(df, profile)
 
 
 def class_balance(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -191,6 +199,21 @@ def discover_schema(df: DataFrame, source: str, by: str) -> DataFrame:
     )
 
 
+def _sketch_columns(df: DataFrame, values: Mapping[str, str], summarise: Callable[[str], dict[str, str]]) -> DataFrame:
+    """One row per `name` with the aggregates of its value.
+
+    Sketches are objects outside generated code, and looking one up per cell would cost more than
+    updating it. So here the columns stay side by side, and only the result is turned into rows.
+    """
+    rows = (
+        f"struct({', '.join(f'{aggregate} AS {field}' for field, aggregate in summarise(f'x{index}').items())})"
+        for index in range(len(values))
+    )
+    wide = df.selectExpr(*(f"{value} AS x{index}" for index, value in enumerate(values.values())))
+    summaries = wide.selectExpr(f"array({', '.join(rows)}) AS summaries").selectExpr("posexplode(summaries)")
+    return summaries.select(name_at(list(values), "pos").alias("name"), "col.*")
+
+
 def _numeric_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells(df, columns, "double").selectExpr("position", f"{finite_sql('value')} AS value")
 

@@ -11,13 +11,14 @@ from wardloom.functions.payloads import decode_base64
 from wardloom.operators.keys import first_per_key
 from wardloom.operators.label_files import LABEL_SUFFIX, detected_label_text, drawn_label_files, pair_with_labels
 from wardloom.operators.messages import IMAGE, on_topic, open_image_messages
+from wardloom.operators.ordering import number_rows
 from wardloom.operators.registry import next_version, of_use_case
-from wardloom.operators.review import CORRECT, first_verdicts
+from wardloom.operators.review import CORRECT, detection_answer, first_verdicts
 from wardloom.operators.sampling import TRAIN, train_test_split
 from wardloom.plans.datasets import record_version, version_folder
-from wardloom.session import cached, spread, union_all
+from wardloom.session import cached, deal_out, spread, union_all
 from wardloom.sources.archives import ANY_NAME, TOP_LEVEL, read_members, rejected, usable
-from wardloom.sources.file_tree import scan_files
+from wardloom.sources.file_tree import scan_files, write_files
 from wardloom.sources.tables import Table
 from wardloom.sources.workspace import Workspace
 from wardloom.use_cases import DETECTION
@@ -56,7 +57,26 @@ def build_picture_dataset(workspace: Workspace, archives: DataFrame) -> DataFram
         return _archived_pictures(workspace).replace(train_test_split(pairs, "image_name"))
 
 
-def harvest_confirmed(workspace: Workspace, verdicts: DataFrame, messages: DataFrame, images: DataFrame) -> DataFrame:
+def sent_uploads(messages: DataFrame, images: DataFrame) -> DataFrame:
+    """Each upload's `uid`, `message_id`, `image` bytes and predicted `label` text, from a message backlog.
+
+    These are the columns that the detection stream keeps for the uploads it handles itself.
+    """
+    sent = open_image_messages(spread(on_topic(messages, IMAGE))).where("reason IS NULL")
+    firsts = first_per_key(sent.select("uid", "message_id", "image"), ["uid"], ["message_id"])
+    labels = images.select("uid", detected_label_text().alias("label"))
+    return firsts.withColumn("image", decode_base64(F.col("image"))).join(labels, "uid", "left")
+
+
+def write_picture_queue(workspace: Workspace, uploads: DataFrame) -> DataFrame:
+    """Replace and return the queue of unreviewed detections with their pictures, in upload order."""
+    unreviewed = of_use_case(workspace.predictions.read(), DETECTION).where(detection_answer().isNull())
+    queue = number_rows(uploads.join(unreviewed.select("uid", "prediction"), "uid"), ["message_id"], "queue_position")
+    schema = "uid string, queue_position bigint, prediction int, image binary, label string"
+    return workspace.table("picture_review_queue", schema).replace(queue)
+
+
+def harvest_confirmed(workspace: Workspace, verdicts: DataFrame, uploads: DataFrame) -> DataFrame:
     """Add each approved upload to the training split, and return those that were new.
 
     The picture keeps its original bytes, and the boxes that were approved become its label file.
@@ -66,19 +86,12 @@ def harvest_confirmed(workspace: Workspace, verdicts: DataFrame, messages: DataF
         .where(F.col("verdict") == CORRECT)
         .join(workspace.predictions.read(), schemas.RECORD_KEY, "left_semi")
     )
-    sent = open_image_messages(spread(on_topic(messages, IMAGE))).where("reason IS NULL")
-    uploads = first_per_key(sent.select("uid", "message_id", "image"), ["uid"], ["message_id"])
-    labels = images.select("uid", detected_label_text().alias("label"))
-    pictures = (
-        uploads.join(approved, "uid", "left_semi")
-        .join(labels, "uid", "left")
-        .select(
-            F.concat("uid", F.lit(".jpg")).alias("image_name"),
-            decode_base64(F.col("image")).alias("image"),
-            F.when(F.col("label").isNotNull(), F.concat("uid", F.lit(LABEL_SUFFIX))).alias("label_name"),
-            "label",
-            F.lit(TRAIN).alias("split"),
-        )
+    pictures = uploads.join(approved, "uid", "left_semi").select(
+        F.concat("uid", F.lit(".jpg")).alias("image_name"),
+        "image",
+        F.when(F.col("label").isNotNull(), F.concat("uid", F.lit(LABEL_SUFFIX))).alias("label_name"),
+        "label",
+        F.lit(TRAIN).alias("split"),
     )
     return _harvested_pictures(workspace).insert_new(pictures)
 
@@ -88,6 +101,17 @@ def labelled_pictures(workspace: Workspace) -> DataFrame:
     return union_all([_archived_pictures(workspace).read(), _harvested_pictures(workspace).read()])
 
 
+def export_pictures(pictures: DataFrame, root: str) -> int:
+    """Write a dataset as `<split>/images/` and `<split>/labels/` for an outside trainer, and count the files."""
+
+    def files_of(column: str) -> DataFrame:
+        path = F.concat_ws("/", "split", F.lit(f"{column}s"), f"{column}_name")
+        return pictures.where(F.isnotnull(column)).select(path.alias("relative_path"), F.col(column).alias("content"))
+
+    shared_once = files_of("label").dropDuplicates(["relative_path"])
+    return write_files(deal_out(files_of("image").union(shared_once)), root)
+
+
 def fetch_pictures(workspace: Workspace, root: str) -> DataFrame:
     """Copy the pictures and label files under `root` into the next detection version, and return them."""
     version = next_version(workspace.versions.read(), DETECTION)

@@ -9,7 +9,7 @@ from wardloom.operators import correlation, fitting, profiling, sampling
 from wardloom.operators.fitting import Constant, RecipeRules, fit_recipe
 from wardloom.operators.review import labelled_rows
 from wardloom.schemas import CONNECTION_RECORD, ddl
-from wardloom.session import local_frame, spread, union_all
+from wardloom.session import union_all
 from wardloom.sources.exports import Exports
 from wardloom.sources.workspace import Workspace
 from wardloom.use_cases import INTRUSION, MALWARE, PHISHING, TabularUseCase
@@ -26,7 +26,8 @@ EXECUTABLE_MATRIX_RULES = RecipeRules(
 )
 URL_SCAN_MATRIX_RULES = RecipeRules(constant=Constant.PREPARED_VALUES, min_label_r=0.1, undefined_r_is_weak=True)
 
-_RAW_TABLES = ("connections", "executables", "url_scans")
+RAW_TABLES = {"connections": INTRUSION, "executables": MALWARE, "url_scans": PHISHING}
+
 _NUMERIC_CONNECTION_FEATURES = [name for name, sql_type in INTRUSION.features.items() if sql_type != "string"]
 
 
@@ -47,7 +48,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every raw column's distinct values that shuffles only sketches."""
-    return _over_raw_tables(Exports(spark, data_dir), profiling.approx_distinct_counts).drop("kind")
+    return _over_raw_tables(Exports(spark, data_dir), profiling.approx_distinct_counts)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +57,23 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_balance(labelled, "outcome", by=["use_case"])
 
 
+def raw_target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each attack name or status occurs in the raw tables, which also reveals misspelt ones."""
+    exports = Exports(spark, data_dir)
+    targets = union_all(
+        exports.read(name).select(F.lit(name).alias("table_name"), F.col(use_case.target).cast("string").alias("target"))
+        for name, use_case in RAW_TABLES.items()
+    )
+    return profiling.class_balance(targets, "target", by=["table_name"])
+
+
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page feature's correlation with the label, and whether that is strong enough to keep it."""
     features = list(PHISHING.features)
     moments = profiling.column_moments(labelled_raw(spark, data_dir, "url_scans", PHISHING), features, "label")
-    listed = local_frame(spark, ({"feature": name} for name in features), "feature string")
-    return listed.join(moments, "feature", "left").select(
+    return profiling.for_every_feature(moments, features).select(
         "feature",
-        F.coalesce("n", F.lit(0)).alias("n"),
+        "n",
         F.col("label_r").alias("r"),
         F.coalesce(F.abs("label_r") > PHISHING.rules.min_label_r, F.lit(False)).alias("selected"),
     )
@@ -125,7 +135,7 @@ def labelled_raw(spark: SparkSession, data_dir: str, table: str, use_case: Tabul
 
 def _over_raw_tables(exports: Exports, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_all(
-        profile(exports.read(name).drop("line_id")).select(F.lit(name).alias("table_name"), "*") for name in _RAW_TABLES
+        profile(exports.read(name).drop("line_id")).select(F.lit(name).alias("table_name"), "*") for name in RAW_TABLES
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.plans.scoring import SCORED, active_models
+from wardloom.queries.exploration import RAW_TABLES
 from wardloom.schemas import RECORD_KEY
 from wardloom.session import union_all
 from wardloom.sources.exports import Exports
@@ -14,7 +15,7 @@ from wardloom.streaming import consumers, feedback, producers, replay
 from wardloom.streaming.awaiting import FeatureWait
 from wardloom.streaming.runner import finish
 from wardloom.streaming.topics import FolderBroker
-from wardloom.use_cases import INTRUSION, MALWARE, MULTICLASS, PHISHING
+from wardloom.use_cases import MULTICLASS
 
 REPLAY_BATCHES, SMALLEST_REPLAY_BATCH = 8, 3
 
@@ -27,14 +28,13 @@ def publish_record_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = exports.working_copy(*_MODEL_TABLES)
     broker = FolderBroker(spark, workspace.path("topics"))
     recipes = {name: active.model.recipe for name, active in active_models(workspace).items()}
-    sources = {"connections": INTRUSION, "executables": MALWARE, "url_scans": PHISHING}
     streams = [
         producers.publish_records(workspace, use_case, exports.stream(table), recipes[use_case.name], broker)
-        for table, use_case in sources.items()
+        for table, use_case in RAW_TABLES.items()
         if use_case.name in recipes
     ]
     finish(*streams)
-    return union_all(producers.sent_records(workspace, use_case).read() for use_case in sources.values())
+    return union_all(producers.sent_records(workspace, use_case).read() for use_case in RAW_TABLES.values())
 
 
 def publish_zipped_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from wardloom.operators.label_files import BOX_FIELDS
 from wardloom.plans import detector, pictures
 from wardloom.sources.archives import LABEL_FILES, read_members, usable
 from wardloom.sources.exports import Exports
+from wardloom.sources.file_tree import scan_files
 from wardloom.sources.workspace import Workspace
 from wardloom.streaming import consumers, producers
 from wardloom.streaming.runner import finish
@@ -29,17 +30,34 @@ def build_image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("image_name", "label_name", *digests, "split")
 
 
+def export_image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the split picture dataset as the file tree that detector trainers read, and list its files."""
+    workspace = Workspace.scratch(spark)
+    root = workspace.path("picture_tree")
+    pictures.export_pictures(pictures.build_picture_dataset(workspace, _archives(spark, data_dir)), root)
+    written = scan_files(spark, root, pictures.STORED_EXTENSIONS)
+    return written.select("relative_path", _size("content"), _digest("content", "sha256"))
+
+
+def detection_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unreviewed detections whose picture is at hand, in upload order."""
+    exports = Exports(spark, data_dir)
+    uploads = pictures.sent_uploads(exports.read("messages"), exports.read("images"))
+    queue = pictures.write_picture_queue(exports.working_copy("predictions"), uploads)
+    return queue.select("uid", "queue_position", "prediction", _digest("image", "sha256"), _n_label_lines())
+
+
 def harvest_confirmed_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the uploads whose detection was approved to the training split, and list them."""
     exports = Exports(spark, data_dir)
-    sources = map(exports.read, ("verdicts", "messages", "images"))
-    return pictures.harvest_confirmed(exports.working_copy("predictions"), *sources).select(
+    uploads = pictures.sent_uploads(exports.read("messages"), exports.read("images"))
+    return pictures.harvest_confirmed(exports.working_copy("predictions"), exports.read("verdicts"), uploads).select(
         F.regexp_replace("image_name", r"\.jpg\z", "").alias("uid"),
         "image_name",
         _size("image"),
         _digest("image", "sha256"),
         "label_name",
-        F.coalesce(F.array_size(F.split(F.col("label").cast("string"), "\n")), F.lit(0)).alias("n_boxes"),
+        _n_label_lines(),
     )
 
 
@@ -123,5 +141,9 @@ def _digest(content: str, name: str) -> Column:
     return F.sha2(content, 256).alias(name)
 
 
+def _n_label_lines() -> Column:
+    return F.coalesce(F.array_size(F.split(F.col("label").cast("string"), "\n")), F.lit(0)).alias("n_boxes")
+
+
 def _first_box() -> list[Column]:
     return [F.get("detected", 0)[corner].cast("int").alias(corner) for corner in ("x1", "y1", "x2", "y2")]

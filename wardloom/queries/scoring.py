@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators.neighbours import APPROXIMATE, EXACT
-from wardloom.plans.scoring import apply_newest_recipes, compare_models, linear_models, score_batch
+from wardloom.plans.comparison import compare_models
+from wardloom.plans.scoring import apply_newest_recipes, linear_models, score_batch
 from wardloom.plans.triage import suggest_by_naive_bayes, suggest_by_neighbours
 from wardloom.sources.exports import Exports
 from wardloom.use_cases import INTRUSION, MULTICLASS, PHISHING

@@ -22,6 +22,7 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -94,9 +95,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits but costly rows. Large scans pass as is."""
+    """Give every core a share of a small scan whose rows are costly to process.
+
+    After a filter, most of its few splits may be empty. A scan with more splits than cores passes as is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def deal_out(df: DataFrame) -> DataFrame:

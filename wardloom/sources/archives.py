@@ -36,6 +36,8 @@ BLOCK_BYTES = 2**16
 
 _MEMBERS = "archive_id bigint, file_name string, member_name string, content binary, reason string"
 _TEXT_BLOCKS = "archive_id bigint, header string, first_line_no bigint, text string, reason string"
+# A field up to its comma: quoted, opened by a quote that the line never closes, or plain.
+_CSV_FIELD = r'(?s)((?:"[^"]*+")++[^,]*+|".*|[^,]*+),'
 _BATCH_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 1024
 _UNPACK_ERRORS = (
@@ -110,7 +112,7 @@ def rejected(unpacked: DataFrame) -> DataFrame:
 
 def _csv_fields(line: Column) -> Column:
     """Split at commas outside double quotes. Most lines have no quotes and take the cheap way."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'((?:"[^"]*+")++[^,]*+|[^,]*+),'))
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
     unquoted = F.transform(
         raw,
         lambda field: F.when(

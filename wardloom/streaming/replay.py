@@ -1,6 +1,6 @@
 """Forwarding a backlog of messages at a pace that consumers can take."""
 
-import time
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def throttled_replay(
                 if f"{tag}-{number}" in sent:
                     continue
                 if batches_before + number > 1:
-                    time.sleep(pause_seconds)
+                    sleep(pause_seconds)
                 batch = ranked.where(F.col("place").between(skipped + 1, skipped + batch_limit))
                 sink.append(batch.withColumn("batch_no", F.lit(batches_before + number)), f"{tag}-{number}")
 
