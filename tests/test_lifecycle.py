@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import SMALL, TINY, dicts, frame, run_sql, tuples
+from tests.support import SMALL, TINY, dicts, exported_rows, frame, run_sql, tuples
 from wardloom import schemas
 from wardloom.models import candidates
 from wardloom.plans import datasets, promotion, retraining, scoring, training
@@ -155,4 +155,7 @@ def test_the_feedback_loop_trains_on_the_new_labels(spark):
 def test_a_bootstrapped_use_case_scores_its_stream(spark):
     rows = dicts(lifecycle.bootstrap_use_case(spark, TINY))
     assert len({(row["data_version"], row["model_name"]) for row in rows}) == 1
-    assert sum(row["prediction"] == row["sent_label"] for row in rows) >= 0.85 * len(rows)
+    payloads = {message["message_id"]: message["payload"] for message in exported_rows(TINY, "messages")}
+    assert all(None in json.loads(payloads[row["message_id"]]).values() for row in rows if row["prediction"] is None)
+    compared = [row for row in rows if None not in (row["prediction"], row["sent_label"])]
+    assert sum(row["prediction"] == row["sent_label"] for row in compared) >= 0.85 * len(compared) > 0

@@ -8,7 +8,7 @@ from wardloom.operators.keys import first_per_key, narrowed_to, without_existing
 from wardloom.operators.review import CORRECT, INCORRECT, review_tally
 from wardloom.operators.signals import SIGNALS, Counters, feedback_signals
 from wardloom.schemas import RECORD_KEY
-from wardloom.session import cached, local_frame
+from wardloom.session import cached, checkpoint, local_frame
 from wardloom.sources.tables import Table
 from wardloom.sources.workspace import Workspace
 from wardloom.streaming.runner import start
@@ -32,7 +32,12 @@ def tally_reviews(workspace: Workspace, verdicts: DataFrame, every: str | None =
 
     A repeated delivery may come at any time, so the ids seen stay in stream state for good.
     """
-    return start(workspace, "tally", review_tally(verdicts), review_totals(workspace).replace, every, "complete")
+
+    def publish(totals: DataFrame, tag: str) -> None:
+        # Computing the batch is what saves its state, so that must happen even if the write is skipped.
+        review_totals(workspace).replace(checkpoint(totals).coalesce(1), tag)
+
+    return start(workspace, "tally", review_tally(verdicts), publish, every, output_mode="complete")
 
 
 def signal_retraining(workspace: Workspace, verdicts: DataFrame, every: str | None = None) -> StreamingQuery:
