@@ -7,8 +7,10 @@ import struct
 import warnings
 import zipfile
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from statistics import fmean
 from typing import Any
 
 import duckdb
@@ -39,6 +41,12 @@ def run_sql(data_dir: str, sql: str) -> list[dict[str, Any]]:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def run_side_by_side(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> dict[str, Future]:
+    """The rows or the error of each query by name. On small tables a query alone leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {query.__name__: pool.submit(lambda run: dicts(run(spark, data_dir)), query) for query in queries}
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A DataFrame of tuples. Columns beyond the end of a tuple are null."""
     names = parse_schema(schema).names
@@ -54,6 +62,10 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, df.select(*(columns or df.columns)).collect()), key=_sort_key)
 
 
+def accuracy(rows: Iterable[dict[str, Any]]) -> float:
+    return fmean(row["label"] == row["prediction"] for row in rows)
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
     """Compare rows in any order: floats to nine digits, and all else exactly."""
     rows = dicts(actual) if isinstance(actual, DataFrame) else actual

@@ -17,7 +17,8 @@ def test_load_train_serve_review_and_retrain(spark, workspace, tmp_path, capsys)
     def active_versions():
         return tuples(workspace.registry.read().where("in_use"), "data_version")
 
-    pd.read_parquet(f"{SMALL}/url_scans.parquet", dtype_backend="pyarrow").iloc[:, 1:].to_csv(tmp_path / "a.csv", index=False)
+    scans = pd.read_parquet(f"{SMALL}/url_scans.parquet", dtype_backend="pyarrow")
+    scans.drop(columns="line_id").to_csv(tmp_path / "a.csv", index=False)
     run("load", "phishing", tmp_path / "a.csv")
     assert "lrc" in run("retrain", "phishing", "--candidates", "lrc")
     assert "lrc" not in run("retrain", "phishing", "--candidates", "lrc")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import SMALL, TINY, dicts, exported_rows, frame, run_sql, tuples
+from tests.support import SMALL, TINY, dicts, exported_rows, frame, run_side_by_side, run_sql, tuples
 from wardloom import schemas
 from wardloom.models import candidates
 from wardloom.plans import datasets, promotion, retraining, scoring, training
@@ -81,6 +81,13 @@ def test_a_cycle_that_stops_at_every_step_still_runs_once(spark, toy, monkeypatc
     assert tuples(scored, "line_id", "status", "prediction") == [(1, "scored", 1), (2, "missing_input", None)]
 
 
+def test_a_label_that_is_no_class_is_not_learnt(spark, toy):
+    toy.features.append(frame(spark, schemas.FEATURE_STORE, [("stray", TOY.name, '{"signal": 1, "kind": "a"}', 5)]))
+    dataset, _ = datasets.publish_dataset(toy, TOY)
+    assert dataset.n_rows == 61
+    assert dataset.examples("train").count() + dataset.examples("test").count() == 60
+
+
 def test_an_experiment_records_nothing(toy):
     for _ in range(2):
         (result,) = dicts(training.run_experiment(toy, TOY, ["gnb"]))
@@ -114,10 +121,19 @@ def test_gates_alerts_and_rollback(spark, workspace):
     assert tuples(scoring.score_batch(workspace, MALWARE, spark.range(1), "id"), "status") == [("no_model",)]
 
 
-@pytest.mark.parametrize(("name", "n_candidates"), [("intrusion", 3), ("malware", 7), ("phishing", 7), ("multiclass", 4)])
-def test_retraining_promotes_the_most_accurate_candidate(spark, name, n_candidates):
+@pytest.fixture(scope="module")
+def results(spark):
+    cycles = [query for name, query in vars(lifecycle).items() if name.startswith("retrain_")]
+    others = [lifecycle.train_and_register_candidates, lifecycle.run_experiment, lifecycle.relabel_retrain_rescore]
+    return run_side_by_side(spark, SMALL, cycles + others)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_candidates"), [("intrusion", 3), ("malware", 7), ("phishing", 7), ("multiclass", 4)]
+)
+def test_retraining_promotes_the_most_accurate_candidate(results, name, n_candidates):
     published = run_sql(SMALL, duckdb_sql(f"publish_{name}_dataset"))[0]
-    rows = dicts(getattr(lifecycle, f"retrain_{name}")(spark, SMALL))
+    rows = results[f"retrain_{name}"].result()
     assert len(rows) == n_candidates
     assert {(row["data_version"], row["n_rows"]) for row in rows} == {(published["data_version"], published["n_rows"])}
     best = min(rows, key=lambda row: (-row["accuracy"], row["model_name"]))
@@ -126,24 +142,24 @@ def test_retraining_promotes_the_most_accurate_candidate(spark, name, n_candidat
     assert len({row.get("n_test") or row["tp"] + row["fp"] + row["fn"] + row["tn"] for row in rows}) == 1
 
 
-def test_the_training_step_adds_three_rows_that_are_not_in_use(spark):
-    rows = dicts(lifecycle.train_and_register_candidates(spark, SMALL))
+def test_the_training_step_adds_three_rows_that_are_not_in_use(results):
+    rows = results["train_and_register_candidates"].result()
     new = [row for row in rows if row["is_new"]]
     assert sorted(row["model_name"] for row in new) == ["dtc", "lrc", "rfc"]
     assert all(row["accuracy"] >= 0.85 and not row["in_use"] for row in new)
     assert len(rows) - 3 == len(run_sql(SMALL, "SELECT 1 FROM model_registry WHERE use_case = 'intrusion'"))
 
 
-def test_the_experiment_scores_follow_from_their_counts(spark):
-    for row in dicts(lifecycle.run_experiment(spark, SMALL)):
+def test_the_experiment_scores_follow_from_their_counts(results):
+    for row in results["run_experiment"].result():
         tp, fp, fn, tn = (row[name] for name in ("tp", "fp", "fn", "tn"))
         assert row["accuracy"] == (tp + tn) / (tp + fp + fn + tn) >= 0.85
         assert row["f1"] == 2 * tp / (2 * tp + fp + fn)
 
 
-def test_the_feedback_loop_trains_on_the_new_labels(spark):
+def test_the_feedback_loop_trains_on_the_new_labels(results):
     merged = [row for row in run_sql(SMALL, duckdb_sql("apply_verdicts")) if row["use_case"] == "phishing"]
-    rows = dicts(lifecycle.relabel_retrain_rescore(spark, SMALL))
+    rows = results["relabel_retrain_rescore"].result()
     assert sorted((row["uid"], row["outcome"], row["label_source"] == "verdict") for row in rows) == sorted(
         (row["uid"], row["outcome"], row["verdict_id"] is not None) for row in merged
     )

@@ -1,12 +1,11 @@
 import math
-from collections import Counter
-from statistics import fmean, pstdev
+from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 
-from tests.support import SMALL, dicts, frame, run_sql, tuples
+from tests.support import accuracy, dicts, frame, tuples
 from wardloom.models import candidates, network
 from wardloom.models.base import training_set
 from wardloom.models.linear import LinearClassifier
@@ -15,7 +14,6 @@ from wardloom.models.stored import Model
 from wardloom.models.validation import Study, acceptance_check, holdout_predictions
 from wardloom.operators.fitting import RecipeRules
 from wardloom.operators.recipes import Recipe
-from wardloom.queries import duckdb_sql, studies
 
 EXAMPLES = "uid bigint, label int, inputs array<double>"
 
@@ -24,10 +22,6 @@ def examples(spark, inputs, labels):
     return frame(spark, EXAMPLES, zip(range(len(labels)), map(int, labels), inputs.tolist(), strict=True))
 
 
-def accuracy(rows):
-    return fmean(row["label"] == row["prediction"] for row in rows)
-
-
 @pytest.fixture(scope="module")
 def blobs(spark):
     """Three well separated classes whose numbers have gaps, as training set and test rows."""
@@ -95,61 +89,6 @@ def test_early_stopping_restores_the_best_weights(spark):
     assert loss == pytest.approx(min(epoch.valid_loss for epoch in result.history))
 
 
-@pytest.mark.parametrize(
-    ("query", "floor"),
-    [
-        (studies.train_logistic, 0.9),
-        (studies.train_tree, 0.9),
-        (studies.train_forest, 0.9),
-        (studies.train_boosting, 0.9),
-        (studies.train_kernel_svm, 0.85),
-        (studies.train_network, 0.85),
-        (studies.train_linear_hinge, 0.85),
-    ],
-)
-def test_held_out_accuracy(spark, query, floor):
-    rows = dicts(query(spark, SMALL))
-    test = [row for row in rows if row["split"] == "test"]
-    assert len(test) == math.ceil(len(rows) / 5)
-    assert accuracy(test) >= floor
-    for score, cut in (("probability", 0.5), ("decision", 0)):
-        assert all(row["prediction"] == (row[score] > cut) for row in rows if score in row)
-
-
-def test_the_learning_curve_ends_five_epochs_after_its_best(spark):
-    epochs = dicts(studies.train_with_early_stopping(spark, SMALL))
-    best = min(epochs, key=lambda epoch: epoch["valid_loss"])
-    assert [epoch for epoch in epochs if epoch["is_best"]] == [best]
-    assert len(epochs) == min(60, epochs.index(best) + 6)
-    assert best["valid_accuracy"] >= 0.85
-
-
-def test_cross_validation_reports_its_folds(spark):
-    rows = dicts(studies.cross_validate(spark, SMALL))
-    by_fold = {fold: accuracy(row for row in rows if row["fold"] == fold) for fold in range(1, 6)}
-    assert all(row["fold_accuracy"] == pytest.approx(by_fold[row["fold"]]) for row in rows)
-    assert rows[0]["sd_accuracy"] == pytest.approx(pstdev(by_fold.values()))
-    assert rows[0]["mean_accuracy"] == pytest.approx(fmean(by_fold.values()))
-    assert rows[0]["mean_accuracy"] >= 0.9
-
-
-def test_importances_belong_to_the_right_features(spark):
-    correlations = {row["feature"]: row["r"] for row in run_sql(SMALL, duckdb_sql("label_correlation"))}
-    rows = dicts(studies.feature_importance(spark, SMALL))
-    assert Counter(row["model_name"] for row in rows) == {"rfc": 40, "dtc": 40}
-    assert sum(row["importance"] for row in rows) == pytest.approx(2)
-    assert all(abs(correlations[row["feature"]]) > 0.3 for row in rows if row["importance_rank"] == 1)
-    assert all(row["importance"] == 0 for row in rows if correlations[row["feature"]] is None)
-
-
-def test_the_families_are_accepted(spark):
-    rows = {row["model_name"]: row for row in dicts(studies.acceptance_check(spark, SMALL))}
-    assert len(rows) == 6
-    assert all(row["n_predictions"] == row["n_test"] for row in rows.values())
-    assert rows["lrc"]["passed"] and rows["rfc"]["passed"]
-    assert all(row["accuracy"] >= 0.85 for name, row in rows.items() if name != "gnb")
-
-
 def test_a_family_below_the_floor_keeps_its_row(spark):
     noise = frame(spark, "uid int, x double, label int", [(n, float(n), n % 2) for n in range(60)])
     (row,) = dicts(acceptance_check(Study(noise, ["x"], RecipeRules()), ["gnb"]))

@@ -61,7 +61,9 @@ def test_merging_and_purging_again_changes_nothing(spark):
     assert tuples(workspace.features.read(), *untouched) == tuples(exports.read("feature_store"), *untouched)
 
 
-@pytest.mark.parametrize(("n", "n_versions", "reason"), [(0, 0, "no_version"), (0, 1, None), (5, 1, "count"), (6, 1, None)])
+@pytest.mark.parametrize(
+    ("n", "n_versions", "reason"), [(0, 0, "no_version"), (0, 1, None), (5, 1, "count"), (6, 1, None)]
+)
 def test_count_trigger(spark, n, n_versions, reason):
     predictions = frame(spark, schemas.PREDICTIONS, [(str(uid), "malware") for uid in range(n)])
     row = triggers.count_trigger(predictions, frame(spark, VERSIONS, [("malware", 1)][:n_versions]), [MALWARE]).first()

@@ -83,7 +83,8 @@ def test_loads_continue_the_numbering_and_never_repeat(workspace, tmp_path):
 def test_zipped_lines_are_matched_by_header(spark):
     # Made-up files with deliberately malformed lines, and one archive that is cut short.
     text = '\ufeff\r\n"B",a\r\n1,"x,""y"""\r\n\r\n2\r\nn/a, \r\n"3,z\r\n4,\r\n'
-    rows = archive_rows(spark, make_zip([("a.csv", text), ("b.csv", "a\nx")]), make_zip([("c", "a\nx")])[:-9], make_zip([]))
+    whole = make_zip([("a.csv", text), ("b.csv", "a\nx")])
+    rows = archive_rows(spark, whole, whole[:-9], make_zip([]))
     lines = archives.read_zipped_csv(rows, {"a": "string", "b": "double", "c": "double"}, block_bytes=8)
     assert tuples(archives.usable(lines)) == [(1, 1, 'x,"y"', 1, None), (1, 3, " ", None, None), (1, 5, None, 4, None)]
     assert tuples(archives.rejected(lines), "archive_id", "line_no", "line") == [
@@ -105,7 +106,8 @@ def test_one_damaged_member_makes_an_archive_unreadable(spark):
     whole = make_zip([("a", "old"), ("d/", ""), ("d/é", ""), ("a", "new")])
     # The damage is made up for the test, and hits the member that a later one replaces.
     members = archives.read_members(archive_rows(spark, whole, whole.replace(b"old", b"odd")))
-    assert tuples(archives.usable(members), "archive_id", "member_name", "content") == [(1, "a", b"new"), (1, "d/é", b"")]
+    files = tuples(archives.usable(members), "archive_id", "member_name", "content")
+    assert files == [(1, "a", b"new"), (1, "d/é", b"")]
     assert tuples(archives.rejected(members), "archive_id") == [(2,)]
 
 

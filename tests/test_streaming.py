@@ -59,8 +59,8 @@ def finish_despite_stops(monkeypatch, start):
     """Kill the job after each write of its second batch, and start it again until it ends."""
     finished, write = set(), Table._write
 
-    def write_and_stop(table, rows, mode, tag):
-        written = write(table, rows, mode, tag)
+    def write_and_stop(table, rows, mode, tag, earlier):
+        written = write(table, rows, mode, tag, earlier)
         if "-1-" in f"{tag}-" and (table.path, tag) not in finished:
             finished.add((table.path, tag))
             raise RuntimeError("stopped on purpose")
@@ -210,7 +210,8 @@ def test_both_published_twins_lead_to_the_same_prediction(spark, tmp_path, monke
         inputs = zip(recipe.input_names, ledger[line_id]["inputs"], strict=True)
         assert list(json.loads(prepared).items()) == [*inputs, ("uid", uid)]
 
-    finish(consumers.ingest_and_score(from_raw, broker.stream()), consumers.score_records(from_prepared, broker.stream()))
+    messages = broker.stream()
+    finish(consumers.ingest_and_score(from_raw, messages), consumers.score_records(from_prepared, messages))
     first, second = (tuples(receiver.predictions.appended()) for receiver in (from_raw, from_prepared))
     assert first == second != []
 

@@ -42,6 +42,16 @@ def test_a_failed_replacement_changes_nothing(spark, table):
     assert tuples(table.read()) == [(2, "b")]
 
 
+def test_rows_appended_during_an_update_stay(spark, table):
+    def change_while_a_stream_appends(rows):
+        Table(spark, table.path, SCHEMA).append(frame(spark, SCHEMA, [(2, "b")]))
+        return rows.withColumn("v", F.upper("v"))
+
+    table.append(frame(spark, SCHEMA, [(1, "a")]))
+    table.update(change_while_a_stream_appends)
+    assert tuples(table.read()) == [(1, "A"), (2, "b")]
+
+
 def test_a_copy_is_lasting_and_leaves_its_base_alone(spark, table, tmp_path):
     base = str(tmp_path / "base")
     frame(spark, SCHEMA, [(1, "a")]).write.parquet(base)

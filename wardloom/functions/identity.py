@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
+# SQL for the current UTC time without a zone, whatever the session's time zone.
+UTC_NOW = "convert_timezone('UTC', localtimestamp())"
+
 
 def record_id(*parts: Column) -> Column:
     """A UUID-shaped digest of a record's place in its source.
@@ -24,8 +27,3 @@ def random_draw(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
 def serving_name(model_name: Column, data_version: Column, suffix: Column) -> Column:
     """The name under which a model is served, such as `rfc-version3-id`."""
     return F.concat(model_name, F.lit("-version"), data_version.cast("string"), F.lit("-"), suffix)
-
-
-def utc_now() -> Column:
-    """The current UTC time without a zone, whatever the session's time zone."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

@@ -33,6 +33,6 @@ def train(trainer: Trainer | str, data: TrainingSet) -> Classifier:
     if isinstance(trainer, str):
         trainer = TRAINERS[trainer]
     if len(data.classes) < 2 or data.n_inputs == 0:
-        log.warning("Cannot learn from %d classes and %d inputs; predicting one class", len(data.classes), data.n_inputs)
+        log.warning("Nothing to learn from %d classes and %d inputs", len(data.classes), data.n_inputs)
         return ConstantClassifier(max(data.classes, key=data.class_sizes.get, default=0))
     return trainer(data)

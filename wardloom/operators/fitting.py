@@ -1,6 +1,5 @@
 """Fitting a recipe: encode text, measure every feature and decide which ones to keep."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -17,8 +16,6 @@ from wardloom.operators.recipes import DROPPED, Factor, Recipe, with_code
 from wardloom.schemas import quoted
 from wardloom.session import local_frame, scratch_folder
 
-log = logging.getLogger(__name__)
-
 # Vocabularies of up to this many categories in all are kept in the recipe itself.
 LISTED_CATEGORIES = 50_000
 
@@ -87,7 +84,7 @@ class RecipeFit:
 def fit_recipe(
     records: DataFrame, features: Sequence[str], rules: RecipeRules, code_folder: str | None = None
 ) -> RecipeFit:
-    """Fit a recipe on records that all have a `label`.
+    """Fit a recipe on records with a `label`, which may be null only if the rules do not use it.
 
     Takes one scan for the vocabularies, one for all statistics and one for collinearity. Only a row
     per feature or category leaves the cluster. Vocabularies too large for that are written under
@@ -117,7 +114,6 @@ def fit_recipe(
         else:
             finding.update(n_categories=factors[name].n_categories)
         if reason:
-            log.info("Dropped feature %s: %s", name, reason)
             factors[name] = Factor(name, DROPPED)
         else:
             n_inputs += 1

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 128 * 2**20
 SALTS = 1024
 
@@ -38,14 +38,17 @@ def without_existing(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -
     return rows.join(existing.select(*key), list(key), "left_anti")
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A part of `table` that holds at least the keys of `batch`.
+def narrowed_to(batch: DataFrame, key: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
+    """For each table, a part of it that holds at least the keys of `batch`.
 
-    A micro-batch is usually tiny beside the table it is checked against. Broadcasting its keys
-    saves shuffling the table. For a large batch the table is returned whole.
+    A micro-batch is usually tiny beside the tables it is checked against. Broadcasting its keys
+    saves shuffling them. For a large batch the tables are returned whole.
     """
-    keys = small_copy(batch.select(*key))
-    return table if keys is None else table.join(F.broadcast(keys), list(key), "left_semi")
+    keys = batch.select(*key)
+    n_rows, n_bytes = keys.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *key)))).first()
+    if n_rows > BROADCAST_ROWS or (n_bytes or 0) > BROADCAST_BYTES:
+        return list(tables)
+    return [table.join(F.broadcast(keys), list(key), "left_semi") for table in tables]
 
 
 def attach_by_key(rows: DataFrame, facts: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.numeric import ratio
+from wardloom.session import checkpoint
 
 POSITIVE_CLASS = 1
 
@@ -22,14 +23,11 @@ def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every cell of the matrix over the classes that are true or predicted, empty cells included."""
-    matrices = confusion_counts(scored, by).groupBy(*by).agg(
-        F.expr("array_union(collect_set(label), collect_set(prediction)) AS classes"),
-        F.expr("map_from_entries(collect_list((array(label, prediction), n))) AS cells"),
-    )
-    grid = matrices.withColumn("true_label", F.explode("classes")).withColumn("predicted_label", F.explode("classes"))
-    return grid.selectExpr(
-        *by, "true_label", "predicted_label", "coalesce(cells[array(true_label, predicted_label)], 0) AS n"
-    )
+    counts = checkpoint(confusion_counts(scored, by).toDF(*by, "true_label", "predicted_label", "n"))
+    classes = F.array_union(F.collect_set("true_label"), F.collect_set("predicted_label"))
+    axes = counts.groupBy(*by).agg(classes.alias("classes"))
+    grid = axes.withColumn("true_label", F.explode("classes")).withColumn("predicted_label", F.explode("classes"))
+    return grid.drop("classes").join(counts, [*by, "true_label", "predicted_label"], "left").fillna(0, ["n"])
 
 
 def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

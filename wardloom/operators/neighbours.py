@@ -28,10 +28,10 @@ CELL_ROWS = 512
 BLOCK_ROWS = 8192
 LANE_ROWS = 32_768
 
-_MAX_CELLS = 32_768
+_MAX_CELLS = 16_384
 _SAMPLE_PER_CELL = 8
 _REFINEMENTS = 4
-_MATRIX_CELLS = 2**20
+_MATRIX_ENTRIES = 2**18
 _FLOAT_SLACK = 1e-12
 
 
@@ -55,11 +55,13 @@ def nearest_neighbours(
     candidates = f"query {query_uid}, distance double, uid {example_uid}, label int"
 
     # Of any number of equal examples, only the k with the smallest uids can ever be chosen.
-    distinct = materialize(first_per_key(examples.select("uid", "label", "inputs"), ["inputs"], ["uid"], k))
+    # The digest comes first in the key because whole vectors are slow to sort by.
+    digested = examples.select("uid", "label", "inputs", F.xxhash64("inputs").alias("digest"))
+    distinct = materialize(first_per_key(digested, ["digest", "inputs"], ["uid"], k).drop("digest"))
     n_examples = distinct.count()
     if n_examples == 0:
         return _k_nearest(local_frame(spark, [], candidates), k)
-    n_cells = min(math.ceil(n_examples / cell_rows), 4 * math.isqrt(n_examples), _MAX_CELLS)
+    n_cells = min(math.ceil(n_examples / cell_rows), math.isqrt(n_examples), _MAX_CELLS)
     centres = spark.sparkContext.broadcast(_choose_centres(distinct, n_cells))
 
     @F.arrow_udf("int")
@@ -128,14 +130,15 @@ def _choose_centres(examples: DataFrame, n_cells: int) -> np.ndarray:
     return centres[np.unique(_nearest_centre(points, centres))]
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Squared distances by matrix product and a bound on their error, for a few points at a time."""
-    other_norms = (others * others).sum(axis=1)
-    step = max(1, _MATRIX_CELLS // len(others))
+def _lower_bounds(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances from one matrix product, lowered by more than its error, for a few points at a time."""
+    point_norms, other_norms = (np.square(side).sum(axis=1) * (1 - _FLOAT_SLACK) for side in (points, others))
+    left = np.column_stack([points, point_norms, np.ones(len(points))])
+    right = np.column_stack([-2 * others, np.ones(len(others)), other_norms]).T
+    step = max(1, _MATRIX_ENTRIES // len(others))
     for start in range(0, len(points), step):
         rows = slice(start, start + step)
-        norms = (points[rows] * points[rows]).sum(axis=1)[:, None] + other_norms
-        yield rows, norms - 2 * points[rows] @ others.T, norms * _FLOAT_SLACK
+        yield rows, left[rows] @ right
 
 
 def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -145,31 +148,41 @@ def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _closest(points: np.ndarray, others: np.ndarray, k: int, radius: np.ndarray) -> tuple[np.ndarray, ...]:
     """Point index, other index and distance of each point's k nearest others; ties go to the earlier.
 
-    Fast but inexact distances only shortlist. The shortlist is measured directly, so equal vectors
-    are at distance exactly 0. Others beyond a point's radius may be left out.
+    The fast bounds only shortlist. The shortlist is measured directly, so equal vectors are at
+    distance exactly 0. Others beyond a point's radius may be left out.
     """
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    last = min(k, len(others)) - 1
-    for rows, squared, error in _squared_distances(points, others):
-        limit = np.minimum(np.partition(squared + error, last, axis=1)[:, last], radius[rows] ** 2)
-        point, other = np.nonzero(squared - error <= limit[:, None])
-        distance = np.sqrt(np.square(points[rows][point] - others[other]).sum(axis=1))
-        order = np.lexsort((other, distance, point))
-        kept = order[np.arange(len(order)) - np.searchsorted(point, point) < k]
+    for rows, bounds in _lower_bounds(points, others):
+        chunk, each = points[rows], np.arange(len(bounds))
+        likely = np.empty((min(k, len(others)), len(chunk)), int)
+        for pick in likely:
+            pick[:] = bounds.argmin(axis=1)
+            bounds[each, pick] = np.inf
+        squared = np.square(chunk - others[likely]).sum(axis=2)
+        bounds[each, likely] = squared
+        limit = np.minimum(squared.max(axis=0), radius[rows] ** 2) * (1 + _FLOAT_SLACK)
+
+        point, other = np.divmod(np.flatnonzero(bounds <= limit[:, None]), len(others))
+        distance = np.sqrt(np.square(chunk[point] - others[other]).sum(axis=1))
+        place_within_point = np.arange(len(point)) - np.searchsorted(point, point)
+        kept = np.lexsort((other, distance, point))[place_within_point < k]
         found.append((point[kept] + rows.start, other[kept], distance[kept]))
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
 def _cells_in_reach(points: np.ndarray, centres: np.ndarray, home: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
     """For each point, the other cells whose bisecting plane with its home cell is within its reach."""
-    cells = []
-    for rows, squared, error in _squared_distances(points, centres):
-        at_home = (np.arange(len(squared)), home[rows])
-        _, gap, gap_error = next(_squared_distances(centres[home[rows]], centres))
-        lead = squared - error - (squared + error)[at_home][:, None]
-        near = lead <= 2 * np.sqrt(np.maximum(gap + gap_error, np.finfo(float).tiny)) * reach[rows, None]
-        near[at_home] = False
-        cells.extend(np.flatnonzero(row).astype(np.int32) for row in near)
+    cells = [np.empty(0, np.int32)] * len(points)
+    for cell in np.unique(home):
+        directions = centres - centres[cell]
+        gaps = np.linalg.norm(directions, axis=1)
+        normals = directions / np.maximum(gaps, np.finfo(float).tiny)[:, None]
+        for index in np.flatnonzero(home == cell):
+            offset = points[index] - centres[cell]
+            to_planes = gaps / 2 - normals @ offset
+            near = to_planes <= reach[index] + _FLOAT_SLACK * (gaps + np.abs(offset).sum())
+            near[cell] = False
+            cells[index] = np.flatnonzero(near).astype(np.int32)
     return cells
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
 from wardloom.functions.numeric import box_cox_sql, finite, finite_sql
 from wardloom.functions.payloads import ANY_OBJECT, evaluated_once, json_kind, json_object
+from wardloom.operators.keys import broadcast_if_small
 from wardloom.operators.ordering import running_totals
 from wardloom.schemas import quoted
 from wardloom.session import local_frame, materialize, union_all
@@ -131,7 +132,8 @@ def describe_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"if(n > 0, kll_sketch_get_quantile_double(sketch, {share}d), null) AS {name}"
         for name, share in QUARTILES.items()
     )
-    return _sketch_columns(df, values, summarise).selectExpr("name AS feature", "n", "min_value", *quartiles, "max_value")
+    sketches = _sketch_columns(df, values, summarise)
+    return sketches.selectExpr("name AS feature", "n", "min_value", *quartiles, "max_value")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def discover_schema(df: DataFrame, source: str, by: str) -> DataFrame:
     only_numbers = F.expr("n_numbers > 0 AND n_texts = 0 AND n_other = 0")
     return (
         counts.where("json_key IS NOT NULL")
-        .join(totals, by)
+        .join(broadcast_if_small(totals), by)
         .select(
             by,
             "json_key",

@@ -75,6 +75,6 @@ def _last_of_share(draws: DataFrame, share: Fraction) -> Row | None:
                 draws = draws.where(prefix == bucket)
                 break
             rank -= size
-        if rank <= _SORTABLE_ROWS:
+        if size <= _SORTABLE_ROWS:
             break
     return draws.orderBy("draw", "key").offset(rank - 1).first()

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardloom import schemas
 from wardloom.functions.numeric import has_no_gaps
@@ -46,9 +47,10 @@ class Dataset:
         return self.recipe.without_flat_inputs()
 
     def examples(self, split: str) -> DataFrame:
-        """`uid`, `label` and `inputs` of the split's rows that lack no input of `model_recipe`."""
+        """`uid`, `label` and `inputs` of the split's rows that lack no input and whose label is a class."""
         inputs = self.model_recipe.assembled_inputs().alias("inputs")
-        return only_split(self.rows, split).select("uid", "label", inputs).where(has_no_gaps())
+        rows = only_split(self.rows, split).where(F.col("label").between(0, self.use_case.n_classes - 1))
+        return rows.select("uid", "label", inputs).where(has_no_gaps())
 
 
 def stored_records(store: DataFrame, use_case: TabularUseCase) -> DataFrame:
@@ -89,7 +91,7 @@ def write_dataset(workspace: Workspace, use_case: TabularUseCase, version: int)
     written = _read_rows(workspace, folder, fit.recipe)
     n_rows = written.count() if use_case.rules.drop_incomplete_rows else fit.n_rows
     files.write_json(spark, f"{folder}/{_MANIFEST}", {"n_rows": n_rows, "recipe": fit.recipe.to_dicts()})
-    log.info("Wrote %s dataset version %d with %d rows", use_case.name, version, n_rows)
+    log.info("Wrote %s dataset version %d with %d rows; dropped %s", use_case.name, version, n_rows, fit.dropped)
     return Dataset(use_case, version, fit.recipe, n_rows, written), fit
 
 

@@ -72,8 +72,12 @@ def evaluate_and_register(workspace: Workspace, images: DataFrame, uri: str | No
     record_detection_version(workspace, version)
     register_model(workspace, entry)
     passes = entry["map50"] >= DETECTION.gate.floor
-    verdict = {"passes_gate": passes, "would_promote": passes and entry["map50"] >= (best_so_far or 0.0)}
-    return local_frame(workspace.spark, [{**entry, **verdict, "n_images": evaluated_images(images).count()}], _EVALUATION)
+    outlook = {
+        "n_images": evaluated_images(images).count(),
+        "passes_gate": passes,
+        "would_promote": passes and entry["map50"] >= (best_so_far or 0.0),
+    }
+    return local_frame(workspace.spark, [entry | outlook], _EVALUATION)
 
 
 def retrain_detector(

@@ -16,7 +16,7 @@ from wardloom.operators.registry import next_version, of_use_case
 from wardloom.operators.review import CORRECT, detection_answer, first_verdicts
 from wardloom.operators.sampling import TRAIN, train_test_split
 from wardloom.plans.datasets import record_version, version_folder
-from wardloom.session import cached, deal_out, spread, union_all
+from wardloom.session import cached, spread, union_all
 from wardloom.sources.archives import ANY_NAME, TOP_LEVEL, read_members, rejected, usable
 from wardloom.sources.file_tree import scan_files, write_files
 from wardloom.sources.tables import Table
@@ -109,7 +109,7 @@ def export_pictures(pictures: DataFrame, root: str) -> int:
         return pictures.where(F.isnotnull(column)).select(path.alias("relative_path"), F.col(column).alias("content"))
 
     shared_once = files_of("label").dropDuplicates(["relative_path"])
-    return write_files(deal_out(files_of("image").union(shared_once)), root)
+    return write_files(files_of("image").union(shared_once), root)
 
 
 def fetch_pictures(workspace: Workspace, root: str) -> DataFrame:

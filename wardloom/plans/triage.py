@@ -52,8 +52,8 @@ def suggest_by_neighbours(
     if active is None:
         return empty_frame(workspace.spark, _VOTES)
     recipe = active.model.recipe
-    stored = of_use_case(workspace.features.read(), use_case).select("uid", confirmed_label().alias("label"), "features")
-    prepared = recipe.apply(unpack_payload(spread(stored), recipe.source_columns))
-    points = materialize(prepared.select("uid", "label", "inputs")).where(has_no_gaps())
+    stored = spread(of_use_case(workspace.features.read(), use_case))
+    prepared = recipe.apply(unpack_payload(stored, recipe.source_columns))
+    points = materialize(prepared.select("uid", confirmed_label().alias("label"), "inputs")).where(has_no_gaps())
     found = nearest_neighbours(points.where("label IS NULL"), points.where("label IS NOT NULL"), k, reach)
     return found.where(F.size("neighbours") == k).withColumn("prediction", majority_label())

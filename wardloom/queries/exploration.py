@@ -1,30 +1,34 @@
 """Profiling raw records and preparing them for a first look."""
 
+import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators import correlation, fitting, profiling, sampling
-from wardloom.operators.fitting import Constant, RecipeRules, fit_recipe
+from wardloom.operators.fitting import Constant, RecipeFit, RecipeRules, fit_recipe
 from wardloom.operators.review import labelled_rows
 from wardloom.schemas import CONNECTION_RECORD, ddl
-from wardloom.session import union_all
+from wardloom.session import concurrently, union_all
 from wardloom.sources.exports import Exports
 from wardloom.sources.workspace import Workspace
-from wardloom.use_cases import INTRUSION, MALWARE, PHISHING, TabularUseCase
+from wardloom.use_cases import INTRUSION, MALWARE, PHISHING
+
+log = logging.getLogger(__name__)
 
 VARIANCE_TARGET = 0.96
 SAMPLE_SIZE = 1000
 
 # Stricter rules than those of the published datasets: every kept input has spread.
-CONNECTION_MATRIX_RULES = RecipeRules(
-    box_cox=True, drop_incomplete_columns=True, constant=Constant.PREPARED_VALUES, min_label_r=0.05
-)
-EXECUTABLE_MATRIX_RULES = RecipeRules(
-    box_cox=True, constant=Constant.PREPARED_VALUES, max_pair_r=0.6, drop_incomplete_rows=True
-)
-URL_SCAN_MATRIX_RULES = RecipeRules(constant=Constant.PREPARED_VALUES, min_label_r=0.1, undefined_r_is_weak=True)
+MATRIX_RULES = {
+    "connections": RecipeRules(
+        box_cox=True, drop_incomplete_columns=True, constant=Constant.PREPARED_VALUES, min_label_r=0.05
+    ),
+    "executables": replace(MALWARE.rules, constant=Constant.PREPARED_VALUES),
+    "url_scans": replace(PHISHING.rules, constant=Constant.PREPARED_VALUES, undefined_r_is_weak=True),
+}
 
 RAW_TABLES = {"connections": INTRUSION, "executables": MALWARE, "url_scans": PHISHING}
 
@@ -61,7 +65,7 @@ def raw_target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each attack name or status occurs in the raw tables, which also reveals misspelt ones."""
     exports = Exports(spark, data_dir)
     targets = union_all(
-        exports.read(name).select(F.lit(name).alias("table_name"), F.col(use_case.target).cast("string").alias("target"))
+        exports.read(name).selectExpr(f"'{name}' AS table_name", f"string({use_case.target}) AS target")
         for name, use_case in RAW_TABLES.items()
     )
     return profiling.class_balance(targets, "target", by=["table_name"])
@@ -70,7 +74,7 @@ def raw_target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page feature's correlation with the label, and whether that is strong enough to keep it."""
     features = list(PHISHING.features)
-    moments = profiling.column_moments(labelled_raw(spark, data_dir, "url_scans", PHISHING), features, "label")
+    moments = profiling.column_moments(labelled_raw(spark, data_dir, "url_scans"), features, "label")
     return profiling.for_every_feature(moments, features).select(
         "feature",
         "n",
@@ -100,23 +104,32 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_connections_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections as z-scores and codes, without incomplete, constant and weakly related columns."""
-    return _matrix(labelled_raw(spark, data_dir, "connections", INTRUSION), INTRUSION, CONNECTION_MATRIX_RULES)
+    return _matrix(spark, data_dir, "connections")
 
 
 def prepare_executables_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executables as z-scores, without collinear columns and without incomplete or unlabelled rows."""
-    records = Exports(spark, data_dir).read("executables").withColumnRenamed(MALWARE.target, "label")
-    return _matrix(records, MALWARE, EXECUTABLE_MATRIX_RULES).where("label IS NOT NULL")
+    return _matrix(spark, data_dir, "executables")
 
 
 def prepare_url_scans_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled web page records as z-scores of the features that are related to the label."""
-    return _matrix(labelled_raw(spark, data_dir, "url_scans", PHISHING), PHISHING, URL_SCAN_MATRIX_RULES)
+    return _matrix(spark, data_dir, "url_scans")
+
+
+def dropped_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature that the three prepared matrices leave out, with the reason."""
+
+    def dropped(table: str) -> DataFrame:
+        report = _fit(spark, data_dir, table)[1].report(spark).where("drop_reason IS NOT NULL")
+        return report.select(F.lit(table).alias("table_name"), "feature", "drop_reason")
+
+    return union_all(concurrently(spark, dropped, RAW_TABLES))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the connections as a repeatable 80/20 split, and list where each one went."""
-    split = sampling.train_test_split(labelled_raw(spark, data_dir, "connections", INTRUSION), "line_id")
+    split = sampling.train_test_split(labelled_raw(spark, data_dir, "connections"), "line_id")
     schema = ddl({"line_id": "bigint", **CONNECTION_RECORD, "label": "int", "split": "string"})
     table = Workspace.scratch(spark).table("split_connections", schema, partition_by="split")
     return table.replace(split).select("line_id", "label", "split")
@@ -128,9 +141,10 @@ def shuffle_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.random_sample(connections, "line_id", SAMPLE_SIZE).select("sample_position", *connections.columns)
 
 
-def labelled_raw(spark: SparkSession, data_dir: str, table: str, use_case: TabularUseCase) -> DataFrame:
+def labelled_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The rows of a raw table whose target is understood, with its class number as `label`."""
-    return Exports(spark, data_dir).read(table).withColumn("label", use_case.label()).where("label IS NOT NULL")
+    records = Exports(spark, data_dir).read(table)
+    return records.withColumn("label", RAW_TABLES[table].label()).where("label IS NOT NULL")
 
 
 def _over_raw_tables(exports: Exports, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -139,5 +153,17 @@ def _over_raw_tables(exports: Exports, profile: Callable[[DataFrame], DataFrame]
     )
 
 
-def _matrix(records: DataFrame, use_case: TabularUseCase, rules: RecipeRules) -> DataFrame:
-    return fit_recipe(records, use_case.features, rules).prepare(records).select("line_id", "label", "inputs")
+def _fit(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, RecipeFit]:
+    """A table's records and the fit on them. Unlabelled ones count too, unless the rules need the label."""
+    use_case, rules = RAW_TABLES[table], MATRIX_RULES[table]
+    if rules.min_label_r is None:
+        records = Exports(spark, data_dir).read(table).withColumnRenamed(use_case.target, "label")
+    else:
+        records = labelled_raw(spark, data_dir, table)
+    return records, fit_recipe(records, use_case.features, rules)
+
+
+def _matrix(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    records, fit = _fit(spark, data_dir, table)
+    log.warning("Dropped from %s: %s", table, fit.dropped)
+    return fit.prepare(records.where("label IS NOT NULL")).select("line_id", "label", "inputs")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.payloads import unpack_payload
 from wardloom.operators.messages import RAW, on_topic
-from wardloom.operators.registry import active_rows, first_results, of_use_case
+from wardloom.operators.registry import active_rows, first_results, next_version, of_use_case
 from wardloom.plans import training
 from wardloom.plans.bootstrap import bootstrap
 from wardloom.plans.datasets import publish_dataset
@@ -117,16 +117,20 @@ def bootstrap_use_case(spark: SparkSession, data_dir: str) -> DataFrame:
     finish(bootstrap(workspace, INTRUSION, exports.read("connections"), ["line_id"], exports.stream("messages")))
 
     sent = of_use_case(on_topic(exports.read("messages"), RAW), INTRUSION)
-    claims = unpack_payload(sent, {INTRUSION.label_key: "double"}, source="payload")
-    claim = F.col(INTRUSION.label_key)
-    served = active_rows(workspace.registry.read()).select("use_case", "model_name")
+    claims = unpack_payload(sent, {"outcome": "double"}, source="payload").selectExpr(
+        "message_id", "if(outcome IN (0, 1), int(outcome), null) AS sent_label"
+    )
+    served = active_rows(workspace.registry.read()).first()
+    provenance = {
+        "data_version": F.lit(next_version(workspace.versions.read(), INTRUSION) - 1).cast("bigint"),
+        "model_name": F.lit(served and served.model_name).cast("string"),
+    }
     return (
         workspace.features.read()
-        .select("use_case", "uid", "message_id")
-        .join(claims.select("message_id", F.when(claim.isin(0, 1), claim).cast("int").alias("sent_label")), "message_id")
+        .join(claims, "message_id")
         .join(workspace.predictions.read().select("uid", "prediction"), "uid", "left")
-        .join(workspace.versions.read().select("use_case", "data_version").join(served, "use_case", "left"), "use_case")
-        .select("uid", "message_id", "data_version", "model_name", "prediction", "sent_label")
+        .withColumns(provenance)
+        .select("uid", "message_id", *provenance, "prediction", "sent_label")
     )
 
 

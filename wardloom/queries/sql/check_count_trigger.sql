@@ -6,6 +6,7 @@ WITH counts AS (
     FROM unnest(['intrusion', 'malware', 'phishing']) u(use_case)
 )
 SELECT *,
-       CASE WHEN n_versions = 0 THEN 'no_version' WHEN n_predictions > 0 AND n_predictions % 5 = 0 THEN 'count' END AS reason,
+       CASE WHEN n_versions = 0 THEN 'no_version'
+            WHEN n_predictions > 0 AND n_predictions % 5 = 0 THEN 'count' END AS reason,
        reason IS NOT NULL AS retrain
 FROM counts

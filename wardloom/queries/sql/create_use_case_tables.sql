@@ -1,6 +1,7 @@
 -- The number of rows in each use case's tables.
 WITH stored AS (
-    SELECT use_case, 'features' AS table_kind, outcome IS NULL OR (outcome = 2 AND use_case <> 'multiclass') AS unlabelled
+    SELECT use_case, 'features' AS table_kind,
+           outcome IS NULL OR (outcome = 2 AND use_case <> 'multiclass') AS unlabelled
     FROM feature_store
     UNION ALL SELECT use_case, 'predictions', false FROM predictions
     UNION ALL SELECT use_case, 'versions', false FROM dataset_versions

@@ -2,7 +2,8 @@
 WITH
 -- include average_precision
 means AS (
-    SELECT coalesce(avg(ap) FILTER (iou_percent = 50), 0) AS map50, coalesce(avg(ap) FILTER (iou_percent = 75), 0) AS map75,
+    SELECT coalesce(avg(ap) FILTER (iou_percent = 50), 0) AS map50,
+           coalesce(avg(ap) FILTER (iou_percent = 75), 0) AS map75,
            coalesce(avg(ap), 0) AS map50_95
     FROM average_precision
 )

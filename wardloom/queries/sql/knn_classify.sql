@@ -5,7 +5,8 @@ WITH
 records AS (SELECT * FROM payloads JOIN active USING (use_case) WHERE use_case = 'multiclass'),
 -- include recipe_inputs
 points AS (
-    SELECT uid, outcome, list_filter(inputs, lambda x: x IS NOT NULL) AS point FROM prepared WHERE len(point) = len(inputs)
+    SELECT uid, outcome, list_filter(inputs, lambda x: x IS NOT NULL) AS point
+    FROM prepared WHERE len(point) = len(inputs)
 ),
 nearest AS (
     SELECT q.uid, min({distance: list_distance(q.point, e.point), uid: e.uid, outcome: e.outcome}, 2) AS two

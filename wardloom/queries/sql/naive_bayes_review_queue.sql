@@ -3,7 +3,8 @@ WITH
 -- include payloads
 cells AS (
     SELECT uid, outcome, column_name AS feature,
-           CASE WHEN json_type(body, feature) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (body ->> feature)::DOUBLE END AS x
+           CASE WHEN json_type(body, feature) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN (body ->> feature)::DOUBLE END AS x
     FROM payloads, (DESCRIBE SELECT * EXCLUDE (line_id, url, status) FROM url_scans)
     WHERE use_case = 'phishing'
 ),

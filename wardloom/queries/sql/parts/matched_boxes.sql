@@ -1,6 +1,7 @@
 evaluated AS (SELECT * FROM images WHERE drawn IS NOT NULL AND detected IS NOT NULL),
 listed_boxes AS (
-    SELECT uid, 'drawn' AS origin, generate_subscripts(drawn, 1)::INT AS no, unnest(drawn, max_depth := 2), 1.0 AS confidence
+    SELECT uid, 'drawn' AS origin, generate_subscripts(drawn, 1)::INT AS no, unnest(drawn, max_depth := 2),
+           1.0 AS confidence
     FROM evaluated
     UNION ALL BY NAME
     SELECT uid, 'detected' AS origin, generate_subscripts(detected, 1)::INT AS no, unnest(detected, max_depth := 2)

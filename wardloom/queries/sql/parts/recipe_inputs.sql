@@ -2,7 +2,8 @@
 unchecked AS (
     SELECT *, list_transform(recipe, lambda f: CASE
         WHEN f.kind = 'categorical' THEN coalesce(
-            CASE WHEN json_type(body, f.feature) = 'VARCHAR' THEN list_position(f.categories, body ->> f.feature) - 1 END,
+            CASE WHEN json_type(body, f.feature) = 'VARCHAR'
+                 THEN list_position(f.categories, body ->> f.feature) - 1 END,
             len(f.categories), 0)
         WHEN json_type(body, f.feature) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN NULL
         WHEN f.boxcox_lambda IS NULL THEN (try_cast(body ->> f.feature AS DOUBLE) - f.mean) / f.sd

@@ -13,4 +13,5 @@ kept AS (
     GROUP BY position
     HAVING count(x) = count(*) AND min(x) < max(x) AND NOT coalesce(abs(corr(x, label)) <= 0.05, false)
 )
-SELECT line_id, label, list(x ORDER BY position) AS inputs FROM prepared JOIN kept USING (position) GROUP BY line_id, label
+SELECT line_id, label, list(x ORDER BY position) AS inputs
+FROM prepared JOIN kept USING (position) GROUP BY line_id, label

@@ -8,7 +8,8 @@ columns AS (
 findings AS (
     SELECT feature, position, avg(number) AS mean, stddev_samp(number) AS sd,
            nullif(corr(number, label), 'NaN') AS label_r,
-           CASE WHEN count(DISTINCT [number]) = 1 THEN 'constant' WHEN abs(label_r) <= 0.1 THEN 'weak' END AS drop_reason
+           CASE WHEN count(DISTINCT [number]) = 1 THEN 'constant'
+                WHEN abs(label_r) <= 0.1 THEN 'weak' END AS drop_reason
     FROM cells
     GROUP BY feature, position
 ),

@@ -13,6 +13,7 @@ records AS (
 -- include recipe_inputs
 -- include linear_scores
 odds AS (SELECT line_id, recipe, 1 / (1 + exp(if(prediction = 0, margin, -margin))) AS p FROM scored)
-SELECT line_id, CASE WHEN recipe IS NULL THEN 'no_model' WHEN p IS NULL THEN 'missing_input' ELSE 'scored' END AS status,
+SELECT line_id,
+       CASE WHEN recipe IS NULL THEN 'no_model' WHEN p IS NULL THEN 'missing_input' ELSE 'scored' END AS status,
        if(p < 1e-12, 0, p) AS probability, (p > 0.5)::INT AS prediction
 FROM odds

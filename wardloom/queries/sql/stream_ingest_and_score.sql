@@ -10,7 +10,9 @@ records AS (SELECT * FROM new LEFT JOIN active USING (use_case)),
 -- include recipe_inputs
 -- include linear_scores
 explained AS (
-    SELECT *, CASE WHEN recipe IS NULL THEN 'no_model' WHEN prediction IS NULL THEN 'missing_input' ELSE 'scored' END AS status
+    SELECT *,
+           CASE WHEN recipe IS NULL THEN 'no_model'
+                WHEN prediction IS NULL THEN 'missing_input' ELSE 'scored' END AS status
     FROM scored
 )
 SELECT use_case, uid, message_id, status, prediction, margin FROM explained

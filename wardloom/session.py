@@ -23,6 +23,9 @@ _STARTUP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
@@ -103,11 +106,9 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def deal_out(df: DataFrame) -> DataFrame:
-    """Shuffle costly rows evenly. The partition count is fixed, since their bytes understate the work."""
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+def deal_out(df: DataFrame, n_tasks: int) -> DataFrame:
+    """Shuffle rows evenly into at least one task per core, where their bytes say little about their cost."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, n_tasks))
 
 
 def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:

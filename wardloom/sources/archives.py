@@ -40,6 +40,8 @@ _TEXT_BLOCKS = "archive_id bigint, header string, first_line_no bigint, text str
 _CSV_FIELD = r'(?s)((?:"[^"]*+")++[^,]*+|".*|[^,]*+),'
 _BATCH_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 1024
+# Unpacked data is a few times larger than its archives.
+_INFLATION = 4
 _UNPACK_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
@@ -124,7 +126,8 @@ def _csv_fields(line: Column) -> Column:
 
 def _unpack(archives: DataFrame, unpacker: _Unpacker, schema: str) -> DataFrame:
     inflate = partial(_unpack_batches, unpacker, to_arrow_schema(parse_schema(schema)))
-    return deal_out(spread(archives.select("archive_id", "file_name", "zip_bytes")).mapInArrow(inflate, schema))
+    packed = archives.select("archive_id", "file_name", "zip_bytes")
+    return deal_out(spread(packed).mapInArrow(inflate, schema), packed.rdd.getNumPartitions() * _INFLATION)
 
 
 def _unpack_batches(

@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from wardloom.session import deal_out, local_frame, materialize, union_all
 
 _ENTRIES = "relative_path string, is_folder boolean"
+_FOLDERS_PER_TASK = 100
+_FILES_PER_TASK = 5000
 _FILES_PER_BATCH = 256
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The `relative_path` of every file under `root`, subfolders included."""
     levels, folders = [], local_frame(spark, [{"relative_path": ""}], _ENTRIES)
-    while not folders.isEmpty():
-        levels.append(materialize(deal_out(folders).mapInArrow(partial(_list_folders, root), _ENTRIES)))
+    while n_folders := folders.count():
+        listed = deal_out(folders, n_folders // _FOLDERS_PER_TASK).mapInArrow(partial(_list_folders, root), _ENTRIES)
+        levels.append(materialize(listed))
         folders = levels[-1].where("is_folder")
     return union_all(levels).where("NOT is_folder").select("relative_path")
 
@@ -35,7 +38,7 @@ def scan_files(spark: SparkSession, root: str, extensions: Sequence[str]) -> Dat
     extension = F.regexp_extract("relative_path", r"\.([^./]*)\z", 1)
     wanted = list_files(spark, root).withColumn("extension", extension).where(F.col("extension").isin(*extensions))
     schema = "relative_path string, extension string, content binary"
-    return deal_out(wanted).mapInArrow(partial(_read_files, root), schema)
+    return deal_out(wanted, wanted.count() // _FILES_PER_TASK).mapInArrow(partial(_read_files, root), schema)
 
 
 def write_files(files: DataFrame, root: str) -> int:

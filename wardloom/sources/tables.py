@@ -1,28 +1,27 @@
 """Parquet tables whose writes count entirely or not at all.
 
 Every write goes to a new subfolder and counts once Spark has put its `_SUCCESS` marker there.
-Nothing is overwritten or deleted, so a stopped job leaves the table as it was. A table has one
-writing application at a time.
+Nothing is overwritten or deleted, so a stopped job leaves the table as it was.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardloom.functions.identity import utc_now
+from wardloom.functions.identity import UTC_NOW
 from wardloom.operators.keys import without_existing
+from wardloom.schemas import quoted
 from wardloom.session import empty_frame, parse_schema, union_all
 from wardloom.sources import files
 
-_DEFINITION = "_table.json"
+_DEFINITION, _SUPERSEDED = "_table.json", "_superseded.json"
 _APPEND, _REPLACE = "append", "replace"
-_DEFAULT_TO_NOW = ("stored_at", "created_at", "sent_at")
+_DEFAULTS = dict.fromkeys(("stored_at", "created_at", "sent_at"), UTC_NOW)
 
 
 class _Write(NamedTuple):
@@ -40,7 +39,8 @@ class Table:
 
     A write may carry a `tag`, such as the number of a micro-batch. A second write with the same tag
     does nothing, which makes reruns and replays harmless. Columns that a write omits are null,
-    except for the time columns, which default to now.
+    except for the time columns, which default to now. Streams may go on appending while one job
+    updates the table; of two updates at the same time, only one would count.
     """
 
     spark: SparkSession
@@ -68,13 +68,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        writes = self._writes()
-        replacements = [index for index, write in enumerate(writes) if write.mode == _REPLACE]
-        if replacements:
-            return self._load(writes[replacements[-1] :])
-        if self._base:
-            return union_all([self.spark.read.schema(self.schema).parquet(self._base), self._load(writes)])
-        return self._load(writes)
+        return self._rows_after(self._writes())
 
     def tags(self) -> list[str]:
         """The tags of all finished writes, oldest first."""
@@ -86,23 +80,28 @@ class Table:
 
     def appended(self) -> DataFrame:
         """All rows that were ever appended, without those that the table started from."""
-        return self._load([write for write in self._writes() if write.mode == _APPEND])
+        return self._load(_of_mode(self._writes(), _APPEND))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, and return what the table holds under that tag."""
-        return self._write(rows, _APPEND, tag)
+        return self._write(rows, _APPEND, tag, self._writes())
 
     def insert_new(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add and return the rows whose key the table lacks. Keys must not repeat within `rows`."""
         return self.append(without_existing(rows, self.read(), self.key), tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make `rows` the whole table in one step. They may derive from the table itself."""
-        return self._write(rows, _REPLACE, tag)
+        """Make `rows` the whole table in one step, and return them as written."""
+        return self._write(rows, _REPLACE, tag, self._writes())
+
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the current rows by `change` of them in one step. Rows appended meanwhile stay."""
+        writes = self._writes()
+        return self._write(change(self._rows_after(writes)), _REPLACE, None, writes)
 
     def compact(self) -> None:
         """Rewrite the many small appends of a long-running stream as one."""
-        self.replace(self.read().hint("rebalance"))
+        self.update(lambda rows: rows.hint("rebalance"))
 
     @cached_property
     def _base(self) -> str | None:
@@ -114,6 +113,17 @@ class Table:
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{'.'.join(write)}"
 
+    def _rows_after(self, writes: Sequence[_Write]) -> DataFrame:
+        """The latest replacement or else the base, and the appends that it does not supersede."""
+        appends, replacements = _of_mode(writes, _APPEND), _of_mode(writes, _REPLACE)
+        if replacements:
+            superseded = set(files.read_json(self.spark, f"{self._folder(replacements[-1])}/{_SUPERSEDED}"))
+            return self._load([replacements[-1], *(write for write in appends if write.attempt not in superseded)])
+        if not self._base:
+            return self._load(appends)
+        base = self.spark.read.schema(self.schema).parquet(self._base)
+        return base.unionByName(self._load(appends)) if appends else base
+
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
             return empty_frame(self.spark, self.schema)
@@ -122,27 +132,32 @@ class Table:
         scans = folders if self.partition_by else [folders]
         return union_all(self.spark.read.load(scan, self.file_format, self.schema) for scan in scans)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str, tag: str | None, earlier: Sequence[_Write]) -> DataFrame:
         if tag is not None and not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
-        writes = self._writes()
-        if earlier := [write for write in writes if write.tag == tag]:
-            return self._load(earlier)
+        if done := [write for write in earlier if write.tag == tag]:
+            return self._load(done)
         attempt = uuid.uuid4().hex[:12]
-        sequence = int(writes[-1].sequence) + 1 if writes else 1
+        sequence = int(earlier[-1].sequence) + 1 if earlier else 1
         write = _Write(f"{sequence:010d}", mode, tag or attempt, attempt)
-        declared = rows.select(self._declared_columns(rows))
-        declared.write.save(self._folder(write), self.file_format, partitionBy=self.partition_by)
-        if not files.exists(self.spark, f"{self._folder(write)}/_SUCCESS"):
+        folder = self._folder(write)
+        if mode == _REPLACE:
+            superseded = [append.attempt for append in _of_mode(earlier, _APPEND)]
+            files.write_json(self.spark, f"{folder}/{_SUPERSEDED}", superseded)
+        self._conform(rows).write.save(folder, self.file_format, mode="append", partitionBy=self.partition_by)
+        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
             raise RuntimeError("Tables need mapreduce.fileoutputcommitter.marksuccessfuljobs to be true.")
         return self._load([write])
 
-    def _declared_columns(self, rows: DataFrame) -> list[Column]:
-        given = set(rows.columns)
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        values = _DEFAULTS | {name: quoted(name) for name in rows.columns}
+        return rows.selectExpr(
+            *(
+                f"CAST({values.get(field.name, 'null')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+                for field in parse_schema(self.schema)
+            )
+        )
 
-        def value(name: str) -> Column:
-            if name in given:
-                return F.col(name)
-            return utc_now() if name in _DEFAULT_TO_NOW else F.lit(None)
 
-        return [value(field.name).cast(field.dataType).alias(field.name) for field in parse_schema(self.schema)]
+def _of_mode(writes: Sequence[_Write], mode: str) -> list[_Write]:
+    return [write for write in writes if write.mode == mode]

@@ -79,7 +79,7 @@ class FeatureWait:
 
     def _decide(self, messages: DataFrame, overdue: Column, tag: str) -> None:
         stored = self.workspace.features.read().select(*RECORD_KEY, F.lit(True).alias("in_store"))
-        known = narrowed_to(union_all([stored, self._arrivals.read()]), messages, RECORD_KEY)
+        known = union_all(narrowed_to(messages, RECORD_KEY, stored, self._arrivals.read()))
         facts = known.groupBy(*RECORD_KEY).agg(F.expr("any(in_store) AS in_store"), F.expr("min(arrived_at) AS at"))
         first_success = F.coalesce(
             F.when(F.col("in_store"), 1),

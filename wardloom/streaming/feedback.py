@@ -50,7 +50,7 @@ def signal_retraining(workspace: Workspace, verdicts: DataFrame, every: str | No
 
     def handle(batch: DataFrame, tag: str) -> None:
         with cached(first_per_key(batch, RECORD_KEY, ["verdict_id"])) as firsts:
-            predicted, seen = (narrowed_to(table.read(), firsts, RECORD_KEY) for table in (workspace.predictions, counted))
+            predicted, seen = narrowed_to(firsts, RECORD_KEY, workspace.predictions.read(), counted.read())
             new = without_existing(firsts.join(predicted, RECORD_KEY, "left_semi"), seen, RECORD_KEY)
             reviews = counted.append(new, tag)
         before = {use_case: Counters(*values) for use_case, *values in counters.read().collect()}

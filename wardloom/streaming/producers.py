@@ -45,8 +45,9 @@ def publish_records(
     """Publish a stream of raw records that have a unique, rising `line_id`."""
 
     def handle(batch: DataFrame, tag: str) -> None:
-        identity = {"uid": record_id(F.lit(use_case.name), F.col("line_id")), "message_id": F.col("line_id")}
-        _send_twins(spread(batch).withColumns(identity), use_case, recipe, broker, sent_records(workspace, use_case), tag)
+        line_id = F.col("line_id")
+        identified = spread(batch).withColumns({"uid": record_id(F.lit(use_case.name), line_id), "message_id": line_id})
+        _send_twins(identified, use_case, recipe, broker, sent_records(workspace, use_case), tag)
 
     return start(workspace, f"publish-{use_case.name}", records, handle, every)
 
