@@ -24,6 +24,7 @@ def skewed(spark):
 @pytest.mark.parametrize("broadcast_bytes", [keys.BROADCAST_BYTES, 0])
 def test_ranks_and_totals_match_a_sequential_pass(skewed, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(ordering, "RUN_BITS", 4)
     rows, df = skewed
     groups = [[value for group, value in rows if group == name] for name in sorted(dict(rows))]
     ranks = tuples(ordering.number_rows(df, ["v"], "rank", by=["g"]))
@@ -44,6 +45,13 @@ def test_facts_reach_every_row_of_a_hot_key(spark):
     assert tuples(joined, "id", "fact") == [(number, {"hot": 1, "cold": 2}.get(key)) for number, key in rows]
 
 
+def test_only_a_small_batch_has_its_keys_broadcast(spark, monkeypatch):
+    table, batch = spark.range(100), spark.range(95, 105)
+    assert keys.narrowed_to(batch, ["id"], table)[0].count() == 5
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", 9)
+    assert keys.narrowed_to(batch, ["id"], table) == [table]
+
+
 @pytest.mark.parametrize(("n", "share"), [(0, "0.2"), (1, "0.2"), (11, "0.2"), (10, "0.3"), (100, "0.07"), (9, "1")])
 def test_the_test_share_is_exact(spark, n, share):
     split = sampling.train_test_split(spark.range(n), "id", float(share))

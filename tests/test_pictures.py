@@ -9,13 +9,13 @@ import pytest
 
 from tests.support import DIRTY, SMALL, dicts, exported_rows, frame, make_png, make_zip, tuples, unzip
 from wardloom import schemas
-from wardloom.operators import average_precision, label_files
+from wardloom.functions.png import decode_grey_png
+from wardloom.operators import average_precision, label_files, matching
 from wardloom.operators.detection import Box, detect_objects
 from wardloom.plans import detector
 from wardloom.plans import pictures as picture_plans
 from wardloom.queries import pictures
 from wardloom.sources.exports import Exports
-from wardloom.sources.png import decode_grey_png
 
 
 @pytest.fixture(scope="module")
@@ -152,7 +152,7 @@ def test_matching_and_average_precision_by_hand(spark):
     drawn = [None, (0, 10, 10, 0, 0), (0, 0, 0, 10, 10), (2, 0, 0, 5, 5)]
     detected = [(0, 0.9, 0, 0, 10, 6), (0, 0.8, 0, 0, 10, 10), (0, math.nan, 0, 0, 10, 10), (3, 0.9, 0, 0, 5, 5)]
     images = frame(spark, schemas.IMAGES, [("a", 9, 9, drawn, detected), ("b", 9, 9, None, detected)])
-    assert tuples(average_precision.match_detections(images, (50, 75)).drop("uid", "confidence")) == [
+    assert tuples(matching.match_detections(images, (50, 75)).drop("uid", "confidence")) == [
         (1, 0, 2, 0.6, True, False),
         (2, 0, 2, 1.0, False, True),
         (4, 3, None, 0.0, False, False),
@@ -164,6 +164,19 @@ def test_matching_and_average_precision_by_hand(spark):
     assert ap[2, 50] == (1, 0, 0, 0)
 
 
+def test_the_grid_finds_the_same_matches_as_comparing_all_boxes(spark):
+    generator = np.random.default_rng(0)
+    corners = generator.integers(-300, 900, (400, 2))
+    boxes = np.hstack([corners, corners + generator.integers(-25, 25, (400, 2))]).tolist()
+    boxes += [*boxes[:20], [-(2**31), 0, 2**31 - 1, 500]]
+    drawn = [(n % 2, *box) for n, box in enumerate(boxes)]
+    detected = [(n % 2, n % 7, *(box + generator.integers(-3, 4, 4) / 2)) for n, box in enumerate(boxes)]
+    crowds = [("crowd", 1, 1, drawn, [*detected, (0, 1, 1e99, 0, 1e100, 1)]), ("blank", 1, 1, [None], detected[:2])]
+    images = frame(spark, schemas.IMAGES, crowds).union(Exports(spark, DIRTY).read("images"))
+    by_grid, within_rows = (tuples(matching.match_detections(images, (50, 75), limit)) for limit in (0, 1000))
+    assert by_grid == within_rows
+
+
 def test_the_detector_learns_the_brightness_of_its_objects(spark, workspace):
     files = []
     for n in range(10):

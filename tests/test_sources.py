@@ -9,11 +9,11 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from tests.support import DIRTY, dicts, exported_rows, frame, make_png, make_zip, tuples, unzip
 from wardloom import schemas
+from wardloom.functions.png import decode_grey_png
 from wardloom.plans import loading
 from wardloom.queries import messaging, store
 from wardloom.sources import archives, delimited, file_tree
 from wardloom.sources.database import DatabaseStore, embedded_database
-from wardloom.sources.png import decode_grey_png
 from wardloom.use_cases import ATTACK_CATEGORIES, MULTICLASS, PHISHING
 
 
@@ -127,8 +127,10 @@ def test_flow_archives_load_as_plain_python_reads_them(spark):
 def test_file_trees_keep_empty_hidden_and_oddly_named_files(spark, tmp_path):
     wanted = [("a/.h.txt", b"1"), ("a/b/_[x]: é.png", b"2"), ("empty.txt", b"")]
     files = frame(spark, "relative_path string, content binary", [*wanted, ("a/c.PNG", b"3"), ("a.txt/txt", b"4")])
-    assert file_tree.write_files(files, str(tmp_path)) == 5
-    found = file_tree.scan_files(spark, f"file://{tmp_path}", ["txt", "png"])
+    assert file_tree.write_files(files, f"{tmp_path}/tree") == 5
+    with pytest.raises(FileExistsError):
+        file_tree.write_files(files, f"{tmp_path}/tree")
+    found = file_tree.scan_files(spark, f"file://{tmp_path}/tree", ["txt", "png"])
     assert tuples(found, "relative_path", "content") == wanted
 
 

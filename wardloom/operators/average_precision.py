@@ -1,66 +1,19 @@
-"""Scoring a detector's boxes against drawn ones.
-
-Each detection claims the drawn box that it overlaps most, and the most confident claim above a
-threshold is a hit (Everingham et al., 2010). Precision is interpolated at 101 recall levels.
-"""
+"""Average precision of a detector, interpolated at 101 recall levels and ten overlap thresholds."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardloom.functions.boxes import edges, intersection_over_union, is_complete_box, is_complete_detection
+from wardloom.functions.boxes import is_complete_box
 from wardloom.operators.keys import broadcast_if_small
+from wardloom.operators.matching import evaluated_images, match_detections
 from wardloom.operators.ordering import running_totals
 
 IOU_PERCENTS = tuple(range(50, 100, 5))
 RECALL_STEPS = 100
 
 
-def evaluated_images(images: DataFrame) -> DataFrame:
-    """The pictures that were both annotated and shown to the detector."""
-    return images.where("drawn IS NOT NULL AND detected IS NOT NULL")
-
-
-def match_detections(images: DataFrame, iou_percents: Sequence[int] = IOU_PERCENTS) -> DataFrame:
-    """One row per complete detection: the box it claims, their `iou`, and `hit<percent>` per threshold.
-
-    Boxes are compared within their picture's row, so no pairs of boxes are shuffled. Positions count
-    from 1 in the original lists, and the earlier position wins every tie.
-    """
-
-    def numbered(box: Column, index: Column) -> Column:
-        truth = F.struct((index + 1).alias("no"), box.class_id.alias("class_id"), *edges(box))
-        return F.when(is_complete_box(box), truth)
-
-    def claim(truth: Column) -> Column:
-        return F.struct((-intersection_over_union(F.col("box"), truth)).alias("loss"), truth.no.alias("no"))
-
-    box = F.col("box")
-    detections = (
-        evaluated_images(images)
-        .select("uid", "detected", F.transform("drawn", numbered).alias("truths"))
-        .select("uid", "truths", F.posexplode("detected").alias("index", "box"))
-        .where(is_complete_detection(box))
-        .select("uid", "truths", "index", "box.class_id", "box.confidence", F.struct(*edges(box)).alias("box"))
-    )
-    same_class = F.filter("truths", lambda truth: truth.class_id == F.col("class_id"))
-    claims = detections.withColumn("best", F.array_min(F.transform(same_class, claim))).selectExpr(
-        "uid",
-        "index + 1 AS detection_no",
-        "class_id",
-        "confidence",
-        "if(best.loss < 0, best.no, null) AS drawn_no",
-        "if(best.loss < 0, -best.loss, 0d) AS iou",
-    )
-
-    # A claim wins at every threshold that it reaches and that no more confident claim on its box does.
-    rivals = Window.partitionBy("uid", "drawn_no").orderBy(F.desc("confidence"), "detection_no")
-    best_rival = F.coalesce(F.max("iou").over(rivals.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    hits = (f"iou >= {percent} / 100 AND rival < {percent} / 100 AS hit{percent}" for percent in iou_percents)
-    return claims.withColumn("rival", best_rival).selectExpr(*claims.columns, *hits)
-
-
 def average_precision(images: DataFrame, iou_percents: Sequence[int] = IOU_PERCENTS) -> DataFrame:
     """`n_true`, `n_detections`, `n_hits` and `ap` for each class with drawn boxes and each threshold.
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from wardloom.functions.boxes import is_complete_detection
+from wardloom.functions.png import decode_grey_png
 from wardloom.schemas import DETECTED_BOXES
 from wardloom.session import parse_schema
-from wardloom.sources.png import decode_grey_png
 from wardloom.use_cases import DETECTION, UNREVIEWED
 
 

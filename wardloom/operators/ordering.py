@@ -1,6 +1,6 @@
 """Gapless ranks and running totals without sending a whole group to one task.
 
-Rows are cut into consecutive runs, one per partition. Each run is numbered or summed on its own,
+Sorted rows are cut into consecutive runs of bounded size. Each run is numbered or summed on its own,
 and a table with one row per run and group supplies what came before it.
 """
 
@@ -13,16 +13,19 @@ from wardloom.operators.keys import broadcast_if_small
 from wardloom.session import materialize
 
 RUN = "_run"
+RUN_BITS = 20
+
 _TICK = "_tick"
 _MAX_BROADCAST_RUNS = 2_000_000
 
 
 def sorted_runs(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort `df` into ranges whose column `RUN` rises with `order`.
+    """Sort `df` into runs of at most 2^RUN_BITS rows, whose number in column `RUN` rises with `order`.
 
     Range bounds are sampled anew whenever the plan runs, so write the result down before using it twice.
     """
-    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(RUN, F.spark_partition_id())
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(RUN, F.shiftright(F.monotonically_increasing_id(), RUN_BITS))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -61,6 +64,7 @@ def running_totals(
 
 
 def _sum_before(column: str, run: Sequence[str], by: Sequence[str]) -> Column:
+    """A window over the table of runs, never over the rows themselves."""
     earlier_runs = Window.partitionBy(*by).orderBy(*run).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(earlier_runs), F.lit(0))
 

@@ -12,16 +12,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wardloom.operators.keys import broadcast_if_small
 from wardloom.operators.ordering import RUN, sorted_runs
 from wardloom.session import local_frame, materialize
 from wardloom.use_cases import feedback_limits
 
 SIGNALS = "use_case string, signal_no bigint, verdict_id bigint, n_reviewed int, n_wrong int"
 
-_SUMMARIES = f"use_case string, {RUN} int, wrong_limit int, end_state array<int>, n_signals array<bigint>"
-_STARTS = f"use_case string, {RUN} int, n_reviewed int, n_wrong int, n_signals bigint"
+_SUMMARIES = f"use_case string, {RUN} bigint, wrong_limit int, end_state array<int>, n_signals array<bigint>"
+_STARTS = f"use_case string, {RUN} bigint, n_reviewed int, n_wrong int, n_signals bigint"
 
 
 class Counters(NamedTuple):
@@ -37,6 +37,7 @@ def feedback_signals(reviews: DataFrame, before: Mapping[str, Counters]) -> tupl
     reviewed_limit, wrong_limit = feedback_limits()
     ordered = sorted_runs(reviews.select("use_case", "verdict_id", "is_wrong"), ["use_case", "verdict_id"])
     runs = materialize(ordered).withColumns({"reviewed_limit": reviewed_limit, "wrong_limit": wrong_limit})
+    # One summary stands for up to a million reviews.
     summaries = runs.groupBy("use_case", RUN).applyInPandas(_summarise, _SUMMARIES).collect()
 
     counters, starts = dict(before), []
@@ -47,8 +48,7 @@ def feedback_signals(reviews: DataFrame, before: Mapping[str, Counters]) -> tupl
         n_reviewed, n_wrong = divmod(run.end_state[state], run.wrong_limit)
         counters[run.use_case] = Counters(n_reviewed, n_wrong, start.n_signals + run.n_signals[state])
 
-    # There is one start per shuffle partition and use case.
-    started = runs.join(F.broadcast(local_frame(reviews.sparkSession, starts, _STARTS)), ["use_case", RUN])
+    started = runs.join(broadcast_if_small(local_frame(reviews.sparkSession, starts, _STARTS)), ["use_case", RUN])
     return started.groupBy("use_case", RUN).applyInPandas(_fire, SIGNALS), counters
 
 

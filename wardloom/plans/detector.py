@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.numeric import finite
+from wardloom.functions.png import decode_grey_png
 from wardloom.models.detector import BrightRegion, compare_with_labels, train_bright_region
-from wardloom.operators.average_precision import evaluated_images, mean_average_precision
-from wardloom.operators.detection import Detector, detect_objects, detection_outcomes
+from wardloom.operators.average_precision import mean_average_precision
+from wardloom.operators.detection import Decoder, Detector, detect_objects, detection_outcomes
+from wardloom.operators.matching import evaluated_images
 from wardloom.operators.registry import active_rows, next_version, of_use_case
 from wardloom.operators.sampling import TEST, TRAIN, only_split
 from wardloom.plans.datasets import version_folder
@@ -49,11 +51,14 @@ def active_bright_region(workspace: Workspace) -> BrightRegion:
     return BrightRegion(**files.read_json(workspace.spark, f"{active.uri}/detector.json")) if active else BrightRegion()
 
 
-def detect_in_archives(workspace: Workspace, archives: DataFrame, load_detector: Callable[[], Detector]) -> DataFrame:
+def detect_in_archives(
+    workspace: Workspace, archives: DataFrame, load_detector: Callable[[], Detector], decode: Decoder = decode_grey_png
+) -> DataFrame:
     """Write and return the boxes of every archived picture. They are null for an unreadable picture."""
     schema = f"archive_id bigint, member_name string, width int, height int, detected {DETECTED_BOXES}"
     with readable_members(workspace, archives, PICTURES) as pictures:
-        return workspace.table("detected_boxes", schema).replace(detect_objects(pictures, "content", load_detector))
+        seen = detect_objects(pictures, "content", load_detector, decode)
+        return workspace.table("detected_boxes", schema).replace(seen)
 
 
 def record_outcomes(workspace: Workspace, images: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from wardloom.functions.payloads import unpack_payload
 from wardloom.operators.messages import RAW, on_topic
 from wardloom.operators.registry import active_rows, first_results, next_version, of_use_case
 from wardloom.plans import training
-from wardloom.plans.bootstrap import bootstrap
 from wardloom.plans.datasets import publish_dataset
 from wardloom.plans.promotion import promote_best
 from wardloom.plans.retraining import relabel_and_rescore, retrain
 from wardloom.sources.exports import Exports
 from wardloom.sources.workspace import Workspace
+from wardloom.streaming.bootstrap import bootstrap
 from wardloom.streaming.runner import finish
 from wardloom.use_cases import DETECTION, INTRUSION, MALWARE, MULTICLASS, PHISHING, TABULAR_USE_CASES, TabularUseCase
 

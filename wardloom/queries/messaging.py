@@ -27,12 +27,11 @@ def publish_record_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     workspace = exports.working_copy(*_MODEL_TABLES)
     broker = FolderBroker(spark, workspace.path("topics"))
-    recipes = {name: active.model.recipe for name, active in active_models(workspace).items()}
-    streams = [
-        producers.publish_records(workspace, use_case, exports.stream(table), recipes[use_case.name], broker)
-        for table, use_case in RAW_TABLES.items()
-        if use_case.name in recipes
-    ]
+    models, streams = active_models(workspace), []
+    for table, use_case in RAW_TABLES.items():
+        if active := models.get(use_case.name):
+            records = exports.stream(table, in_any_order=True)
+            streams.append(producers.publish_records(workspace, use_case, records, active.model.recipe, broker))
     finish(*streams)
     return union_all(producers.sent_records(workspace, use_case).read() for use_case in RAW_TABLES.values())
 
@@ -90,7 +89,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that no consumer could decode or score, each with its reason."""
     exports = Exports(spark, data_dir)
     workspace = exports.working_copy(*_MODEL_TABLES)
-    finish(consumers.divert_dead_letters(workspace, exports.stream("messages")))
+    finish(consumers.divert_dead_letters(workspace, exports.stream("messages", in_any_order=True)))
     return workspace.dead_letters.read()
 
 
@@ -98,7 +97,8 @@ def stream_await_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each prepared message, whether its record arrived within five tries, five seconds apart."""
     exports = Exports(spark, data_dir)
     wait = FeatureWait(exports.working_copy("feature_store"))
-    finish(wait.start(prepared=exports.stream("messages"), raw=exports.stream("messages")))
+    prepared, raw = (exports.stream("messages", in_any_order=True) for _ in range(2))
+    finish(wait.start(prepared, raw))
     wait.settle()
     return wait.outcomes().select("message_id", *RECORD_KEY, "status", "tries")
 
@@ -114,7 +114,7 @@ def stream_throttled_replay(spark: SparkSession, data_dir: str, pause_seconds: f
 def stream_review_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of correct, incorrect and other verdicts once all have come in."""
     workspace = Workspace.scratch(spark)
-    finish(feedback.tally_reviews(workspace, Exports(spark, data_dir).stream("verdicts")))
+    finish(feedback.tally_reviews(workspace, Exports(spark, data_dir).stream("verdicts", in_any_order=True)))
     return feedback.review_totals(workspace).read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.payloads import encode_base64
 from wardloom.models.detector import BrightRegion
-from wardloom.operators import average_precision, label_files
+from wardloom.operators import average_precision, label_files, matching
 from wardloom.operators.label_files import BOX_FIELDS
 from wardloom.plans import detector, pictures
 from wardloom.sources.archives import LABEL_FILES, read_members, usable
@@ -108,7 +108,7 @@ def record_detection_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detected box with the drawn box it overlaps most, and whether it is a hit at 50% and 75%."""
-    return average_precision.match_detections(Exports(spark, data_dir).read("images"), (50, 75)).drop("confidence")
+    return matching.match_detections(Exports(spark, data_dir).read("images"), (50, 75)).drop("confidence")
 
 
 def average_precision_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

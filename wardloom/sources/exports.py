@@ -6,6 +6,8 @@ from wardloom import schemas
 from wardloom.session import tune
 from wardloom.sources.workspace import Workspace
 
+BATCH_BYTES = 256 * 2**30
+
 _SCHEMAS = {
     "connections": schemas.ddl({"line_id": "bigint", **schemas.CONNECTION_RECORD}),
     "executables": schemas.ddl({"line_id": "bigint", **schemas.EXECUTABLE_RECORD}),
@@ -37,10 +39,16 @@ class Exports:
         """A table as a batch."""
         return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream. Its files are in no order, so all that exist arrive in one batch."""
+    def stream(self, name: str, in_any_order: bool = False) -> DataFrame:
+        """A table as a stream.
+
+        An export's files are in no order. So they all arrive in one batch, unless the job can take
+        its rows `in_any_order`, in which case batches are bounded in size.
+        """
+        limits = {"maxBytesPerTrigger": BATCH_BYTES} if in_any_order else {}
+        reader = self.spark.readStream.schema(_SCHEMAS[name]).options(**limits)
         # The file source accepts a single file only if it is named by a pattern.
-        return self.spark.readStream.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def working_copy(self, *names: str) -> Workspace:
         """A new scratch workspace whose tables start as copies of the named exports."""

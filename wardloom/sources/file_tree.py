@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.session import deal_out, local_frame, materialize, union_all
+from wardloom.sources.files import exists
 
 _ENTRIES = "relative_path string, is_folder boolean"
 _FOLDERS_PER_TASK = 100
@@ -42,10 +43,12 @@ def scan_files(spark: SparkSession, root: str, extensions: Sequence[str]) -> Dat
 
 
 def write_files(files: DataFrame, root: str) -> int:
-    """Write each row's `content` to its `relative_path` under `root`, and count the files.
+    """Write each row's `content` to its `relative_path` under the new folder `root`, and count the files.
 
     Paths must not repeat. A retried task writes the same bytes again.
     """
+    if exists(files.sparkSession, root):
+        raise FileExistsError(root)
     counts = files.select("relative_path", "content").mapInArrow(partial(_write_files, root), "n bigint")
     return counts.agg(F.sum("n")).first()[0] or 0
 
