@@ -81,6 +81,14 @@ def test_a_cycle_that_stops_at_every_step_still_runs_once(spark, toy, monkeypatc
     assert tuples(scored, "line_id", "status", "prediction") == [(1, "scored", 1), (2, "missing_input", None)]
 
 
+def test_each_trigger_decides_on_its_own_grounds(spark, workspace):
+    datasets.record_version(workspace, TOY, 1, 0, {})
+    triggers = (retraining.on_feedback, retraining.on_count, retraining.on_demand)
+    assert [trigger(workspace, TOY).retrain for trigger in triggers] == [False, False, True]
+    workspace.predictions.append(frame(spark, schemas.PREDICTIONS, [(uid, TOY.name, 0) for uid in "abcde"]))
+    assert [trigger(workspace, TOY) for trigger in triggers] == [(False, False), (True, False), (True, False)]
+
+
 def test_a_label_that_is_no_class_is_not_learnt(spark, toy):
     toy.features.append(frame(spark, schemas.FEATURE_STORE, [("stray", TOY.name, '{"signal": 1, "kind": "a"}', 5)]))
     dataset, _ = datasets.publish_dataset(toy, TOY)

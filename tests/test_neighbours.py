@@ -1,8 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tests.support import SMALL, dicts, frame, run_sql
-from wardloom.operators.neighbours import APPROXIMATE, majority_label, nearest_neighbours
+from wardloom.operators.neighbours import APPROXIMATE, CELL_ROWS, EXACT, NeighbourIndex, majority_label
 from wardloom.queries import duckdb_sql, scoring
 
 
@@ -11,8 +13,9 @@ def points(spark, matrix):
     return frame(spark, "uid string, label int, inputs array<double>", rows)
 
 
-def search(spark, queries, examples, k, **options):
-    found = nearest_neighbours(points(spark, queries), points(spark, examples), k, **options)
+def search(spark, queries, examples, k, reach=EXACT, cell_rows=CELL_ROWS, **tile_sizes):
+    index = replace(NeighbourIndex.build(points(spark, examples), k, cell_rows), **tile_sizes)
+    found = index.search(points(spark, queries), reach)
     return [[(item.distance, int(item.uid)) for item in row.neighbours] for row in found.orderBy("uid").collect()]
 
 

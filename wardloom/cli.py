@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from wardloom.models.candidates import TRAINERS
 from wardloom.operators.registry import active_rows
 from wardloom.operators.triggers import feedback_trigger
 from wardloom.plans import detector, feedback, loading, pictures, promotion, retraining, scoring, setup, training
@@ -19,7 +20,7 @@ from wardloom.streaming.topics import FolderBroker, KafkaBroker
 from wardloom.use_cases import TABULAR_USE_CASES
 
 _USE_CASES = {use_case.name: use_case for use_case in TABULAR_USE_CASES}
-_TRIGGERS = {"feedback": retraining.on_feedback, "count": retraining.on_count}
+_TRIGGERS = {"feedback": retraining.on_feedback, "count": retraining.on_count, "now": retraining.on_demand}
 
 Arguments = argparse.Namespace
 
@@ -34,7 +35,7 @@ def load(workspace: Workspace, arguments: Arguments) -> DataFrame:
         stored = loading.load_headerless_files(workspace, use_case, path, arguments.names)
     else:
         stored = loading.load_delimited_files(workspace, use_case, path, arguments.separator)
-    return stored.groupBy("outcome").count()
+    return stored.groupBy("outcome").count().orderBy("outcome")
 
 
 def retrain(workspace: Workspace, arguments: Arguments) -> DataFrame:
@@ -132,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         "--names": {"help": "the names file of headerless input"},
         "--zipped": {"action": "store_true", "help": "read the first member of each zip archive"},
         "--trigger": {"choices": _TRIGGERS, "default": "feedback"},
-        "--candidates": {"nargs": "+", "help": "by default those of the use case"},
+        "--candidates": {"nargs": "+", "choices": TRAINERS, "help": "by default those of the use case"},
         "--kafka": {"metavar": "SERVERS", "help": "by default, topics are folders in the workspace"},
         "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '5 seconds'"},
     }

@@ -1,38 +1,39 @@
-"""The nearest-neighbour classifier. Its model is a table of examples, and scoring is a join."""
+"""The nearest-neighbour classifier. Its model is an indexed table of examples, and scoring is a join."""
 
 from dataclasses import dataclass
 from typing import Any, Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.functions.numeric import has_no_gaps
 from wardloom.models.base import Classifier, TrainingSet
-from wardloom.operators.neighbours import APPROXIMATE, majority_label, nearest_neighbours
+from wardloom.operators.neighbours import APPROXIMATE, NeighbourIndex, majority_label
 
 NEIGHBOURS = 2
 
 
 @dataclass(frozen=True)
 class NeighbourClassifier(Classifier):
-    """Votes among the k nearest examples. On a stream, use it inside `foreachBatch`."""
+    """Votes among the nearest examples. On a stream, use it inside `foreachBatch`."""
 
-    examples: DataFrame
-    k: int
+    index: NeighbourIndex
     reach: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        found = nearest_neighbours(rows.where(has_no_gaps()), self.examples, self.k, self.reach)
+        found = self.index.search(rows.where(has_no_gaps()), self.reach)
         return rows.join(found.select("uid", majority_label().alias("prediction")), "uid", "left")
 
     def store(self, folder: str) -> dict[str, Any]:
-        self.examples.write.parquet(f"{folder}/examples")
-        return {"k": self.k, "reach": self.reach}
+        self.index.examples.write.parquet(f"{folder}/examples")
+        return {"centres": self.index.centres.value.tolist(), "k": self.index.k, "reach": self.reach}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> Self:
-        return cls(spark.read.parquet(f"{folder}/examples"), **state)
+        centres = spark.sparkContext.broadcast(np.array(state["centres"]))
+        return cls(NeighbourIndex(spark.read.parquet(f"{folder}/examples"), centres, state["k"]), state["reach"])
 
 
 def train_neighbours(data: TrainingSet, k: int = NEIGHBOURS, reach: float = APPROXIMATE) -> NeighbourClassifier:
-    """Keep the training rows as examples."""
-    return NeighbourClassifier(data.rows, k, reach)
+    """Index the training rows as examples."""
+    return NeighbourClassifier(NeighbourIndex.build(data.rows, k), reach)

@@ -3,187 +3,150 @@
 Examples are divided into Voronoi cells (Lu, Shen, Chen and Ooi, 2012). A query first searches its
 own cell, which bounds the distance of its neighbours, and then only the cells whose border lies
 within that bound. Crowded cells are cut into blocks and their queries into lanes, so no task holds
-more than one block and one lane.
+more than one block and one lane at a time.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.functions.distances import cells_in_reach, closest, nearest_centre
 from wardloom.functions.identity import random_draw
 from wardloom.functions.vectors import to_matrix
 from wardloom.operators.keys import first_per_key
-from wardloom.session import local_frame, materialize
+from wardloom.session import empty_frame, local_frame, materialize
 
 EXACT = 1.0
 # In many dimensions a neighbour seldom lies straight across a border, so far borders rarely matter.
 APPROXIMATE = 0.35
 
 CELL_ROWS = 512
-BLOCK_ROWS = 8192
-LANE_ROWS = 32_768
 
 _MAX_CELLS = 16_384
 _SAMPLE_PER_CELL = 8
 _REFINEMENTS = 4
-_MATRIX_ENTRIES = 2**18
-_FLOAT_SLACK = 1e-12
-
-
-def nearest_neighbours(
-    queries: DataFrame,
-    examples: DataFrame,
-    k: int,
-    reach: float = EXACT,
-    cell_rows: int = CELL_ROWS,
-    block_rows: int = BLOCK_ROWS,
-    lane_rows: int = LANE_ROWS,
-) -> DataFrame:
-    """For each query `uid`, its `neighbours`: up to k structs of `distance`, `uid` and `label`.
-
-    Both sides need a unique `uid` and complete `inputs`. Distance is Euclidean, and ties go to the
-    smaller uid. Another cell is searched if its border is nearer than `reach` times the distance of
-    the k-th neighbour found at home, so a reach of 1 is exact.
-    """
-    spark = examples.sparkSession
-    query_uid, example_uid = (dict(side.dtypes)["uid"] for side in (queries, examples))
-    candidates = f"query {query_uid}, distance double, uid {example_uid}, label int"
-
-    # Of any number of equal examples, only the k with the smallest uids can ever be chosen.
-    # The digest comes first in the key because whole vectors are slow to sort by.
-    digested = examples.select("uid", "label", "inputs", F.xxhash64("inputs").alias("digest"))
-    distinct = materialize(first_per_key(digested, ["digest", "inputs"], ["uid"], k).drop("digest"))
-    n_examples = distinct.count()
-    if n_examples == 0:
-        return _k_nearest(local_frame(spark, [], candidates), k)
-    n_cells = min(math.ceil(n_examples / cell_rows), math.isqrt(n_examples), _MAX_CELLS)
-    centres = spark.sparkContext.broadcast(_choose_centres(distinct, n_cells))
-
-    @F.arrow_udf("int")
-    def home_cell(inputs: pa.Array) -> pa.Array:
-        return pa.array(_nearest_centre(to_matrix(inputs), centres.value), pa.int32())
-
-    @F.arrow_udf("array<int>")
-    def cells_in_reach(inputs: pa.Array, home: pa.Array, distance: pa.Array) -> pa.Array:
-        cells = _cells_in_reach(to_matrix(inputs), centres.value, home.to_numpy(), distance.to_numpy())
-        return pa.array(cells, pa.list_(pa.int32()))
-
-    placed = materialize(distinct.withColumn("cell", home_cell("inputs")))
-    n_blocks = _parts_per_cell(placed, block_rows)
-
-    def search(probes: DataFrame) -> DataFrame:
-        n_lanes = _parts_per_cell(probes, lane_rows)
-        sizes = ({"cell": cell, "n_blocks": n_blocks.get(cell, 1), "n_lanes": n} for cell, n in n_lanes.items())
-        grid = F.broadcast(local_frame(spark, sizes, "cell int, n_blocks int, n_lanes int"))  # One row per cell.
-        left, right = _deal(probes, grid, "lane", "block"), _deal(placed, grid, "block", "lane")
-        tile = ["cell", "block", "lane"]
-        return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(partial(_search_tile, k), candidates)
-
-    homed = materialize(queries.select("uid", "inputs", home_cell("inputs").alias("cell")))
-    at_home = materialize(search(homed.withColumn("radius", F.lit(math.inf))))
-    radius = F.coalesce(F.get("neighbours", k - 1).distance, F.lit(math.inf))
-    bounded = homed.join(_k_nearest(at_home, k), "uid", "left").select("uid", "inputs", "cell", radius.alias("radius"))
-    routes = materialize(bounded.withColumn("cells", cells_in_reach("inputs", "cell", F.col("radius") * reach)))
-    elsewhere = search(routes.select("uid", "inputs", "radius", F.explode("cells").alias("cell")))
-    return _k_nearest(at_home.union(elsewhere), k)
-
-
-def majority_label(neighbours: str = "neighbours") -> Column:
-    """The most frequent label among the neighbours; a tie goes to the smaller label."""
-    votes = f"size(filter({neighbours}, other -> other.label = one.label))"
-    return F.expr(f"array_min(transform({neighbours}, one -> (-{votes} AS votes, one.label AS label))).label")
-
-
-def _k_nearest(candidates: DataFrame, k: int) -> DataFrame:
-    nearest = first_per_key(candidates, ["query"], ["distance", "uid"], k)
-    neighbours = F.array_sort(F.collect_list(F.struct("distance", "uid", "label")))
-    return nearest.groupBy("query").agg(neighbours.alias("neighbours")).withColumnRenamed("query", "uid")
-
-
-def _parts_per_cell(rows: DataFrame, part_rows: int) -> dict[int, int]:
-    return {cell: math.ceil(size / part_rows) for cell, size in rows.groupBy("cell").count().collect()}
 
 
-def _deal(rows: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row in one part of its own side, and copy it to every part of the other side."""
-    return rows.join(grid, "cell").selectExpr(
-        *(f"{name} AS {name}" for name in rows.columns),
-        f"pmod(hash(uid), n_{own}s) AS {own}",
-        f"explode(sequence(0, n_{other}s - 1)) AS {other}",
-    )
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """Examples (`uid`, `label`, `inputs`) with their `cell`, ready to be searched for k neighbours."""
+
+    examples: DataFrame
+    centres: Broadcast
+    k: int
+    block_rows: int = 8192
+    lane_rows: int = 32_768
+
+    @classmethod
+    def build(cls, examples: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> "NeighbourIndex":
+        """Index examples that have a unique `uid` and complete `inputs`."""
+        # Of any number of equal examples, only the k with the smallest uids can ever be chosen.
+        # The digest comes first in the key because whole vectors are slow to sort by.
+        digested = examples.select("uid", "label", "inputs", F.xxhash64("inputs").alias("digest"))
+        distinct = materialize(first_per_key(digested, ["digest", "inputs"], ["uid"], k).drop("digest"))
+        n_examples = distinct.count()
+        n_cells = min(math.ceil(n_examples / cell_rows), math.isqrt(n_examples), _MAX_CELLS)
+        centres = examples.sparkSession.sparkContext.broadcast(_choose_centres(distinct, n_cells))
+        return cls(materialize(distinct.withColumn("cell", _home_cell(centres))), centres, k)
+
+    def search(self, queries: DataFrame, reach: float = EXACT) -> DataFrame:
+        """For each unique query `uid`, its `neighbours`: up to k structs of `distance`, `uid` and `label`.
+
+        Distance is Euclidean, and ties go to the smaller uid. Another cell is searched if its border is
+        nearer than `reach` times the distance of the k-th neighbour found at home, so 1 is exact.
+        """
+        if not len(self.centres.value):
+            return self._nearest(empty_frame(queries.sparkSession, self._candidate_schema(queries)))
+        homed = materialize(queries.select("uid", "inputs", _home_cell(self.centres).alias("cell")))
+        at_home = materialize(self._candidates(homed.withColumn("radius", F.lit(math.inf))))
+
+        radius = F.coalesce(F.get("neighbours", self.k - 1).distance, F.lit(math.inf))
+        bounded = homed.join(self._nearest(at_home), "uid", "left").withColumn("radius", radius)
+        cells = _other_cells(self.centres, F.col("radius") * reach)
+        routes = materialize(bounded.select("uid", "inputs", "radius", cells.alias("cells")))
+        elsewhere = self._candidates(routes.withColumn("cell", F.explode("cells")).drop("cells"))
+        return self._nearest(at_home.union(elsewhere))
+
+    @cached_property
+    def _blocks_per_cell(self) -> dict[int, int]:
+        return _parts_per_cell(self.examples, self.block_rows)
+
+    def _candidates(self, probes: DataFrame) -> DataFrame:
+        """For each probe and each block of its cell, the k nearest examples within the probe's radius."""
+        sizes = (
+            {"cell": cell, "n_blocks": self._blocks_per_cell.get(cell, 1), "n_lanes": n_lanes}
+            for cell, n_lanes in _parts_per_cell(probes, self.lane_rows).items()
+        )
+        grid = local_frame(probes.sparkSession, sizes, "cell int, n_blocks int, n_lanes int")
+        queries = _deal(probes, grid, "lane", "block").groupBy("cell", "block", "lane")
+        examples = _deal(self.examples, grid, "block", "lane").groupBy("cell", "block", "lane")
+        return queries.cogroup(examples).applyInArrow(partial(_search_tile, self.k), self._candidate_schema(probes))
+
+    def _candidate_schema(self, queries: DataFrame) -> str:
+        query_uid, example_uid = (dict(side.dtypes)["uid"] for side in (queries, self.examples))
+        return f"query {query_uid}, distance double, uid {example_uid}, label int"
+
+    def _nearest(self, candidates: DataFrame) -> DataFrame:
+        nearest = first_per_key(candidates, ["query"], ["distance", "uid"], self.k)
+        neighbours = F.array_sort(F.collect_list(F.struct("distance", "uid", "label")))
+        return nearest.groupBy("query").agg(neighbours.alias("neighbours")).withColumnRenamed("query", "uid")
+
+
+def majority_label() -> Column:
+    """The most frequent label among the `neighbours`; a tie goes to the smaller label."""
+    votes = "size(filter(neighbours, other -> other.label = one.label))"
+    return F.expr(f"array_min(transform(neighbours, one -> (-{votes} AS votes, one.label AS label))).label")
 
 
 def _choose_centres(examples: DataFrame, n_cells: int) -> np.ndarray:
     """Cell centres from a few k-means steps on a bounded sample. They affect speed, not the exact result."""
+    if n_cells == 0:
+        return np.empty((0, 0))
     sample = examples.orderBy(random_draw("uid")).limit(n_cells * _SAMPLE_PER_CELL).select("inputs").toArrow()
     points = to_matrix(sample["inputs"])
-    centres = points[:n_cells].copy()
+    centres = points[:n_cells]
     for _ in range(_REFINEMENTS):
-        used, cell, sizes = np.unique(_nearest_centre(points, centres), return_inverse=True, return_counts=True)
+        used, cell, sizes = np.unique(nearest_centre(points, centres), return_inverse=True, return_counts=True)
         centres = np.zeros((len(used), points.shape[1]))
         np.add.at(centres, cell, points / sizes[cell, None])
-    return centres[np.unique(_nearest_centre(points, centres))]
+    return centres[np.unique(nearest_centre(points, centres))]
+
+
+def _home_cell(centres: Broadcast) -> Column:
+    @F.arrow_udf("int")
+    def home_cell(inputs: pa.Array) -> pa.Array:
+        return pa.array(nearest_centre(to_matrix(inputs), centres.value), pa.int32())
 
+    return home_cell("inputs")
 
-def _lower_bounds(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Squared distances from one matrix product, lowered by more than its error, for a few points at a time."""
-    point_norms, other_norms = (np.square(side).sum(axis=1) * (1 - _FLOAT_SLACK) for side in (points, others))
-    left = np.column_stack([points, point_norms, np.ones(len(points))])
-    right = np.column_stack([-2 * others, np.ones(len(others)), other_norms]).T
-    step = max(1, _MATRIX_ENTRIES // len(others))
-    for start in range(0, len(points), step):
-        rows = slice(start, start + step)
-        yield rows, left[rows] @ right
+
+def _other_cells(centres: Broadcast, within: Column) -> Column:
+    @F.arrow_udf("array<int>")
+    def other_cells(inputs: pa.Array, home: pa.Array, distance: pa.Array) -> pa.Array:
+        cells = cells_in_reach(to_matrix(inputs), centres.value, home.to_numpy(), distance.to_numpy())
+        return pa.array(cells, pa.list_(pa.int32()))
+
+    return other_cells("inputs", "cell", within)
 
 
-def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _closest(points, centres, 1, np.full(len(points), np.inf))[1]
+def _parts_per_cell(rows: DataFrame, part_rows: int) -> dict[int, int]:
+    return {cell: math.ceil(size / part_rows) for cell, size in rows.groupBy("cell").count().collect()}
 
 
-def _closest(points: np.ndarray, others: np.ndarray, k: int, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Point index, other index and distance of each point's k nearest others; ties go to the earlier.
+def _deal(rows: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row in one part of its own side, and copy it to every part of the other side.
 
-    The fast bounds only shortlist. The shortlist is measured directly, so equal vectors are at
-    distance exactly 0. Others beyond a point's radius may be left out.
+    The grid has one row per cell, so at most `_MAX_CELLS`.
     """
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for rows, bounds in _lower_bounds(points, others):
-        chunk, each = points[rows], np.arange(len(bounds))
-        likely = np.empty((min(k, len(others)), len(chunk)), int)
-        for pick in likely:
-            pick[:] = bounds.argmin(axis=1)
-            bounds[each, pick] = np.inf
-        squared = np.square(chunk - others[likely]).sum(axis=2)
-        bounds[each, likely] = squared
-        limit = np.minimum(squared.max(axis=0), radius[rows] ** 2) * (1 + _FLOAT_SLACK)
-
-        point, other = np.divmod(np.flatnonzero(bounds <= limit[:, None]), len(others))
-        distance = np.sqrt(np.square(chunk[point] - others[other]).sum(axis=1))
-        place_within_point = np.arange(len(point)) - np.searchsorted(point, point)
-        kept = np.lexsort((other, distance, point))[place_within_point < k]
-        found.append((point[kept] + rows.start, other[kept], distance[kept]))
-    return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
-
-
-def _cells_in_reach(points: np.ndarray, centres: np.ndarray, home: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
-    """For each point, the other cells whose bisecting plane with its home cell is within its reach."""
-    cells = [np.empty(0, np.int32)] * len(points)
-    for cell in np.unique(home):
-        directions = centres - centres[cell]
-        gaps = np.linalg.norm(directions, axis=1)
-        normals = directions / np.maximum(gaps, np.finfo(float).tiny)[:, None]
-        for index in np.flatnonzero(home == cell):
-            offset = points[index] - centres[cell]
-            to_planes = gaps / 2 - normals @ offset
-            near = to_planes <= reach[index] + _FLOAT_SLACK * (gaps + np.abs(offset).sum())
-            near[cell] = False
-            cells[index] = np.flatnonzero(near).astype(np.int32)
-    return cells
+    return rows.join(F.broadcast(grid), "cell").selectExpr(
+        *rows.columns, f"pmod(hash(uid), n_{own}s) AS {own}", f"explode(sequence(0, n_{other}s - 1)) AS {other}"
+    )
 
 
 def _search_tile(k: int, queries: pa.Table, examples: pa.Table) -> pa.Table:
@@ -191,6 +154,6 @@ def _search_tile(k: int, queries: pa.Table, examples: pa.Table) -> pa.Table:
     query, example, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
     if queries.num_rows and examples.num_rows:
         points, others = to_matrix(queries["inputs"]), to_matrix(examples["inputs"])
-        query, example, distance = _closest(points, others, k, queries["radius"].to_numpy())
+        query, example, distance = closest(points, others, k, queries["radius"].to_numpy())
     uid, label = examples["uid"].take(example), examples["label"].take(example)
     return pa.table({"query": queries["uid"].take(query), "distance": distance, "uid": uid, "label": label})

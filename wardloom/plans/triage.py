@@ -12,7 +12,7 @@ from wardloom.models.neighbours import NEIGHBOURS
 from wardloom.models.stored import Model
 from wardloom.models.validation import Study
 from wardloom.operators.fitting import complete_records
-from wardloom.operators.neighbours import EXACT, majority_label, nearest_neighbours
+from wardloom.operators.neighbours import EXACT, NeighbourIndex, majority_label
 from wardloom.operators.registry import of_use_case
 from wardloom.plans.datasets import stored_records
 from wardloom.plans.scoring import active_models
@@ -55,5 +55,5 @@ def suggest_by_neighbours(
     stored = spread(of_use_case(workspace.features.read(), use_case))
     prepared = recipe.apply(unpack_payload(stored, recipe.source_columns))
     points = materialize(prepared.select("uid", confirmed_label().alias("label"), "inputs")).where(has_no_gaps())
-    found = nearest_neighbours(points.where("label IS NULL"), points.where("label IS NOT NULL"), k, reach)
+    found = NeighbourIndex.build(points.where("label IS NOT NULL"), k).search(points.where("label IS NULL"), reach)
     return found.where(F.size("neighbours") == k).withColumn("prediction", majority_label())

@@ -29,7 +29,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 10
+_MAX_CONCURRENT_JOBS = 10
+_MAX_TASKS_PER_SPLIT = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -98,12 +99,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan whose rows are costly to process.
+    """Share a small scan whose rows are costly to process among more cores.
 
     After a filter, most of its few splits may be empty. A scan with more splits than cores passes as is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, n_splits * _MAX_TASKS_PER_SPLIT)) if 0 < n_splits <= cores else scan
 
 
 def deal_out(df: DataFrame, n_tasks: int) -> DataFrame:
@@ -113,7 +114,7 @@ def deal_out(df: DataFrame, n_tasks: int) -> DataFrame:
 
 def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run `job` for each item side by side, so that one job's pauses are filled by the others."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 
