@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import SMALL, TINY, dicts, exported_rows, frame, run_side_by_side, run_sql, tuples
+from tests.support import SMALL, dicts, exported_rows, frame, run_side_by_side, run_sql, tuples
 from wardloom import schemas
 from wardloom.models import candidates
 from wardloom.plans import datasets, promotion, retraining, scoring, training
@@ -133,7 +133,7 @@ def test_gates_alerts_and_rollback(spark, workspace):
 def results(spark):
     cycles = [query for name, query in vars(lifecycle).items() if name.startswith("retrain_")]
     others = [lifecycle.train_and_register_candidates, lifecycle.run_experiment, lifecycle.relabel_retrain_rescore]
-    return run_side_by_side(spark, SMALL, cycles + others)
+    return run_side_by_side(spark, SMALL, [*cycles, lifecycle.bootstrap_use_case, *others])
 
 
 @pytest.mark.parametrize(
@@ -176,10 +176,12 @@ def test_the_feedback_loop_trains_on_the_new_labels(results):
     assert sum(row["prediction"] == row["outcome"] for row in test) >= 0.85 * len(test)
 
 
-def test_a_bootstrapped_use_case_scores_its_stream(spark):
-    rows = dicts(lifecycle.bootstrap_use_case(spark, TINY))
+def test_a_bootstrapped_use_case_scores_its_stream(results):
+    rows = results["bootstrap_use_case"].result()
     assert len({(row["data_version"], row["model_name"]) for row in rows}) == 1
-    payloads = {message["message_id"]: message["payload"] for message in exported_rows(TINY, "messages")}
-    assert all(None in json.loads(payloads[row["message_id"]]).values() for row in rows if row["prediction"] is None)
+    payloads = {message["message_id"]: message["payload"] for message in exported_rows(SMALL, "messages")}
+    numeric = [name for name, sql_type in schemas.CONNECTION_FEATURES.items() if sql_type != "string"]
+    for record in (json.loads(payloads[row["message_id"]]) for row in rows if row["prediction"] is None):
+        assert not all(isinstance(record.get(name), int | float) for name in numeric)
     compared = [row for row in rows if None not in (row["prediction"], row["sent_label"])]
     assert sum(row["prediction"] == row["sent_label"] for row in compared) >= 0.85 * len(compared) > 0

@@ -4,6 +4,7 @@ import json
 import math
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -26,6 +27,15 @@ from wardloom.use_cases import PHISHING
 
 ALL_TABLES = ("feature_store", "predictions", "dataset_versions", "model_registry")
 START = datetime(2025, 3, 1)
+JOBS = {
+    "serve": ("messages", consumers.ingest_and_score),
+    "score": ("messages", consumers.score_records),
+    "divert": ("messages", consumers.divert_dead_letters),
+    "ingest": ("messages", consumers.ingest_records),
+    "replies": ("messages", consumers.write_predictions),
+    "detect": ("messages", partial(consumers.detect_uploads, load_detector=BrightRegion)),
+    "signals": ("verdicts", feedback.signal_retraining),
+}
 
 
 def working_copy(spark):
@@ -55,26 +65,32 @@ def made_up_messages(spark, folder, rows, n_batches=1):
     return in_batches(spark, folder, frame(spark, schemas.MESSAGES, listed).toArrow(), n_batches)
 
 
-def finish_despite_stops(monkeypatch, start):
-    """Kill the job after each write of its second batch, and start it again until it ends."""
-    finished, write = set(), Table._write
+@pytest.fixture(scope="module")
+def finish_despite_stops():
+    """Kill a job after each write of its second batch, and start it again until it ends."""
+    stops_by_root, write = {}, Table._write
 
     def write_and_stop(table, rows, mode, tag, earlier):
         written = write(table, rows, mode, tag, earlier)
-        if "-1-" in f"{tag}-" and (table.path, tag) not in finished:
-            finished.add((table.path, tag))
+        stops = stops_by_root.get(table.path.rsplit("/", 2)[0])
+        if stops is not None and "-1-" in f"{tag}-" and (table.path, tag) not in stops:
+            stops.add((table.path, tag))
             raise RuntimeError("stopped on purpose")
         return written
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Table, "_write", write_and_stop)
+    def run(workspace, start):
+        stops_by_root[workspace.root] = set()
         while True:
             try:
                 finish(start())
                 break
             except StreamingQueryException as error:
                 assert "stopped on purpose" in str(error)
-    assert finished
+        assert stops_by_root.pop(workspace.root)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", write_and_stop)
+        yield run
 
 
 def appended_rows(workspace):
@@ -86,38 +102,40 @@ def appended_rows(workspace):
     return {name: sorted(rows) for name, rows in found.items()}
 
 
-@pytest.mark.parametrize(
-    ("source", "job"),
-    [
-        ("messages", consumers.ingest_records),
-        ("messages", consumers.score_records),
-        ("messages", consumers.ingest_and_score),
-        ("messages", consumers.write_predictions),
-        ("messages", consumers.divert_dead_letters),
-        pytest.param("messages", partial(consumers.detect_uploads, load_detector=BrightRegion), id="detect_uploads"),
-        ("verdicts", feedback.signal_retraining),
-    ],
-)
-def test_batches_and_stops_do_not_change_the_tables(spark, tmp_path, monkeypatch, source, job):
-    whole, interrupted = working_copy(spark), working_copy(spark)
-    finish(job(whole, Exports(spark, DIRTY).stream(source)))
-    finish_despite_stops(monkeypatch, partial(job, interrupted, backlog(spark, tmp_path, source)))
-    assert all(appended_rows(whole).values())
-    assert appended_rows(interrupted) == appended_rows(whole)
-
-
-def test_totals_survive_a_restart_and_ignore_late_repeats(spark, workspace, tmp_path, monkeypatch):
+@pytest.fixture(scope="module")
+def tables_of_both_runs(spark, tmp_path_factory, finish_despite_stops):
+    """For each job, its tables after one undisturbed batch, and after two batches with stops."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+
+    def run(name):
+        (source, job), whole, interrupted = JOBS[name], working_copy(spark), working_copy(spark)
+        finish(job(whole, Exports(spark, DIRTY).stream(source)))
+        finish_despite_stops(interrupted, partial(job, interrupted, backlog(spark, folders[name], source)))
+        return appended_rows(whole), appended_rows(interrupted)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batches_and_stops_do_not_change_the_tables(tables_of_both_runs, name):
+    whole, interrupted = tables_of_both_runs[name].result()
+    assert whole and all(whole.values())
+    assert interrupted == whole
+
+
+def test_totals_survive_a_restart_and_ignore_late_repeats(spark, workspace, tmp_path, finish_despite_stops):
     verdicts = backlog(spark, tmp_path, "verdicts")
-    finish_despite_stops(monkeypatch, partial(feedback.tally_reviews, workspace, verdicts))
+    finish_despite_stops(workspace, partial(feedback.tally_reviews, workspace, verdicts))
     pq.write_table(pq.read_table(tmp_path / "0.parquet"), tmp_path / "again.parquet")
     finish(feedback.tally_reviews(workspace, verdicts))
     assert len(feedback.review_totals(workspace).tags()) == 3
     assert_same_rows(feedback.review_totals(workspace).read(), run_sql(DIRTY, duckdb_sql("stream_review_tally")))
 
 
-def test_waiting_survives_stops(spark, tmp_path, monkeypatch):
+def test_waiting_survives_stops(spark, tmp_path, finish_despite_stops):
     wait, messages = FeatureWait(working_copy(spark)), backlog(spark, tmp_path, "messages")
-    finish_despite_stops(monkeypatch, partial(wait.start, messages, messages))
+    finish_despite_stops(wait.workspace, partial(wait.start, messages, messages))
     wait.settle()
     wait.settle()
     outcomes = wait.outcomes().select("message_id", "use_case", "uid", "status", "tries")
@@ -174,11 +192,11 @@ def test_ingested_records_equal_a_plain_python_consumer(spark):
     assert {row[:2]: (row.message_id, row.outcome, json.loads(row.features), row.n_keys) for row in rows} == expected
 
 
-def test_replay_is_ordered_bounded_and_paced(spark, workspace, tmp_path, monkeypatch):
+def test_replay_is_ordered_bounded_and_paced(spark, workspace, tmp_path, monkeypatch, finish_despite_stops):
     pauses = []
     monkeypatch.setattr(replay, "sleep", pauses.append)
     messages = backlog(spark, tmp_path, "messages")
-    finish_despite_stops(monkeypatch, partial(replay.throttled_replay, workspace, messages, 400, 5))
+    finish_despite_stops(workspace, partial(replay.throttled_replay, workspace, messages, 400, 5))
     sink = replay.replayed_messages(workspace).read()
     assert tuples(sink.drop("batch_no")) == tuples(Exports(spark, DIRTY).read("messages"))
     numbers = [number for _, number in tuples(sink, "message_id", "batch_no")]
@@ -193,11 +211,11 @@ def test_the_backlog_is_replayed_in_eight_batches(spark):
     assert sizes.total() == len(exported_rows(TINY, "messages"))
 
 
-def test_both_published_twins_lead_to_the_same_prediction(spark, tmp_path, monkeypatch):
+def test_both_published_twins_lead_to_the_same_prediction(spark, tmp_path, finish_despite_stops):
     sender, from_raw, from_prepared = (working_copy(spark) for _ in range(3))
     broker, recipe = topics.FolderBroker(spark, sender.path("topics")), active_models(sender)["phishing"].model.recipe
     records = backlog(spark, tmp_path, "url_scans")
-    finish_despite_stops(monkeypatch, partial(producers.publish_records, sender, PHISHING, records, recipe, broker))
+    finish_despite_stops(sender, partial(producers.publish_records, sender, PHISHING, records, recipe, broker))
 
     source = {row.pop("line_id"): row for row in exported_rows(DIRTY, "url_scans")}
     ledger = {row["line_id"]: row for row in dicts(producers.sent_records(sender, PHISHING).read())}
