@@ -50,6 +50,15 @@ def test_the_kernel_separates_what_no_line_can(spark):
     assert accuracy(dicts(candidates.train(as_trainer(LinearSVC(maxIter=5)), data).predict(test))) < 0.75
 
 
+def test_a_tree_does_not_memorise_scattered_wrong_labels(spark):
+    generator = np.random.default_rng(3)
+    inputs = generator.normal(size=(2000, 4))
+    wrong = (generator.random(2000) < 0.05) & (np.arange(2000) >= 1000)
+    rows = examples(spark, inputs, (inputs[:, 0] > 0) ^ wrong)
+    tree = candidates.train("dtc", training_set(rows.where("uid >= 1000"), 4))
+    assert accuracy(dicts(tree.predict(rows.where("uid < 1000")))) >= 0.97
+
+
 def test_a_single_class_gives_a_constant_model(spark, blobs):
     _, test = blobs
     classifier = candidates.train("lrc", training_set(test.where("label = 6"), 3))

@@ -19,7 +19,7 @@ MAX_TREE_DEPTH = 30
 # A model is sent to every task, and fully grown trees gain leaves with every noisy row. So a leaf
 # must hold at least such a share of the rows that a whole model stays below this many leaves.
 MAX_LEAVES = 800_000
-SINGLE_TREE_BINS = 256
+SINGLE_TREE_BINS, SINGLE_TREE_LEAF_ROWS = 256, 5
 FOREST_SIZE = 100
 BOOSTING_STAGES, BOOSTING_DEPTH, BOOSTING_RATE = 100, 3, 0.1
 
@@ -77,8 +77,13 @@ def as_trainer(estimator: Estimator) -> Trainer:
 
 
 def train_tree(data: TrainingSet) -> MllibClassifier:
-    """One deep Gini tree. No other tree evens out its cuts, so it chooses among finer ones."""
-    return fit_estimator(DecisionTreeClassifier(maxBins=SINGLE_TREE_BINS, **_deep_trees(1)), data)
+    """One deep Gini tree.
+
+    No other tree evens out its mistakes. So it chooses among finer cuts, and its leaves hold a few
+    rows, which keeps a lone wrong label from claiming the region around it.
+    """
+    tree = DecisionTreeClassifier(maxBins=SINGLE_TREE_BINS, minInstancesPerNode=SINGLE_TREE_LEAF_ROWS, **_deep_trees(1))
+    return fit_estimator(tree, data)
 
 
 def train_forest(data: TrainingSet) -> MllibClassifier:
