@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import SMALL, exported_rows, frame, tuples
 from wardloom.operators import keys, ordering, sampling
 from wardloom.queries import exploration
+from wardloom.session import cached
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -33,6 +34,17 @@ def test_ranks_and_totals_match_a_sequential_pass(skewed, monkeypatch, broadcast
     assert [total for *_, total in totals] == [total for values in groups for total in accumulate(values)]
 
 
+def test_ranks_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark, skewed):
+    with cached(skewed[1].repartition(5)) as rows:
+        ranked = sampling.train_test_split(ordering.number_rows(rows, ["v"], "rank"), "v")
+        before = sorted(ranked.collect())
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd in spark._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        assert sorted(ranked.collect()) == before
+
+
 def test_a_hot_group_is_divided_among_runs(skewed):
     runs = ordering.sorted_runs(skewed[1], ["g", "v"]).groupBy(ordering.RUN).count()
     assert max(size for _, size in runs.collect()) < 200

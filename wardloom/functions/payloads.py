@@ -25,6 +25,7 @@ def json_object(text: Column | str, shape: str) -> Column:
     array elements makes the parser read to its end. A field of the wrong type is null by itself.
     """
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{shape}>", _STRICT_JSON)
+    # Inside `filter`, the parsed pair can be looked at several times without being parsed again.
     whole = F.filter(F.array(pair), lambda items: (F.size(items) == 2) & F.get(items, 1).isNull())
     return F.get(F.get(whole, 0), 0)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardloom.operators.ordering import number_rows
 from wardloom.schemas import RECORD_KEY
+from wardloom.session import union_all
 from wardloom.use_cases import DETECTION, MULTICLASS, UNREVIEWED, confirmed_label
 
 CORRECT, INCORRECT = "correct", "incorrect"
@@ -121,11 +122,10 @@ def _other_class() -> Column:
 
 
 def _settle(rows: DataFrame, column: str, settled_value: Column, proposals: DataFrame) -> DataFrame:
-    """Give `column` its proposal where `settled_value` is null, and note the verdict that did so."""
-    changes = proposals.select(*RECORD_KEY, F.struct("proposal", "verdict_id").alias("_change"))
-    earlier_verdict = F.col("verdict_id") if "verdict_id" in rows.columns else F.lit(None)
-    updates = {
-        column: F.coalesce(settled_value, "_change.proposal"),
-        "verdict_id": F.when(settled_value.isNull(), F.col("_change.verdict_id")).otherwise(earlier_verdict),
-    }
-    return rows.join(changes, RECORD_KEY, "left").withColumns(updates).drop("_change")
+    """Give `column` its proposal where `settled_value` is null, and note the verdict that did so.
+
+    Most rows are settled already. They bypass the join, so their payloads are never shuffled.
+    """
+    changes = proposals.select(*RECORD_KEY, F.col("proposal").alias(column), "verdict_id")
+    changed = rows.where(settled_value.isNull()).drop(column, "verdict_id").join(changes, RECORD_KEY, "left")
+    return union_all([rows.where(settled_value.isNotNull()), changed])
