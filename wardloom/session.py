@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The JVM does not compile methods above 8,000 bytes, and a fused stage over forty feature columns
-# is larger than that. With this limit Spark splits such stages, which then run several times faster.
-_RUNTIME_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+_RUNTIME_SETTINGS = {
+    # The JVM does not compile methods above 8,000 bytes, and a fused stage over forty feature columns
+    # is larger than that. With this limit Spark splits such stages, which then run several times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keeps Python workers small when rows are long texts or pictures.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
 
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,7 +48,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the settings that wide feature tables need, unless the session has chosen its own."""
+    """Apply the settings that wide and long rows need, unless the session has chosen its own."""
     for name, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -73,11 +77,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wardloom/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once into Parquet files in the shared folder, so that it outlives any executor."""
     spark = df.sparkSession
     path = scratch_folder(spark, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
