@@ -6,12 +6,13 @@ import pytest
 from pyspark.ml.classification import LinearSVC
 
 from tests.support import accuracy, dicts, frame, tuples
-from wardloom.models import candidates, network
+from wardloom.models import candidates, mllib, network
 from wardloom.models.base import training_set
 from wardloom.models.linear import LinearClassifier
 from wardloom.models.mllib import as_trainer
 from wardloom.models.stored import Model
 from wardloom.models.validation import Study, acceptance_check, holdout_predictions
+from wardloom.operators import fitting
 from wardloom.operators.fitting import RecipeRules
 from wardloom.operators.recipes import Recipe
 
@@ -59,6 +60,37 @@ def test_a_tree_does_not_memorise_scattered_wrong_labels(spark):
     assert accuracy(dicts(tree.predict(rows.where("uid < 1000")))) >= 0.97
 
 
+def test_a_forest_finds_a_class_of_twelve_among_400_000_rows(spark):
+    rows = spark.range(400_000).selectExpr(
+        "id AS uid", "int(id < 12) AS label", "array(double(id < 12), double(id % 7)) AS inputs"
+    )
+    forest = mllib.train_forest(training_set(rows, 2))
+    assert tuples(forest.predict(rows.where("uid < 5000")).where("prediction = 1"), "uid") == [(n,) for n in range(12)]
+
+
+def test_a_training_sample_keeps_rare_classes_whole(spark):
+    rows = spark.range(30_000).selectExpr("id AS uid", "int(id > 4) + int(id > 9999) AS label", "array(0d) AS inputs")
+    sample = training_set(rows, 1).sample(3000)
+    assert sample.class_sizes[0] == 5
+    assert sample.class_sizes[1] < sample.class_sizes[2]
+    assert sample.n_rows == pytest.approx(3000, rel=0.05)
+
+
+def test_a_tree_grows_single_row_leaves_where_labels_are_right(spark):
+    inputs = np.arange(200.0)[:, None]
+    rows = examples(spark, inputs, (inputs[:, 0] >= 100) * 1 + (inputs[:, 0] == 199))
+    assert accuracy(dicts(candidates.train("dtc", training_set(rows, 1)).predict(rows))) == 1
+
+
+def test_a_saved_model_holds_its_own_large_vocabulary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fitting, "LISTED_CATEGORIES", 3)
+    records = frame(spark, "uid int, kind string, label int", [(n, f"k{n % 10}", int(n % 10 > 4)) for n in range(100)])
+    assert accuracy(dicts(holdout_predictions(Study(records, ["kind"], RecipeRules()), "gnb", str(tmp_path)))) > 0.9
+    (folder,) = tmp_path.iterdir()
+    (factor,) = Model.load(spark, str(folder)).recipe.factors
+    assert factor.code_table.startswith(str(folder))
+
+
 def test_a_single_class_gives_a_constant_model(spark, blobs):
     _, test = blobs
     classifier = candidates.train("lrc", training_set(test.where("label = 6"), 3))

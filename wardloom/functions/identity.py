@@ -24,6 +24,11 @@ def random_draw(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
     return F.xxhash64(F.lit(seed), key)
 
 
+def random_share(key: Column | str, purpose: str) -> Column:
+    """A repeatable uniform number from 0 to 1, unrelated to what the key draws for any other purpose."""
+    return F.xxhash64(F.lit(purpose), key) / 2.0**64 + 0.5
+
+
 def serving_name(model_name: Column, data_version: Column, suffix: Column) -> Column:
     """The name under which a model is served, such as `rfc-version3-id`."""
     return F.concat(model_name, F.lit("-version"), data_version.cast("string"), F.lit("-"), suffix)

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardloom.functions.identity import random_share
 from wardloom.functions.numeric import has_no_gaps, sigmoid
 from wardloom.session import checkpoint
 
@@ -18,6 +19,7 @@ VECTOR, TARGET = "_vector", "_target"
 # Training makes hundreds of passes, so a small set runs faster in few tasks than in many.
 _MIN_TASK_ROWS = 2_000
 _MAX_TASK_ROWS = 500_000
+_SMALL_SET_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -46,18 +48,30 @@ class TrainingSet:
         vector = array_to_vector(F.col("inputs"))
         return self.rows.select(vector.alias(VECTOR), index.cast("double").alias(TARGET, metadata=nominal))
 
+    def sample(self, max_rows: int | None) -> "TrainingSet":
+        """A repeatable sample of about `max_rows` in which rare classes stay whole; all rows if they fit.
+
+        Half of the room is reserved for the classes in equal parts, and the rest follows their sizes.
+        """
+        if max_rows is None or self.n_rows <= max_rows:
+            return self
+        reserved = {label: min(size, max_rows / 2 / len(self.classes)) for label, size in self.class_sizes.items()}
+        rate = (max_rows - sum(reserved.values())) / (self.n_rows - sum(reserved.values()))
+        shares = [rate + (1 - rate) * reserved[label] / self.class_sizes[label] for label in self.classes]
+        own_share = F.element_at(F.lit(shares), F.array_position(F.lit(self.classes), F.col("label")).cast("int"))
+        return training_set(self.rows.where(random_share("uid", "training sample") <= own_share), self.n_inputs)
+
 
 def training_set(rows: DataFrame, n_inputs: int) -> TrainingSet:
     """Lay out labelled, complete rows for training, and checkpoint them.
 
-    Their partition and order follow from the uid alone, so seeded sampling inside an estimator is
-    repeatable. The checkpoint survives lost executors, and keeps the plan that prepared the rows
-    from being shipped with every task of every pass.
+    Their partition and order follow from the rows alone, so seeded sampling inside an estimator gives
+    the same model on any cluster. The checkpoint survives lost executors, and keeps the plan that
+    prepared the rows from being shipped with every task of every pass.
     """
     sizes = dict(rows.groupBy("label").count().collect())
     n_rows = sum(sizes.values())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, n_rows // _MIN_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS))
+    n_tasks = max(1, min(_SMALL_SET_TASKS, n_rows // _MIN_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS))
     laid_out = rows.select("uid", "label", "inputs").repartition(n_tasks, "uid").sortWithinPartitions("uid")
     return TrainingSet(checkpoint(laid_out), n_inputs, sizes)
 

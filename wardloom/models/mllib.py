@@ -1,5 +1,6 @@
 """Any MLlib classifier as a candidate, and the three tree models."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import import_module
 from typing import Any, Self
@@ -10,19 +11,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.functions.identity import DEFAULT_SEED
+from wardloom.functions.identity import DEFAULT_SEED, random_share
 from wardloom.functions.numeric import has_no_gaps
-from wardloom.models.base import TARGET, VECTOR, Classifier, Trainer, TrainingSet, class_at
+from wardloom.models.base import TARGET, VECTOR, Classifier, Trainer, TrainingSet, class_at, training_set
+from wardloom.session import concurrently
 
 # The greatest depth that MLlib's trees support.
 MAX_TREE_DEPTH = 30
-# A model is sent to every task, and fully grown trees gain leaves with every noisy row. So a leaf
-# must hold at least such a share of the rows that a whole model stays below this many leaves.
-MAX_LEAVES = 800_000
-SINGLE_TREE_BINS, SINGLE_TREE_LEAF_ROWS = 256, 5
+# A model is sent to every task, and fully grown trees gain leaves with every noisy row they learn from.
+FOREST_TRAINING_ROWS, TREE_TRAINING_ROWS = 200_000, 20_000_000
+TREE_BINS, TREE_LEAF_ROWS, VALIDATION_SHARE = 256, (1, 3, 9), 0.25
 FOREST_SIZE = 100
 BOOSTING_STAGES, BOOSTING_DEPTH, BOOSTING_RATE = 100, 3, 0.1
 
+# Without cached node ids, every pass would walk each row down from the root again.
+_DEEP = {"impurity": "gini", "maxDepth": MAX_TREE_DEPTH, "cacheNodeIds": True, "seed": DEFAULT_SEED}
 _COLUMNS = {
     "featuresCol": VECTOR,
     "labelCol": TARGET,
@@ -76,20 +79,37 @@ def as_trainer(estimator: Estimator) -> Trainer:
     return lambda data: fit_estimator(estimator, data)
 
 
-def train_tree(data: TrainingSet) -> MllibClassifier:
-    """One deep Gini tree.
+def train_tree(
+    data: TrainingSet, leaf_rows: Sequence[int] = TREE_LEAF_ROWS, max_training_rows: int | None = TREE_TRAINING_ROWS
+) -> MllibClassifier:
+    """One deep Gini tree, from a `TrainingSet.sample` of `max_training_rows`, or from all rows if that is None.
 
-    No other tree evens out its mistakes. So it chooses among finer cuts, and its leaves hold a few
-    rows, which keeps a lone wrong label from claiming the region around it.
+    No other tree evens out its mistakes, so wrong labels may call for leaves of several rows. Of the
+    sizes in `leaf_rows`, it takes the smallest that does best on a quarter of the rows held back.
     """
-    tree = DecisionTreeClassifier(maxBins=SINGLE_TREE_BINS, minInstancesPerNode=SINGLE_TREE_LEAF_ROWS, **_deep_trees(1))
-    return fit_estimator(tree, data)
 
+    def grow(rows: TrainingSet, smallest_leaf: int) -> MllibClassifier:
+        return fit_estimator(DecisionTreeClassifier(maxBins=TREE_BINS, minInstancesPerNode=smallest_leaf, **_DEEP), rows)
 
-def train_forest(data: TrainingSet) -> MllibClassifier:
-    """A random forest of deep Gini trees, each split choosing among the square root of the inputs."""
-    forest = RandomForestClassifier(numTrees=FOREST_SIZE, featureSubsetStrategy="sqrt", **_deep_trees(FOREST_SIZE))
-    return fit_estimator(forest, data)
+    data, held_back = data.sample(max_training_rows), random_share("uid", "validation") < VALIDATION_SHARE
+    rest = training_set(data.rows.where(~held_back), data.n_inputs) if len(leaf_rows) > 1 else None
+    if rest is None or len(rest.classes) < 2:
+        return grow(data, min(leaf_rows))
+
+    def count_errors(smallest_leaf: int) -> int:
+        return grow(rest, smallest_leaf).predict(data.rows.where(held_back)).where("prediction != label").count()
+
+    errors = concurrently(data.rows.sparkSession, count_errors, leaf_rows)
+    return grow(data, min(zip(errors, leaf_rows, strict=True))[1])
+
+
+def train_forest(data: TrainingSet, max_training_rows: int | None = FOREST_TRAINING_ROWS) -> MllibClassifier:
+    """A random forest of fully grown Gini trees, each split choosing among the square root of the inputs.
+
+    It learns from a `TrainingSet.sample` of `max_training_rows`, or from all rows if that is None.
+    """
+    forest = RandomForestClassifier(numTrees=FOREST_SIZE, featureSubsetStrategy="sqrt", **_DEEP)
+    return fit_estimator(forest, data.sample(max_training_rows))
 
 
 def train_boosting(data: TrainingSet) -> MllibClassifier:
@@ -98,13 +118,3 @@ def train_boosting(data: TrainingSet) -> MllibClassifier:
         maxIter=BOOSTING_STAGES, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, lossType="logistic", seed=DEFAULT_SEED
     )
     return fit_estimator(boosting, data)
-
-
-def _deep_trees(n_trees: int) -> dict[str, Any]:
-    return {
-        "impurity": "gini",
-        "maxDepth": MAX_TREE_DEPTH,
-        "minWeightFractionPerNode": n_trees / MAX_LEAVES,
-        "cacheNodeIds": True,  # Otherwise every pass walks each row down from the root again.
-        "seed": DEFAULT_SEED,
-    }

@@ -45,8 +45,8 @@ class Model:
         The manifest is written last, so an interrupted save leaves nothing that can be loaded.
         """
         uri = f"{parent}/{uuid.uuid4().hex[:12]}"
-        state = self.classifier.store(uri)
-        manifest = {"recipe": self.recipe.to_dicts(), "kind": type(self.classifier).__name__, "state": state}
+        state, recipe = self.classifier.store(uri), self.recipe.with_codes_under(spark, f"{uri}/codes")
+        manifest = {"recipe": recipe.to_dicts(), "kind": type(self.classifier).__name__, "state": state}
         files.write_json(spark, f"{uri}/{_MANIFEST}", manifest)
         return uri
 

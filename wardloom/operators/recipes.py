@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,6 +86,15 @@ class Recipe:
         flat = [factor for factor in self.inputs if factor.kind == NUMERIC and not factor.sd]
         return Recipe(tuple(Factor(factor.feature, DROPPED) if factor in flat else factor for factor in self.factors))
 
+    def with_codes_under(self, spark: SparkSession, folder: str) -> "Recipe":
+        """The same recipe with its own copy of every code table, so that it needs nothing outside `folder`."""
+        factors = list(self.factors)
+        for place, factor in enumerate(factors):
+            if factor.code_table:
+                factor.codes(spark).write.parquet(f"{folder}/{place}")
+                factors[place] = replace(factor, code_table=f"{folder}/{place}")
+        return Recipe(tuple(factors))
+
     def apply(self, records: DataFrame, output: str = "inputs") -> DataFrame:
         """Add the array of each record's inputs, null where one is missing. No row affects another."""
         joined, values = records, []

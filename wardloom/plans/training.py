@@ -17,7 +17,7 @@ from wardloom.operators.metrics import classification_summary
 from wardloom.operators.registry import of_use_case
 from wardloom.operators.sampling import TEST, TRAIN
 from wardloom.plans.datasets import EXPERIMENT, Dataset, read_dataset, version_folder, write_dataset
-from wardloom.session import concurrently, local_frame
+from wardloom.session import checkpoint, concurrently, local_frame
 from wardloom.sources import files
 from wardloom.sources.workspace import Workspace
 from wardloom.use_cases import TabularUseCase
@@ -39,10 +39,10 @@ Result = dict[str, Any]
 def train_candidates(
     workspace: Workspace, dataset: Dataset, names: Sequence[str], on_result: Callable[[Result], None] | None = None
 ) -> list[Result]:
-    """Train the candidates side by side on one cached split, then score and save each."""
+    """Train the candidates side by side on one checkpointed split, then score and save each."""
     spark, use_case, recipe = workspace.spark, dataset.use_case, dataset.model_recipe
     folder = version_folder(workspace, "models", use_case, dataset.version)
-    data, test = training_set(dataset.examples(TRAIN), len(recipe.inputs)), dataset.examples(TEST)
+    data, test = training_set(dataset.examples(TRAIN), len(recipe.inputs)), checkpoint(dataset.examples(TEST))
 
     def run(name: str) -> Result:
         started = time.perf_counter()
