@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -5,6 +7,11 @@ from wardloom.session import build_session
 from wardloom.sources.workspace import Workspace
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {

@@ -15,6 +15,7 @@ from typing import Any
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,16 @@ def exported_rows(data_dir: str, table: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def exports_with(folder: Path, data_dir: str, **tables: list[dict[str, Any]]) -> str:
+    """A folder of exports like `data_dir`, in which the named tables hold the given rows instead."""
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in tables:
+            pq.write_table(pa.Table.from_pylist(tables[path.stem], pq.read_table(path).schema), folder / path.name)
+        else:
+            (folder / path.name).symlink_to(path)
+    return str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict[str, Any]]:
     """The result of DuckDB SQL over the exported tables."""
     with duckdb.connect() as database:
@@ -59,7 +70,7 @@ def dicts(df: DataFrame) -> list[dict[str, Any]]:
 
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
-    return sorted(map(tuple, df.select(*(columns or df.columns)).collect()), key=_sort_key)
+    return sorted(map(tuple, df.select(*(columns or ["*"])).collect()), key=_sort_key)
 
 
 def accuracy(rows: Iterable[dict[str, Any]]) -> float:

@@ -1,15 +1,17 @@
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 
-from tests.support import DIRTY, dicts, frame, tuples
+from tests.support import DIRTY, SMALL, dicts, exported_rows, frame, tuples
 from wardloom import schemas
-from wardloom.operators import metrics, review, triggers
+from wardloom.operators import metrics, triggers
 from wardloom.operators.signals import Counters, feedback_signals
-from wardloom.plans import feedback
+from wardloom.plans import feedback, retraining
+from wardloom.plans.triage import suggest_by_naive_bayes
 from wardloom.sources.exports import Exports
-from wardloom.use_cases import MALWARE
+from wardloom.use_cases import MALWARE, PHISHING
 
 VERSIONS = "use_case string, data_version bigint"
 
@@ -18,7 +20,7 @@ def day(number):
     return datetime(2025, 3, number)
 
 
-def test_the_earliest_usable_verdict_labels_only_unlabelled_rows(spark):
+def test_the_earliest_usable_verdict_labels_only_unlabelled_rows(spark, workspace):
     records = [("a", "malware", 2, 1), ("b", "malware", 1, 1), ("c", "malware", None, 2), ("a", "multiclass", None, 4)]
     records += [("b", "multiclass", 2, 4), ("c", "multiclass", None, None)]
     store = frame(spark, schemas.FEATURE_STORE, [(uid, case, "{}", outcome) for uid, case, outcome, _ in records])
@@ -39,7 +41,9 @@ def test_the_earliest_usable_verdict_labels_only_unlabelled_rows(spark):
         (12, "c", "multiclass", "incorrect", 2, day(2)),
         (13, None, "malware", "correct", None, day(1)),
     ]
-    merged = review.apply_verdicts(store, predictions, frame(spark, schemas.VERDICTS, verdicts))
+    workspace.features.append(store)
+    workspace.predictions.append(predictions)
+    merged = feedback.merge_verdicts(workspace, frame(spark, schemas.VERDICTS, verdicts))
     assert tuples(merged, "use_case", "uid", "outcome", "verdict_id") == [
         ("malware", "a", 0, 2),
         ("malware", "b", 1, None),
@@ -61,6 +65,29 @@ def test_merging_and_purging_again_changes_nothing(spark):
     assert tuples(workspace.features.read(), *untouched) == tuples(exports.read("feature_store"), *untouched)
 
 
+def test_one_verdict_writes_one_row(spark):
+    workspace = Exports(spark, SMALL).working_copy("feature_store", "predictions")
+    uid = feedback.write_review_queue(workspace).where("use_case = 'phishing' AND prediction = 1").first().uid
+    feedback.merge_verdicts(workspace, frame(spark, schemas.VERDICTS, [(1, uid, "phishing", "incorrect", None, day(1))]))
+    written = spark.read.parquet(f"{workspace.features.path}/0*")
+    assert tuples(written, "use_case", "uid", "outcome") == [("phishing", uid, 0)]
+    assert workspace.features.read().count() == len(exported_rows(SMALL, "feature_store"))
+
+
+def queue_after_retraining(workspace):
+    retraining.relabel_and_rescore(workspace, PHISHING, Exports(workspace.spark, SMALL).read("verdicts"), "gnb")
+    return workspace.table("review_queue", feedback.REVIEW_QUEUE).read().where("use_case = 'phishing'")
+
+
+@pytest.mark.parametrize("write_queue", [queue_after_retraining, partial(suggest_by_naive_bayes, use_case=PHISHING)])
+def test_a_verdict_answers_the_prediction_that_was_shown(spark, write_queue):
+    workspace = Exports(spark, SMALL).working_copy("feature_store", "predictions")
+    shown = tuples(write_queue(workspace).where("prediction IS NOT NULL"), "uid", "prediction")
+    approvals = [(-1 - number, uid, "phishing", "correct", None, day(1)) for number, (uid, _) in enumerate(shown)]
+    store = feedback.merge_verdicts(workspace, frame(spark, schemas.VERDICTS, approvals))
+    assert tuples(store.where("verdict_id < 0"), "uid", "outcome") == shown != []
+
+
 @pytest.mark.parametrize(
     ("n", "n_versions", "reason"), [(0, 0, "no_version"), (0, 1, None), (5, 1, "count"), (6, 1, None)]
 )

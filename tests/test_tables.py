@@ -1,3 +1,4 @@
+import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import TINY, frame, tuples
+from wardloom.operators.keys import narrowed_to
 from wardloom.plans.setup import import_exports
 from wardloom.session import materialize, shared_folder
 from wardloom.sources import files
@@ -52,6 +54,35 @@ def test_rows_appended_during_an_update_stay(spark, table):
     assert tuples(table.read()) == [(1, "A"), (2, "b")]
 
 
+def test_the_newest_upsert_of_a_key_counts_before_and_after_compacting(spark, table):
+    table.append(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
+    table.upsert(frame(spark, SCHEMA, [(2, "c"), (3, "d")]))
+    assert tuples(table.upsert(frame(spark, SCHEMA, [(3, "e")]))) == [(3, "e")]
+    assert tuples(table.read()) == [(1, "a"), (2, "c"), (3, "e")]
+    table.compact()
+    assert tuples(table.read()) == [(1, "a"), (2, "c"), (3, "e")]
+
+
+def test_expired_folders_can_go_without_their_tags_being_forgotten(spark, table):
+    table.append(frame(spark, SCHEMA, [(1, "a")]), "batch-1")
+    assert table.expired_folders() == []
+    table.compact()
+    table.append(frame(spark, SCHEMA, [(2, "b")]))
+    (expired,) = table.expired_folders()
+    shutil.rmtree(expired)
+    reopened = Table(spark, table.path, SCHEMA)
+    reopened.append(frame(spark, SCHEMA, [(1, "a")]), "batch-1")
+    assert tuples(reopened.read()) == [(1, "a"), (2, "b")]
+
+
+def test_the_keys_of_a_small_batch_reach_the_scan(spark, table, capsys):
+    table.append(frame(spark, SCHEMA, [(1, "it's"), (2, "b")]))
+    (part,) = narrowed_to(frame(spark, SCHEMA, [(0, "it's"), (0, "é"), (0, None)]), ["v"], table.read())
+    assert tuples(part) == [(1, "it's")]
+    part.explain("formatted")
+    assert "PushedFilters: [In(v, [" in capsys.readouterr().out
+
+
 def test_a_copy_is_lasting_and_leaves_its_base_alone(spark, table, tmp_path):
     base = str(tmp_path / "base")
     frame(spark, SCHEMA, [(1, "a")]).write.parquet(base)

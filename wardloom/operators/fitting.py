@@ -13,7 +13,7 @@ from wardloom.operators.correlation import collinear_columns
 from wardloom.operators.ordering import number_rows
 from wardloom.operators.profiling import CATEGORICAL, NUMERIC, cells, column_kinds, column_moments, name_at
 from wardloom.operators.recipes import DROPPED, Factor, Recipe, with_code
-from wardloom.schemas import quoted
+from wardloom.schemas import key_of, quoted
 from wardloom.session import local_frame, scratch_folder
 
 # Vocabularies of up to this many categories in all are kept in the recipe itself.
@@ -40,12 +40,13 @@ class Constant(Enum):
 class RecipeRules:
     """Which features a recipe keeps, and whether numbers are Box-Cox transformed first.
 
-    A feature is dropped for the first reason that applies: `incomplete` if any value is missing,
-    `constant`, `weak` if its |r| with the label is at most `min_label_r`, and `collinear` if its
-    |r| with any later feature is above `max_pair_r`. Each test is off unless set.
+    A feature is dropped for the first reason that applies: `text` if it is categorical, `incomplete` if
+    any value is missing, `constant`, `weak` if its |r| with the label is at most `min_label_r`, and
+    `collinear` if its |r| with any later feature is above `max_pair_r`. Each test is off unless set.
     """
 
     box_cox: bool = False
+    drop_text: bool = False
     drop_incomplete_columns: bool = False
     constant: Constant | None = None
     min_label_r: float | None = None
@@ -90,28 +91,28 @@ def fit_recipe(
     per feature or category leaves the cluster. Vocabularies too large for that are written under
     `code_folder`, by default in the shared scratch space.
     """
-    features = list(features)
     kinds = column_kinds(records)
-    factors = _fit_vocabularies(records, [name for name in features if kinds[name] == CATEGORICAL], code_folder)
+    measured = [name for name in features if kinds[name] == NUMERIC or not rules.drop_text]
+    factors = _fit_vocabularies(records, [name for name in measured if kinds[name] == CATEGORICAL], code_folder)
     for factor in factors.values():
         records, code = with_code(records, factor)
         records = records.withColumn(factor.feature, code)
 
     transformed = [name for name in features if rules.box_cox and kinds[name] == NUMERIC]
-    moments = {row.feature: row for row in column_moments(records, features, "label", transformed).collect()}
+    moments = {row.feature: row for row in column_moments(records, measured, "label", transformed).collect()}
     collinear = set()
-    if rules.max_pair_r is not None:
-        collinear = collinear_columns(records, features, rules.max_pair_r, transformed)
+    if rules.max_pair_r is not None and measured:
+        collinear = collinear_columns(records, measured, rules.max_pair_r, transformed)
 
     findings, n_inputs = [], 0
     for name in features:
         stats = moments.get(name, _NO_VALUES)
-        reason = _drop_reason(stats, rules, name in collinear)
-        finding = {"feature": name, "kind": kinds[name], "label_r": stats.label_r, "drop_reason": reason}
+        reason = _drop_reason(stats, rules, name in collinear) if name in measured else "text"
+        finding = {"feature": key_of(name), "kind": kinds[name], "label_r": stats.label_r, "drop_reason": reason}
         if kinds[name] == NUMERIC:
             factors[name] = Factor(name, NUMERIC, BOX_COX_LAMBDA if rules.box_cox else None, stats.mean, stats.sd)
             finding.update(mean=stats.mean, sd=stats.sd)
-        else:
+        elif name in measured:
             finding.update(n_categories=factors[name].n_categories)
         if reason:
             factors[name] = Factor(name, DROPPED)
@@ -119,7 +120,7 @@ def fit_recipe(
             n_inputs += 1
             finding.update(input_position=n_inputs)
         findings.append(finding)
-    n_rows = max((stats.n_rows for stats in moments.values()), default=0)
+    n_rows = next(iter(moments.values())).n_rows if moments else records.count()
     return RecipeFit(Recipe(tuple(factors[name] for name in features)), rules, n_rows, findings)
 
 

@@ -5,23 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardloom.schemas import quoted
+
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 128 * 2**20
 SALTS = 1024
 
+_LISTED_KEYS = 1000
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory each row of `df` takes."""
+
+    def size(name: str, sql_type: str) -> str:
+        if sql_type in ("string", "binary"):
+            return f"8 + coalesce(octet_length({quoted(name)}), 0)"
+        return f"8 + coalesce(octet_length(to_json({quoted(name)})), 0)" if "<" in sql_type else "8"
 
-def small_copy(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """An in-memory copy of `df` that is safe to broadcast, or None if it is too large for that."""
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return None
-    return df.sparkSession.createDataFrame(head, df.schema)
+    return F.expr(" + ".join(["0L", *(size(*column) for column in df.dtypes)]))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast if it is small enough, and otherwise left to a shuffle join."""
-    copy = small_copy(df, max_rows)
-    return df if copy is None else F.broadcast(copy)
+    """`df` marked for broadcast if the cluster measures it as small, and otherwise left to a shuffle join."""
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(row_bytes(df))).first()
+    return F.broadcast(df) if n_rows <= max_rows and (n_bytes or 0) <= BROADCAST_BYTES else df
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
@@ -41,14 +48,21 @@ def without_existing(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -
 def narrowed_to(batch: DataFrame, key: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
     """For each table, a part of it that holds at least the keys of `batch`.
 
-    A micro-batch is usually tiny beside the tables it is checked against. Broadcasting its keys
-    saves shuffling them. For a large batch the tables are returned whole.
+    A micro-batch is usually tiny beside the tables it is checked against. A few keys become a filter,
+    by which the scan of a compacted table skips most files. More keys are broadcast, which saves
+    shuffling the tables. For a large batch the tables are returned whole.
     """
     keys = batch.select(*key)
-    n_rows, n_bytes = keys.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *key)))).first()
+    n_rows, n_bytes = keys.agg(F.count("*"), F.sum(row_bytes(keys))).first()
     if n_rows > BROADCAST_ROWS or (n_bytes or 0) > BROADCAST_BYTES:
         return list(tables)
-    return [table.join(F.broadcast(keys), list(key), "left_semi") for table in tables]
+    if n_rows > _LISTED_KEYS:
+        return [table.join(F.broadcast(keys), list(key), "left_semi") for table in tables]
+    listed = keys.agg(*(F.collect_set(F.hex(F.col(name).cast("string"))) for name in key)).first()
+    # As SQL text, a long list reaches the JVM in one call. Hexadecimal literals need no escaping.
+    lists = (", ".join(f"string(X'{value}')" for value in values) or "null" for values in listed)
+    condition = " AND ".join(f"{quoted(name)} IN ({values})" for name, values in zip(key, lists, strict=True))
+    return [table.where(condition) for table in tables]
 
 
 def attach_by_key(rows: DataFrame, facts: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

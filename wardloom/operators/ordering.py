@@ -70,4 +70,4 @@ def _sum_before(column: str, run: Sequence[str], by: Sequence[str]) -> Column:
 
 
 def _join_runs(rows: DataFrame, runs: DataFrame, key: list[str]) -> DataFrame:
-    return rows.join(broadcast_if_small(runs, _MAX_BROADCAST_RUNS), key)
+    return rows.join(broadcast_if_small(materialize(runs), _MAX_BROADCAST_RUNS), key)

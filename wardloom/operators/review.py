@@ -7,22 +7,23 @@ settles a record, and a settled record never changes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.keys import broadcast_if_small
 from wardloom.operators.ordering import number_rows
 from wardloom.schemas import RECORD_KEY
-from wardloom.session import union_all
-from wardloom.use_cases import DETECTION, MULTICLASS, UNREVIEWED, confirmed_label
+from wardloom.session import materialize
+from wardloom.use_cases import DETECTION, MULTICLASS, UNREVIEWED, is_binary
 
 CORRECT, INCORRECT = "correct", "incorrect"
 
 
 def labelled_rows(store: DataFrame) -> DataFrame:
     """The feature store rows that have a confirmed label."""
-    return store.where(f"outcome != {UNREVIEWED} OR (use_case = '{MULTICLASS.name}' AND outcome IS NOT NULL)")
+    return store.where(F.col("outcome").isNotNull() & ((F.col("outcome") != UNREVIEWED) | ~is_binary()))
 
 
 def unlabelled_rows(store: DataFrame) -> DataFrame:
     """The feature store rows that still lack a label."""
-    return store.where(f"outcome IS NULL OR (outcome = {UNREVIEWED} AND use_case != '{MULTICLASS.name}')")
+    return store.where(F.col("outcome").isNull() | ((F.col("outcome") == UNREVIEWED) & is_binary()))
 
 
 def join_predictions(store: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -50,11 +51,11 @@ def review_queue(store: DataFrame, predictions: DataFrame) -> DataFrame:
 def proposed_labels(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """For each record, the `proposal` and `verdict_id` of its earliest usable verdict.
 
-    `correct` proposes the prediction. `incorrect` proposes the other class, or in multiclass the
-    analyst's `corrected_label`. A verdict is usable if what it proposes is a class.
+    `correct` proposes the prediction. `incorrect` proposes the other class in a binary use case, and
+    elsewhere the analyst's `corrected_label`. A verdict is usable if what it proposes is a class.
     """
-    multiclass = F.col("use_case") == MULTICLASS.name
-    highest_class = F.when(multiclass, MULTICLASS.n_classes - 1).otherwise(1)
+    multiclass, is_flow = ~is_binary(), F.col("use_case") == MULTICLASS.name
+    highest_class = F.when(is_binary(), 1).when(is_flow, MULTICLASS.n_classes - 1).otherwise(2**31 - 1)
     answer = F.struct("reviewed_at", "verdict_id", "corrected_label")
     names_a_class = ~multiclass | F.col("corrected_label").between(0, highest_class)
     # Only the earliest answer of either kind can win, so a much-disputed record shrinks before the join.
@@ -77,9 +78,10 @@ def proposed_labels(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def apply_verdicts(store: DataFrame, predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The feature store with the verdicts' labels on rows that had none. Unlabelled is null afterwards."""
-    return _settle(store, "outcome", confirmed_label(), proposed_labels(predictions, verdicts))
+def newly_labelled(store: DataFrame, predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The feature store rows that had no label and get one from a verdict, as they are afterwards."""
+    labels = materialize(proposed_labels(predictions, verdicts)).withColumnRenamed("proposal", "outcome")
+    return unlabelled_rows(store).drop("outcome", "verdict_id").join(broadcast_if_small(labels), RECORD_KEY)
 
 
 def first_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -92,13 +94,13 @@ def first_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def confirm_detections(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The predictions, with `confirmed` set on unreviewed detections that have a verdict."""
+def newly_confirmed(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The unreviewed detections that have a verdict, with `confirmed` set by it."""
     is_detection = F.col("use_case") == DETECTION.name
-    answered = join_predictions(first_verdicts(verdicts.where(is_detection)), predictions.where("prediction IN (0, 1)"))
-    proposal = F.when(F.col("verdict") == CORRECT, F.col("prediction")).otherwise(_other_class())
-    settled = _settle(predictions, "confirmed", detection_answer(), answered.withColumn("proposal", proposal))
-    return settled.withColumn("confirmed", F.coalesce("confirmed", F.when(is_detection, UNREVIEWED)))
+    unreviewed = predictions.where(is_detection & detection_answer().isNull() & F.col("prediction").isin(0, 1))
+    answered = unreviewed.drop("verdict_id").join(first_verdicts(verdicts.where(is_detection)), RECORD_KEY)
+    confirmed = F.when(F.col("verdict") == CORRECT, F.col("prediction")).otherwise(_other_class())
+    return answered.withColumn("confirmed", confirmed).drop("verdict")
 
 
 def detection_answer() -> Column:
@@ -119,13 +121,3 @@ def review_tally(verdicts: DataFrame) -> DataFrame:
 
 def _other_class() -> Column:
     return F.try_subtract(F.lit(1), F.col("prediction"))
-
-
-def _settle(rows: DataFrame, column: str, settled_value: Column, proposals: DataFrame) -> DataFrame:
-    """Give `column` its proposal where `settled_value` is null, and note the verdict that did so.
-
-    Most rows are settled already. They bypass the join, so their payloads are never shuffled.
-    """
-    changes = proposals.select(*RECORD_KEY, F.col("proposal").alias(column), "verdict_id")
-    changed = rows.where(settled_value.isNull()).drop(column, "verdict_id").join(changes, RECORD_KEY, "left")
-    return union_all([rows.where(settled_value.isNotNull()), changed])

@@ -8,12 +8,15 @@ columns AS (
 -- include feature_pairs
 findings AS (
     SELECT feature, position, avg(box_cox) AS mean, stddev_samp(box_cox) AS sd,
-           CASE WHEN feature IN (SELECT feature FROM collinear) THEN 'collinear' END AS drop_reason
+           CASE WHEN count(DISTINCT box_cox) < 2 THEN 'constant'
+                WHEN feature IN (SELECT feature FROM collinear) THEN 'collinear' END AS drop_reason
     FROM cells
     GROUP BY feature, position
 ),
 written AS (
     SELECT count(*) AS n_rows FROM fitted
-    WHERE uid NOT IN (SELECT line_id FROM cells ANTI JOIN collinear USING (feature) WHERE box_cox IS NULL)
+    WHERE uid NOT IN (
+        SELECT line_id FROM cells JOIN findings USING (feature) WHERE drop_reason IS NULL AND box_cox IS NULL
+    )
 )
 -- include fit_report

@@ -1,9 +1,18 @@
 """Column names and types of the raw records and of the stored tables."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 Columns = Mapping[str, str]
 
+# The columns that jobs keep beside a record's features.
+_RESERVED_NAMES = frozenset(
+    """archive_id data_version decision features file_block_start file_path has_payload inputs label line line_no
+    margin message_id model_name outcome payload position prediction probability reason sent_at split stored_at
+    topic uid use_case verdict_id""".split()
+)
+
 
 def _columns(sql_type: str, names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), sql_type)
@@ -19,6 +28,25 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def column_names(keys: Sequence[str]) -> list[str]:
+    """A column name for each payload key or header name. It is the key itself unless that is unsafe.
+
+    Spark ignores case in names, and jobs have columns of their own. A key that would clash is percent-encoded.
+    """
+    spellings = Counter(key.lower() for key in keys)
+
+    def is_safe(key: str) -> bool:
+        is_taken = key.lower() in _RESERVED_NAMES or spellings[key.lower()] > 1
+        return not is_taken and key[:1] not in ("", "_") and "%" not in key
+
+    return [key if is_safe(key) else "%" + key.encode().hex("%") for key in keys]
+
+
+def key_of(column: str) -> str:
+    """The payload key or header name behind one of `column_names`."""
+    return "" if column == "%" else unquote(column) if column.startswith("%") else column
+
+
 # The features of each kind of record, in file order. Collinear pruning depends on that order.
 CONNECTION_FEATURES = {
     **_columns("bigint", "duration"),
@@ -133,7 +161,7 @@ VERDICTS = """
 
 MESSAGES = "message_id bigint, use_case string, topic string, sent_at timestamp_ntz, payload string"
 DEAD_LETTERS = "message_id bigint, use_case string, topic string, reason string, payload string"
-QUARANTINE = "archive_id bigint, line_no bigint, line string, reason string"
+QUARANTINE = "archive_id bigint, file_path string, line_no bigint, line string, reason string"
 ALERTS = "use_case string, alert string, created_at timestamp_ntz"
 ARCHIVES = "archive_id bigint, file_name string, zip_bytes binary"
 

@@ -14,10 +14,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark would resolve it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries, from a single listing; none if it is absent."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in lines.splitlines())
+
+
 def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the subfolders of `parent` that hold a file named `marker`."""
-    literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
-    file_system, pattern = _resolve(spark, f"{literal_parent}/*/{marker}")
+    file_system, pattern = _resolve(spark, f"{as_pattern(parent)}/*/{marker}")
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
 
 

@@ -7,20 +7,21 @@ Nothing is overwritten or deleted, so a stopped job leaves the table as it was.
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardloom.functions.identity import UTC_NOW
-from wardloom.operators.keys import without_existing
+from wardloom.operators.keys import broadcast_if_small, first_per_key, without_existing
 from wardloom.schemas import quoted
 from wardloom.session import empty_frame, parse_schema, union_all
 from wardloom.sources import files
 
 _DEFINITION, _SUPERSEDED = "_table.json", "_superseded.json"
-_APPEND, _REPLACE = "append", "replace"
+_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
 _DEFAULTS = dict.fromkeys(("stored_at", "created_at", "sent_at"), UTC_NOW)
 
 
@@ -32,6 +33,10 @@ class _Write(NamedTuple):
     tag: str
     attempt: str
 
+    @property
+    def name(self) -> str:
+        return ".".join(self)
+
 
 @dataclass
 class Table:
@@ -49,6 +54,7 @@ class Table:
     key: Sequence[str] = ()
     partition_by: str | None = None
     file_format: str = "parquet"
+    _finished: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def create(self, base: str | None = None) -> "Table":
         """Declare the table unless it exists.
@@ -75,12 +81,12 @@ class Table:
         return [write.tag for write in self._writes()]
 
     def written(self, *tags: str) -> DataFrame:
-        """The rows of the writes with these tags."""
-        return self._load([write for write in self._writes() if write.tag in tags])
+        """The rows of the writes with these tags, unless they have expired."""
+        return self._load(self._still_there([write for write in self._writes() if write.tag in tags]))
 
     def appended(self) -> DataFrame:
-        """All rows that were ever appended, without those that the table started from."""
-        return self._load(_of_mode(self._writes(), _APPEND))
+        """The rows of all appends that have not expired, without those that the table started from."""
+        return self._load(self._still_there(_of_mode(self._writes(), _APPEND)))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, and return what the table holds under that tag."""
@@ -90,6 +96,13 @@ class Table:
         """Add and return the rows whose key the table lacks. Keys must not repeat within `rows`."""
         return self.append(without_existing(rows, self.read(), self.key), tag)
 
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Put `rows` in the place of those with their keys in one step, and return them. Keys must not repeat.
+
+        Only these rows are written. Reads leave out the ones they stand for, until the next `compact`.
+        """
+        return self._write(rows, _UPSERT, tag, self._writes())
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the whole table in one step, and return them as written."""
         return self._write(rows, _REPLACE, tag, self._writes())
@@ -100,29 +113,55 @@ class Table:
         return self._write(change(self._rows_after(writes)), _REPLACE, None, writes)
 
     def compact(self) -> None:
-        """Rewrite the many small appends of a long-running stream as one."""
-        self.update(lambda rows: rows.hint("rebalance"))
+        """Rewrite many small writes as one, sorted by key so that a search for a few keys skips most files."""
+        self.update(lambda rows: rows.orderBy(*self.key) if self.key else rows.hint("rebalance"))
+
+    def expired_folders(self) -> list[str]:
+        """The folders that the table no longer needs. They may be deleted once older readers have ended."""
+        writes = self._writes()
+        return [self._folder(write) for write in self._still_there(sorted({*writes} - {*self._current(writes)}))]
 
     @cached_property
     def _base(self) -> str | None:
         return files.read_json(self.spark, f"{self.path}/{_DEFINITION}")["base"] if self.exists() else None
 
     def _writes(self) -> list[_Write]:
-        return [_Write(*name.split(".")) for name in files.folders_holding(self.spark, self.path, "_SUCCESS")]
+        """The finished writes, oldest first. A folder is looked into only until it is known to be finished."""
+        finished = set(self._finished)
+        for name in reversed(files.names_in(self.spark, self.path)):
+            if name not in finished and name[0].isdigit() and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                finished |= {name, *self._superseded_by(_Write(*name.split(".")))}
+        self._finished = finished
+        return [_Write(*name.split(".")) for name in sorted(finished)]
+
+    def _superseded_by(self, write: _Write) -> list[str]:
+        return files.read_json(self.spark, f"{self._folder(write)}/{_SUPERSEDED}") if write.mode == _REPLACE else []
+
+    def _current(self, writes: Sequence[_Write]) -> list[_Write]:
+        """The latest replacement, and the other writes that it does not supersede."""
+        latest = _of_mode(writes, _REPLACE)[-1:]
+        superseded = {name for write in latest for name in self._superseded_by(write)}
+        return latest + [write for write in writes if write.mode != _REPLACE and write.name not in superseded]
+
+    def _still_there(self, writes: Sequence[_Write]) -> list[_Write]:
+        names = set(files.names_in(self.spark, self.path))
+        return [write for write in writes if write.name in names]
 
     def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{'.'.join(write)}"
+        return f"{self.path}/{write.name}"
 
     def _rows_after(self, writes: Sequence[_Write]) -> DataFrame:
-        """The latest replacement or else the base, and the appends that it does not supersede."""
-        appends, replacements = _of_mode(writes, _APPEND), _of_mode(writes, _REPLACE)
-        if replacements:
-            superseded = set(files.read_json(self.spark, f"{self._folder(replacements[-1])}/{_SUPERSEDED}"))
-            return self._load([replacements[-1], *(write for write in appends if write.attempt not in superseded)])
-        if not self._base:
-            return self._load(appends)
-        base = self.spark.read.schema(self.schema).parquet(self._base)
-        return base.unionByName(self._load(appends)) if appends else base
+        current = self._current(writes)
+        rows = self._load([write for write in current if write.mode != _UPSERT])
+        if self._base and not _of_mode(current, _REPLACE):
+            rows = self.spark.read.schema(self.schema).parquet(self._base).unionByName(rows)
+        if upserts := _of_mode(current, _UPSERT):
+            changed = self._load(upserts)
+            stamped = union_all(self._load([write]).withColumn("_write", F.lit(write.name)) for write in upserts)
+            newest = first_per_key(stamped, self.key, [F.desc("_write")]).drop("_write") if upserts[1:] else changed
+            unchanged = without_existing(rows, broadcast_if_small(changed.select(*self.key)), self.key)
+            rows = newest.unionByName(unchanged)
+        return rows
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
@@ -135,15 +174,14 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, tag: str | None, earlier: Sequence[_Write]) -> DataFrame:
         if tag is not None and not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
-        if done := [write for write in earlier if write.tag == tag]:
-            return self._load(done)
+        if any(write.tag == tag for write in earlier):
+            return self.written(tag)
         attempt = uuid.uuid4().hex[:12]
         sequence = int(earlier[-1].sequence) + 1 if earlier else 1
         write = _Write(f"{sequence:010d}", mode, tag or attempt, attempt)
         folder = self._folder(write)
         if mode == _REPLACE:
-            superseded = [append.attempt for append in _of_mode(earlier, _APPEND)]
-            files.write_json(self.spark, f"{folder}/{_SUPERSEDED}", superseded)
+            files.write_json(self.spark, f"{folder}/{_SUPERSEDED}", [other.name for other in earlier])
         self._conform(rows).write.save(folder, self.file_format, mode="append", partitionBy=self.partition_by)
         if not files.exists(self.spark, f"{folder}/_SUCCESS"):
             raise RuntimeError("Tables need mapreduce.fileoutputcommitter.marksuccessfuljobs to be true.")

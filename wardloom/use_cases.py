@@ -81,7 +81,7 @@ class TabularUseCase(UseCase):
 
     def label(self) -> Column:
         """The class number of a raw record, or null if its target is not understood."""
-        return self.to_label(F.col(self.target))
+        return self.to_label(F.col(schemas.quoted(self.target)))
 
 
 INTRUSION = TabularUseCase(
@@ -104,7 +104,9 @@ MALWARE = TabularUseCase(
     target="legitimate",
     to_label=partial(map_label, classes=(0, 1)),
     label_key="legitimate",
-    rules=RecipeRules(box_cox=True, max_pair_r=0.6, drop_incomplete_rows=True),
+    rules=RecipeRules(
+        box_cox=True, drop_text=True, constant=Constant.PREPARED_VALUES, max_pair_r=0.6, drop_incomplete_rows=True
+    ),
     candidates=("lrc", "rfc", "dtc", "svc", "gbc", "gnb", "ann"),
 )
 
@@ -116,7 +118,7 @@ PHISHING = TabularUseCase(
     target="status",
     to_label=partial(map_label, classes=("legitimate", "phishing")),
     label_key="status",
-    rules=RecipeRules(constant=Constant.RAW_VALUES, min_label_r=0.1),
+    rules=RecipeRules(drop_text=True, constant=Constant.RAW_VALUES, min_label_r=0.1),
     candidates=("lrc", "rfc", "dtc", "svc", "gbc", "gnb", "ann"),
 )
 
@@ -149,9 +151,14 @@ def by_use_case[U: UseCase](use_cases: Iterable[U], setting: Callable[[U], Any],
     return F.coalesce(*choices, F.lit(default))
 
 
+def is_binary() -> Column:
+    """Whether a row's use case is one of those above that know only the classes 0 and 1."""
+    return F.col("use_case").isin([use_case.name for use_case in (*BINARY_USE_CASES, DETECTION)])
+
+
 def confirmed_label() -> Column:
-    """A feature store row's label, or null while it has none. In multiclass, 2 is an ordinary class."""
-    return F.when((F.col("outcome") != UNREVIEWED) | (F.col("use_case") == MULTICLASS.name), F.col("outcome"))
+    """A feature store row's label, or null while it has none. Outside binary use cases, 2 is an ordinary class."""
+    return F.when((F.col("outcome") != UNREVIEWED) | ~is_binary(), F.col("outcome"))
 
 
 def feedback_limits(use_cases: Sequence[UseCase] = USE_CASES) -> tuple[Column, Column]:
