@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import SMALL, dicts, frame, run_sql
-from wardloom.operators.neighbours import APPROXIMATE, CELL_ROWS, EXACT, NeighbourIndex, majority_label
+from wardloom.operators.neighbours import CELL_ROWS, NeighbourIndex, majority_label
 from wardloom.queries import duckdb_sql, scoring
 
 
@@ -13,9 +13,9 @@ def points(spark, matrix):
     return frame(spark, "uid string, label int, inputs array<double>", rows)
 
 
-def search(spark, queries, examples, k, reach=EXACT, cell_rows=CELL_ROWS, **tile_sizes):
-    index = replace(NeighbourIndex.build(points(spark, examples), k, cell_rows), **tile_sizes)
-    found = index.search(points(spark, queries), reach)
+def search(spark, queries, examples, k, exact=True, cell_rows=CELL_ROWS, **tile_sizes):
+    index = replace(NeighbourIndex.build(points(spark, examples), k, cell_rows, branches=10), **tile_sizes)
+    found = (index if exact else index.calibrated()).search(points(spark, queries), exact)
     return [[(item.distance, int(item.uid)) for item in row.neighbours] for row in found.orderBy("uid").collect()]
 
 
@@ -36,7 +36,7 @@ def test_exact_search_with_ties_copies_outliers_and_split_cells(spark):
 def test_approximate_search_is_nearly_always_close(spark):
     generator = np.random.default_rng(1)
     examples, queries = generator.normal(size=(4000, 12)), generator.normal(size=(300, 12))
-    found = search(spark, queries, examples, 2, reach=APPROXIMATE, cell_rows=64)
+    found = search(spark, queries, examples, 2, exact=False, cell_rows=64)
     close = [got[1][0] <= 1.1 * best[1][0] for got, best in zip(found, brute_force(queries, examples, 2), strict=True)]
     assert np.mean(close) >= 0.95
 

@@ -13,6 +13,16 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return closest(points, centres, 1, np.full(len(points), np.inf))[1]
 
 
+def k_means(points: np.ndarray, n_centres: int, steps: int = 5) -> np.ndarray:
+    """At most `n_centres`, starting from the first points. Each is the nearest centre of some point."""
+    centres = points[:n_centres]
+    for _ in range(steps):
+        used, cell, sizes = np.unique(nearest_centre(points, centres), return_inverse=True, return_counts=True)
+        centres = np.zeros((len(used), points.shape[1]))
+        np.add.at(centres, cell, points / sizes[cell, None])
+    return centres[np.unique(nearest_centre(points, centres))]
+
+
 def closest(points: np.ndarray, others: np.ndarray, k: int, radius: np.ndarray) -> tuple[np.ndarray, ...]:
     """Point index, other index and distance of each point's k nearest others; ties go to the earlier.
 
@@ -38,20 +48,20 @@ def closest(points: np.ndarray, others: np.ndarray, k: int, radius: np.ndarray)
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
-def cells_in_reach(points: np.ndarray, centres: np.ndarray, home: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
-    """For each point, the other cells whose bisecting plane with its home cell is within its reach."""
-    cells = [np.empty(0, np.int32)] * len(points)
-    for cell in np.unique(home):
-        directions = centres - centres[cell]
-        gaps = np.linalg.norm(directions, axis=1)
-        normals = directions / np.maximum(gaps, np.finfo(float).tiny)[:, None]
-        for index in np.flatnonzero(home == cell):
-            offset = points[index] - centres[cell]
-            to_planes = gaps / 2 - normals @ offset
-            near = to_planes <= reach[index] + _FLOAT_SLACK * (gaps + np.abs(offset).sum())
-            near[cell] = False
-            cells[index] = np.flatnonzero(near).astype(np.int32)
-    return cells
+def cells_in_reach(points: np.ndarray, centres: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Point index, centre index and distance for every Voronoi cell that may come within a point's radius.
+
+    A cell lies beyond the plane halfway between its centre and any other, such as the point's nearest.
+    """
+    gaps = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+    found = []
+    for rows, bounds in _lower_bounds(points, centres):
+        chunk, home = points[rows], bounds.argmin(axis=1)
+        at_home = np.square(chunk - centres[home]).sum(axis=1, keepdims=True)
+        with np.errstate(invalid="ignore"):
+            point, cell = np.nonzero(~(bounds > (at_home + 2 * radius[rows, None] * gaps[home]) * (1 + _FLOAT_SLACK)))
+        found.append((point + rows.start, cell, np.sqrt(bounds[point, cell].clip(0))))
+    return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
 def _lower_bounds(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 from typing import Any, Self
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.functions.numeric import has_no_gaps
 from wardloom.models.base import Classifier, TrainingSet
-from wardloom.operators.neighbours import APPROXIMATE, NeighbourIndex, majority_label
+from wardloom.operators.neighbours import NeighbourIndex, majority_label
 
 NEIGHBOURS = 2
 
@@ -18,22 +17,25 @@ class NeighbourClassifier(Classifier):
     """Votes among the nearest examples. On a stream, use it inside `foreachBatch`."""
 
     index: NeighbourIndex
-    reach: float
+    exact: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        found = self.index.search(rows.where(has_no_gaps()), self.reach)
+        found = self.index.search(rows.where(has_no_gaps()), self.exact)
         return rows.join(found.select("uid", majority_label().alias("prediction")), "uid", "left")
 
     def store(self, folder: str) -> dict[str, Any]:
-        self.index.examples.write.parquet(f"{folder}/examples")
-        return {"centres": self.index.centres.value.tolist(), "k": self.index.k, "reach": self.reach}
+        index = self.index
+        for number, table in enumerate([*index.levels, index.examples]):
+            table.write.parquet(f"{folder}/level{number}")
+        return {"depth": len(index.levels), "k": index.k, "n_probes": index.n_probes, "exact": self.exact}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> Self:
-        centres = spark.sparkContext.broadcast(np.array(state["centres"]))
-        return cls(NeighbourIndex(spark.read.parquet(f"{folder}/examples"), centres, state["k"]), state["reach"])
+        *levels, examples = (spark.read.parquet(f"{folder}/level{number}") for number in range(state["depth"] + 1))
+        return cls(NeighbourIndex(examples, tuple(levels), state["k"], state["n_probes"]), state["exact"])
 
 
-def train_neighbours(data: TrainingSet, k: int = NEIGHBOURS, reach: float = APPROXIMATE) -> NeighbourClassifier:
+def train_neighbours(data: TrainingSet, k: int = NEIGHBOURS, exact: bool = False) -> NeighbourClassifier:
     """Index the training rows as examples."""
-    return NeighbourClassifier(NeighbourIndex.build(data.rows, k), reach)
+    index = NeighbourIndex.build(data.rows, k)
+    return NeighbourClassifier(index if exact else index.calibrated(), exact)

@@ -1,101 +1,143 @@
-"""A k-nearest-neighbour join that does not compare every query with every example.
+"""A k-nearest-neighbour join over a tree of k-means cells (after Muja and Lowe, 2014).
 
-Examples are divided into Voronoi cells (Lu, Shen, Chen and Ooi, 2012). A query first searches its
-own cell, which bounds the distance of its neighbours, and then only the cells whose border lies
-within that bound. Crowded cells are cut into blocks and their queries into lanes, so no task holds
-more than one block and one lane at a time.
+Each level splits every cell into up to a few hundred, and the tree is as deep as it takes to make cells small.
+Centres are rows of a table like the examples, so going down a level is the same join as searching the
+last one. Crowded cells are cut into blocks and their queries into lanes, and a task holds one of each.
+
+The approximate search follows a fixed number of cells per query, so its work is about linear in the
+rows. The exact one then visits every cell that could hold something nearer.
 """
 
 import math
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.functions.distances import cells_in_reach, closest, nearest_centre
-from wardloom.functions.identity import random_draw
-from wardloom.functions.vectors import to_matrix
-from wardloom.operators.keys import first_per_key
-from wardloom.session import empty_frame, local_frame, materialize
+from wardloom.functions.distances import cells_in_reach, closest, k_means
+from wardloom.functions.identity import random_draw, random_share
+from wardloom.functions.vectors import to_matrix, to_vectors
+from wardloom.operators.keys import broadcast_if_small, first_per_key
+from wardloom.session import materialize
 
-EXACT = 1.0
-# In many dimensions a neighbour seldom lies straight across a border, so far borders rarely matter.
-APPROXIMATE = 0.35
+CELL_ROWS, BRANCHES, PROBES = 48, 256, 6
 
-CELL_ROWS = 512
+_CENTRES = "cell bigint, child bigint, inputs array<double>"
+_CHILD_BITS = 10
+_SAMPLE_PER_CELL = 32
+_AUDITED_EXAMPLES = 256
 
-_MAX_CELLS = 16_384
-_SAMPLE_PER_CELL = 8
-_REFINEMENTS = 4
+# From query vectors, other vectors and each query's radius to the indices and distances of chosen pairs.
+_Pairing = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Examples (`uid`, `label`, `inputs`) with their `cell`, ready to be searched for k neighbours."""
+    """Examples (`uid`, `label`, `inputs`) with their `cell`, and for each level the centres of its cells."""
 
     examples: DataFrame
-    centres: Broadcast
+    levels: tuple[DataFrame, ...]
     k: int
+    n_probes: int = PROBES
     block_rows: int = 8192
     lane_rows: int = 32_768
 
     @classmethod
-    def build(cls, examples: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> "NeighbourIndex":
+    def build(
+        cls, examples: DataFrame, k: int, cell_rows: int = CELL_ROWS, branches: int = BRANCHES
+    ) -> "NeighbourIndex":
         """Index examples that have a unique `uid` and complete `inputs`."""
         # Of any number of equal examples, only the k with the smallest uids can ever be chosen.
         # The digest comes first in the key because whole vectors are slow to sort by.
         digested = examples.select("uid", "label", "inputs", F.xxhash64("inputs").alias("digest"))
-        distinct = materialize(first_per_key(digested, ["digest", "inputs"], ["uid"], k).drop("digest"))
-        n_examples = distinct.count()
-        n_cells = min(math.ceil(n_examples / cell_rows), math.isqrt(n_examples), _MAX_CELLS)
-        centres = examples.sparkSession.sparkContext.broadcast(_choose_centres(distinct, n_cells))
-        return cls(materialize(distinct.withColumn("cell", _home_cell(centres))), centres, k)
-
-    def search(self, queries: DataFrame, reach: float = EXACT) -> DataFrame:
-        """For each unique query `uid`, its `neighbours`: up to k structs of `distance`, `uid` and `label`.
-
-        Distance is Euclidean, and ties go to the smaller uid. Another cell is searched if its border is
-        nearer than `reach` times the distance of the k-th neighbour found at home, so 1 is exact.
+        distinct = first_per_key(digested, ["digest", "inputs"], ["uid"], k).drop("digest")
+        index = cls(materialize(distinct.withColumn("cell", F.lit(0).cast("bigint"))), (), k)
+        n_cells = max(1.0, index.examples.count() / cell_rows)
+        for levels_left in range(math.ceil(math.log(n_cells, branches)), 0, -1):
+            centres = materialize(_split_cells(index.examples, cell_rows, levels_left))
+            homes = index._meet(_as_probes(index.examples), centres, partial(_nearest_pairs, 1))
+            moved = homes.selectExpr("query AS uid", "label", "inputs", "child AS cell")
+            index = cls(materialize(moved), (*index.levels, centres), k)
+        return index
+
+    def calibrated(self, stretch: float = 1.1, share: float = 0.96) -> "NeighbourIndex":
+        """The index with enough probes that `share` of k-th neighbours are within `stretch` of the true distance.
+
+        That is measured on a few examples, whose nearest neighbour is the example itself.
         """
-        if not len(self.centres.value):
-            return self._nearest(empty_frame(queries.sparkSession, self._candidate_schema(queries)))
-        homed = materialize(queries.select("uid", "inputs", _home_cell(self.centres).alias("cell")))
-        at_home = materialize(self._candidates(homed.withColumn("radius", F.lit(math.inf))))
+        audited = materialize(self.examples.orderBy(random_draw("uid")).limit(_AUDITED_EXAMPLES))
 
-        radius = F.coalesce(F.get("neighbours", self.k - 1).distance, F.lit(math.inf))
-        bounded = homed.join(self._nearest(at_home), "uid", "left").withColumn("radius", radius)
-        cells = _other_cells(self.centres, F.col("radius") * reach)
-        routes = materialize(bounded.select("uid", "inputs", "radius", cells.alias("cells")))
-        elsewhere = self._candidates(routes.withColumn("cell", F.explode("cells")).drop("cells"))
-        return self._nearest(at_home.union(elsewhere))
-
-    @cached_property
-    def _blocks_per_cell(self) -> dict[int, int]:
-        return _parts_per_cell(self.examples, self.block_rows)
-
-    def _candidates(self, probes: DataFrame) -> DataFrame:
-        """For each probe and each block of its cell, the k nearest examples within the probe's radius."""
-        sizes = (
-            {"cell": cell, "n_blocks": self._blocks_per_cell.get(cell, 1), "n_lanes": n_lanes}
-            for cell, n_lanes in _parts_per_cell(probes, self.lane_rows).items()
-        )
-        grid = local_frame(probes.sparkSession, sizes, "cell int, n_blocks int, n_lanes int")
-        queries = _deal(probes, grid, "lane", "block").groupBy("cell", "block", "lane")
-        examples = _deal(self.examples, grid, "block", "lane").groupBy("cell", "block", "lane")
-        return queries.cogroup(examples).applyInArrow(partial(_search_tile, self.k), self._candidate_schema(probes))
+        def farthest(n_probes: int, exact: bool) -> np.ndarray:
+            found = replace(self, k=self.k + 1, n_probes=n_probes).search(audited, exact)
+            distances = sorted(found.select("uid", F.array_max("neighbours.distance")).collect())
+            return np.array([distance for _, distance in distances])
+
+        allowed, n_probes = stretch * farthest(self.n_probes, exact=True), self.n_probes
+        while np.sum(farthest(n_probes, exact=False) <= allowed) < share * len(allowed):
+            n_probes *= 2
+        return replace(self, n_probes=n_probes)
 
-    def _candidate_schema(self, queries: DataFrame) -> str:
-        query_uid, example_uid = (dict(side.dtypes)["uid"] for side in (queries, self.examples))
-        return f"query {query_uid}, distance double, uid {example_uid}, label int"
+    def search(self, queries: DataFrame, exact: bool = True) -> DataFrame:
+        """For each unique query `uid`, its `neighbours`: k structs of `distance`, `uid` and `label`, or all there are.
 
-    def _nearest(self, candidates: DataFrame) -> DataFrame:
+        Distance is Euclidean, and ties go to the smaller uid.
+        """
+        probes = materialize(_as_probes(queries.select("uid", "inputs", F.lit(0).cast("bigint").alias("cell"))))
+        near = materialize(self._nearest_below(probes, self.n_probes))
+        radius = F.coalesce(F.get("neighbours", self.k - 1).distance, F.lit(math.inf))
+        bounded = probes.join(near, "query", "left").withColumn("radius", radius).drop("neighbours")
+        if exact:
+            return self._nearest_below(materialize(bounded)).withColumnRenamed("query", "uid")
+        if not (starved := materialize(bounded.where(F.col("radius") == math.inf))).isEmpty():
+            near = near.join(starved, "query", "left_anti").unionByName(self._nearest_below(starved))
+        return near.withColumnRenamed("query", "uid")
+
+    def _nearest_below(self, probes: DataFrame, n_probes: int | None = None) -> DataFrame:
+        """Go down by the `n_probes` nearest cells of each level, or else by all within the probe's radius."""
+        for centres in self.levels:
+            routes = self._meet(probes, centres, partial(_nearest_pairs, n_probes) if n_probes else cells_in_reach)
+            if n_probes and centres is not self.levels[0]:
+                routes = first_per_key(routes, ["query"], ["distance", "child"], n_probes)
+            probes = materialize(routes.selectExpr("query", "inputs", "radius", "child AS cell"))
+        candidates = self._meet(probes, self.examples, partial(_nearest_pairs, self.k), carried=["query"])
         nearest = first_per_key(candidates, ["query"], ["distance", "uid"], self.k)
         neighbours = F.array_sort(F.collect_list(F.struct("distance", "uid", "label")))
-        return nearest.groupBy("query").agg(neighbours.alias("neighbours")).withColumnRenamed("query", "uid")
+        return nearest.groupBy("query").agg(neighbours.alias("neighbours"))
+
+    def _meet(
+        self, probes: DataFrame, members: DataFrame, pairing: _Pairing, carried: list[str] | None = None
+    ) -> DataFrame:
+        """Pair probes with the members of their `cell`. The `carried` columns of a probe stay, by default all."""
+        kept = probes.select(carried or probes.columns), members.drop("cell", "inputs")
+        schema = ", ".join([*(" ".join(column) for side in kept for column in side.dtypes), "distance double"])
+        probe_columns, member_columns = (side.columns for side in kept)
+
+        def pair_up(lane: pa.Table, block: pa.Table) -> pa.Table:
+            block = block.sort_by(member_columns[0])
+            probe, member, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+            if lane.num_rows and block.num_rows:
+                vectors = to_matrix(lane["inputs"]), to_matrix(block["inputs"])
+                probe, member, distance = pairing(*vectors, lane["radius"].to_numpy())
+            columns = {name: lane[name].take(probe) for name in probe_columns}
+            return pa.table(columns | {name: block[name].take(member) for name in member_columns} | {"distance": distance})
+
+        grid = self._crowded_cells(probes, members)
+        lanes, blocks = _deal(probes, grid, "lane", "block"), _deal(members, grid, "block", "lane")
+        tile = ("cell", "block", "lane")
+        return lanes.groupBy(*tile).cogroup(blocks.groupBy(*tile)).applyInArrow(pair_up, schema)
+
+    def _crowded_cells(self, probes: DataFrame, members: DataFrame) -> DataFrame | None:
+        sides = probes.selectExpr("cell", "true AS is_probe").union(members.selectExpr("cell", "false"))
+        grid = sides.groupBy("cell").agg(
+            F.expr(f"int(greatest(1, ceil(count_if(is_probe) / {self.lane_rows}))) AS n_lanes"),
+            F.expr(f"int(greatest(1, ceil(count_if(NOT is_probe) / {self.block_rows}))) AS n_blocks"),
+        )
+        crowded = grid.where("n_lanes > 1 OR n_blocks > 1")
+        return None if crowded.isEmpty() else broadcast_if_small(materialize(crowded))
 
 
 def majority_label() -> Column:
@@ -104,56 +146,35 @@ def majority_label() -> Column:
     return F.expr(f"array_min(transform(neighbours, one -> (-{votes} AS votes, one.label AS label))).label")
 
 
-def _choose_centres(examples: DataFrame, n_cells: int) -> np.ndarray:
-    """Cell centres from a few k-means steps on a bounded sample. They affect speed, not the exact result."""
-    if n_cells == 0:
-        return np.empty((0, 0))
-    sample = examples.orderBy(random_draw("uid")).limit(n_cells * _SAMPLE_PER_CELL).select("inputs").toArrow()
-    points = to_matrix(sample["inputs"])
-    centres = points[:n_cells]
-    for _ in range(_REFINEMENTS):
-        used, cell, sizes = np.unique(nearest_centre(points, centres), return_inverse=True, return_counts=True)
-        centres = np.zeros((len(used), points.shape[1]))
-        np.add.at(centres, cell, points / sizes[cell, None])
-    return centres[np.unique(nearest_centre(points, centres))]
-
-
-def _home_cell(centres: Broadcast) -> Column:
-    @F.arrow_udf("int")
-    def home_cell(inputs: pa.Array) -> pa.Array:
-        return pa.array(nearest_centre(to_matrix(inputs), centres.value), pa.int32())
+def _as_probes(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("uid", "query").withColumn("radius", F.lit(math.inf))
 
-    return home_cell("inputs")
 
+def _nearest_pairs(k: int, points: np.ndarray, others: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
+    return closest(points, others, k, radius)
 
-def _other_cells(centres: Broadcast, within: Column) -> Column:
-    @F.arrow_udf("array<int>")
-    def other_cells(inputs: pa.Array, home: pa.Array, distance: pa.Array) -> pa.Array:
-        cells = cells_in_reach(to_matrix(inputs), centres.value, home.to_numpy(), distance.to_numpy())
-        return pa.array(cells, pa.list_(pa.int32()))
 
-    return other_cells("inputs", "cell", within)
+def _split_cells(examples: DataFrame, cell_rows: int, levels_left: int) -> DataFrame:
+    """The centres of each cell's children, by k-means on a bounded sample. They affect speed, not the exact result."""
+    n_children = F.least(F.ceil((F.count("*") / cell_rows) ** (1 / levels_left)), F.lit(2**_CHILD_BITS))
+    plans = materialize(examples.groupBy("cell").agg(n_children.alias("n_children"), F.count("*").alias("size")))
+    drawn = examples.select("cell", "inputs", random_share("uid", f"centres {levels_left}").alias("draw"))
+    sample = drawn.join(broadcast_if_small(plans), "cell").where(f"draw * size <= {_SAMPLE_PER_CELL} * n_children")
 
+    def fit(rows: pa.Table) -> pa.Table:
+        cell, centres = rows["cell"][0], k_means(to_matrix(rows.sort_by("draw")["inputs"]), rows["n_children"][0].as_py())
+        children = (cell.as_py() << _CHILD_BITS) + np.arange(len(centres))
+        return pa.table({"cell": pa.repeat(cell, len(centres)), "child": children, "inputs": to_vectors(centres)})
 
-def _parts_per_cell(rows: DataFrame, part_rows: int) -> dict[int, int]:
-    return {cell: math.ceil(size / part_rows) for cell, size in rows.groupBy("cell").count().collect()}
+    return sample.groupBy("cell").applyInArrow(fit, _CENTRES)
 
 
-def _deal(rows: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row in one part of its own side, and copy it to every part of the other side.
-
-    The grid has one row per cell, so at most `_MAX_CELLS`.
-    """
-    return rows.join(F.broadcast(grid), "cell").selectExpr(
-        *rows.columns, f"pmod(hash(uid), n_{own}s) AS {own}", f"explode(sequence(0, n_{other}s - 1)) AS {other}"
+def _deal(rows: DataFrame, grid: DataFrame | None, own: str, other: str) -> DataFrame:
+    """Put each row in one part of its own side, and copy it to every part of the other side."""
+    if grid is None:
+        return rows.withColumns({own: F.lit(0), other: F.lit(0)})
+    return rows.join(grid, "cell", "left").selectExpr(
+        *rows.columns,
+        f"pmod(hash({', '.join(rows.columns)}), coalesce(n_{own}s, 1)) AS {own}",
+        f"explode(sequence(0, coalesce(n_{other}s, 1) - 1)) AS {other}",
     )
-
-
-def _search_tile(k: int, queries: pa.Table, examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by("uid")
-    query, example, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
-    if queries.num_rows and examples.num_rows:
-        points, others = to_matrix(queries["inputs"]), to_matrix(examples["inputs"])
-        query, example, distance = closest(points, others, k, queries["radius"].to_numpy())
-    uid, label = examples["uid"].take(example), examples["label"].take(example)
-    return pa.table({"query": queries["uid"].take(query), "distance": distance, "uid": uid, "label": label})

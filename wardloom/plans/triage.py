@@ -12,9 +12,10 @@ from wardloom.models.neighbours import NEIGHBOURS
 from wardloom.models.stored import Model
 from wardloom.models.validation import Study
 from wardloom.operators.fitting import complete_records
-from wardloom.operators.neighbours import EXACT, NeighbourIndex, majority_label
+from wardloom.operators.neighbours import NeighbourIndex, majority_label
 from wardloom.operators.registry import of_use_case
 from wardloom.plans.datasets import stored_records
+from wardloom.plans.feedback import put_up_for_review
 from wardloom.plans.scoring import active_models
 from wardloom.session import cached, empty_frame, materialize, spread
 from wardloom.sources.workspace import Workspace
@@ -27,7 +28,8 @@ _VOTES = "uid string, neighbours array<struct<distance double, uid string, label
 def suggest_by_naive_bayes(workspace: Workspace, use_case: TabularUseCase) -> DataFrame:
     """Write and return a review queue of a binary use case's complete unlabelled records, with log odds.
 
-    The queue is empty unless both classes occur and some feature is related to the label.
+    The suggestions become the records' predictions, which verdicts answer. The queue is empty unless
+    both classes occur and some feature is related to the label.
     """
     records = complete_records(stored_records(workspace.features.read(), use_case), use_case.features)
     rules = replace(use_case.rules, undefined_r_is_weak=True)
@@ -37,11 +39,13 @@ def suggest_by_naive_bayes(workspace: Workspace, use_case: TabularUseCase) -> Da
         if len(data.classes) == 2 and data.n_inputs:
             scored = Model(recipe, train_naive_bayes(data)).score(records.where("label IS NULL"))
             suggestions = scored.withColumnRenamed("decision", "log_odds")
-        return workspace.table(f"{use_case.name}_review_suggestions", _SUGGESTIONS).replace(suggestions)
+        suggestions = materialize(suggestions.select("uid", "log_odds", "prediction"))
+    put_up_for_review(workspace, use_case, suggestions.withColumn("model_name", F.lit("gnb")))
+    return workspace.table(f"{use_case.name}_review_suggestions", _SUGGESTIONS).replace(suggestions)
 
 
 def suggest_by_neighbours(
-    workspace: Workspace, use_case: TabularUseCase, k: int = NEIGHBOURS, reach: float = EXACT
+    workspace: Workspace, use_case: TabularUseCase, k: int = NEIGHBOURS, exact: bool = True
 ) -> DataFrame:
     """The k nearest labelled `neighbours` of each unlabelled record, and their vote as `prediction`.
 
@@ -55,5 +59,6 @@ def suggest_by_neighbours(
     stored = spread(of_use_case(workspace.features.read(), use_case))
     prepared = recipe.apply(unpack_payload(stored, recipe.source_columns))
     points = materialize(prepared.select("uid", confirmed_label().alias("label"), "inputs")).where(has_no_gaps())
-    found = NeighbourIndex.build(points.where("label IS NOT NULL"), k).search(points.where("label IS NULL"), reach)
+    index = NeighbourIndex.build(points.where("label IS NOT NULL"), k)
+    found = (index if exact else index.calibrated()).search(points.where("label IS NULL"), exact)
     return found.where(F.size("neighbours") == k).withColumn("prediction", majority_label())

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.operators.neighbours import APPROXIMATE, EXACT
 from wardloom.plans.comparison import compare_models
 from wardloom.plans.scoring import apply_newest_recipes, linear_models, score_batch
 from wardloom.plans.triage import suggest_by_naive_bayes, suggest_by_neighbours
@@ -40,17 +39,17 @@ def naive_bayes_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each unlabelled network flow by its two exactly nearest labelled neighbours."""
-    return _two_neighbours(spark, data_dir, EXACT)
+    return _two_neighbours(spark, data_dir, exact=True)
 
 
 def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each unlabelled network flow by two near labelled neighbours, searching far fewer cells."""
-    return _two_neighbours(spark, data_dir, APPROXIMATE)
+    return _two_neighbours(spark, data_dir, exact=False)
 
 
-def _two_neighbours(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
+def _two_neighbours(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
     workspace = Exports(spark, data_dir).working_copy("feature_store", "dataset_versions", "model_registry")
-    return suggest_by_neighbours(workspace, MULTICLASS, k=2, reach=reach).selectExpr(
+    return suggest_by_neighbours(workspace, MULTICLASS, k=2, exact=exact).selectExpr(
         "uid",
         "neighbours[0].uid AS first_uid",
         "neighbours[1].uid AS second_uid",
