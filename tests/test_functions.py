@@ -68,11 +68,13 @@ def test_record_ids_are_uuid_shaped_and_keep_parts_apart(spark):
 
 def test_only_one_complete_json_object_is_a_payload(spark):
     # Made-up payloads, most of them deliberately broken.
-    valid = ['{"a": 1}', " {}\n", '{"a": 1, "a": 2}', '{"a": "text"}']
+    valid = ['{"a": 1}', " {}\n", '{"a": 1, "a": 2}', '{"a": "text"}', '{"a": {"k": 1, "k": 2}, "b": 1}']
     broken = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 1', '{"a": 1,}']
+    broken += ['{"a": 1},null] junk', '{"a": 1},{}] junk', '{"a": 1},{"b":"', '{"a": [1,}', '{"a": {"b" 1}}']
     other = ['[{"a": 1}]', "3", '"{}"', "null", " ", "", None]
-    parsed = payloads.json_object("x", "struct<a double>").isNotNull()
-    assert evaluate(spark, "string", valid + broken + other, parsed) == [True] * 4 + [False] * 15
+    for fields in ({"a": "double"}, {"a": "variant"}, {}, None):
+        parsed = payloads.json_object("x", fields).isNotNull()
+        assert evaluate(spark, "string", valid + broken + other, parsed) == [True] * 5 + [False] * 20
 
 
 def test_a_value_of_the_wrong_type_spoils_only_its_column(spark):
@@ -91,10 +93,22 @@ def test_a_value_of_the_wrong_type_spoils_only_its_column(spark):
 
 def test_removing_keys_keeps_all_other_values(spark):
     kept = {"big": 2**70, "small": 1e-9, "text": '3"', "none": None, "nested": {"uid": [1, True]}, "UID": "x"}
-    (result,) = evaluate(spark, "string", [json.dumps({"uid": "a", **kept})], payloads.without_keys("x", F.lit("uid")))
+    (result,) = evaluate(spark, "string", [json.dumps({"uid": "a", **kept})], payloads.without_keys("x", "uid"))
     assert json.loads(result) == kept
 
 
+def test_keys_are_cut_from_the_text_in_any_place_and_spelling(spark):
+    cases = {
+        '{"uid":"b","x":1e999,"n":{"k":1,"k":2}}': '{"x":1e999,"n":{"k":1,"k":2}}',
+        ' { "y" : 1.50 , "uid" : "a,\\"b" }\n': '{ "y" : 1.50 }',
+        '{"\\u0075id":"a","label":1,"uid":"b"}': "{}",
+        '{"label":[1,{"a":"]","b":2}],"t":",\\"uid\\":1","n":{"a":0,"uid":1}}': '{"t":",\\"uid\\":1","n":{"a":0,"uid":1}}',
+        '{"t":"a,","uid":1,"Uid":"{"}': '{"t":"a,","Uid":"{"}',
+        "{}": "{}",
+    }
+    assert evaluate(spark, "string", list(cases), payloads.without_keys("x", "uid", "label")) == list(cases.values())
+
+
 def test_base64_has_no_line_breaks_and_is_read_strictly(spark):
     content = bytes(range(256)) * 400
     text = base64.b64encode(content).decode()

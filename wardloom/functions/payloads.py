@@ -1,16 +1,19 @@
 """Writing and strictly reading the JSON and base64 payloads of records and messages."""
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.numeric import finite_sql
-from wardloom.schemas import Columns, ddl, quoted
-
-ANY_OBJECT = "map<string, variant>"
+from wardloom.schemas import Columns, ddl, key_of, quoted
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _BASE64 = r"\A[A-Za-z0-9+/]++={0,2}\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_END = f"_end_{uuid.uuid4().hex}"
 
 
 def evaluated_once(value: Column) -> Column:
@@ -18,18 +21,34 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def json_object(text: Column | str, shape: str) -> Column:
-    """Text as a value of the struct or map type `shape`; null unless it is exactly one JSON object.
+def json_object(text: Column | str, fields: Columns | None = None) -> Column:
+    """Text as a struct with `fields`, or else as a map of variants; null unless it is exactly one JSON object.
 
-    `from_json` alone ignores whatever follows the first value. Parsing the text as the first of two
-    array elements makes the parser read to its end. A field of the wrong type is null by itself.
+    `from_json` alone ignores whatever follows the first value. So the text is parsed as the first of two
+    array elements, and the second has a random key that no text can imitate. A field of the wrong type is
+    null by itself.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{shape}>", _STRICT_JSON)
+    shape = "map<string, variant>" if fields is None else f"struct<{ddl({**fields, _END: 'int'})}>"
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), f"array<{shape}>", _STRICT_JSON)
     # Inside `filter`, the parsed pair can be looked at several times without being parsed again.
-    whole = F.filter(F.array(pair), lambda items: (F.size(items) == 2) & F.get(items, 1).isNull())
+    whole = F.filter(F.array(pair), lambda items: (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull())
     return F.get(F.get(whole, 0), 0)
 
 
+def last_entries(parsed: Column) -> Column:
+    """The entries of a map from `json_object`. Of a repeated key, only the last one counts."""
+    keys, entries = F.map_keys(parsed), F.map_entries(parsed)
+    latest = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), latest).otherwise(entries)
+
+
+def without_repeated_keys(payload: Column | str) -> Column:
+    """A payload in which only the last value of each top-level key remains."""
+    repeats = F.exists(F.array(F.json_object_keys(payload)), lambda keys: F.size(F.array_distinct(keys)) < F.size(keys))
+    once = F.transform(F.array(json_object(payload)), lambda parsed: F.to_json(F.map_from_entries(last_entries(parsed))))
+    return F.coalesce(F.when(repeats, once[0]), payload)
+
+
 def json_text_sql(variant: str) -> str:
     """The text of a JSON string; null for every other JSON value."""
     return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), null)"
@@ -56,10 +75,21 @@ def json_safe(columns: Columns) -> list[Column]:
     ]
 
 
-def without_keys(payload: Column | str, *keys: Column) -> Column:
-    """A JSON object without the given keys. All other values keep their JSON type."""
-    entries = F.from_json(payload, ANY_OBJECT, _STRICT_JSON)
-    return F.to_json(F.map_filter(entries, lambda key, _: ~key.isin(*keys)))
+def without_keys(payload: Column | str, *keys: str) -> Column:
+    """A valid JSON object without the given top-level keys. They are cut from its text, so no other value changes."""
+
+    def any_spelling(key: str) -> str:
+        return "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+
+    def cut(members: Column) -> Column:
+        flat = F.regexp_replace(members, rf"{unwanted}(?:{_STRING}|[^,\"]++)*+", "")
+        is_nested = members.contains("{") | members.contains("[")
+        return F.when(is_nested, _without_nested_members(members, unwanted)).otherwise(flat)
+
+    # With a comma in the place of the opening brace, every member begins alike.
+    unwanted = rf',\s*+"(?:{"|".join(map(any_spelling, keys))})"\s*+:'
+    members = F.concat(F.lit(","), F.regexp_extract(payload, r"(?s)\{(.*)\}", 1))
+    return F.concat(F.lit("{"), F.substr(F.transform(F.array(members), cut)[0], F.lit(2)), F.lit("}"))
 
 
 def unpack_payload(rows: DataFrame, columns: Columns, source: str = "features") -> DataFrame:
@@ -69,7 +99,8 @@ def unpack_payload(rows: DataFrame, columns: Columns, source: str = "features")
     in that column only. A row that holds no JSON object has nulls throughout.
     """
     shape = {name: "variant" if sql_type == "string" else "double" for name, sql_type in columns.items()}
-    record = json_object(source, f"struct<{ddl(shape)}>" if shape else ANY_OBJECT)
+    record = json_object(source, {key_of(name): kind for name, kind in shape.items()})
+    record = record.cast(f"struct<{ddl({**shape, _END: 'int'})}>")
     readers = {"variant": json_text_sql, "double": finite_sql}
     values = [f"{readers[kind]('_record.' + quoted(name))} AS {quoted(name)}" for name, kind in shape.items()]
     return (
@@ -92,3 +123,24 @@ def is_base64(text: Column) -> Column:
 def decode_base64(text: Column) -> Column:
     """The bytes of padded standard base64; null for any other text."""
     return F.when(is_base64(text), F.try_to_binary(text, F.lit("base64")))
+
+
+def _without_nested_members(members: Column, unwanted: str) -> Column:
+    """Cut before every comma outside a string, and follow the depth to tell which pieces begin a member."""
+
+    def follow(state: Column, piece: Column) -> Column:
+        bare = F.regexp_replace(piece, _STRING, "")
+        depth = state["depth"] + F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+        cutting = F.when(state["depth"] == 0, piece.rlike(rf"\A{unwanted}")).otherwise(state["cutting"])
+        cut = F.when(cutting, F.array_append(state["cut"], state["place"])).otherwise(state["cut"])
+        return as_state(depth, cutting, state["place"] + 1, cut)
+
+    def as_state(depth: Column, cutting: Column, place: Column, cut: Column) -> Column:
+        return F.struct(depth.alias("depth"), cutting.alias("cutting"), place.alias("place"), cut.alias("cut"))
+
+    def rejoin(pieces: Column) -> Column:
+        cut = F.aggregate(pieces, as_state(F.lit(0), F.lit(False), F.lit(0), F.array().cast("array<int>")), follow)["cut"]
+        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), cut)
+        return F.array_join(F.transform(kept, lambda place: pieces[place]), "")
+
+    return F.transform(F.array(F.regexp_extract_all(members, F.lit(rf",(?:{_STRING}|[^,\"]++)*+"), 0)), rejoin)[0]

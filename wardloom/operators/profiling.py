@@ -4,25 +4,27 @@ Columns are turned into rows first. One small aggregation then serves any number
 single scan, and it is combined within each task before anything is shuffled.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
-from wardloom.functions.numeric import box_cox_sql, finite, finite_sql
-from wardloom.functions.payloads import ANY_OBJECT, evaluated_once, json_kind, json_object
+from wardloom.functions.numeric import box_cox_sql, finite, finite_sql, parse_decimal_sql
+from wardloom.functions.payloads import evaluated_once, json_kind, json_object, last_entries
 from wardloom.operators.keys import broadcast_if_small
 from wardloom.operators.ordering import running_totals
-from wardloom.schemas import quoted
+from wardloom.schemas import Columns, column_names, quoted
 from wardloom.session import local_frame, materialize, union_all
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
+NOT_AVAILABLE = "n/a"
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # These sizes give a standard error below 1% for distinct counts, and below 0.01% for ranks.
 _HLL_BITS = 14
 _KLL_SIZE = 16_384
+_JSON_KINDS = {"n_numbers": "number", "n_texts": "text", "n_nulls": "null", "n_other": "other"}
 
 
 def column_kinds(df: DataFrame) -> dict[str, str]:
@@ -165,8 +167,8 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
 
 
 def class_balance(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rows per class, with each class's share and its rank from the most frequent down."""
-    counts = df.where(F.col(label).isNotNull()).groupBy(*by, label).agg(F.count("*").alias("n_rows"))
+    """Rows per class, with each class's share and its rank from the most frequent down. Null is a class too."""
+    counts = df.groupBy(*by, label).agg(F.count("*").alias("n_rows"))
     group = Window.partitionBy(*by)
     return counts.select(
         "*",
@@ -176,16 +178,8 @@ def class_balance(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
 
 
 def discover_schema(df: DataFrame, source: str, by: str) -> DataFrame:
-    """For each group and top-level key of the JSON objects in `source`, how often it has each type."""
-    kinds = {"n_numbers": "number", "n_texts": "text", "n_nulls": "null", "n_other": "other"}
-    objects = df.select(by, evaluated_once(json_object(source, ANY_OBJECT)).alias("entries"))
-    # One null entry per object counts the objects in the same pass.
-    entries = objects.select(by, F.expr("explode(array_append(map_entries(entries), null)) AS entry"))
-    counts = materialize(
-        entries.select(by, F.col("entry.key").alias("json_key"), json_kind(F.col("entry.value")).alias("kind"))
-        .groupBy(by, "json_key")
-        .agg(F.count("*").alias("n"), *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()))
-    )
+    """For each group and top-level key of the JSON objects in `source`, how many objects give it each type."""
+    counts = materialize(_count_types(df, source, [by]))
     totals = counts.where("json_key IS NULL").select(by, F.col("n").alias("n_objects"))
     only_numbers = F.expr("n_numbers > 0 AND n_texts = 0 AND n_other = 0")
     return (
@@ -195,12 +189,46 @@ def discover_schema(df: DataFrame, source: str, by: str) -> DataFrame:
             by,
             "json_key",
             F.when(only_numbers, NUMERIC).otherwise(CATEGORICAL).alias("kind"),
-            *kinds,
+            *_JSON_KINDS,
             F.expr("n_objects - n AS n_absent"),
         )
     )
 
 
+def discover_features(df: DataFrame, source: str, excluded: Collection[str] = ()) -> Columns:
+    """A column for each top-level key of the JSON objects in `source`, shortest key first.
+
+    It is a double if the key holds a number somewhere, and otherwise only nulls and `n/a`. Else it is text.
+    """
+    keys = _count_types(df, source, []).where(F.col("json_key").isNotNull() & ~F.col("json_key").isin(list(excluded)))
+    is_numeric = dict(keys.selectExpr("json_key", "n_numbers > 0 AND n_numbers + n_nulls + n_unavailable = n").collect())
+    ordered = sorted(is_numeric, key=lambda key: (len(key.encode()), key))
+    types = ("double" if is_numeric[key] else "string" for key in ordered)
+    return dict(zip(column_names(ordered), types, strict=True))
+
+
+def infer_types(texts: DataFrame, columns: Sequence[str]) -> Columns:
+    """For each text column, the first of `bigint`, `double` and `string` that holds all fields but empty ones and `n/a`."""
+    if not columns:
+        return {}
+    fields = cells(texts, columns, "string").where(~F.col("value").isin("", NOT_AVAILABLE))
+    needed = f"if({parse_decimal_sql('trim(value)')} IS NULL, 2, int(try_cast(value AS bigint) IS NULL))"
+    widest = dict(fields.groupBy("position").agg(F.max(F.expr(needed))).collect())
+    return {name: ("bigint", "double", "string")[widest.get(position, 0)] for position, name in enumerate(columns)}
+
+
+def _count_types(df: DataFrame, source: str, by: Sequence[str]) -> DataFrame:
+    """Counts by `json_key`. The row whose key is null counts the objects, in the same pass."""
+    objects = df.select(*by, evaluated_once(json_object(source)).alias("object"))
+    entries = objects.select(*by, F.inline(F.array_append(last_entries(F.col("object")), None)))
+    typed = entries.select(*by, F.col("key").alias("json_key"), "value", json_kind(F.col("value")).alias("kind"))
+    return typed.groupBy(*by, "json_key").agg(
+        F.count("*").alias("n"),
+        *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _JSON_KINDS.items()),
+        F.count_if((F.col("kind") == "text") & (F.col("value").cast("string") == NOT_AVAILABLE)).alias("n_unavailable"),
+    )
+
+
 def _sketch_columns(df: DataFrame, values: Mapping[str, str], summarise: Callable[[str], dict[str, str]]) -> DataFrame:
     """One row per `name` with the aggregates of its value.
 

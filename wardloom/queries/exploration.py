@@ -21,12 +21,12 @@ log = logging.getLogger(__name__)
 VARIANCE_TARGET = 0.96
 SAMPLE_SIZE = 1000
 
-# Stricter rules than those of the published datasets: every kept input has spread.
+# Rules under which every kept input has spread.
 MATRIX_RULES = {
     "connections": RecipeRules(
         box_cox=True, drop_incomplete_columns=True, constant=Constant.PREPARED_VALUES, min_label_r=0.05
     ),
-    "executables": replace(MALWARE.rules, constant=Constant.PREPARED_VALUES),
+    "executables": MALWARE.rules,
     "url_scans": replace(PHISHING.rules, constant=Constant.PREPARED_VALUES, undefined_r_is_weak=True),
 }
 
@@ -62,7 +62,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each attack name or status occurs in the raw tables, which also reveals misspelt ones."""
+    """How often each attack name or status occurs in the raw tables, misspelt and null ones included."""
     exports = Exports(spark, data_dir)
     targets = union_all(
         exports.read(name).selectExpr(f"'{name}' AS table_name", f"string({use_case.target}) AS target")

@@ -20,6 +20,10 @@ _RUNTIME_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keeps Python workers small when rows are long texts or pictures.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+    # Spark notices a line with too few or too many fields only if it parses all of them.
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
+    # JSON allows an object to repeat a key. The last value then counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 _STARTUP_SETTINGS = {
@@ -48,7 +52,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the settings that wide and long rows need, unless the session has chosen its own."""
+    """Apply the settings that the library's readers and wide rows need, unless the session has chosen its own."""
     for name, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
