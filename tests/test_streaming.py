@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import DIRTY, TINY, assert_same_rows, dicts, exported_rows, frame, run_sql, tuples
+from tests.support import DIRTY, TINY, assert_same_rows, dicts, exported_rows, exports_with, frame, run_sql, tuples
 from wardloom import schemas
 from wardloom.models.detector import BrightRegion
 from wardloom.plans.scoring import active_models
@@ -124,6 +124,29 @@ def test_batches_and_stops_do_not_change_the_tables(tables_of_both_runs, name):
     assert interrupted == whole
 
 
+def test_a_backlog_in_no_order_is_worked_off_in_bounded_ranges(spark, tmp_path):
+    messages, whole, in_ranges = pq.read_table(f"{DIRTY}/messages.parquet"), working_copy(spark), working_copy(spark)
+    for number in range(3):
+        pq.write_table(messages[number::3][::-1], tmp_path / f"{number}.parquet")
+    raw_bytes = sum(len(row["payload"] or "") for row in messages.to_pylist() if row["topic"] == "raw")
+    in_ranges.batch_bytes = raw_bytes // 2
+    for workspace in (whole, in_ranges):
+        finish(consumers.ingest_records(workspace, spark.readStream.schema(schemas.MESSAGES).parquet(str(tmp_path))))
+    assert appended_rows(in_ranges) == appended_rows(whole)
+    assert in_ranges.features.tags() == ["ingest-0-part1", "ingest-0-part2", "ingest-0-part3"]
+
+
+def test_unusual_payloads_are_stored_whole_or_set_aside(spark, tmp_path):
+    # Made-up payloads. The first is deliberately broken.
+    payloads = ['{"uid":"a"},null] junk', '{"uid":"b","x":1e999,"n":{"k":1,"k":2},"outcome":1}']
+    sent = {"use_case": "intrusion", "topic": "raw", "sent_at": START}
+    rows = [sent | {"message_id": number, "payload": payload} for number, payload in enumerate(payloads)]
+    data_dir = exports_with(tmp_path, TINY, messages=rows)
+    stored = tuples(messaging.stream_ingest_records(spark, data_dir), "uid", "features", "n_keys")
+    assert stored == [("b", '{"x":1e999,"n":{"k":1,"k":2}}', 2)]
+    assert tuples(messaging.stream_dead_letters(spark, data_dir), "message_id", "reason") == [(0, "not_object")]
+
+
 def test_totals_survive_a_restart_and_ignore_late_repeats(spark, workspace, tmp_path, finish_despite_stops):
     verdicts = backlog(spark, tmp_path, "verdicts")
     finish_despite_stops(workspace, partial(feedback.tally_reviews, workspace, verdicts))
@@ -154,6 +177,16 @@ def test_tries_follow_event_time_even_for_late_records(spark, workspace, tmp_pat
     assert [row[1:] for row in tuples(wait.outcomes(), "uid", "status", "tries")] == expected
 
 
+def test_a_continuous_wait_writes_each_message_once_and_ends_it_in_time(spark, workspace, tmp_path):
+    rows = [("prepared", 0, {"uid": "a"}), ("raw", 60, {"uid": "b"}), ("raw", 90_000, {"uid": "c"})]
+    messages, wait = made_up_messages(spark, tmp_path, rows, 3), FeatureWait(workspace)
+    job = wait.start(messages, messages, every="0 seconds")
+    job.processAllAvailable()
+    job.stop()
+    assert tuples(wait.outcomes(), "uid", "status") == [("a", "dropped")]
+    assert [len(appended_rows(workspace)[name]) for name in ("waiting_messages", "feature_waits")] == [1, 1]
+
+
 def test_a_refused_reply_never_blocks_a_later_one(spark, workspace, tmp_path):
     workspace.features.append(frame(spark, schemas.FEATURE_STORE, [("a", "malware"), ("b", "malware")]))
     workspace.predictions.append(frame(spark, schemas.PREDICTIONS, [("b", "malware", 0)]))

@@ -6,22 +6,22 @@ summarised by what it does to every state. Chaining the summaries gives each run
 state, and the runs then find their signals independently.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import cached_property
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardloom.operators.keys import broadcast_if_small
 from wardloom.operators.ordering import RUN, sorted_runs
-from wardloom.session import local_frame, materialize
+from wardloom.session import checkpoint
 from wardloom.use_cases import feedback_limits
 
 SIGNALS = "use_case string, signal_no bigint, verdict_id bigint, n_reviewed int, n_wrong int"
 
-_SUMMARIES = f"use_case string, {RUN} bigint, wrong_limit int, end_state array<int>, n_signals array<bigint>"
-_STARTS = f"use_case string, {RUN} bigint, n_reviewed int, n_wrong int, n_signals bigint"
+_SUMMARIES = f"use_case string, {RUN} bigint, wrong_limit bigint, end_state array<bigint>, n_signals array<bigint>"
 
 
 class Counters(NamedTuple):
@@ -36,48 +36,79 @@ def feedback_signals(reviews: DataFrame, before: Mapping[str, Counters]) -> tupl
     """The signals that `reviews` (`use_case`, `verdict_id`, `is_wrong`) fire, and the counters after them."""
     reviewed_limit, wrong_limit = feedback_limits()
     ordered = sorted_runs(reviews.select("use_case", "verdict_id", "is_wrong"), ["use_case", "verdict_id"])
-    runs = materialize(ordered).withColumns({"reviewed_limit": reviewed_limit, "wrong_limit": wrong_limit})
+    # A checkpoint keeps the partitions and their order, so neither pass needs a shuffle.
+    runs = checkpoint(ordered).withColumns({"reviewed_limit": reviewed_limit, "wrong_limit": wrong_limit})
     # One summary stands for up to a million reviews.
-    summaries = runs.groupBy("use_case", RUN).applyInPandas(_summarise, _SUMMARIES).collect()
+    summaries = runs.mapInArrow(lambda batches: (run.summary() for run in _runs(batches)), _SUMMARIES).collect()
 
-    counters, starts = dict(before), []
+    counters, starts = dict(before), {}
     for run in sorted(summaries, key=lambda summary: summary[RUN]):
-        start = counters.get(run.use_case, Counters())
-        starts.append({"use_case": run.use_case, RUN: run[RUN], **start._asdict()})
+        start = starts[run.use_case, run[RUN]] = counters.get(run.use_case, Counters())
         state = start.n_reviewed * run.wrong_limit + start.n_wrong
         n_reviewed, n_wrong = divmod(run.end_state[state], run.wrong_limit)
         counters[run.use_case] = Counters(n_reviewed, n_wrong, start.n_signals + run.n_signals[state])
-
-    started = runs.join(broadcast_if_small(local_frame(reviews.sparkSession, starts, _STARTS)), ["use_case", RUN])
-    return started.groupBy("use_case", RUN).applyInPandas(_fire, SIGNALS), counters
-
-
-def _summarise(run: pd.DataFrame) -> pd.DataFrame:
-    """Follow all states, numbered reviewed * wrong_limit + wrong, through the run at once."""
-    first = run.iloc[0]
-    state = np.arange(first.reviewed_limit * first.wrong_limit)
-    reviewed, wrong = np.divmod(state, first.wrong_limit)
-    successors = [
-        np.where(
-            (reviewed + 1 < first.reviewed_limit) & (wrong + is_wrong < first.wrong_limit),
-            state + first.wrong_limit + is_wrong,
-            0,
+    return runs.mapInArrow(lambda batches: (run.signals(starts[run.key]) for run in _runs(batches)), SIGNALS), counters
+
+
+class _Run:
+    """Consecutive reviews of one use case. Position p lies after the first p of them."""
+
+    def __init__(self, key: tuple[str, int], rows: pa.Table):
+        self.key, self._ids, self._size = key, rows["verdict_id"].to_numpy(), rows.num_rows
+        self._reviewed_limit, self._wrong_limit = rows["reviewed_limit"][0].as_py(), rows["wrong_limit"][0].as_py()
+        self._wrong_before = np.append(0, np.cumsum(rows["is_wrong"].to_numpy()))
+        # From a signal at each position, where the next one fires. One position beyond the end stands for never.
+        self._next = np.append(self._first_signal(np.arange(self._size + 1), self._wrong_before), self._size + 1)
+
+    def summary(self) -> pa.RecordBatch:
+        """What the run does to every state, numbered reviewed * wrong_limit + wrong."""
+        end_states, counts = [], []
+        for state in range(self._reviewed_limit * self._wrong_limit):
+            positions, wrong = self._resets(*divmod(state, self._wrong_limit))
+            end_states.append((self._size - positions[-1]) * self._wrong_limit + self._wrong_before[-1] - wrong[-1])
+            counts.append(len(positions) - 1)
+        row = {"use_case": self.key[0], RUN: self.key[1], "wrong_limit": self._wrong_limit}
+        return pa.RecordBatch.from_pylist([row | {"end_state": end_states, "n_signals": counts}])
+
+    def signals(self, start: Counters) -> pa.RecordBatch:
+        positions, wrong = self._resets(start.n_reviewed, start.n_wrong)
+        return pa.record_batch(
+            {
+                "use_case": pa.repeat(self.key[0], len(positions) - 1),
+                "signal_no": start.n_signals + np.arange(1, len(positions)),
+                "verdict_id": self._ids[positions[1:] - 1],
+                "n_reviewed": np.diff(positions).astype(np.int32),
+                "n_wrong": np.diff(wrong).astype(np.int32),
+            }
         )
-        for is_wrong in (0, 1)
-    ]
-    n_signals = np.zeros_like(state)
-    for is_wrong in run.sort_values("verdict_id").is_wrong.tolist():
-        state = successors[is_wrong][state]
-        n_signals += state == 0
-    return pd.DataFrame([(first.use_case, first[RUN], first.wrong_limit, state.tolist(), n_signals.tolist())])
-
-
-def _fire(run: pd.DataFrame) -> pd.DataFrame:
-    first = next(run.itertuples())
-    reviewed, wrong, signals = first.n_reviewed, first.n_wrong, []
-    for verdict_id, is_wrong in sorted(zip(run.verdict_id, run.is_wrong, strict=True)):
-        reviewed, wrong = reviewed + 1, wrong + is_wrong
-        if reviewed >= first.reviewed_limit or wrong >= first.wrong_limit:
-            signals.append((first.use_case, first.n_signals + len(signals) + 1, verdict_id, reviewed, wrong))
-            reviewed = wrong = 0
-    return pd.DataFrame(signals, columns=["use_case", "signal_no", "verdict_id", "n_reviewed", "n_wrong"])
+
+    def _resets(self, n_reviewed: int, n_wrong: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the last signal before the run and of all in it, and the mistakes up to each."""
+        fired = self._first_signal(np.array([-n_reviewed]), np.array([-n_wrong]))
+        for leap in self._leaps:
+            fired = np.append(fired, leap[fired])
+        fired = fired[fired <= self._size]
+        return np.append(-n_reviewed, fired), np.append(-n_wrong, self._wrong_before[fired])
+
+    @cached_property
+    def _leaps(self) -> list[np.ndarray]:
+        """Where the 1st, 2nd, 4th, 8th and so on next signal fires. Each doubles the signals that are known."""
+        leaps = [self._next.astype(np.int32)]
+        while leaps[-1][0] <= self._size:
+            leaps.append(leaps[-1][leaps[-1]])
+        return leaps
+
+    def _first_signal(self, reset_at: np.ndarray, wrong_by_then: np.ndarray) -> np.ndarray:
+        by_mistakes = np.searchsorted(self._wrong_before, wrong_by_then + self._wrong_limit)
+        return np.minimum(reset_at + self._reviewed_limit, by_mistakes)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        use_case, run = batch["use_case"].dictionary_encode().indices.to_numpy(), batch[RUN].to_numpy()
+        changes = np.flatnonzero(np.diff(use_case) | np.diff(run)) + 1
+        return (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
+
+    in_order = (piece for batch in filter(len, batches) for piece in pieces(batch))
+    for key, own in groupby(in_order, lambda piece: (piece["use_case"][0].as_py(), piece[RUN][0].as_py())):
+        yield _Run(key, pa.Table.from_batches(own))

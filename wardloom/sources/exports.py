@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardloom import schemas
 from wardloom.session import tune
-from wardloom.sources.workspace import Workspace
-
-BATCH_BYTES = 256 * 2**30
+from wardloom.sources.workspace import BATCH_BYTES, Workspace
 
 _SCHEMAS = {
     "connections": schemas.ddl({"line_id": "bigint", **schemas.CONNECTION_RECORD}),
@@ -42,8 +40,8 @@ class Exports:
     def stream(self, name: str, in_any_order: bool = False) -> DataFrame:
         """A table as a stream.
 
-        An export's files are in no order. So they all arrive in one batch, unless the job can take
-        its rows `in_any_order`, in which case batches are bounded in size.
+        An export's files are in no order. So they all arrive together, to be cut into bounded ranges
+        of ids by the job. If that can take its rows `in_any_order`, they arrive a few files at a time.
         """
         limits = {"maxBytesPerTrigger": BATCH_BYTES} if in_any_order else {}
         reader = self.spark.readStream.schema(_SCHEMAS[name]).options(**limits)

@@ -8,13 +8,19 @@ from wardloom import schemas
 from wardloom.session import scratch_folder, tune
 from wardloom.sources.tables import Table
 
+BATCH_BYTES = 16 * 2**30
+
 
 class Workspace:
-    """The state of the loop under one root. Its tables may hold one use case or several."""
+    """The state of the loop under one root. Its tables may hold one use case or several.
+
+    Its streams handle about `batch_bytes` of rows at a time, however large their backlog is.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES):
         self.spark = tune(spark)
         self.root = root.rstrip("/")
+        self.batch_bytes = batch_bytes
         self.features = self.table("features", schemas.FEATURE_STORE, key=schemas.RECORD_KEY)
         self.predictions = self.table("predictions", schemas.PREDICTIONS, key=schemas.RECORD_KEY)
         self.versions = self.table("versions", schemas.DATASET_VERSIONS, key=schemas.VERSION_KEY)

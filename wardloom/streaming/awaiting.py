@@ -5,32 +5,35 @@ then at fixed intervals, and dropped if its record has not been sent by the last
 
 A watermarked join would discard late messages and forget early records. Here the first arrival of
 every record and the messages still waiting are kept in tables instead, so only event time matters.
+A waiting message is written once, and looked at again only when its record arrives or its time is up.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardloom.operators.keys import attach_by_key, narrowed_to
+from wardloom.operators.keys import attach_by_key, narrowed_to, without_existing
 from wardloom.operators.messages import PREPARED, RAW, on_topic, open_messages
 from wardloom.schemas import MESSAGES, RECORD_KEY
-from wardloom.session import cached, spread, union_all
+from wardloom.session import cached, materialize, spread, union_all
 from wardloom.sources.tables import Table
 from wardloom.sources.workspace import Workspace
 from wardloom.streaming import runner
 
-_DECISIONS = f"{MESSAGES}, uid string, status string, tries int"
+CONTINUOUS_LATENESS = timedelta(days=1)
 
 
 @dataclass(frozen=True)
 class FeatureWait:
     """The waiting job of a workspace.
 
-    With `lateness`, a message is settled once the input has moved that far past its last try.
-    Without it, messages that a late record could still help stay open until `settle` is called.
+    A message is settled once the input has moved `lateness` past its last try, by default
+    `CONTINUOUS_LATENESS`. A job that only works off a backlog has no such default, because its files may be
+    in any order. There, messages that a late record could still help stay open until `settle` is called.
     """
 
     workspace: Workspace
@@ -41,43 +44,62 @@ class FeatureWait:
     def start(self, prepared: DataFrame, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the two streams."""
         both = on_topic(prepared, PREPARED).unionByName(on_topic(raw, RAW))
-        return runner.start(self.workspace, "await", both, self._handle, every)
+        lateness = CONTINUOUS_LATENESS if every and self.lateness is None else self.lateness
+        return runner.start_in_order(self.workspace, "await", both, partial(self._handle, lateness), every)
 
     def settle(self) -> None:
         """Decide all messages that are still waiting, because the input has ended."""
-        if batches := [tag for tag in self._decisions.tags() if not tag.startswith("end-")]:
-            self._decide(self._waiting(), F.lit(True), f"end-{batches[-1]}")
+        if batches := self._waiting.tags():
+            self._record(self._tried(self._still_waiting(self._waiting.read())), f"end-{batches[-1]}")
 
     def outcomes(self) -> DataFrame:
         """Each settled message with its `status`, `stored` or `dropped`, and its number of `tries`."""
-        return self._decisions.read().where("status != 'waiting'")
+        return self._outcomes.read()
 
-    @property
+    @cached_property
     def _arrivals(self) -> Table:
-        return self.workspace.table("record_arrivals", "use_case string, uid string, arrived_at timestamp_ntz")
+        schema = "use_case string, uid string, arrived_at timestamp_ntz"
+        return self.workspace.table("record_arrivals", schema, key=RECORD_KEY)
 
-    @property
-    def _decisions(self) -> Table:
-        """Every write holds what it settled and all that still waits, so the two cannot disagree."""
-        return self.workspace.table("feature_waits", _DECISIONS)
+    @cached_property
+    def _waiting(self) -> Table:
+        return self.workspace.table("waiting_messages", f"{MESSAGES}, uid string")
 
-    def _waiting(self) -> DataFrame:
-        latest = self._decisions.written(*self._decisions.tags()[-1:])
-        return latest.where("status = 'waiting'").drop("status", "tries")
+    @cached_property
+    def _outcomes(self) -> Table:
+        return self.workspace.table("feature_waits", f"{MESSAGES}, uid string, status string, tries int")
 
-    def _handle(self, batch: DataFrame, tag: str) -> None:
-        with cached(open_messages(spread(batch)).where("reason IS NULL").drop("reason")) as opened:
-            arrivals = on_topic(opened, RAW).groupBy(*RECORD_KEY).agg(F.min("sent_at").alias("arrived_at"))
-            self._arrivals.append(arrivals, tag)
-            self._decide(union_all([on_topic(opened, PREPARED), self._waiting()]), self._overdue(opened), tag)
-
-    def _overdue(self, batch: DataFrame) -> Column:
-        if self.lateness is None:
-            return F.lit(False)
-        newest = F.lit(batch.selectExpr("string(max(sent_at))").first()[0]).cast("timestamp_ntz")
-        return F.col("sent_at") + F.lit(self.pause * (self.tries - 1) + self.lateness) < newest
+    @cached_property
+    def _horizons(self) -> Table:
+        """All messages that were sent before the latest horizon are settled."""
+        return self.workspace.table("wait_horizon", "horizon timestamp_ntz")
 
-    def _decide(self, messages: DataFrame, overdue: Column, tag: str) -> None:
+    def _handle(self, lateness: timedelta | None, batch: DataFrame, tag: str) -> None:
+        with cached(open_messages(spread(batch)).where("reason IS NULL").drop("reason")) as opened:
+            first_sent = on_topic(opened, RAW).groupBy(*RECORD_KEY).agg(F.min("sent_at").alias("arrived_at"))
+            arrivals = self._arrivals.append(first_sent, tag)
+            horizons = self._horizons.read()
+            if lateness is not None:
+                horizons = horizons.union(opened.agg(F.max("sent_at") - F.lit(self.pause * (self.tries - 1) + lateness)))
+            overdue, waiting = _sent_before(horizons), self._waiting.read()
+            (helped,) = narrowed_to(arrivals, RECORD_KEY, waiting.where(~overdue))
+            revisited = self._still_waiting(helped.unionByName(waiting.where(overdue)))
+            new = on_topic(opened, PREPARED).withColumn("is_new", F.lit(True))
+            tried = materialize(self._tried(union_all([new, revisited])))
+            # After a successful first try, nothing that arrives later can change the outcome.
+            is_settled = overdue | ((F.col("status") == "stored") & (F.col("tries") == 1))
+            self._record(tried.where(is_settled), tag)
+            self._waiting.append(tried.where(F.col("is_new") & ~is_settled), tag)
+            if lateness is not None:
+                self._horizons.replace(horizons.agg(F.max("horizon").alias("horizon")), tag)
+
+    def _still_waiting(self, waited: DataFrame) -> DataFrame:
+        is_recent = ~_sent_before(self._horizons.read())
+        settled = self._outcomes.read().where(is_recent)
+        return without_existing(waited.where(is_recent), settled, ["use_case", "message_id"])
+
+    def _tried(self, messages: DataFrame) -> DataFrame:
+        """Add the `status` and `tries` that hold if no further record arrives."""
         stored = self.workspace.features.read().select(*RECORD_KEY, F.lit(True).alias("in_store"))
         known = union_all(narrowed_to(messages, RECORD_KEY, stored, self._arrivals.read()))
         facts = known.groupBy(*RECORD_KEY).agg(F.expr("any(in_store) AS in_store"), F.expr("min(arrived_at) AS at"))
@@ -85,15 +107,19 @@ class FeatureWait:
             F.when(F.col("in_store"), 1),
             *(F.when(F.col("at") <= F.col("sent_at") + F.lit(self.pause * n), n + 1) for n in range(self.tries)),
         )
-        outcome = F.when(first_success.isNull(), "dropped").otherwise("stored")
-        # After a successful first try, nothing that arrives later can change the outcome.
-        status = F.when((first_success == 1) | overdue, outcome).otherwise("waiting")
-        decided = attach_by_key(messages, facts, RECORD_KEY, "message_id").withColumns(
+        return attach_by_key(messages, facts, RECORD_KEY, "message_id").withColumns(
             {
-                "status": status,
+                "status": F.when(first_success.isNull(), "dropped").otherwise("stored"),
                 "tries": F.coalesce(first_success, F.lit(self.tries)),
                 "payload": F.when(first_success.isNull(), F.col("payload")),
             }
         )
-        dropped = self._decisions.append(decided, tag).where("status = 'dropped'")
+
+    def _record(self, settled: DataFrame, tag: str) -> None:
+        dropped = self._outcomes.append(settled, tag).where("status = 'dropped'")
         self.workspace.dead_letters.append(dropped.withColumn("reason", F.lit("no_record")), tag)
+
+
+def _sent_before(horizons: DataFrame) -> Column:
+    latest = horizons.selectExpr("string(max(horizon))").first()[0]
+    return F.lit(False) if latest is None else F.col("sent_at") < F.lit(latest).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from wardloom.schemas import RECORD_KEY
 from wardloom.session import cached, checkpoint, local_frame
 from wardloom.sources.tables import Table
 from wardloom.sources.workspace import Workspace
-from wardloom.streaming.runner import start
+from wardloom.streaming.runner import start, start_in_order
 
 _COUNTERS = "use_case string, n_reviewed int, n_wrong int, n_signals bigint"
 
@@ -63,4 +63,4 @@ def signal_retraining(workspace: Workspace, verdicts: DataFrame, every: str | No
     answers = verdicts.where(F.col("verdict").isin(CORRECT, INCORRECT)).select(
         *RECORD_KEY, "verdict_id", (F.col("verdict") == INCORRECT).alias("is_wrong")
     )
-    return start(workspace, "signals", answers, handle, every)
+    return start_in_order(workspace, "signals", answers, handle, every, id_column="verdict_id")

@@ -11,7 +11,7 @@ from wardloom.schemas import MESSAGES
 from wardloom.session import cached
 from wardloom.sources.tables import Table
 from wardloom.sources.workspace import Workspace
-from wardloom.streaming.runner import start
+from wardloom.streaming.runner import start_in_order
 
 
 def replayed_messages(workspace: Workspace) -> Table:
@@ -24,7 +24,7 @@ def throttled_replay(
 ) -> StreamingQuery:
     """Forward messages in the order of their ids, at most `batch_limit` at a time.
 
-    A file source can bound a micro-batch only by whole files, so each micro-batch is ranked and cut
+    A file source can bound a micro-batch only by whole files, so each range of ids is ranked and cut
     into exact batches here. One is fully written before the pause and the next one begin.
     """
     if batch_limit < 1:
@@ -44,4 +44,4 @@ def throttled_replay(
                 batch = ranked.where(F.col("place").between(skipped + 1, skipped + batch_limit))
                 sink.append(batch.withColumn("batch_no", F.lit(batches_before + number)), f"{tag}-{number}")
 
-    return start(workspace, "replay", messages, handle, every)
+    return start_in_order(workspace, "replay", messages, handle, every)
