@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wardloom.functions.numeric import parse_decimal_sql
 from wardloom.functions.payloads import evaluated_once
 from wardloom.operators.ordering import number_rows
-from wardloom.schemas import Columns, quoted
+from wardloom.schemas import Columns, key_of, quoted
 from wardloom.session import deal_out, parse_schema, spread
 
 # Patterns for `read_members`, matched against a member's whole name.
@@ -83,7 +84,8 @@ def read_zipped_csv(
     """
     unpacker = partial(_text_blocks, None if header else ",".join(columns), block_bytes)
     blocks = _unpack(archives, unpacker, _TEXT_BLOCKS).withColumn("header", _csv_fields(F.lower("header")))
-    places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    names = F.lit([key_of(column) for column in columns])
+    places = F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
     lines = blocks.select("*", F.size("header").alias("width"), places.alias("places")).select(
         "*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")
     )
@@ -102,6 +104,12 @@ def read_zipped_csv(
     )
 
 
+def header_names(archives: DataFrame) -> list[str]:
+    """The distinct lower-cased names in the headers of the readable archives' first members, sorted."""
+    headers = _unpack(archives, _header, _TEXT_BLOCKS).select("header").distinct()
+    return sorted(row[0] for row in headers.select(F.explode(_csv_fields(F.lower("header")))).distinct().collect())
+
+
 def usable(unpacked: DataFrame) -> DataFrame:
     """The members or lines that were read without a problem."""
     return unpacked.where("reason IS NULL").drop("reason", "line")
@@ -165,15 +173,24 @@ def _members(names: re.Pattern, archive: zipfile.ZipFile) -> Iterator[dict[str,
             yield {"member_name": name, "content": archive.read(entry)}
 
 
+def _header(archive: zipfile.ZipFile) -> Iterator[dict[str, Any]]:
+    return ({"header": lines[0]} for lines in islice(_line_blocks(archive, BLOCK_BYTES), 1))
+
+
 def _text_blocks(header: str | None, block_bytes: int, archive: zipfile.ZipFile) -> Iterator[dict[str, Any]]:
-    if not archive.infolist():
-        return
     line_no = 1
-    with io.TextIOWrapper(archive.open(archive.infolist()[0]), "utf-8-sig", "replace", newline="\n") as member:
-        while block := member.readlines(block_bytes):
-            lines = [line for raw in block if (line := raw.removesuffix("\n").removesuffix("\r"))]
-            if header is None and lines:
-                header = lines.pop(0)
-            if lines:
-                yield {"header": header, "first_line_no": line_no, "text": "\n".join(lines)}
-                line_no += len(lines)
+    for lines in _line_blocks(archive, block_bytes):
+        if header is None:
+            header = lines.pop(0)
+        if lines:
+            yield {"header": header, "first_line_no": line_no, "text": "\n".join(lines)}
+            line_no += len(lines)
+
+
+def _line_blocks(archive: zipfile.ZipFile, block_bytes: int) -> Iterator[list[str]]:
+    """The lines of the first member that are not empty, a few at a time."""
+    for entry in archive.infolist()[:1]:
+        with io.TextIOWrapper(archive.open(entry), "utf-8-sig", "replace", newline="\n") as member:
+            while block := member.readlines(block_bytes):
+                if lines := [line for raw in block if (line := raw.removesuffix("\n").removesuffix("\r"))]:
+                    yield lines

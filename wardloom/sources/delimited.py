@@ -6,48 +6,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardloom.functions.numeric import parse_decimal_sql
+from wardloom.functions.payloads import evaluated_once
 from wardloom.operators.ordering import number_runs
-from wardloom.schemas import Columns, ddl
+from wardloom.operators.profiling import NOT_AVAILABLE, infer_types
+from wardloom.schemas import Columns, column_names, ddl, quoted
 
 # RFC 4180 quoting, with backslashes and outer spaces as ordinary text.
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# How files spell a missing number, in lower case.
+_NO_NUMBER = ("", "-", "?", "na", NOT_AVAILABLE, "nan", "none", "null", "inf", "-inf", "infinity", "-infinity")
+_PLACE = ("file_path", "file_block_start")
+
+Paths = str | Sequence[str]
+
 
 def read_delimited(
-    spark: SparkSession, path: str, types: Columns | None = None, separator: str = ",", multiline: bool = False
+    spark: SparkSession, path: Paths, types: Columns | None = None, separator: str = ",", multiline: bool = False
 ) -> DataFrame:
     """Files with a header, under lower-cased column names.
 
-    `types` declares the type of each lower-cased name, and other columns are text. Without it, all
-    types are inferred in an extra pass. A file whose header differs from the first one's fails the
-    read. `multiline` allows line breaks inside quotes, but then a file cannot be split among tasks.
+    `types` declares the type of lower-cased names. Those of other columns are found in an extra pass. A
+    line with too few or too many fields, or with a value that its column cannot hold, has a `reason` and
+    keeps its text in `line`. A file whose header differs from the first one's fails the read.
+    `multiline` allows line breaks inside quotes, but then a file cannot be split among tasks.
     """
-    options = {**CSV_DIALECT, "sep": separator, "multiLine": multiline}
-    names = normalize_names(_first_line(spark, path, options) or list(types or ()))
-    if types is None:
-        inferred = spark.read.options(**options).csv(path, header=True, inferSchema=True)
-        types = dict(inferred.toDF(*names).dtypes)
-    schema = ddl({name: types.get(name, "string") for name in names})
-    return spark.read.options(**options).csv(path, schema, header=True, enforceSchema=False)
+    options, types = {**CSV_DIALECT, "sep": separator, "multiLine": multiline}, types or {}
+    names = normalize_names(_first_line(spark, path, options) or list(types))
+    return _read_lines(spark, path, names, types, {**options, "header": True, "enforceSchema": False})
 
 
 def read_with_names(
-    spark: SparkSession, path: str, names_path: str, label: str, types: Columns, multiline: bool = False
+    spark: SparkSession, path: Paths, names_path: str, label: str, types: Columns, multiline: bool = False
 ) -> DataFrame:
-    """Headerless comma-separated files whose last field is `label`.
+    """Like `read_delimited`, for headerless comma-separated files whose last field is `label`.
 
     The names file has one line to skip, and then a line `name: kind` for each other field.
     """
     description = spark.read.text(names_path, wholetext=True).first().value
     listed = [line.partition(":")[0].strip() for line in description.splitlines()[1:] if line.strip()]
-    schema = ddl({name: types.get(name, "string") for name in normalize_names([*listed, label])})
-    return spark.read.options(**CSV_DIALECT).csv(path, schema, multiLine=multiline)
+    names = normalize_names([*listed, label])
+    return _read_lines(spark, path, names, {names[-1]: "string", **types}, {**CSV_DIALECT, "multiLine": multiline})
 
 
 def number_lines(lines: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, through its files in the order of their paths."""
-    located = lines.select("*", F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
-    return number_runs(located, ["file_path", "file_block_start"], name).select(*lines.columns, name)
+    """Number the lines that were read from 1, through their files in the order of their paths."""
+    return number_runs(lines, _PLACE, name).drop(*_PLACE)
 
 
 def normalize_names(names: Sequence[str]) -> list[str]:
@@ -58,7 +63,40 @@ def normalize_names(names: Sequence[str]) -> list[str]:
     return lowered
 
 
-def _first_line(spark: SparkSession, path: str, options: dict) -> list[str]:
+def _first_line(spark: SparkSession, path: Paths, options: dict) -> list[str]:
     """The header as it is written. Spark's own header handling would rename colliding names."""
     first = spark.read.options(**options).csv(path).first()
     return [name or f"_c{index}" for index, name in enumerate(first or ())]
+
+
+def _read_lines(spark: SparkSession, path: Paths, names: Sequence[str], declared: Columns, options: dict) -> DataFrame:
+    """Fields are read as text and converted one by one. Spark's own conversion would null them without a word."""
+    undeclared = [name for name in names if name not in declared]
+    renamed = dict(zip(undeclared, column_names(undeclared), strict=True))
+    scan = spark.read.options(**options, columnNameOfCorruptRecord="_ragged")
+    texts = scan.csv(path, ddl(dict.fromkeys([*names, "_ragged"], "string"))).selectExpr(
+        *(f"{quoted(name)} AS {quoted(renamed.get(name, name))}" for name in names),
+        *(f"_metadata.{name}" for name in _PLACE),
+        "_ragged",
+    )
+    known = {**declared, **infer_types(texts.where("_ragged IS NULL"), list(renamed.values()))}
+    types = {quoted(name): known[name] for name in texts.columns[: len(names)]}
+    values = F.expr(f"struct({', '.join(f'{_converted(name, kind)} AS {name}' for name, kind in types.items())})")
+    numbers = [name for name, sql_type in types.items() if sql_type != "string"]
+    unfit = (F.expr(f"_values.{name} IS NULL AND lower(trim({name})) NOT IN {_NO_NUMBER}") for name in numbers)
+    reason = F.coalesce(
+        F.when(F.isnotnull("_ragged"), f"does not have {len(names)} fields"),
+        *(F.when(is_unfit, f"{name} is no {types[name]}") for name, is_unfit in zip(numbers, unfit, strict=True)),
+    )
+    line = F.coalesce("_ragged", F.to_csv(F.struct(*types), {**CSV_DIALECT, "sep": options.get("sep", ",")}))
+    checked = texts.withColumn("_values", evaluated_once(values)).withColumn("reason", evaluated_once(reason))
+    return checked.select("_values.*", *_PLACE, F.when(F.isnotnull("reason"), line).alias("line"), "reason")
+
+
+def _converted(text: str, sql_type: str) -> str:
+    """A whole number may be spelt like `3.0` or `1e3`."""
+    number = parse_decimal_sql(f"trim({text})")
+    if sql_type == "double":
+        return number
+    whole = f"if({number} = rint({number}), try_cast({number} AS {sql_type}), null)" if "int" in sql_type else "null"
+    return f"coalesce(try_cast({text} AS {sql_type}), {whole})"
