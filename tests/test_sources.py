@@ -1,6 +1,7 @@
 import csv
 import json
 import math
+from dataclasses import replace
 
 import pytest
 from hypothesis import given
@@ -14,7 +15,7 @@ from wardloom.plans import loading
 from wardloom.queries import messaging, store
 from wardloom.sources import archives, delimited, file_tree
 from wardloom.sources.database import DatabaseStore, embedded_database
-from wardloom.use_cases import ATTACK_CATEGORIES, MULTICLASS, PHISHING
+from wardloom.use_cases import ATTACK_CATEGORIES, INTRUSION, MALWARE, MULTICLASS, PHISHING
 
 
 def archive_rows(spark, *contents):
@@ -43,12 +44,13 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
         (tmp_path / name).write_text("N|Text\n" + "".join(f'{number}|" a|""b\\"\n' for number in numbers))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        lines = delimited.read_delimited(spark, str(tmp_path), {"n": "int"}, "|")
+        lines = archives.usable(delimited.read_delimited(spark, str(tmp_path), {"n": "int"}, "|"))
         assert lines.rdd.getNumPartitions() > 3
         assert tuples(delimited.number_lines(lines, "position")) == [(n, ' a|"b\\', n) for n in range(1, 901)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert delimited.read_delimited(spark, str(tmp_path), separator="|").dtypes == [("n", "int"), ("text", "string")]
+    inferred = delimited.read_delimited(spark, str(tmp_path), separator="|")
+    assert inferred.dtypes[:2] == [("n", "bigint"), ("text", "string")]
 
 
 def test_colliding_names_fail(spark, tmp_path):
@@ -61,7 +63,7 @@ def test_names_come_from_the_side_file(spark, tmp_path):
     (tmp_path / "names").write_text("normal,attack.\nDuration: continuous.\nflag: symbolic.\n")
     (tmp_path / "lines").write_text("3,SF,normal.\n")
     lines = delimited.read_with_names(spark, f"{tmp_path}/lines", f"{tmp_path}/names", "outcome", {"duration": "int"})
-    assert dicts(lines) == [{"duration": 3, "flag": "SF", "outcome": "normal."}]
+    assert tuples(archives.usable(lines), "duration", "flag", "outcome") == [(3, "SF", "normal.")]
 
 
 def test_loads_continue_the_numbering_and_never_repeat(workspace, tmp_path):
@@ -80,6 +82,44 @@ def test_loads_continue_the_numbering_and_never_repeat(workspace, tmp_path):
     ]
 
 
+def test_files_that_are_added_to_a_loaded_folder_are_loaded_once(workspace, tmp_path):
+    added = []
+    for name in ("b [1].csv", "a%20é.csv", "a%20é.csv"):
+        (tmp_path / name).write_text(f"url,status\n{name},phishing\n")
+        added.append(tuples(loading.load_delimited_files(workspace, PHISHING, str(tmp_path)), "uid", "features"))
+    assert added == [[("1", '{"url":"b [1].csv"}')], [("2", '{"url":"a%20é.csv"}')], []]
+
+
+def test_lines_are_loaded_whole_or_quarantined(workspace, tmp_path):
+    # A made-up file with deliberately malformed lines, and two columns that the use case does not declare.
+    good = ["3.0,7,x,0.5,phishing", "n/a,1e2,4,,legitimate"]
+    bad = {"1,phishing": "does not have 5 fields", "1,2,x,3,phishing,": "does not have 5 fields"}
+    bad |= {"3.5,1,x,1,phishing": "`nb_dots` is no bigint", "1,many,x,1,phishing": "`nb_at` is no bigint"}
+    (tmp_path / "a.csv").write_text("\n".join(["nb_dots,nb_at,Reason,score,status", *bad, *good]))
+    stored = tuples(loading.load_delimited_files(workspace, PHISHING, str(tmp_path)), "uid", "features", "outcome")
+    assert stored == [
+        ("1", '{"nb_dots":3,"nb_at":7,"reason":"x","score":0.5}', 1),
+        ("2", '{"nb_dots":null,"nb_at":100,"reason":"4","score":null}', 0),
+    ]
+    assert dict(tuples(workspace.quarantine.read(), "line", "reason")) == bad
+
+
+def test_a_short_headerless_line_is_not_taken_for_an_attack(workspace, tmp_path):
+    (tmp_path / "names").write_text("\n".join(["classes.", *(f"{name}: kind." for name in INTRUSION.features)]))
+    (tmp_path / "lines").write_text("0,tcp,http,SF,normal.\n")
+    assert loading.load_headerless_files(workspace, INTRUSION, f"{tmp_path}/lines", f"{tmp_path}/names").isEmpty()
+    assert tuples(workspace.quarantine.read(), "line") == [("0,tcp,http,SF,normal.",)]
+
+
+def test_the_wide_layout_keeps_the_later_of_two_collinear_features(spark, workspace):
+    rows = [(40, 1, 1, 9, 1), (10, 4, 4, 1, 0), (30, 9, 9, 1, None), (20, 16, 16, 9, 1)]
+    records = frame(spark, "line_id bigint, a bigint, b bigint, c bigint, legitimate bigint", rows)
+    toy = replace(MALWARE, features=dict.fromkeys("abc", "bigint"))
+    values, labels = loading.load_wide_store(workspace, toy, records, ["line_id"])
+    assert (values.columns, tuples(values)) == (["uid", "b", "c"], [(1, 4, 1), (2, 16, 9), (3, 9, 1), (4, 1, 9)])
+    assert tuples(labels) == [(1, 0), (2, 1), (3, None), (4, 1)]
+
+
 def test_zipped_lines_are_matched_by_header(spark):
     # Made-up files with deliberately malformed lines, and one archive that is cut short.
     text = '\ufeff\r\n"B",a\r\n1,"x,""y"""\r\n\r\n2\r\nn/a, \r\n"3,z\r\n4,\r\n'
@@ -134,6 +174,18 @@ def test_file_trees_keep_empty_hidden_and_oddly_named_files(spark, tmp_path):
     assert tuples(found, "relative_path", "content") == wanted
 
 
+def test_a_stopped_tree_is_refused_until_a_rerun_finishes_it(spark, tmp_path):
+    root, schema = f"{tmp_path}/tree", "relative_path string, content binary"
+    with pytest.raises(Exception, match="No such file"):
+        file_tree.list_files(spark, root)
+    with pytest.raises(Exception, match="stopped"):
+        file_tree.write_files(spark.sql("SELECT 'a.txt' AS relative_path, binary(raise_error('stopped')) AS content"), root)
+    with pytest.raises(OSError, match="not written to its end"):
+        file_tree.list_files(spark, root)
+    assert file_tree.write_files(frame(spark, schema, [("a.txt", b"1")]), root) == 1
+    assert tuples(file_tree.list_files(spark, root)) == [("a.txt",)]
+
+
 def test_a_path_cannot_leave_the_tree(spark, tmp_path):
     with pytest.raises(Exception, match="plain relative path"):
         file_tree.write_files(frame(spark, "relative_path string, content binary", [("../x", b"")]), f"{tmp_path}/in")

@@ -2,13 +2,15 @@
 
 Spark's `binaryFile` source skips empty files and names that start with a dot or an underscore, and
 gathers the whole listing on one machine. An empty label file means something, so these functions
-walk the tree one level per Spark job instead, with PyArrow's file systems.
+walk the tree one level per Spark job instead, with PyArrow's file systems. A root means what it
+means to Spark, and a task that cannot see it fails.
 """
 
+import os
 import posixpath
 from collections.abc import Iterator, Sequence
 from functools import partial
-from pathlib import Path
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,22 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.session import deal_out, local_frame, materialize, union_all
-from wardloom.sources.files import exists
+from wardloom.sources.files import exists, qualified, write_json
 
 _ENTRIES = "relative_path string, is_folder boolean"
 _FOLDERS_PER_TASK = 100
 _FILES_PER_TASK = 5000
 _FILES_PER_BATCH = 256
+_NAMES_PER_BATCH = 10_000
+_STARTED, _FINISHED = "_tree_started", "_tree_finished"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `relative_path` of every file under `root`, subfolders included."""
+    """The `relative_path` of every file under `root`, subfolders included. A half-written tree is refused."""
+    root = qualified(spark, root)
+    if _is_unfinished(spark, root):
+        raise OSError(f"The tree at {root} was not written to its end.")
     levels, folders = [], local_frame(spark, [{"relative_path": ""}], _ENTRIES)
     while n_folders := folders.count():
         listed = deal_out(folders, n_folders // _FOLDERS_PER_TASK).mapInArrow(partial(_list_folders, root), _ENTRIES)
         levels.append(materialize(listed))
         folders = levels[-1].where("is_folder")
-    return union_all(levels).where("NOT is_folder").select("relative_path")
+    is_marker = F.col("relative_path").isin(_STARTED, _FINISHED, f".{_STARTED}.crc", f".{_FINISHED}.crc")
+    return union_all(levels).where(~F.col("is_folder") & ~is_marker).select("relative_path")
 
 
 def scan_files(spark: SparkSession, root: str, extensions: Sequence[str]) -> DataFrame:
@@ -45,28 +53,46 @@ def scan_files(spark: SparkSession, root: str, extensions: Sequence[str]) -> Dat
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's `content` to its `relative_path` under the new folder `root`, and count the files.
 
-    Paths must not repeat. A retried task writes the same bytes again.
+    Paths must not repeat. A retried task writes the same bytes again, and so does a rerun after a stop.
+    A marker is written last, and a finished tree is never written to again.
     """
-    if exists(files.sparkSession, root):
-        raise FileExistsError(root)
+    spark = files.sparkSession
+    root = qualified(spark, root)
+    if not _is_unfinished(spark, root):
+        if exists(spark, root):
+            raise FileExistsError(root)
+        write_json(spark, f"{root}/{_STARTED}", {})
     counts = files.select("relative_path", "content").mapInArrow(partial(_write_files, root), "n bigint")
-    return counts.agg(F.sum("n")).first()[0] or 0
+    n_files = counts.agg(F.sum("n")).first()[0] or 0
+    write_json(spark, f"{root}/{_FINISHED}", {"n_files": n_files})
+    return n_files
+
+
+def _is_unfinished(spark: SparkSession, root: str) -> bool:
+    return exists(spark, f"{root}/{_STARTED}") and not exists(spark, f"{root}/{_FINISHED}")
 
 
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith("file:") or "://" not in root:
-        return fs.LocalFileSystem(), str(Path(root.removeprefix("file:")).absolute())
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), root.removeprefix("file:")
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """A local folder is read entry by entry. PyArrow gives the names of a remote one all at once."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        return ((entry.name, entry.is_dir()) for entry in os.scandir(folder))
+    listed = file_system.get_file_info(fs.FileSelector(folder))
+    return ((entry.base_name, entry.type == fs.FileType.Directory) for entry in listed)
+
+
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = _open_root(root)
     for batch in batches:
         for folder in batch["relative_path"].to_pylist():
-            entries = file_system.get_file_info(fs.FileSelector(posixpath.join(base, folder), allow_not_found=True))
-            paths = [posixpath.join(folder, entry.base_name) for entry in entries]
-            is_folder = [entry.type == fs.FileType.Directory for entry in entries]
-            yield pa.record_batch([paths, is_folder], schema=batch.schema)
+            for part in batched(_entries(file_system, posixpath.join(base, folder)), _NAMES_PER_BATCH):
+                names, is_folder = zip(*part, strict=True)
+                yield pa.record_batch([[posixpath.join(folder, name) for name in names], is_folder], schema=batch.schema)
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +110,8 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = _open_root(root)
+    if file_system.get_file_info(posixpath.join(base, _STARTED)).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"{root} is not shared with the executors.")
     for batch in batches:
         for relative_path, content in zip(batch["relative_path"].to_pylist(), batch["content"], strict=True):
             if {"", ".", ".."} & set(relative_path.split("/")):
