@@ -7,7 +7,19 @@ import re
 import numpy as np
 import pytest
 
-from tests.support import DIRTY, SMALL, dicts, exported_rows, frame, make_png, make_zip, tuples, unzip
+from tests.support import (
+    DIRTY,
+    SMALL,
+    TINY,
+    dicts,
+    exported_rows,
+    exports_with,
+    frame,
+    make_png,
+    make_zip,
+    tuples,
+    unzip,
+)
 from wardloom import schemas
 from wardloom.functions.png import decode_grey_png
 from wardloom.operators import average_precision, label_files, matching
@@ -52,7 +64,7 @@ def test_the_dataset_and_its_file_tree_hold_exactly_the_paired_pictures(spark, m
     rows = tuples(pictures.build_image_dataset(spark, DIRTY))
     assert [row[:4] for row in rows] == sorted((a, b, pool[a], pool[b]) for a, b in pairs.items() if b in pool)
     assert sum(row[4] == "test" for row in rows) == math.ceil(len(rows) / 5)
-    tree = {(f"{row[4]}/{kind}/{row[n]}", row[n + 2]) for row in rows for n, kind in enumerate(("images", "labels"))}
+    tree = {(f"{row[4]}/{kind}/0/{row[n]}", row[n + 2]) for row in rows for n, kind in enumerate(("images", "labels"))}
     assert tuples(pictures.export_image_dataset(spark, DIRTY), "relative_path", "sha256") == sorted(tree)
 
 
@@ -143,7 +155,7 @@ def test_harvesting_again_adds_nothing(spark):
     uploads = picture_plans.sent_uploads(exports.read("messages"), exports.read("images"))
     first, second = (dicts(picture_plans.harvest_confirmed(workspace, verdicts, uploads)) for _ in range(2))
     assert first and not second
-    assert tuples(picture_plans.labelled_pictures(workspace), "split") == [("train",)] * len(first)
+    assert tuples(picture_plans.harvested_pictures(workspace).read(), "split") == [("train",)] * len(first)
     assert all(re.fullmatch(rb"(\d+( \S+){4}\n?)+", row["label"]) for row in first if row["label"])
 
 
@@ -192,3 +204,42 @@ def test_the_detector_learns_the_brightness_of_its_objects(spark, workspace):
 def test_the_retrained_detector_passes_the_gate_on_held_out_pictures(spark):
     (row,) = dicts(pictures.retrain_detector(spark, SMALL))
     assert row["map50"] >= 0.15
+
+
+def test_retraining_uses_the_callers_decoder_and_reports_what_it_skips(spark, workspace, tmp_path):
+    def decode_square(content):
+        return np.frombuffer(content, np.uint8).reshape(4, 4) if len(content) == 16 else None
+
+    # Made-up pictures as bare pixels, one of which is deliberately cut short.
+    pixels = bytes([250, 250, 0, 0] * 2 + [0] * 8)
+    members = [(f"{n}.png", pixels[: 16 if n else 3]) for n in range(11)]
+    members += [(f"{n}.txt", "0 0.25 0.25 0.5 0.5") for n in range(11)]
+    archives = frame(spark, schemas.ARCHIVES, [(1, "a.zip", make_zip(members))])
+    (row,) = dicts(detector.retrain_detector(workspace, archives, decode=decode_square))
+    assert [row[name] for name in ("n_train", "n_test", "n_skipped", "promoted")] == [8, 2, 1, True]
+    assert tuples(workspace.quarantine.read(), "file_path", "reason") == [("0.png", "undecodable picture")]
+
+    picture_plans.publish_pictures(workspace, archives.limit(0), 2)
+    first_version = picture_plans.picture_version(workspace, 1).read()
+    assert picture_plans.export_pictures(first_version, f"{tmp_path}/tree", pictures_per_folder=3) == 22
+    for picture in tmp_path.glob("tree/*/images/*/*.png"):
+        assert (picture.parents[2] / "labels" / picture.parent.name / f"{picture.stem}.txt").exists()
+    assert len(list(tmp_path.glob("tree/train/images/*"))) > 1
+
+
+def test_the_closed_loop_serves_a_detector_that_finds_the_bright_regions(spark):
+    rows = {row["uid"]: row for row in dicts(pictures.harvest_retrain_redetect(spark, SMALL))}
+    untrained = {row["uid"]: row for row in dicts(pictures.stream_detect_images(spark, SMALL))}
+    assert {uid: row["message_id"] for uid, row in rows.items()} == {u: row["message_id"] for u, row in untrained.items()}
+    assert np.mean([rows[uid]["prediction"] == row["prediction"] for uid, row in untrained.items()]) >= 0.8
+    corners = ("x1", "y1", "x2", "y2")
+    boxed = [row for row in untrained.values() if row["prediction"]]
+    assert np.mean([all(rows[row["uid"]][name] == row[name] for name in corners) for row in boxed]) >= 0.7
+    ((n_harvested, n_train, version),) = {(r["n_harvested"], r["n_train"], r["data_version"]) for r in rows.values()}
+    assert version == 1
+    assert 0 < n_harvested <= pictures.harvest_confirmed_images(spark, SMALL).count() < n_train
+
+
+def test_uploads_are_kept_without_an_outcome_if_no_detector_passes_the_gate(spark, tmp_path):
+    rows = tuples(pictures.harvest_retrain_redetect(spark, exports_with(tmp_path, TINY, image_archives=[])))
+    assert {row[4:] for row in rows} == {(None,) * 6}

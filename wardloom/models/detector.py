@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.boxes import edges, intersection_over_union
-from wardloom.operators.detection import Box, Detector, detect_objects
+from wardloom.functions.png import decode_grey_png
+from wardloom.operators.detection import Box, Decoder, Detector, detect_objects
 from wardloom.operators.label_files import true_boxes
 
 OBJECT_CLASS = 0
@@ -36,22 +37,24 @@ class BrightRegion:
         return [Box(OBJECT_CLASS, np.count_nonzero(bright) / ((x2 - x1) * (y2 - y1)), x1, y1, x2, y2)]
 
 
-def compare_with_labels(pictures: DataFrame, detector: Detector) -> DataFrame:
+def compare_with_labels(pictures: DataFrame, detector: Detector, decode: Decoder = decode_grey_png) -> DataFrame:
     """The `drawn` and `detected` boxes of each readable labelled picture, both scaled to 0..1."""
     scaled = """transform(detected, box -> (box.class_id AS class_id, box.confidence AS confidence,
         box.x1 / width AS x1, box.y1 / height AS y1, box.x2 / width AS x2, box.y2 / height AS y2)) AS detected"""
-    seen = detect_objects(pictures, "image", lambda: detector).where("detected IS NOT NULL")
+    seen = detect_objects(pictures, "image", lambda: detector, decode).where("detected IS NOT NULL")
     compared = seen.selectExpr("image_name", scaled).join(true_boxes(pictures), "image_name", "left")
     return compared.selectExpr("image_name AS uid", "coalesce(drawn, array()) AS drawn", "detected")
 
 
-def train_bright_region(pictures: DataFrame, choices: Sequence[int] = BRIGHTNESS_CHOICES) -> BrightRegion:
+def train_bright_region(
+    pictures: DataFrame, decode: Decoder = decode_grey_png, choices: Sequence[int] = BRIGHTNESS_CHOICES
+) -> BrightRegion:
     """The brightness whose boxes overlap the labelled ones most, found in one pass over the pictures."""
 
     def try_every_choice(pixels: np.ndarray) -> list[Box]:
         return [box._replace(class_id=choice) for choice in choices for box in BrightRegion(choice)(pixels)]
 
-    trials = compare_with_labels(pictures, try_every_choice).select("drawn", F.explode("detected").alias("box"))
+    trials = compare_with_labels(pictures, try_every_choice, decode).select("drawn", F.explode("detected").alias("box"))
     found = F.struct(*edges(F.col("box")))
     overlap = F.array_max(F.transform("drawn", lambda truth: intersection_over_union(found, F.struct(*edges(truth)))))
     # A box earns its overlap beyond one half, so a poor or needless box costs something.

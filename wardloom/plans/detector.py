@@ -17,7 +17,7 @@ from wardloom.operators.matching import evaluated_images
 from wardloom.operators.registry import active_rows, next_version, of_use_case
 from wardloom.operators.sampling import TEST, TRAIN, only_split
 from wardloom.plans.datasets import version_folder
-from wardloom.plans.pictures import build_picture_dataset, labelled_pictures, readable_members, record_detection_version
+from wardloom.plans.pictures import UNDECODABLE, publish_pictures, readable_members, record_detection_version
 from wardloom.plans.promotion import promote_best
 from wardloom.plans.retraining import Cycle, Trigger, on_feedback
 from wardloom.plans.training import is_saved_in, register_model
@@ -33,22 +33,24 @@ MODEL_NAME = "detector"
 _SCORES = "map50 double, map75 double, map50_95 double"
 _EVALUATION = f"""
     model_name string, data_version bigint, n_images bigint, {_SCORES}, passes_gate boolean, would_promote boolean"""
-_CYCLE = f"model_name string, data_version bigint, n_train bigint, n_test bigint, {_SCORES}, promoted boolean"
+_CYCLE = f"""
+    model_name string, data_version bigint, n_train bigint, n_test bigint, n_harvested bigint, n_skipped bigint,
+    {_SCORES}, promoted boolean"""
 
-DetectorTrainer = Callable[[DataFrame, str], Detector]
+DetectorTrainer = Callable[[DataFrame, str, Decoder], Detector]
 
 
-def fit_bright_region(pictures: DataFrame, uri: str) -> BrightRegion:
+def fit_bright_region(pictures: DataFrame, uri: str, decode: Decoder) -> BrightRegion:
     """The default trainer. A trainer learns from labelled pictures, saves under `uri` and returns the detector."""
-    detector = train_bright_region(pictures)
+    detector = train_bright_region(pictures, decode)
     files.write_json(pictures.sparkSession, f"{uri}/detector.json", asdict(detector))
     return detector
 
 
-def active_bright_region(workspace: Workspace) -> BrightRegion:
-    """The active detector if `fit_bright_region` saved it in this workspace, and else the untrained one."""
+def active_bright_region(workspace: Workspace) -> BrightRegion | None:
+    """The active detector as it was stored, if `fit_bright_region` saved it in this workspace."""
     active = active_rows(of_use_case(workspace.registry.read(), DETECTION)).where(is_saved_in(workspace)).first()
-    return BrightRegion(**files.read_json(workspace.spark, f"{active.uri}/detector.json")) if active else BrightRegion()
+    return BrightRegion(**files.read_json(workspace.spark, f"{active.uri}/detector.json")) if active else None
 
 
 def detect_in_archives(
@@ -90,30 +92,34 @@ def retrain_detector(
     archives: DataFrame,
     trainer: DetectorTrainer = fit_bright_region,
     trigger: Trigger = on_feedback,
+    decode: Decoder = decode_grey_png,
 ) -> DataFrame:
     """Run the detection cycle and return one row about it; no row if the trigger does not fire.
 
     The detector learns from 80% of the archived pairs plus all harvested uploads, and is measured on
-    the other 20%. The detector with the best mAP50 of all versions is then promoted.
+    the other 20%. The `n_skipped` pictures that `decode` cannot read are quarantined, and are in neither
+    count. The detector with the best mAP50 of all versions is then promoted.
     """
     cycle = Cycle.begin(workspace, DETECTION, trigger)
     if cycle is None:
         return empty_frame(workspace.spark, _CYCLE)
-    build_picture_dataset(workspace, archives)
-    record_detection_version(workspace, cycle.version)
-    pictures = labelled_pictures(workspace)
-    sizes = dict(pictures.groupBy("split").count().collect())
+    pictures = publish_pictures(workspace, archives, cycle.version, decode)
+    sizes = pictures.selectExpr(
+        f"count_if(split = '{TRAIN}') AS n_train",
+        f"count_if(split = '{TEST}') AS n_test",
+        f"count_if(split = '{TRAIN}' AND harvested) AS n_harvested",
+        f"count_if(split = '{UNDECODABLE}') AS n_skipped",
+    ).first()
 
     uri = f"{version_folder(workspace, 'models', DETECTION, cycle.version)}/{MODEL_NAME}/{uuid.uuid4().hex[:12]}"
-    detector = trainer(spread(only_split(pictures, TRAIN)), uri)
-    compared = materialize(compare_with_labels(spread(only_split(pictures, TEST)), detector))
+    detector = trainer(spread(only_split(pictures, TRAIN)), uri, decode)
+    compared = materialize(compare_with_labels(spread(only_split(pictures, TEST)), detector, decode))
     register_model(workspace, _registry_entry(compared, cycle.version, uri))
 
     is_new = (F.col("model_name") == MODEL_NAME) & (F.col("data_version") == cycle.version)
     registered = promote_best(workspace, [DETECTION]).where(is_new).first().asDict()
     cycle.finish()
-    summary = {"n_train": sizes.get(TRAIN, 0), "n_test": sizes.get(TEST, 0), "promoted": registered["in_use"]}
-    return local_frame(workspace.spark, [registered | summary], _CYCLE)
+    return local_frame(workspace.spark, [registered | sizes.asDict() | {"promoted": registered["in_use"]}], _CYCLE)
 
 
 def _registry_entry(images: DataFrame, version: int, uri: str | None) -> dict[str, Any]:

@@ -1,5 +1,6 @@
 """Building and extending the detector's training pictures."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,15 +9,17 @@ from pyspark.sql import functions as F
 
 from wardloom import schemas
 from wardloom.functions.payloads import decode_base64
+from wardloom.functions.png import decode_grey_png
+from wardloom.operators.detection import Decoder, is_picture
 from wardloom.operators.keys import first_per_key
 from wardloom.operators.label_files import LABEL_SUFFIX, detected_label_text, drawn_label_files, pair_with_labels
 from wardloom.operators.messages import IMAGE, on_topic, open_image_messages
 from wardloom.operators.ordering import number_rows
 from wardloom.operators.registry import next_version, of_use_case
 from wardloom.operators.review import CORRECT, detection_answer, first_verdicts
-from wardloom.operators.sampling import TRAIN, train_test_split
+from wardloom.operators.sampling import TRAIN, only_split, train_test_split
 from wardloom.plans.datasets import record_version, version_folder
-from wardloom.session import cached, spread, union_all
+from wardloom.session import cached, materialize, spread, union_all
 from wardloom.sources.archives import ANY_NAME, TOP_LEVEL, read_members, rejected, usable
 from wardloom.sources.file_tree import scan_files, write_files
 from wardloom.sources.tables import Table
@@ -24,6 +27,7 @@ from wardloom.sources.workspace import Workspace
 from wardloom.use_cases import DETECTION
 
 STORED_EXTENSIONS = ("jpg", "jpeg", "png", "txt")
+UNDECODABLE = "undecodable"
 
 # The fields that a detection dataset version records.
 DETECTION_FIELDS = {
@@ -93,19 +97,51 @@ def harvest_confirmed(workspace: Workspace, verdicts: DataFrame, uploads: DataFr
         "label",
         F.lit(TRAIN).alias("split"),
     )
-    return _harvested_pictures(workspace).insert_new(pictures)
+    return harvested_pictures(workspace).insert_new(pictures)
 
 
-def labelled_pictures(workspace: Workspace) -> DataFrame:
-    """The whole picture dataset with its `split`: the archived pairs and the harvested uploads."""
-    return union_all([_archived_pictures(workspace).read(), _harvested_pictures(workspace).read()])
+def harvested_pictures(workspace: Workspace) -> Table:
+    """The approved uploads. They are kept apart from the archived pairs, so that rebuilding those loses none."""
+    return workspace.table("harvested_pictures", schemas.LABELLED_PICTURES, key=["image_name"], partition_by="split")
+
+
+def publish_pictures(
+    workspace: Workspace, archives: DataFrame, version: int, decode: Decoder = decode_grey_png
+) -> DataFrame:
+    """Write, record and return a dataset version: the archived pairs split 80/20, and all harvested uploads.
+
+    Pictures that `decode` cannot read take no part in the split. They are kept apart, as `undecodable`.
+    """
+    table, is_whole = picture_version(workspace, version), is_picture("image", decode)
+    if not table.tags():
+        with readable_members(workspace, archives, TOP_LEVEL) as members:
+            pairs = materialize(pair_with_labels(members).withColumn("is_whole", is_whole))
+        harvested = harvested_pictures(workspace).read().withColumn("is_whole", is_whole)
+        archived = union_all([train_test_split(pairs.where("is_whole"), "image_name"), pairs.where("NOT is_whole")])
+        both = union_all([archived.withColumn("harvested", F.lit(False)), harvested.withColumn("harvested", F.lit(True))])
+        table.replace(both.withColumn("split", F.when(F.col("is_whole"), F.col("split")).otherwise(UNDECODABLE)))
+    skipped = only_split(table.read(), UNDECODABLE).selectExpr("image_name AS file_path", "'undecodable picture' AS reason")
+    workspace.quarantine.append(skipped, f"pictures-version{version}")
+    record_detection_version(workspace, version)
+    return table.read()
+
 
+def picture_version(workspace: Workspace, version: int) -> Table:
+    """The labelled pictures that `publish_pictures` wrote as that version."""
+    folder = f"{version_folder(workspace, 'datasets', DETECTION, version)}/pictures"
+    return Table(workspace.spark, folder, f"{schemas.LABELLED_PICTURES}, harvested boolean", partition_by="split")
 
-def export_pictures(pictures: DataFrame, root: str) -> int:
-    """Write a dataset as `<split>/images/` and `<split>/labels/` for an outside trainer, and count the files."""
+
+def export_pictures(pictures: DataFrame, root: str, pictures_per_folder: int = 10_000) -> int:
+    """Write a dataset as `<split>/images/<n>/` and `<split>/labels/<n>/` for an outside trainer, and count the files.
+
+    The numbered folders keep listings short. A picture and its label file get the same number.
+    """
+    n_folders = max(1, math.ceil(pictures.count() / pictures_per_folder))
+    folder = F.pmod(F.crc32(F.regexp_replace("image_name", r"\.[^.]*\z", "")), F.lit(n_folders))
 
     def files_of(column: str) -> DataFrame:
-        path = F.concat_ws("/", "split", F.lit(f"{column}s"), f"{column}_name")
+        path = F.concat_ws("/", "split", F.lit(f"{column}s"), folder, f"{column}_name")
         return pictures.where(F.isnotnull(column)).select(path.alias("relative_path"), F.col(column).alias("content"))
 
     shared_once = files_of("label").dropDuplicates(["relative_path"])
@@ -144,8 +180,3 @@ def write_drawn_labels(workspace: Workspace, images: DataFrame) -> DataFrame:
 
 def _archived_pictures(workspace: Workspace) -> Table:
     return workspace.table("archived_pictures", schemas.LABELLED_PICTURES, partition_by="split")
-
-
-def _harvested_pictures(workspace: Workspace) -> Table:
-    """Kept apart from the archived pairs, so that rebuilding those loses no approved upload."""
-    return workspace.table("harvested_pictures", schemas.LABELLED_PICTURES, key=["image_name"], partition_by="split")

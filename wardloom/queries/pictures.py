@@ -7,12 +7,15 @@ from wardloom.functions.payloads import encode_base64
 from wardloom.models.detector import BrightRegion
 from wardloom.operators import average_precision, label_files, matching
 from wardloom.operators.label_files import BOX_FIELDS
+from wardloom.operators.registry import active_rows
+from wardloom.operators.sampling import TRAIN, only_split
 from wardloom.plans import detector, pictures
 from wardloom.sources.archives import LABEL_FILES, read_members, usable
 from wardloom.sources.exports import Exports
 from wardloom.sources.file_tree import scan_files
 from wardloom.sources.workspace import Workspace
 from wardloom.streaming import consumers, producers
+from wardloom.streaming.bootstrap import harvest_and_redetect
 from wardloom.streaming.runner import finish
 from wardloom.streaming.topics import JsonLinesBroker
 
@@ -129,6 +132,27 @@ def retrain_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.retrain_detector(workspace, _archives(spark, data_dir))
 
 
+def harvest_retrain_redetect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a first detector on archived pictures and approved uploads, and list what it finds in new uploads."""
+    exports = Exports(spark, data_dir)
+    workspace, verdicts = exports.working_copy("predictions"), exports.read("verdicts")
+    uploads = pictures.sent_uploads(exports.read("messages"), exports.read("images"))
+    finish(harvest_and_redetect(workspace, _archives(spark, data_dir), verdicts, uploads, exports.stream("messages")))
+
+    learnt_from = only_split(pictures.picture_version(workspace, 1).read(), TRAIN)
+    n_harvested, n_train = learnt_from.agg(F.count_if("harvested"), F.count("*")).first()
+    active = active_rows(workspace.registry.read()).first()
+    facts = {"n_harvested": n_harvested, "n_train": n_train, "data_version": active and active.data_version}
+    surest = F.expr("array_max(transform(detected, box -> (box.confidence AS confidence, box AS box))).box")
+    return consumers.uploads(workspace).read().select(
+        "uid",
+        "message_id",
+        *(F.lit(value).cast("bigint").alias(name) for name, value in facts.items()),
+        (F.array_size("detected") > 0).cast("int").alias("prediction"),
+        *(surest[corner].alias(corner) for corner in ("x1", "y1", "x2", "y2")),
+    )
+
+
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports(spark, data_dir).read("image_archives")
 
