@@ -5,13 +5,24 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import SMALL, dicts, exported_rows, frame, run_side_by_side, run_sql, tuples
+from tests.support import (
+    SMALL,
+    TINY,
+    assert_same_rows,
+    dicts,
+    exported_rows,
+    exports_with,
+    frame,
+    run_side_by_side,
+    run_sql,
+    tuples,
+)
 from wardloom import schemas
 from wardloom.models import candidates
 from wardloom.plans import datasets, promotion, retraining, scoring, training
 from wardloom.queries import duckdb_sql, lifecycle
 from wardloom.sources import files
-from wardloom.use_cases import DETECTION, MALWARE, PHISHING
+from wardloom.use_cases import DETECTION, INTRUSION, MALWARE, PHISHING
 
 FEATURES = {"signal": "double", "flat": "double", "kind": "string"}
 TOY = replace(PHISHING, features=FEATURES, candidates=("gnb", "dtc"))
@@ -185,3 +196,16 @@ def test_a_bootstrapped_use_case_scores_its_stream(results):
         assert not all(isinstance(record.get(name), int | float) for name in numeric)
     compared = [row for row in rows if None not in (row["prediction"], row["sent_label"])]
     assert sum(row["prediction"] == row["sent_label"] for row in compared) >= 0.85 * len(compared) > 0
+    firsts = f"""WITH {duckdb_sql("parts/opened_messages")} raw AS (FROM readable WHERE topic = 'raw')
+        SELECT uid, min(message_id) AS message_id FROM raw WHERE use_case = 'intrusion' GROUP BY uid"""
+    assert_same_rows([{key: row[key] for key in ("uid", "message_id")} for row in rows], run_sql(SMALL, firsts))
+
+
+def test_a_streamed_uid_that_the_bulk_load_also_gave_out_is_scored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lifecycle, "INTRUSION", replace(INTRUSION, candidates=("gnb",)))
+    record = next(row for row in exported_rows(TINY, "connections") if None not in row.values())
+    sent = {"use_case": "intrusion", "topic": "raw", "payload": json.dumps(record | {"uid": "17", "outcome": 1})}
+    data_dir = exports_with(tmp_path, TINY, messages=[sent | {"message_id": number} for number in (8, 5)])
+    (row,) = dicts(lifecycle.bootstrap_use_case(spark, data_dir))
+    assert (row["uid"], row["message_id"], row["sent_label"]) == ("17", 5, 1)
+    assert row["prediction"] in (0, 1)

@@ -3,13 +3,28 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardloom.functions.png import decode_grey_png
 from wardloom.models.candidates import TRAINERS
+from wardloom.models.detector import BrightRegion
 from wardloom.operators.registry import active_rows
 from wardloom.operators.triggers import feedback_trigger
-from wardloom.plans import detector, feedback, loading, pictures, promotion, retraining, scoring, setup, training
+from wardloom.plans import (
+    detector,
+    feedback,
+    loading,
+    onboarding,
+    pictures,
+    promotion,
+    retraining,
+    scoring,
+    setup,
+    training,
+)
 from wardloom.schemas import VERDICTS, ddl
 from wardloom.session import build_session
 from wardloom.sources.archives import scan_archives
@@ -26,11 +41,11 @@ Arguments = argparse.Namespace
 
 
 def load(workspace: Workspace, arguments: Arguments) -> DataFrame:
-    """Bulk-load delimited or zipped files into the feature store."""
+    """Bulk-load the delimited or zipped files that are new into the feature store."""
     use_case, path = _USE_CASES[arguments.use_case], arguments.path
     setup.create_tables(workspace, use_case)
     if arguments.zipped:
-        stored = loading.load_zipped_files(workspace, use_case, scan_archives(workspace.spark, path), source=path)
+        stored = loading.load_zipped_files(workspace, use_case, scan_archives(workspace.spark, path))
     elif arguments.names:
         stored = loading.load_headerless_files(workspace, use_case, path, arguments.names)
     else:
@@ -38,6 +53,13 @@ def load(workspace: Workspace, arguments: Arguments) -> DataFrame:
     return stored.groupBy("outcome").count().orderBy("outcome")
 
 
+def onboard(workspace: Workspace, arguments: Arguments) -> DataFrame:
+    """Start a new use case from zipped CSV files whose columns are not declared anywhere."""
+    archives, label = scan_archives(workspace.spark, arguments.path), (arguments.target, arguments.classes)
+    scored = onboarding.onboard(workspace, arguments.name, archives, *label, arguments.ignore)
+    return scored.groupBy("model_name", "split").agg(F.count("*"), F.expr("avg(int(prediction = outcome)) AS accuracy"))
+
+
 def retrain(workspace: Workspace, arguments: Arguments) -> DataFrame:
     """If the trigger fires, publish a dataset, train and register the candidates, and promote the best."""
     use_case, trigger = _USE_CASES[arguments.use_case], _TRIGGERS[arguments.trigger]
@@ -51,7 +73,7 @@ def experiment(workspace: Workspace, arguments: Arguments) -> DataFrame:
 
 def retrain_detector(workspace: Workspace, arguments: Arguments) -> DataFrame:
     """If feedback calls for it, retrain the detector on zipped pictures and the approved uploads."""
-    return detector.retrain_detector(workspace, scan_archives(workspace.spark, arguments.path))
+    return detector.retrain_detector(workspace, scan_archives(workspace.spark, arguments.path), decode=arguments.decoder)
 
 
 def activate(workspace: Workspace, arguments: Arguments) -> None:
@@ -78,10 +100,10 @@ def publish(workspace: Workspace, arguments: Arguments) -> None:
 
 def serve(workspace: Workspace, arguments: Arguments) -> None:
     """Store and score incoming records, and run the detector on incoming pictures."""
-    broker, active_detector = _broker(workspace, arguments), detector.active_bright_region(workspace)
+    broker, active_detector = _broker(workspace, arguments), detector.active_bright_region(workspace) or BrightRegion()
     finish(
         consumers.ingest_and_score(workspace, broker.stream(), arguments.every),
-        consumers.detect_uploads(workspace, broker.stream(), lambda: active_detector, arguments.every),
+        consumers.detect_uploads(workspace, broker.stream(), lambda: active_detector, arguments.every, arguments.decoder),
     )
 
 
@@ -107,6 +129,13 @@ def status(workspace: Workspace, arguments: Arguments) -> DataFrame:
     return due.join(active, "use_case", "left").orderBy("use_case")
 
 
+def compact(workspace: Workspace, arguments: Arguments) -> None:
+    """Rewrite the features and predictions sorted by key, and print the folders that may then be deleted."""
+    for table in (workspace.features, workspace.predictions):
+        table.compact()
+        print(*table.expired_folders(), sep="\n")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print its summary if it has one."""
     arguments = _parser().parse_args(argv)
@@ -127,11 +156,16 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "use_case": {"choices": _USE_CASES},
         "path": {"help": "a file or folder that Spark can read"},
+        "name": {"help": "the name of the new use case"},
         "model_name": {},
         "version": {"type": int},
         "--separator": {"default": ","},
         "--names": {"help": "the names file of headerless input"},
         "--zipped": {"action": "store_true", "help": "read the first member of each zip archive"},
+        "--target": {"required": True, "help": "the column that names a record's class"},
+        "--classes": {"required": True, "nargs": "+", "help": "as that column spells them"},
+        "--ignore": {"nargs": "+", "default": (), "help": "columns that are stored but are no features"},
+        "--decoder": {"type": resolve_name, "default": decode_grey_png, "help": "MODULE:FUNCTION from bytes to pixels"},
         "--trigger": {"choices": _TRIGGERS, "default": "feedback"},
         "--candidates": {"nargs": "+", "choices": TRAINERS, "help": "by default those of the use case"},
         "--kafka": {"metavar": "SERVERS", "help": "by default, topics are folders in the workspace"},
@@ -139,16 +173,18 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands: dict[Callable, str] = {
         load: "use_case path --separator --names --zipped",
+        onboard: "name path --target --classes --ignore",
         retrain: "use_case --trigger --candidates",
         experiment: "use_case --candidates",
-        retrain_detector: "path",
+        retrain_detector: "path --decoder",
         activate: "use_case model_name version",
         score: "use_case path",
         publish: "use_case path --kafka --every",
-        serve: "--kafka --every",
+        serve: "--kafka --every --decoder",
         queue: "",
         merge_verdicts: "path",
         status: "",
+        compact: "",
     }
     parser = argparse.ArgumentParser(prog="wardloom", description="Classify, review and retrain on Spark.")
     parser.add_argument("--workspace", required=True, help="the folder that holds tables, datasets and models")

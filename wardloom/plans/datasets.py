@@ -3,16 +3,17 @@
 import json
 import logging
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom import schemas
 from wardloom.functions.numeric import has_no_gaps
-from wardloom.functions.payloads import unpack_payload
+from wardloom.functions.payloads import unpack_payload, without_repeated_keys
 from wardloom.operators.fitting import RecipeFit, fit_recipe
+from wardloom.operators.profiling import discover_features
 from wardloom.operators.recipes import Recipe
 from wardloom.operators.registry import next_version, of_use_case
 from wardloom.operators.review import labelled_rows
@@ -28,16 +29,20 @@ log = logging.getLogger(__name__)
 # The version number of the experiment slot, which is never recorded.
 EXPERIMENT = 0
 
+# Payload keys that identify a record or give its class away.
+NOT_FEATURES = ("uid", "file_name", "md5", "url", "label", "outcome", "legitimate", "status")
+
 _MANIFEST = "dataset.json"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Prepared rows of `uid`, `label`, `split` and one column per input of the recipe."""
+    """Prepared rows of `uid`, `label`, `split` and one column per input of a recipe fitted on `n_fitted` records."""
 
     use_case: TabularUseCase
     version: int
     recipe: Recipe
+    n_fitted: int
     n_rows: int
     rows: DataFrame
 
@@ -64,23 +69,43 @@ def labelled_records(store: DataFrame, use_case: TabularUseCase) -> DataFrame:
     return stored_records(labelled_rows(store), use_case).where("has_payload").drop("has_payload")
 
 
-def publish_dataset(workspace: Workspace, use_case: TabularUseCase) -> tuple[Dataset, RecipeFit]:
-    """Write the next dataset version, and record it only once all of it is there."""
+def publish_dataset(
+    workspace: Workspace, use_case: TabularUseCase, store: DataFrame | None = None
+) -> tuple[Dataset, RecipeFit]:
+    """Write the next dataset version, and record it only once all of it is there.
+
+    `store` is any table of `uid`, `features` and `outcome`, such as one read from a database. By default
+    it is the workspace's. Without a `use_case` column, all its rows belong to this use case.
+    """
     version = next_version(workspace.versions.read(), use_case)
-    dataset, fit = write_dataset(workspace, use_case, version)
+    dataset, fit = write_dataset(workspace, use_case, version, store)
     inputs = dict.fromkeys(dataset.recipe.input_names, "double")
     record_version(workspace, use_case, version, len(inputs), {**inputs, "label": "int"}, dataset.recipe)
     return dataset, fit
 
 
-def write_dataset(workspace: Workspace, use_case: TabularUseCase, version: int) -> tuple[Dataset, RecipeFit]:
+def publish_discovered(
+    workspace: Workspace, use_case: TabularUseCase, store: DataFrame, excluded: Collection[str] = NOT_FEATURES
+) -> tuple[Dataset, RecipeFit] | None:
+    """Like `publish_dataset`, over all keys of the labelled payloads but the `excluded`; None if none is left."""
+    rows = labelled_rows(_rows_of(store, use_case))
+    if not (features := discover_features(spread(rows), "features", excluded)):
+        return None
+    unambiguous = rows.withColumn("features", without_repeated_keys("features"))
+    return publish_dataset(workspace, replace(use_case, features=features), unambiguous)
+
+
+def write_dataset(
+    workspace: Workspace, use_case: TabularUseCase, version: int, store: DataFrame | None = None
+) -> tuple[Dataset, RecipeFit]:
     """Fit the recipe, prepare and split the labelled records, and write them as Parquet and as CSV.
 
     Each attempt has its own folder and ends by writing a manifest. The latest finished one counts.
     """
     spark, slot = workspace.spark, version_folder(workspace, "datasets", use_case, version)
     folder = f"{slot}/{len(files.folders_holding(spark, slot, _MANIFEST)) + 1:06d}-{uuid.uuid4().hex[:12]}"
-    with cached(labelled_records(workspace.features.read(), use_case)) as records:
+    store = workspace.features.read() if store is None else _rows_of(store, use_case)
+    with cached(labelled_records(store, use_case)) as records:
         fit = fit_recipe(records, use_case.features, use_case.rules, code_folder=f"{folder}/codes")
         rows = train_test_split(fit.prepare(records), "uid").select("uid", *fit.recipe.named_inputs(), "label", "split")
         writers = {
@@ -90,9 +115,10 @@ def write_dataset(workspace: Workspace, use_case: TabularUseCase, version: int)
         concurrently(spark, lambda name: writers[name].save(f"{folder}/{name}"), writers)
     written = _read_rows(workspace, folder, fit.recipe)
     n_rows = written.count() if use_case.rules.drop_incomplete_rows else fit.n_rows
-    files.write_json(spark, f"{folder}/{_MANIFEST}", {"n_rows": n_rows, "recipe": fit.recipe.to_dicts()})
+    manifest = {"n_fitted": fit.n_rows, "n_rows": n_rows, "recipe": fit.recipe.to_dicts()}
+    files.write_json(spark, f"{folder}/{_MANIFEST}", manifest)
     log.info("Wrote %s dataset version %d with %d rows; dropped %s", use_case.name, version, n_rows, fit.dropped)
-    return Dataset(use_case, version, fit.recipe, n_rows, written), fit
+    return Dataset(use_case, version, fit.recipe, fit.n_rows, n_rows, written), fit
 
 
 def read_dataset(workspace: Workspace, use_case: TabularUseCase, version: int | None = None) -> Dataset:
@@ -106,7 +132,8 @@ def read_dataset(workspace: Workspace, use_case: TabularUseCase, version: int |
     folder = f"{slot}/{attempts[-1]}"
     manifest = files.read_json(workspace.spark, f"{folder}/{_MANIFEST}")
     recipe = Recipe.from_dicts(manifest["recipe"])
-    return Dataset(use_case, version, recipe, manifest["n_rows"], _read_rows(workspace, folder, recipe))
+    rows = _read_rows(workspace, folder, recipe)
+    return Dataset(use_case, version, recipe, manifest["n_fitted"], manifest["n_rows"], rows)
 
 
 def record_version(
@@ -133,6 +160,12 @@ def version_folder(workspace: Workspace, kind: str, use_case: UseCase, version:
     return workspace.path(kind, use_case.name, "experiment" if version == EXPERIMENT else f"version{version}")
 
 
+def _rows_of(store: DataFrame, use_case: TabularUseCase) -> DataFrame:
+    if "use_case" in store.columns:
+        return of_use_case(store, use_case)
+    return store.withColumn("use_case", F.lit(use_case.name))
+
+
 def _read_rows(workspace: Workspace, folder: str, recipe: Recipe) -> DataFrame:
     columns = {"uid": "string", **dict.fromkeys(recipe.input_names, "double"), "label": "int", "split": "string"}
     return workspace.spark.read.schema(schemas.ddl(columns)).parquet(f"{folder}/rows")

@@ -4,17 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.payloads import unpack_payload
+from wardloom.operators.fitting import FIT_REPORT, RecipeFit
 from wardloom.operators.messages import RAW, on_topic
 from wardloom.operators.registry import active_rows, first_results, next_version, of_use_case
 from wardloom.plans import training
-from wardloom.plans.datasets import publish_dataset
+from wardloom.plans.datasets import Dataset, publish_dataset, publish_discovered
+from wardloom.plans.onboarding import onboard
 from wardloom.plans.promotion import promote_best
 from wardloom.plans.retraining import relabel_and_rescore, retrain
+from wardloom.session import concurrently, empty_frame, union_all
 from wardloom.sources.exports import Exports
 from wardloom.sources.workspace import Workspace
 from wardloom.streaming.bootstrap import bootstrap
+from wardloom.streaming.consumers import clashing_scores
 from wardloom.streaming.runner import finish
-from wardloom.use_cases import DETECTION, INTRUSION, MALWARE, MULTICLASS, PHISHING, TABULAR_USE_CASES, TabularUseCase
+from wardloom.use_cases import (
+    ATTACK_CATEGORIES,
+    DETECTION,
+    INTRUSION,
+    MALWARE,
+    MULTICLASS,
+    PHISHING,
+    TABULAR_USE_CASES,
+    TabularUseCase,
+)
 
 _LOOP_TABLES = ("feature_store", "predictions", "dataset_versions", "model_registry")
 _CANDIDATE = ("model_name", "data_version", "n_rows")
@@ -43,6 +56,21 @@ def publish_multiclass_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, MULTICLASS)
 
 
+def publish_discovered_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each use case's next dataset from whatever keys its payloads hold, and report on every key."""
+    exports = Exports(spark, data_dir)
+    workspace, store = exports.working_copy("dataset_versions"), exports.read("feature_store")
+    published = concurrently(spark, lambda use_case: publish_discovered(workspace, use_case, store), TABULAR_USE_CASES)
+    reports = (_report(*result).withColumn("use_case", F.lit(result[0].use_case.name)) for result in published if result)
+    return union_all([empty_frame(spark, f"use_case string, {FIT_REPORT}, n_rows bigint, data_version bigint"), *reports])
+
+
+def onboard_undeclared_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole loop on the flow archives as if their columns were unknown, and list every scored line."""
+    archives = Exports(spark, data_dir).read("flow_archives")
+    return onboard(Workspace.scratch(spark), "flows", archives, "attack_cat", ATTACK_CATEGORIES, not_features=["label"])
+
+
 def retrain_intrusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the intrusion retraining cycle, and score its three candidates."""
     return _retrain(spark, data_dir, INTRUSION).select(*_BINARY_RESULT, "promoted")
@@ -127,16 +155,23 @@ def bootstrap_use_case(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return (
         workspace.features.read()
-        .join(claims, "message_id")
+        .select("uid", "message_id")
         .join(workspace.predictions.read().select("uid", "prediction"), "uid", "left")
+        .union(clashing_scores(workspace).read().select("uid", "message_id", "prediction"))
+        .join(claims, "message_id")
         .withColumns(provenance)
         .select("uid", "message_id", *provenance, "prediction", "sent_label")
     )
 
 
 def _publish(spark: SparkSession, data_dir: str, use_case: TabularUseCase) -> DataFrame:
-    dataset, fit = publish_dataset(Exports(spark, data_dir).working_copy("feature_store", "dataset_versions"), use_case)
-    return fit.report(spark).selectExpr("*", f"{dataset.n_rows}L AS n_rows", f"{dataset.version}L AS data_version")
+    workspace = Exports(spark, data_dir).working_copy("feature_store", "dataset_versions")
+    return _report(*publish_dataset(workspace, use_case))
+
+
+def _report(dataset: Dataset, fit: RecipeFit) -> DataFrame:
+    findings = fit.report(dataset.rows.sparkSession)
+    return findings.selectExpr("*", f"{dataset.n_rows}L AS n_rows", f"{dataset.version}L AS data_version")
 
 
 def _retrain(spark: SparkSession, data_dir: str, use_case: TabularUseCase) -> DataFrame:
