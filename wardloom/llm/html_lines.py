@@ -19,7 +19,8 @@ _BLOCKS = (HEADINGS | _CONTAINERS).union(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
+# The open elements that a start tag ends, since their end tags may be left out.
+_ENDS = {"li": ("li",), "tr": ("td", "th", "tr")} | {tag: pair for pair in (("dd", "dt"), ("td", "th")) for tag in pair}
 
 # Words by which a class, id or role says that an element is not the article.
 _FURNITURE_WORDS = frozenset(
@@ -79,8 +80,7 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_line()
-            around = self._current.block.tag
-            if around == "p" or (around == tag and tag in _ENDED_BY_SIBLING):
+            while (around := self._current.block.tag) == "p" or around in _ENDS.get(tag, ()):
                 self._close_through(around)
         self._n_tags += 1
         if tag == "br":

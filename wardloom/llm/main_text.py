@@ -7,6 +7,7 @@ whole, so that headings and one-word paragraphs are not lost.
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column
@@ -14,6 +15,8 @@ from pyspark.sql import Column
 from wardloom.llm.columns import map_values, whole_text
 from wardloom.llm.html_lines import HEADINGS, Element, Line, read_lines
 
+_SECTION_CHARS = 80
+
 
 def main_text(html: Column | str, smoothing_lines: float = 1.0) -> Column:
     """The article's blocks in page order, joined by blank lines, with white space collapsed inside each.
@@ -36,7 +39,7 @@ def extract_article(html: str, smoothing_lines: float = 1.0) -> str:
     ratios = eligible * np.log1p([max(line.n_plain_chars, 1) / max(line.n_tags, 1) for line in lines])
     smoothed = smooth(ratios, smoothing_lines)
     dense = eligible & (smoothed >= min(cluster_threshold(smoothed), smoothed[eligible].max()))
-    inside = dict.fromkeys(_content_regions([lines[place] for place in np.flatnonzero(dense)]), True)
+    inside = dict.fromkeys(_content_regions(lines, dense), True)
     kept = (lines[place] for place in np.flatnonzero(eligible))
     return "\n\n".join(line.text for line in kept if _lies_inside(_region(line), inside))
 
@@ -72,17 +75,21 @@ def _may_be_content(lines: Sequence[Line]) -> np.ndarray:
     return standings >= standings.max(initial=1)
 
 
-def _content_regions(dense: Sequence[Line]) -> list[Element]:
+def _content_regions(lines: Sequence[Line], dense: np.ndarray) -> list[Element]:
     """The region with most dense text, and those built like it, as the sections of one article are.
 
     Comments can outweigh a short article, so the region that has the page's title wins if it has a dense body.
+    Smoothing also lifts the scraps next to an article, so a slight region counts only between weighty ones.
     """
     weights = Counter()
-    for line in dense:
+    for line in compress(lines, dense):
         weights[_region(line)] += 0 if line.block.tag in HEADINGS else line.n_plain_chars
     heaviest = max(weights.values())
     best = max(weights, key=lambda region: (region.holds_title and 5 * weights[region] >= heaviest, weights[region]))
-    return [region for region in weights if _build(region) == _build(best)]
+    alike = [region for region in dict.fromkeys(map(_region, lines)) if _build(region) == _build(best)]
+    least = min(weights[best] / 5, _SECTION_CHARS)
+    weighty = [place for place, region in enumerate(alike) if region in weights and weights[region] >= least]
+    return alike[weighty[0] : weighty[-1] + 1]
 
 
 def _build(region: Element) -> tuple[str, ...]:
