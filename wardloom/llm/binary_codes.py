@@ -1,19 +1,16 @@
-"""Learned 64-bit codes of vectors, and multi-index hashing over them."""
+"""Learned 64-bit codes of vectors, and multi-index hashing over them (Norouzi, Punjani and Fleet, 2012)."""
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
 CODE_BITS = 64
 SUBSTRINGS = 4
+SUBSTRING_BITS = CODE_BITS // SUBSTRINGS
 
-_SUBSTRING_BITS = CODE_BITS // SUBSTRINGS
 _ROTATION_STEPS = 30
 
-# Every substring value, those with fewest set bits first, and how many have at most so many bits.
-_FLIPS = np.argsort(np.bitwise_count(np.arange(2**_SUBSTRING_BITS)), kind="stable")
-_FLIPS_WITHIN = np.cumsum(np.bincount(np.bitwise_count(_FLIPS)))
-
 
 class Hasher(NamedTuple):
     """A vector's code is the signs of its centred and rotated coordinates."""
@@ -39,36 +36,63 @@ def learn_hasher(sample: np.ndarray, seed: int) -> Hasher:
     return Hasher(centre, axes @ rotation)
 
 
-class MultiIndex:
-    """One hash table for each substring of the codes (Norouzi, Punjani and Fleet, 2012)."""
-
-    def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        self._tables = []
-        for place in range(SUBSTRINGS):
-            values = _substring(codes, place)
-            sizes = np.bincount(values, minlength=2**_SUBSTRING_BITS)
-            self._tables.append((np.argsort(values, kind="stable"), sizes, np.cumsum(sizes)))
-
-    def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The rows of all codes that differ from `code` in at most `radius` bits.
-
-        The allowances of the substrings, each plus one, add up to `radius + 1`. By the pigeonhole principle,
-        such a code stays within the allowance of at least one substring.
-        """
-        found = []
-        for place, (rows, sizes, ends) in enumerate(self._tables[: radius + 1]):
-            allowance = min((radius - place) // SUBSTRINGS, _SUBSTRING_BITS)
-            probes = _FLIPS[: _FLIPS_WITHIN[allowance]] ^ _substring(code, place)
-            counts = sizes[probes]
-            listed = rows[np.repeat(ends[probes] - np.cumsum(counts), counts) + np.arange(counts.sum())]
-            found.append(listed[np.bitwise_count(self._codes[listed] ^ code) <= radius])
-        merged = np.sort(np.concatenate(found))
-        return merged[np.diff(merged, prepend=-1) > 0]
-
-
-def _substring(codes: np.ndarray, place: int) -> np.ndarray:
-    return ((codes >> np.uint64(place * _SUBSTRING_BITS)) % 2**_SUBSTRING_BITS).astype(np.intp)
+class MultiIndex(NamedTuple):
+    """One hash table for each substring, cut into shards by the substring's first `prefix_bits`.
+
+    The `allowance`s of the tables, each plus one, add up to `radius + 1`. By the pigeonhole principle, a
+    code that differs from a query in at most `radius` bits stays within the allowance of some table.
+    """
+
+    radius: int
+    prefix_bits: int
+
+    def allowance(self, table: int) -> int:
+        """How many bits of its substring a table's probes may flip. It is negative if the table is not needed."""
+        return (self.radius - table) // SUBSTRINGS
+
+    def home_shards(self, codes: np.ndarray) -> np.ndarray:
+        """For each code, the shard that holds it in each table that is needed."""
+        tables = range(min(SUBSTRINGS, self.radius + 1))
+        return np.column_stack([self._prefix(codes, table) * SUBSTRINGS + table for table in tables])
+
+    def probed_shards(self, codes: np.ndarray) -> np.ndarray:
+        """For each query's code, all shards into which one of its probes falls."""
+        flips = (_flips(self.prefix_bits, self.allowance(table)) for table in range(SUBSTRINGS))
+        return np.hstack([(self._prefix(codes, n)[:, None] ^ own) * SUBSTRINGS + n for n, own in enumerate(flips)])
+
+    def _prefix(self, codes: np.ndarray, table: int) -> np.ndarray:
+        return _substring(codes, table) >> (SUBSTRING_BITS - self.prefix_bits)
+
+
+class Shard:
+    """The buckets of one shard, by the bits that follow its prefix."""
+
+    def __init__(self, index: MultiIndex, number: int, codes: np.ndarray):
+        self._index, self._codes, self._bits = index, codes, SUBSTRING_BITS - index.prefix_bits
+        self._prefix, self._table = divmod(number, SUBSTRINGS)
+        buckets = _substring(codes, self._table) % 2**self._bits
+        self._rows, self._sizes = np.argsort(buckets), np.bincount(buckets, minlength=2**self._bits)
+        self._ends = np.cumsum(self._sizes)
+
+    def within_radius(self, code: np.uint64) -> np.ndarray:
+        """The rows within the radius of `code` that this table finds, and no earlier table does."""
+        prefix, bucket = divmod(int(_substring(code, self._table)), 2**self._bits)
+        probes = bucket ^ _flips(self._bits, self._index.allowance(self._table) - (prefix ^ self._prefix).bit_count())
+        counts = self._sizes[probes]
+        rows = self._rows[np.repeat(self._ends[probes] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        rows = rows[np.bitwise_count(self._codes[rows] ^ code) <= self._index.radius]
+        for earlier in range(self._table):
+            rows = rows[np.bitwise_count(_substring(self._codes[rows] ^ code, earlier)) > self._index.allowance(earlier)]
+        return rows
+
+
+@cache
+def _flips(n_bits: int, most_flipped: int) -> np.ndarray:
+    return np.flatnonzero(np.bitwise_count(np.arange(2**n_bits)).astype(int) <= most_flipped)
+
+
+def _substring(codes: np.ndarray, table: int) -> np.ndarray:
+    return ((codes >> np.uint64(table * SUBSTRING_BITS)) % 2**SUBSTRING_BITS).astype(np.intp)
 
 
 def _nearest_orthogonal(matrix: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Joins for corpora: one that splits hot keys, and one that brings findings back to their documents."""
+"""Joins for corpora, which split hot keys and broadcast only what has been measured."""
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -36,8 +36,14 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by
 
 def broadcast_if_measured_small(table: DataFrame) -> DataFrame:
     """Mark a written table for broadcast if its rows, as JSON, fit in `BROADCAST_BYTES`."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a written table: without moving `rows` if it is measured as small, and otherwise salted."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(key), "left")
+    return salted_join(rows, table, key, spread_by, how="left")
 
 
 def with_findings(
@@ -52,3 +58,7 @@ def with_findings(
     findings = broadcast_if_measured_small(findings).toDF(key_name, finding_name)
     joined = documents.join(findings, key == F.col(key_name), "left")
     return joined.withColumns(dict(columns(F.col(finding_name)))).drop(key_name, finding_name)
+
+
+def _is_small(table: DataFrame) -> bool:
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES

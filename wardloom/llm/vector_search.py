@@ -1,24 +1,30 @@
 """Approximate nearest neighbours by multi-index hashing of learned binary codes.
 
-Every vector is indexed, in shards of bounded size that are dealt by id, so copies of one vector spread
-like any others. Queries visit the shards in bounded blocks. Each retrieves all codes within a Hamming
-radius and reranks them on the original vectors, and only its best few leave the task.
+The index is a set of shards, each a range of one substring's hash table. A query travels only to the
+shards that its probes fall into. There it retrieves the codes within a Hamming radius and reranks them on
+the original vectors, and only its best few leave the task. Crowded shards are cut into bounded tiles.
+
+The radius follows from the data. The more clustered the vectors are, the smaller it is, and the fewer
+shards a query visits.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardloom.llm.binary_codes import CODE_BITS, Hasher, MultiIndex, learn_hasher
-from wardloom.session import empty_frame, materialize
+from wardloom.functions.vectors import to_matrix, to_vectors
+from wardloom.llm.binary_codes import CODE_BITS, SUBSTRING_BITS, SUBSTRINGS, Hasher, MultiIndex, Shard, learn_hasher
+from wardloom.llm.joins import look_up
+from wardloom.session import empty_frame, materialize, union_all
 
 _FOUND = "query_id long, neighbour_id long, distance double, differing_bits long"
 _RESULT = "query_id long, rank int, neighbour_id long, distance double"
+_RADIUS_STEP = 2 * SUBSTRINGS
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ def nearest_neighbours(
     """`query_id`, `rank` from 1, `neighbour_id` and Euclidean `distance` of each query's `k` nearest rows found.
 
     A query never finds its own id, and ties go to the smaller id. A query with fewer than `k` rows in its
-    radius is searched again without one, so it gets `k` neighbours, or all there are.
+    radius is searched again with a wider one, so it gets `k` neighbours, or all there are.
 
     Ids are integers. A row takes no part if its id is null, or its vector is null, zero, has a null or
     non-finite component, or is not of the corpus's commonest length. Rows that repeat an id count as one,
@@ -56,11 +62,12 @@ def nearest_neighbours(
     """
     corpus, queries = (_usable(table, id_column, vector_column) for table in (corpus, queries))
     commonest = corpus.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    answers = [empty_frame(corpus.sparkSession, _RESULT)]
     if commonest is None:
-        return empty_frame(corpus.sparkSession, _RESULT)
+        return answers[0]
     width, n_rows = commonest
     corpus, queries = (table.where(F.size("vector") == width) for table in (corpus, queries))
-    queries = materialize(queries)
+    corpus, queries = _without_hopeless_copies(corpus, k), materialize(queries)
 
     drawn = corpus.orderBy(F.xxhash64("id", F.lit(settings.seed)), "id", "vector")
     sample = drawn.limit(settings.calibration_rows + settings.training_rows).toArrow()
@@ -69,13 +76,17 @@ def nearest_neighbours(
     radius = _calibrate(sample.slice(0, max(n_held_out, 1)), corpus, hasher, k, settings.target_recall)
 
     rows_per_task = max(1, settings.values_per_task // width)
-    found = materialize(_search(queries, corpus, n_rows, rows_per_task, hasher, radius, k))
-    served = found.where(F.col("rank") == k).select("query_id")
-    starved = materialize(queries.join(served.toDF("id"), "id", "left_anti"))
-    if not starved.isEmpty():
-        widened = _search(starved, corpus, n_rows, rows_per_task, hasher, CODE_BITS, k)
-        found = found.join(served, "query_id", "left_semi").unionByName(widened)
-    return found.select("query_id", "rank", "neighbour_id", "distance")
+    index = MultiIndex(radius, min(((n_rows - 1) // rows_per_task).bit_length(), SUBSTRING_BITS))
+    while not queries.isEmpty():
+        found = materialize(_search(queries, corpus, hasher, index, k, rows_per_task).drop("differing_bits"))
+        if index.radius == CODE_BITS:
+            return union_all([*answers, found])
+        served = found.where(F.col("rank") == k).select("query_id")
+        answers.append(found.join(served, "query_id", "left_semi"))
+        queries = materialize(queries.join(served.toDF("id"), "id", "left_anti"))
+        wider = index.radius + _RADIUS_STEP
+        index = index._replace(radius=wider if wider < CODE_BITS / 2 else CODE_BITS)
+    return union_all(answers)
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -86,13 +97,21 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & is_complete & (largest > 0) & (largest < math.inf))
 
 
+def _without_hopeless_copies(corpus: DataFrame, k: int) -> DataFrame:
+    """Ties go to the smaller id, so the first k + 1 ids of one vector answer every query as all of them would."""
+    digested = corpus.withColumn("digest", F.xxhash64("vector"))
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    ranked = digested.select("digest", "id").distinct().withColumn("place", place)
+    last = materialize(ranked.where(F.col("place") == k + 1).select("digest", F.col("id").alias("last_id")))
+    return look_up(digested, last, ["digest"], "id").where("last_id IS NULL OR id <= last_id").select("id", "vector")
+
+
 def _calibrate(probes: pa.Table, corpus: DataFrame, hasher: Hasher, k: int, target_recall: float) -> int:
     """The Hamming radius that holds enough of the true neighbours of `probes`, from one scan of the corpus."""
-    probe_ids, probe_vectors = _unpack(probes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield _best_in_shard((probe_ids, probe_vectors), _unpack(pa.table(batch)), hasher, None, k)
+            yield _rerank(probes, pa.table(batch), hasher, None, k)
 
     neighbours = _keep_nearest(corpus.mapInArrow(scan, _FOUND), k)
     radius = neighbours.agg(F.ceil(F.percentile("differing_bits", target_recall))).first()[0]
@@ -100,41 +119,53 @@ def _calibrate(probes: pa.Table, corpus: DataFrame, hasher: Hasher, k: int, targ
 
 
 def _search(
-    queries: DataFrame, corpus: DataFrame, n_rows: int, rows_per_task: int, hasher: Hasher, radius: int, k: int
+    queries: DataFrame, corpus: DataFrame, hasher: Hasher, index: MultiIndex, k: int, rows_per_task: int
 ) -> DataFrame:
-    n_shards, n_blocks = (max(1, math.ceil(size / rows_per_task)) for size in (n_rows, queries.count()))
+    def sent_to(rows: DataFrame, shards_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = max(1, 2**20 // shards_of(np.zeros(1, np.uint64)).size)
+            for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+                yield part.append_column("shards", to_vectors(shards_of(hasher.codes(_unpack(part)[1]))))
+
+        routed = rows.mapInArrow(route, f"id long, vector {dict(rows.dtypes)['vector']}, shards array<long>")
+        return routed.select("id", "vector", F.explode("shards").alias("shard"))
+
+    def search_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        return pa.table(_rerank(visitors, members, hasher, index, k))
+
+    sides = _cut_into_tiles(sent_to(queries, index.probed_shards), sent_to(corpus, index.home_shards), rows_per_task)
+    visitors, members = (side.groupBy("shard", "lane", "block") for side in sides)
+    return _keep_nearest(visitors.cogroup(members).applyInArrow(search_tile, _FOUND), k)
 
-    def one_of(n_parts: int) -> Column:
-        return F.pmod(F.xxhash64("id", "vector"), F.lit(n_parts)).cast("int")
 
-    def each_of(n_parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _cut_into_tiles(visitors: DataFrame, members: DataFrame, rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Deal a crowded shard's visitors into lanes and its members into blocks. Every lane meets every block."""
+    sides = visitors.select("shard", F.lit(True).alias("visits")).union(members.select("shard", F.lit(False)))
+    n_lanes, n_blocks = (F.ceil(F.count_if(side) / rows_per_task) for side in (F.col("visits"), ~F.col("visits")))
+    sizes = sides.groupBy("shard").agg(n_lanes.alias("n_lanes"), n_blocks.alias("n_blocks"))
+    used = materialize(sizes.where("n_lanes > 0 AND n_blocks > 0"))
 
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.table(_best_in_shard(_unpack(block), _unpack(shard), hasher, radius, k))
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # There are at most SUBSTRINGS * 2 ** SUBSTRING_BITS shards.
+        return rows.join(F.broadcast(used), "shard").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(id, vector), n_{own}s) AS {own}",
+            f"explode(sequence(0, n_{other}s - 1)) AS {other}",
+        )
 
-    blocks = queries.select("*", one_of(n_blocks).alias("block"), each_of(n_shards).alias("shard"))
-    shards = corpus.select("*", each_of(n_blocks).alias("block"), one_of(n_shards).alias("shard"))
-    tiles = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
-    return _keep_nearest(tiles.applyInArrow(search_tile, _FOUND), k)
+    return deal(visitors, "lane", "block"), deal(members, "block", "lane")
 
 
-def _best_in_shard(
-    queries: tuple[np.ndarray, np.ndarray],
-    shard: tuple[np.ndarray, np.ndarray],
-    hasher: Hasher,
-    radius: int | None,
-    k: int,
-) -> pa.RecordBatch:
-    """Each query's `k` nearest ids within the radius, or among all rows if it is None."""
-    (query_ids, query_vectors), (ids, vectors) = queries, shard
+def _rerank(queries: pa.Table, members: pa.Table, hasher: Hasher, index: MultiIndex | None, k: int) -> pa.RecordBatch:
+    """Each query's `k` nearest ids among those that probing a shard of `index` finds; without one, among all."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
-    if len(query_ids) and len(ids):
+    if len(queries) and len(members):
+        (query_ids, query_vectors), (ids, vectors) = _unpack(queries), _unpack(members)
         codes = hasher.codes(vectors)
-        index = None if radius is None else MultiIndex(codes)
+        shard = None if index is None else Shard(index, members["shard"][0].as_py(), codes)
         n_needed = k + len(ids) - len(np.unique(ids))
         for query_id, vector, code in zip(query_ids, query_vectors, hasher.codes(query_vectors), strict=True):
-            rows = np.arange(len(ids)) if index is None else index.within(code, radius)
+            rows = np.arange(len(ids)) if shard is None else shard.within_radius(code)
             rows = rows[ids[rows] != query_id]
             differences = vectors[rows]
             differences -= vector
@@ -161,6 +192,5 @@ def _keep_nearest(found: DataFrame, k: int) -> DataFrame:
     return once.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return rows["id"].to_numpy(), values.reshape(len(rows), -1 if len(rows) else 0)
+def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), to_matrix(rows["vector"]).astype(np.float64)
