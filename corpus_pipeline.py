@@ -8,16 +8,19 @@ In every stage a null text counts as empty, null and repeated ids are allowed, t
 no rows give no rows. Rows that are equal in id and text are treated alike, and become one in the third stage.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.llm.boilerplate import remove_boilerplate
 from wardloom.llm.columns import WORD
 from wardloom.llm.near_duplicates import drop_near_duplicates
+from wardloom.llm.packing import assemble_sequences
 from wardloom.llm.quality_classifier import quality_score
 from wardloom.llm.queries import MIN_QUALITY_SCORE, learn_quality, pack_for_training, read_table
 from wardloom.llm.sanitising import sanitise
-from wardloom.session import materialize
+from wardloom.session import build_session, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +29,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and drop the documents that had no other words."""
-    cleaned = remove_boilerplate(_wrapped(docs, "source"))
+    """Remove the lines that many sources share, and drop the documents that had no other words.
+
+    The first document with such a line keeps it, so one copy of a much reprinted text survives.
+    """
+    cleaned = remove_boilerplate(_wrapped(docs, "source"), keep_first=True)
     return _unwrapped(cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)), F.col("text"))
 
 
@@ -63,6 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write the padded training sequences of a corpus as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.corpus)).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """Set the caller's columns aside, where an operator's outputs cannot replace them."""
     aside = F.struct("*").withField("text", F.lit(""))
@@ -72,3 +87,7 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 def _unwrapped(rows: DataFrame, text: Column) -> DataFrame:
     docs = rows.select(F.col("given").withField("text", text).alias("given")).select("given.*")
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()

@@ -23,6 +23,12 @@ def test_sites_count_and_repeats_do_not(spark):
     assert Counter(tuples(result, "doc_id", "text", "n_removed_lines", "line")) == Counter(expected)
 
 
+def test_one_copy_of_a_reprinted_text_can_stay(spark):
+    rows = [(3, "news\nSign up", "a"), (2, "news\nSign up", "b"), (1, "other\nSign up", "b")]
+    result = remove_boilerplate(documents(spark, rows), min_sites=2, keep_first=True)
+    assert tuples(result, "doc_id", "text") == [(1, "other\nSign up"), (2, "news"), (3, "")]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_close_calls_are_counted_exactly_where_the_sketch_is_coarse(spark):
     spreads = [5, 100, *range(480, 520), 1500]

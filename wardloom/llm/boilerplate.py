@@ -19,6 +19,7 @@ def remove_boilerplate(
     documents: DataFrame,
     min_sites: int = 10,
     sketch_bits: int = 10,
+    keep_first: bool = False,
     site_column: str = "source",
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -26,7 +27,9 @@ def remove_boilerplate(
     """Every row, its text without the lines that `min_sites` or more sites have, and `n_removed_lines`.
 
     Lines end at a line feed and are compared without the white space around them. The others stay as
-    they are, in order. Blank lines are never removed. A sketch has `2 ** sketch_bits` registers.
+    they are, in order. Blank lines are never removed. A sketch has `2 ** sketch_bits` registers. With
+    `keep_first`, each such line stays in the document with the smallest id that has it, so that an
+    article which many sites reprint is not lost altogether.
 
     A null text becomes empty. A row with a null site is cleaned, but adds no site. Null and repeated ids
     are allowed, and repeated rows get the same result. All other columns pass through, except that one
@@ -41,6 +44,10 @@ def remove_boilerplate(
 
     widespread = _widespread_lines(lines, min_sites, sketch_bits)
     doomed = salted_join(lines, widespread, ["line_hash"], spread_by="key", how="left_semi")
+    if keep_first:
+        doomed = materialize(doomed)
+        firsts = doomed.groupBy("line_hash").agg(F.min("key").alias("key"))
+        doomed = doomed.join(firsts, ["line_hash", "key"], "left_anti")
     places = materialize(doomed.groupBy("key").agg(F.collect_set("place").alias("places")))
 
     def cleaned(found: Column) -> dict[str, Column]:
