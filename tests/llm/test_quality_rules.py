@@ -38,11 +38,12 @@ def test_expectation_maximisation_recovers_accuracies_without_labels():
 
 
 def test_one_objection_is_outvoted_where_several_are_not(spark):
-    # The last ten texts are deliberately corrupted for the test.
+    # The last twenty texts are deliberately corrupted for the test.
     texts = [article(n) for n in range(60)] + [article(n).replace(".", "") for n in range(60, 80)]
     texts += [prose(n, 80).upper().replace(" ", "$$$!!! ") for n in range(10)]
+    texts += [prose(n, 80).replace(" ", " | ") for n in range(10)]
     rows = dicts(judge_by_rules(documents(spark, enumerate(texts)))[0].orderBy("doc_id"))
-    assert [row["kept"] for row in rows] == [True] * 80 + [False] * 10
+    assert [row["kept"] for row in rows] == [True] * 80 + [False] * 20
     assert all(POOR in row["votes"] and not row["base_failed"] for row in rows[60:])
 
 

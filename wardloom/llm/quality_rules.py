@@ -39,6 +39,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     Rule("letters", "n_non_letters > 0.15 * word_chars", "n_non_letters < 0.08 * word_chars"),
+    Rule("real_words", "n_letterless_words > 0.2 * n_words", "n_letterless_words < 0.05 * n_words"),
     Rule("capitals", "n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
     Rule("exclamations", "n_exclamations > 0.1 * n_words", "n_exclamations < 0.02 * n_words"),
     Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "word_chars > 4 * n_words"),

@@ -45,6 +45,7 @@ def text_statistics(documents: DataFrame, id_column: str = "doc_id", text_column
         "n_distinct_words": F.size("vocabulary"),
         "n_stop_words": F.size(F.array_intersect("vocabulary", F.lit(list(STOP_WORDS)))),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^a-z\s\p{L}\p{M}]")),
+        "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^a-z\s\p{L}]++(?!\S)")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
     }
