@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import DIRTY, dicts, exported_rows, tuples
 from wardloom.llm import queries
 from wardloom.llm.personal_data import personal_spans
-from wardloom.llm.sanitising import sanitise
+from wardloom.llm.sanitising import DisclosurePolicy, sanitise
 
 FRAGMENTS = ["a", "b.c", "@", ".", "-", " ", "+", "(", ")", "1", "25", "256", "007", "1.2.3", "4111 1111", "😀", "\n", "_"]
 CARD = "4111 1111 1111 1111"
@@ -65,6 +65,15 @@ def test_a_very_long_text_is_sanitised_to_its_end(sanitised):
     assert texts_of(sanitised, 8) == [" ".join(f"{prose(n, 30)} [EMAIL]" for n in range(3000))]
 
 
+@pytest.mark.parametrize(("max_disclosure", "cure"), [(0.49, "[REMOVED]"), (0.51, "rest")])
+def test_a_term_goes_once_it_discloses_enough_of_a_protected_phrase(spark, max_disclosure, cure):
+    # Of 64 texts, 4 name the illness, which is 4 bits. "rest" is in 16 and so discloses 2 of them.
+    texts = [f"{n}: Blue Fever, rest" for n in range(4)] + ["rest, no blue fevers"] * 12 + ["other"] * 48
+    policy = DisclosurePolicy(max_disclosure, protected_phrases=("blue fever", "c++"))
+    result = sanitise(documents(spark, enumerate(texts)), policy)
+    assert tuples(result, "doc_id", "sanitised")[3:5] == [(3, f"3: [PROTECTED], {cure}"), (4, texts[4])]
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(sanitise(documents(spark, []))) == []
 

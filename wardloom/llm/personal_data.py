@@ -4,7 +4,8 @@ A span has `kind`, `start`, `end` (code points, end exclusive) and `value`. The
 in the text, however long it is and however many spans it has.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from operator import add
 from typing import NamedTuple
 
@@ -67,14 +68,21 @@ KINDS = (
 )
 
 
-def personal_spans(text: Column) -> Column:
-    """The spans of all `KINDS`, by kind and then by start. A match that is not valid is dropped, not retried."""
+def phrase_kind(name: str, phrases: Sequence[str]) -> Kind:
+    """A kind that matches any of the phrases as whole words, in any case. The longest wins."""
+    listed = "|".join(re.escape(phrase) for phrase in sorted(phrases, key=len, reverse=True))
+    pattern = rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{listed})(?![\p{{L}}\p{{N}}])"
+    return Kind(name, pattern, lambda text: text.rlike(pattern), lambda match: F.lit(True))
+
+
+def personal_spans(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
+    """The spans of all `kinds`, by kind and then by start. A match that is not valid is dropped, not retried."""
 
     def of_kind(bound_text: Column, kind: Kind) -> Column:
         valid = F.filter(locate(bound_text, kind.pattern, kind.name), lambda span: kind.is_valid(span["value"]))
         return F.when(kind.may_occur(bound_text), valid).otherwise(F.array())
 
-    return bind(text, lambda bound_text: F.concat(*(of_kind(bound_text, kind) for kind in KINDS)))
+    return bind(text, lambda bound_text: F.concat(*(of_kind(bound_text, kind) for kind in kinds)))
 
 
 def entity_of(span: Column) -> Column:

@@ -1,8 +1,9 @@
 """Remove personal data, and the terms from which it could be inferred (after Sánchez and Batet, 2016).
 
-Every e-mail address, IP address, card and phone number is a protected entity `c`, which carries
-`-log p(c)` of information. A term `t` near it discloses `log p(c | t) / p(c)` of that, with all
-probabilities counted over the documents of the whole corpus. Only DataFrame functions are used.
+Every e-mail address, IP address, card and phone number is a protected entity `c`, and so is any phrase
+that the policy names. It carries `-log p(c)` of information. A term `t` near it discloses
+`log p(c | t) / p(c)` of that, with all probabilities counted over the documents of the whole corpus.
+Only DataFrame functions are used.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,15 @@ from pyspark.sql import functions as F
 
 from wardloom.llm.columns import TERM, bind, find_all, row_key, whole_text
 from wardloom.llm.joins import broadcast_if_measured_small, salted_join, with_findings
-from wardloom.llm.personal_data import entity_of, locate, personal_spans, replace_spans, with_excerpts
+from wardloom.llm.personal_data import (
+    KINDS,
+    entity_of,
+    locate,
+    personal_spans,
+    phrase_kind,
+    replace_spans,
+    with_excerpts,
+)
 from wardloom.session import materialize
 
 REMOVED = "[REMOVED]"
@@ -27,12 +36,19 @@ class DisclosurePolicy:
     It co-occurs with an entity if it lies within `context_chars` of a mention. It must do so in
     `min_contexts` different contexts, since any rare word would seem to reveal an entity that is
     mentioned once, or only in copies of one text. Its generalisation is its first `stem_chars` and `*`.
+    `protected_phrases` are further entities, such as the names of people or diagnoses.
     """
 
     max_disclosure: float = 0.8
     context_chars: int = 120
     min_contexts: int = 3
     stem_chars: int = 3
+    protected_phrases: tuple[str, ...] = ()
+
+    def entities(self, text: Column) -> Column:
+        """The spans of all that is protected."""
+        named = [phrase_kind("protected", self.protected_phrases)] if self.protected_phrases else []
+        return personal_spans(text, [*KINDS, *named])
 
     def generalise(self, term: Column) -> Column:
         """The class of all terms that begin like this one."""
@@ -66,7 +82,7 @@ def sanitise(
     mentions = materialize(_mentions(texts, policy))
     unsafe = materialize(_unsafe_forms(texts, mentions, policy))
     replacements = materialize(_replacements(mentions, unsafe, policy))
-    marked = with_findings(documents, key, replacements, lambda found: {"spans": _all_spans(text, found)})
+    marked = with_findings(documents, key, replacements, lambda found: {"spans": _all_spans(text, found, policy)})
     return marked.withColumn("sanitised", replace_spans(text, F.col("spans")))
 
 
@@ -86,7 +102,7 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         return F.when(F.size(spans) > 0, described)
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    return numbered.select("key", "row", F.inline(bind(personal_spans(F.col("text")), describe_all)))
+    return numbered.select("key", "row", F.inline(bind(policy.entities(F.col("text")), describe_all)))
 
 
 def _unsafe_forms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -125,7 +141,7 @@ def _replacements(mentions: DataFrame, unsafe: DataFrame, policy: DisclosurePoli
     return per_document.select("key", F.map_from_entries(F.transform(terms, entry)).alias("replacements"))
 
 
-def _all_spans(text: Column, replacements: Column) -> Column:
+def _all_spans(text: Column, replacements: Column, policy: DisclosurePolicy) -> Column:
     def replaced_by(span: Column, replacement: Column) -> Column:
         return span.withField("replacement", replacement).dropFields("value")
 
@@ -136,5 +152,5 @@ def _all_spans(text: Column, replacements: Column) -> Column:
         return replaced_by(span, F.try_element_at(replacements, F.lower(span["value"])))
 
     terms = F.filter(F.transform(locate(text, TERM, "term"), hide_term), lambda span: span["replacement"].isNotNull())
-    entities = F.transform(personal_spans(text), hide_entity)
+    entities = F.transform(policy.entities(text), hide_entity)
     return F.concat(entities, F.when(replacements.isNotNull(), terms).otherwise(F.array()))
