@@ -13,13 +13,17 @@ from wardloom.queries import duckdb_sql, lifecycle, store
 from wardloom.use_cases import INTRUSION, MALWARE, MULTICLASS
 
 OWN_STORE = "uid string, features string, outcome int"
+ANIMALS = ["ant", "bee", "cat"]
 
 
 def test_a_repeated_key_counts_once_by_its_last_value(spark, tmp_path):
     payloads = ['{"a":1,"a":2}', '{"a":1,"b":{"k":1,"k":2},"a":"x"}']
     rows = [{"uid": str(n), "use_case": "malware", "features": payload} for n, payload in enumerate(payloads)]
     found = store.discover_store_schema(spark, exports_with(tmp_path, TINY, feature_store=rows))
-    assert [row[1:] for row in tuples(found)] == [("a", "categorical", 1, 1, 0, 0, 0), ("b", "categorical", 0, 0, 0, 1, 1)]
+    assert tuples(found) == [
+        ("malware", "a", "categorical", 1, 1, 0, 0, 0),
+        ("malware", "b", "categorical", 0, 0, 0, 1, 1),
+    ]
 
 
 def test_discovered_features_get_the_statistics_of_the_declared_ones(spark):
@@ -38,8 +42,8 @@ def test_keys_are_compared_exactly_and_may_have_any_name(spark, workspace):
         '{"X": 1, "x": "a", "split": 0, "": 1, "a.b `c`": 4, "é": [], "url": "u", "n": 9, "n": "n/a"}',
         '{"X": 3, "x": 7, "split": 2, "": "n/a", "a.b `c`": 6, "n": 5}',
     ]
-    rows = frame(spark, OWN_STORE, [("1", payloads[0], 0), ("2", payloads[1], 1), ("3", '{"late": 1}', 2), ("4", "", 1)])
-    dataset, fit = datasets.publish_discovered(workspace, INTRUSION, rows)
+    rows = [("1", payloads[0], 0), ("2", payloads[1], 1), ("3", '{"late": 1}', 2), ("4", "", 1)]
+    dataset, fit = datasets.publish_discovered(workspace, INTRUSION, frame(spark, OWN_STORE, rows))
     assert [(item["feature"], item["kind"], item.get("mean"), item["drop_reason"]) for item in fit.findings] == [
         ("", "numeric", 1, "constant"),
         ("X", "numeric", 2, None),
@@ -64,9 +68,9 @@ def test_onboarding_learns_from_unknown_columns_and_loads_each_file_once(spark,
     def run(*texts):
         archives = frame(spark, schemas.ARCHIVES, [(n, "a.zip", made[text]) for n, text in enumerate(texts)])
         like = replace(MULTICLASS, candidates=("gnb",))
-        return dicts(onboard(workspace, "animals", archives, "Kind", ["ant", "bee", "cat"], ["tag"], like))
+        return dicts(onboard(workspace, "animals", archives, "Kind", ANIMALS, ["tag"], like))
 
-    lines = "".join(f"{size * 100 + n},t{n},{kind}\n" for n in range(20) for size, kind in enumerate(["ant", "bee", "cat"]))
+    lines = "".join(f"{size * 100 + n},t{n},{kind}\n" for n in range(20) for size, kind in enumerate(ANIMALS))
     first, second = f"Position,tag,kind\n{lines}n/a,t,dog\n1,2\n", "kind,position,uid\n,205,n/a\n"
     made = {text: make_zip([("a.csv", text)]) for text in (first, second)}
     run(first)

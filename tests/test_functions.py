@@ -102,7 +102,9 @@ def test_keys_are_cut_from_the_text_in_any_place_and_spelling(spark):
         '{"uid":"b","x":1e999,"n":{"k":1,"k":2}}': '{"x":1e999,"n":{"k":1,"k":2}}',
         ' { "y" : 1.50 , "uid" : "a,\\"b" }\n': '{ "y" : 1.50 }',
         '{"\\u0075id":"a","label":1,"uid":"b"}': "{}",
-        '{"label":[1,{"a":"]","b":2}],"t":",\\"uid\\":1","n":{"a":0,"uid":1}}': '{"t":",\\"uid\\":1","n":{"a":0,"uid":1}}',
+        '{"label":[1,{"a":"]","b":2}],"t":",\\"uid\\":1","n":{"a":0,"uid":1}}': (
+            '{"t":",\\"uid\\":1","n":{"a":0,"uid":1}}'
+        ),
         '{"t":"a,","uid":1,"Uid":"{"}': '{"t":"a,","Uid":"{"}',
         "{}": "{}",
     }

@@ -230,7 +230,8 @@ def test_retraining_uses_the_callers_decoder_and_reports_what_it_skips(spark, wo
 def test_the_closed_loop_serves_a_detector_that_finds_the_bright_regions(spark):
     rows = {row["uid"]: row for row in dicts(pictures.harvest_retrain_redetect(spark, SMALL))}
     untrained = {row["uid"]: row for row in dicts(pictures.stream_detect_images(spark, SMALL))}
-    assert {uid: row["message_id"] for uid, row in rows.items()} == {u: row["message_id"] for u, row in untrained.items()}
+    assert rows.keys() == untrained.keys()
+    assert all(rows[uid]["message_id"] == row["message_id"] for uid, row in untrained.items())
     assert np.mean([rows[uid]["prediction"] == row["prediction"] for uid, row in untrained.items()]) >= 0.8
     corners = ("x1", "y1", "x2", "y2")
     boxed = [row for row in untrained.values() if row["prediction"]]

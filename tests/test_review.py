@@ -68,7 +68,8 @@ def test_merging_and_purging_again_changes_nothing(spark):
 def test_one_verdict_writes_one_row(spark):
     workspace = Exports(spark, SMALL).working_copy("feature_store", "predictions")
     uid = feedback.write_review_queue(workspace).where("use_case = 'phishing' AND prediction = 1").first().uid
-    feedback.merge_verdicts(workspace, frame(spark, schemas.VERDICTS, [(1, uid, "phishing", "incorrect", None, day(1))]))
+    verdict = (1, uid, "phishing", "incorrect", None, day(1))
+    feedback.merge_verdicts(workspace, frame(spark, schemas.VERDICTS, [verdict]))
     written = spark.read.parquet(f"{workspace.features.path}/0*")
     assert tuples(written, "use_case", "uid", "outcome") == [("phishing", uid, 0)]
     assert workspace.features.read().count() == len(exported_rows(SMALL, "feature_store"))

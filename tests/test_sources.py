@@ -176,10 +176,11 @@ def test_file_trees_keep_empty_hidden_and_oddly_named_files(spark, tmp_path):
 
 def test_a_stopped_tree_is_refused_until_a_rerun_finishes_it(spark, tmp_path):
     root, schema = f"{tmp_path}/tree", "relative_path string, content binary"
+    failing = spark.sql("SELECT 'a.txt' AS relative_path, binary(raise_error('stopped')) AS content")
     with pytest.raises(Exception, match="No such file"):
         file_tree.list_files(spark, root)
     with pytest.raises(Exception, match="stopped"):
-        file_tree.write_files(spark.sql("SELECT 'a.txt' AS relative_path, binary(raise_error('stopped')) AS content"), root)
+        file_tree.write_files(failing, root)
     with pytest.raises(OSError, match="not written to its end"):
         file_tree.list_files(spark, root)
     assert file_tree.write_files(frame(spark, schema, [("a.txt", b"1")]), root) == 1

@@ -73,7 +73,8 @@ def experiment(workspace: Workspace, arguments: Arguments) -> DataFrame:
 
 def retrain_detector(workspace: Workspace, arguments: Arguments) -> DataFrame:
     """If feedback calls for it, retrain the detector on zipped pictures and the approved uploads."""
-    return detector.retrain_detector(workspace, scan_archives(workspace.spark, arguments.path), decode=arguments.decoder)
+    archives = scan_archives(workspace.spark, arguments.path)
+    return detector.retrain_detector(workspace, archives, decode=arguments.decoder)
 
 
 def activate(workspace: Workspace, arguments: Arguments) -> None:
@@ -100,10 +101,10 @@ def publish(workspace: Workspace, arguments: Arguments) -> None:
 
 def serve(workspace: Workspace, arguments: Arguments) -> None:
     """Store and score incoming records, and run the detector on incoming pictures."""
-    broker, active_detector = _broker(workspace, arguments), detector.active_bright_region(workspace) or BrightRegion()
+    broker, active = _broker(workspace, arguments), detector.active_bright_region(workspace) or BrightRegion()
     finish(
         consumers.ingest_and_score(workspace, broker.stream(), arguments.every),
-        consumers.detect_uploads(workspace, broker.stream(), lambda: active_detector, arguments.every, arguments.decoder),
+        consumers.detect_uploads(workspace, broker.stream(), lambda: active, arguments.every, arguments.decoder),
     )
 
 

@@ -45,7 +45,7 @@ def last_entries(parsed: Column) -> Column:
 def without_repeated_keys(payload: Column | str) -> Column:
     """A payload in which only the last value of each top-level key remains."""
     repeats = F.exists(F.array(F.json_object_keys(payload)), lambda keys: F.size(F.array_distinct(keys)) < F.size(keys))
-    once = F.transform(F.array(json_object(payload)), lambda parsed: F.to_json(F.map_from_entries(last_entries(parsed))))
+    once = F.transform(F.array(json_object(payload)), lambda body: F.to_json(F.map_from_entries(last_entries(body))))
     return F.coalesce(F.when(repeats, once[0]), payload)
 
 
@@ -139,8 +139,8 @@ def _without_nested_members(members: Column, unwanted: str) -> Column:
         return F.struct(depth.alias("depth"), cutting.alias("cutting"), place.alias("place"), cut.alias("cut"))
 
     def rejoin(pieces: Column) -> Column:
-        cut = F.aggregate(pieces, as_state(F.lit(0), F.lit(False), F.lit(0), F.array().cast("array<int>")), follow)["cut"]
-        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), cut)
+        start = as_state(F.lit(0), F.lit(False), F.lit(0), F.array().cast("array<int>"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.aggregate(pieces, start, follow)["cut"])
         return F.array_join(F.transform(kept, lambda place: pieces[place]), "")
 
     return F.transform(F.array(F.regexp_extract_all(members, F.lit(rf",(?:{_STRING}|[^,\"]++)*+"), 0)), rejoin)[0]

@@ -89,7 +89,8 @@ def train_tree(
     """
 
     def grow(rows: TrainingSet, smallest_leaf: int) -> MllibClassifier:
-        return fit_estimator(DecisionTreeClassifier(maxBins=TREE_BINS, minInstancesPerNode=smallest_leaf, **_DEEP), rows)
+        tree = DecisionTreeClassifier(maxBins=TREE_BINS, minInstancesPerNode=smallest_leaf, **_DEEP)
+        return fit_estimator(tree, rows)
 
     data, held_back = data.sample(max_training_rows), random_share("uid", "validation") < VALIDATION_SHARE
     rest = training_set(data.rows.where(~held_back), data.n_inputs) if len(leaf_rows) > 1 else None

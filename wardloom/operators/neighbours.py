@@ -123,7 +123,8 @@ class NeighbourIndex:
                 vectors = to_matrix(lane["inputs"]), to_matrix(block["inputs"])
                 probe, member, distance = pairing(*vectors, lane["radius"].to_numpy())
             columns = {name: lane[name].take(probe) for name in probe_columns}
-            return pa.table(columns | {name: block[name].take(member) for name in member_columns} | {"distance": distance})
+            columns |= {name: block[name].take(member) for name in member_columns}
+            return pa.table(columns | {"distance": distance})
 
         grid = self._crowded_cells(probes, members)
         lanes, blocks = _deal(probes, grid, "lane", "block"), _deal(members, grid, "block", "lane")
@@ -162,8 +163,9 @@ def _split_cells(examples: DataFrame, cell_rows: int, levels_left: int) -> DataF
     sample = drawn.join(broadcast_if_small(plans), "cell").where(f"draw * size <= {_SAMPLE_PER_CELL} * n_children")
 
     def fit(rows: pa.Table) -> pa.Table:
-        cell, centres = rows["cell"][0], k_means(to_matrix(rows.sort_by("draw")["inputs"]), rows["n_children"][0].as_py())
-        children = (cell.as_py() << _CHILD_BITS) + np.arange(len(centres))
+        cell, n_centres = rows["cell"][0].as_py(), rows["n_children"][0].as_py()
+        centres = k_means(to_matrix(rows.sort_by("draw")["inputs"]), n_centres)
+        children = (cell << _CHILD_BITS) + np.arange(len(centres))
         return pa.table({"cell": pa.repeat(cell, len(centres)), "child": children, "inputs": to_vectors(centres)})
 
     return sample.groupBy("cell").applyInArrow(fit, _CENTRES)

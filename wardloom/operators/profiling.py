@@ -201,14 +201,15 @@ def discover_features(df: DataFrame, source: str, excluded: Collection[str] = ()
     It is a double if the key holds a number somewhere, and otherwise only nulls and `n/a`. Else it is text.
     """
     keys = _count_types(df, source, []).where(F.col("json_key").isNotNull() & ~F.col("json_key").isin(list(excluded)))
-    is_numeric = dict(keys.selectExpr("json_key", "n_numbers > 0 AND n_numbers + n_nulls + n_unavailable = n").collect())
+    only_numbers = F.expr("n_numbers > 0 AND n_numbers + n_nulls + n_unavailable = n")
+    is_numeric = dict(keys.select("json_key", only_numbers).collect())
     ordered = sorted(is_numeric, key=lambda key: (len(key.encode()), key))
     types = ("double" if is_numeric[key] else "string" for key in ordered)
     return dict(zip(column_names(ordered), types, strict=True))
 
 
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> Columns:
-    """For each text column, the first of `bigint`, `double` and `string` that holds all fields but empty ones and `n/a`."""
+    """For each text column, the first of `bigint`, `double` and `string` that fits. Empty and `n/a` fit all."""
     if not columns:
         return {}
     fields = cells(texts, columns, "string").where(~F.col("value").isin("", NOT_AVAILABLE))

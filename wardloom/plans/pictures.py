@@ -116,12 +116,12 @@ def publish_pictures(
     if not table.tags():
         with readable_members(workspace, archives, TOP_LEVEL) as members:
             pairs = materialize(pair_with_labels(members).withColumn("is_whole", is_whole))
-        harvested = harvested_pictures(workspace).read().withColumn("is_whole", is_whole)
+        harvested = harvested_pictures(workspace).read().withColumns({"is_whole": is_whole, "harvested": F.lit(True)})
         archived = union_all([train_test_split(pairs.where("is_whole"), "image_name"), pairs.where("NOT is_whole")])
-        both = union_all([archived.withColumn("harvested", F.lit(False)), harvested.withColumn("harvested", F.lit(True))])
+        both = union_all([archived.withColumn("harvested", F.lit(False)), harvested])
         table.replace(both.withColumn("split", F.when(F.col("is_whole"), F.col("split")).otherwise(UNDECODABLE)))
-    skipped = only_split(table.read(), UNDECODABLE).selectExpr("image_name AS file_path", "'undecodable picture' AS reason")
-    workspace.quarantine.append(skipped, f"pictures-version{version}")
+    skipped = only_split(table.read(), UNDECODABLE).withColumnRenamed("image_name", "file_path")
+    workspace.quarantine.append(skipped.withColumn("reason", F.lit("undecodable picture")), f"pictures-{version}")
     record_detection_version(workspace, version)
     return table.read()
 

@@ -61,8 +61,10 @@ def publish_discovered_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     workspace, store = exports.working_copy("dataset_versions"), exports.read("feature_store")
     published = concurrently(spark, lambda use_case: publish_discovered(workspace, use_case, store), TABULAR_USE_CASES)
-    reports = (_report(*result).withColumn("use_case", F.lit(result[0].use_case.name)) for result in published if result)
-    return union_all([empty_frame(spark, f"use_case string, {FIT_REPORT}, n_rows bigint, data_version bigint"), *reports])
+    reports = [empty_frame(spark, f"use_case string, {FIT_REPORT}, n_rows bigint, data_version bigint")]
+    for dataset, fit in filter(None, published):
+        reports.append(_report(dataset, fit).withColumn("use_case", F.lit(dataset.use_case.name)))
+    return union_all(reports)
 
 
 def onboard_undeclared_files(spark: SparkSession, data_dir: str) -> DataFrame:

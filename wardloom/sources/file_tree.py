@@ -91,8 +91,8 @@ def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         for folder in batch["relative_path"].to_pylist():
             for part in batched(_entries(file_system, posixpath.join(base, folder)), _NAMES_PER_BATCH):
-                names, is_folder = zip(*part, strict=True)
-                yield pa.record_batch([[posixpath.join(folder, name) for name in names], is_folder], schema=batch.schema)
+                paths = [posixpath.join(folder, name) for name, _ in part]
+                yield pa.record_batch([paths, [is_folder for _, is_folder in part]], schema=batch.schema)
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,7 +80,8 @@ class FeatureWait:
             arrivals = self._arrivals.append(first_sent, tag)
             horizons = self._horizons.read()
             if lateness is not None:
-                horizons = horizons.union(opened.agg(F.max("sent_at") - F.lit(self.pause * (self.tries - 1) + lateness)))
+                patience = self.pause * (self.tries - 1) + lateness
+                horizons = horizons.union(opened.agg(F.max("sent_at") - F.lit(patience)))
             overdue, waiting = _sent_before(horizons), self._waiting.read()
             (helped,) = narrowed_to(arrivals, RECORD_KEY, waiting.where(~overdue))
             revisited = self._still_waiting(helped.unionByName(waiting.where(overdue)))
