@@ -9,7 +9,8 @@ from wardloom.llm.boilerplate import remove_boilerplate
 
 
 def test_sites_count_and_repeats_do_not(spark):
-    rows = [(1, "Sign up\n\nfirst\nours\n  Sign up\r", "a"), (2, "Sign up\n\nours\nsign up", "b"), (3, "\nSign up", "c")]
+    rows = [(1, "Sign up\n\nfirst\nours\n  Sign up\r", "a"), (2, "Sign up\n\nours\nsign up", "b")]
+    rows += [(3, "\nSign up", "c")]
     rows += [(4, "ours\nSign up", None), (4, "ours\nSign up", None), (None, "Sign up", "a"), (1, "x\nSign up", "a")]
     cleaned = [("\nfirst\nours", 2), ("\nours\nsign up", 1), ("", 1), ("ours", 1), ("ours", 1), ("", 1), ("x", 1)]
     unchanged = [*ODD_ROWS, *((n, "ours", "a") for n in range(100, 400))]

@@ -48,14 +48,16 @@ def test_no_line_of_ten_sources_is_left(results):
 
 
 def test_the_first_of_each_group_stays(texts):
-    kept = {doc_id: texts[2][doc_id] for doc_id, _, _, is_kept in brute_force.near_duplicate_groups(texts[2]) if is_kept}
+    groups = brute_force.near_duplicate_groups(texts[2])
+    kept = {doc_id: texts[2][doc_id] for doc_id, _, _, is_kept in groups if is_kept}
     assert texts[3] == kept != texts[2]
 
 
 def test_personal_data_goes_and_other_texts_stay_as_they_are(texts):
     assert texts[4].keys() == texts[3].keys()
     assert not any(map(brute_force.personal_spans, texts[4].values()))
-    assert all((texts[4][doc_id] != text) == bool(brute_force.personal_spans(text)) for doc_id, text in texts[3].items())
+    for doc_id, text in texts[3].items():
+        assert (texts[4][doc_id] != text) == bool(brute_force.personal_spans(text))
 
 
 def test_the_pieces_spell_the_sanitised_texts(results, texts):

@@ -39,7 +39,8 @@ def test_edited_notices_match_exactly_if_enough_of_them_is_contained(spark):
         containment = len(shingles(edited) & shingles(notice.text)) / len(shingles(notice.text))
         expected[doc_id] = [(notice.license, containment)] if containment >= 0.8 else []
     found = scan_licenses(documents(spark, rows), notices).collect()
-    assert {row.doc_id: [(match.license, match.containment) for match in row.license_matches] for row in found} == expected
+    matched = {row.doc_id: [(match.license, match.containment) for match in row.license_matches] for row in found}
+    assert matched == expected
     assert 100 < sum(map(len, expected.values())) < 200
 
 
@@ -53,6 +54,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_finds_the_documents_that_speak_of_a_license(spark):
-    rows = exported_rows(DIRTY, "documents")
-    expected = sorted((row["doc_id"], bool(re.search("(?i)license|rights reserved", row["text"] or ""))) for row in rows)
+    rows, telltale = exported_rows(DIRTY, "documents"), re.compile("(?i)license|rights reserved")
+    expected = sorted((row["doc_id"], bool(telltale.search(row["text"] or ""))) for row in rows)
     assert [(doc_id, n > 0) for doc_id, n, *_ in tuples(queries.declared_licenses(spark, DIRTY))] == expected

@@ -18,14 +18,16 @@ BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a></li>" for n in range(8)) + "</ul>"
 SCRAPS = "".join(f"<div><span><b>{n}</b></span> <i>views</i></div>" for n in range(6))
 CHATTER = f"<p>{prose(4, 300)}</p>"
+INTERRUPTION = f"<div class=ad>{CHATTER}</div><form>Mail</form>"
+FRAGMENTS = ["<", ">", "</", "p", "div", "article", "li", "a href", "<![", "<!--", "&#", " x ", "/>"]
 LAYOUTS = {
-    "semantic": f"<header>{MENU}</header><main><article>{BODY}</article></main><aside>{CHATTER}</aside><footer>x</footer>",
-    "named": f"<div id='cookieNotice'>{CHATTER}</div><div class='post'>{BODY}</div><div class='comments'>{CHATTER}</div>",
+    "semantic": f"<header>{MENU}</header><main><article>{BODY}</article></main><aside>{CHATTER}</aside><footer>x",
+    "named": f"<div id=cookieNotice>{CHATTER}</div><div class=post>{BODY}</div><div class='comments'>{CHATTER}</div>",
     "unmarked": f"<div>{MENU}</div><div>{SCRAPS}</div><div>{BODY}</div><div>{SCRAPS}<p>Est. 1999</p></div>",
     "table": f"<table><tr><td>{MENU}{SCRAPS}<td>{BODY}<tr><td>Last changed today</table>",
     "sections": f"<div>{BODY.replace('</p><p>', '</p></div><div><p>')}</div><div>{SCRAPS}</div>",
     "inside a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
-    "interrupted": f"<article>{BODY.replace('<p>Yes', f'<div class=ad>{CHATTER}</div><form>Mail</form><p>Yes')}</article>",
+    "interrupted": f"<article>{BODY.replace('<p>Yes', INTERRUPTION + '<p>Yes')}</article>",
 }
 
 
@@ -45,7 +47,7 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
     assert np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist() == [4, 5, 6, 7, 8]
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "div", "article", "li", "a href", "<![", "<!--", "&#", " x ", "/>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(extract_article("".join(parts)), str)
 

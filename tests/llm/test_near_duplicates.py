@@ -22,8 +22,8 @@ def edited(text, generator, n_edits):
 
 def test_tensoring_needs_far_fewer_minhashes_than_its_tables_have_rows(spark):
     bands = TensoredBands()
-    keys = bands.table_keys(F.col("signed.halves"))
-    found = documents(spark, [(1, prose(1, 50))]).withColumn("signed", bands.signature(F.col("text"))).select(keys).first()
+    signed = documents(spark, [(1, prose(1, 50))]).withColumn("signed", bands.signature(F.col("text")))
+    found = signed.select(bands.table_keys(F.col("signed.halves"))).first()
     assert len(set(found[0])) == 276
     assert bands.n_halves * bands.rows_per_half == 72
 
@@ -32,12 +32,12 @@ def test_tensoring_needs_far_fewer_minhashes_than_its_tables_have_rows(spark):
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     generator, words = random.Random(0), prose(1, 400).split()
     chain = [" ".join(words[start : start + 74]) for start in range(0, 300, 10)]
-    around_the_threshold = [edited(prose(seed, 100), generator, n % 5) for seed in (2, 3) for n in range(1, 120) if n % 5]
+    borderline = [edited(prose(seed, 100), generator, n % 5) for seed in (2, 3) for n in range(1, 120) if n % 5]
     one_passage = [f"{prose(4, 70)} {prose(100 + n, n)}" for n in range(1, 120)]
-    exactly_at_and_below = [" ".join(prose(seed, 104).split()[:n]) for seed, n in ((5, 104), (5, 79), (6, 104), (6, 78))]
+    at_and_below = [" ".join(prose(seed, 104).split()[:n]) for seed, n in ((5, 104), (5, 79), (6, 104), (6, 78))]
     short = ["One two", "one\tTWO\n", "two one", "É b", "é b", "a b c d e", "a b c d", "a a a a a", "a a a a a a a"]
     long = [prose(7, 60_000), edited(prose(7, 60_000), generator, 900), f"{prose(7, 20_000)} {prose(8, 40_000)}"]
-    texts = chain + around_the_threshold + one_passage + exactly_at_and_below + short + long + [prose(9, 30)] * 300
+    texts = chain + borderline + one_passage + at_and_below + short + long + [prose(9, 30)] * 300
     by_id = dict(zip(generator.sample(range(-(10**12), 10**12), len(texts)), texts, strict=True))
     assert tuples(group_near_duplicates(documents(spark, by_id.items()))) == brute_force.near_duplicate_groups(by_id)
 

@@ -15,6 +15,7 @@ from wardloom.llm.byte_bpe import load_encoder
 from wardloom.llm.packing import assemble_sequences, pack_documents, plan_packs
 
 VOCABULARY = tokenizer_file("byte_bpe_50k.json")
+AWKWARD = [" ", "\n", "'s", "<|endoftext|>", "\u2003", "\x1c"]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,8 @@ def sequence_fills(places):
 
 def test_each_length_goes_to_the_shortest_pack_with_room():
     plan = plan_packs({7: 1, 6: 1, 3: 1, 2: 1}, capacity=10, max_padding=0.5)
-    assert [(item.length, item.first_sequence, item.offset) for item in plan] == [(7, 0, 0), (6, 1, 0), (3, 1, 6), (2, 0, 7)]
+    places = [(item.length, item.first_sequence, item.offset) for item in plan]
+    assert places == [(7, 0, 0), (6, 1, 0), (3, 1, 6), (2, 0, 7)]
 
 
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 40)), st.sampled_from([0, 0.01, 0.5]))
@@ -61,7 +63,7 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "\u2003", "\x1c"]) | st.text(st.characters(codec="cp1252"))))
+@given(st.lists(st.sampled_from(AWKWARD) | st.text(st.characters(codec="cp1252"))))
 def test_the_fast_encoder_agrees_with_the_tokenizer(encoder, ids_of, parts):
     assert [*np.concatenate(encoder.encode("".join(parts))), 0] == ids_of("".join(parts))
 

@@ -20,7 +20,8 @@ def junk(seed, n_words):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, (junk, prose)[n % 2](n, 60)) for n in range(80)]
-    labels = [(n, n % 2) for n in range(80)] + [(None, 1), (901, 0), (902, None), (903, 7), (904, 0), (904, 1), (905, 1)]
+    labels = [(n, n % 2) for n in range(80)]
+    labels += [(None, 1), (901, 0), (902, None), (903, 7), (904, 0), (904, 1), (905, 1)]
     return train_quality_model(documents(spark, rows + ODD_ROWS), documents(spark, labels, LABELS), steps=120)
 
 

@@ -14,7 +14,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def article(seed):
-    return "\n".join(f"The {prose(seed * 9 + n, 9)} of the {prose(seed * 9 + n + 10**6, 9)} and is in." for n in range(4))
+    return "\n".join(f"The {prose(n, 9)} of the {prose(n + 4, 9)} and is in." for n in range(8 * seed, 8 * seed + 4))
 
 
 def test_counts_equal_those_of_plain_python(spark):
@@ -54,6 +54,7 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_agrees_with_labels_that_it_never_reads(spark):
     truth = {row["doc_id"]: row["quality"] for row in exported_rows(SMALL, "labels")}
     rows = dicts(queries.quality_rule_verdicts(spark, SMALL))
-    assert all(row["base_failed"] == (row["n_words"] < 50 or 2 * row["n_repeat_words"] > row["n_words"]) for row in rows)
+    for row in rows:
+        assert row["base_failed"] == (row["n_words"] < 50 or 2 * row["n_repeat_words"] > row["n_words"])
     open_cases = [row for row in rows if not row["base_failed"] and row["doc_id"] in truth]
     assert np.mean([row["kept"] == truth[row["doc_id"]] for row in open_cases]) >= 0.93

@@ -13,14 +13,15 @@ from wardloom.llm import queries
 from wardloom.llm.personal_data import personal_spans
 from wardloom.llm.sanitising import DisclosurePolicy, sanitise
 
-FRAGMENTS = ["a", "b.c", "@", ".", "-", " ", "+", "(", ")", "1", "25", "256", "007", "1.2.3", "4111 1111", "😀", "\n", "_"]
+FRAGMENTS = [*"a@.- +()1😀\n_", "b.c", "25", "256", "007", "1.2.3", "4111 1111"]
 CARD = "4111 1111 1111 1111"
 
 
 @pytest.fixture(scope="module")
 def sanitised(spark):
     """An address that two rare names and a common word always accompany, among many other texts."""
-    rows = [(n, f"{prose(n, 5)} Zyxwick Marlow wrote from zm@mail.test {prose(n + 500, 40)} zyxwick.") for n in range(1, 5)]
+    mention = "Zyxwick Marlow wrote from zm@mail.test"
+    rows = [(n, f"{prose(n, 5)} {mention} {prose(n + 500, 40)} zyxwick.") for n in range(1, 5)]
     rows += [(n, f"{prose(n, 8)} wrote of the market") for n in range(10, 200)]
     rows += [(5, "Zyxwick, far from any address"), (6, "Quorble is at once@mail.test")]
     rows += [(7, f"😀 +1 (555) 010-9999, 10.0.0.1, {CARD}, +1.2.3.4.5678@mail.test"), (7, "Quux: rows@mail.test")] * 3
@@ -47,7 +48,8 @@ def test_long_unbroken_runs_neither_stall_nor_overflow(spark):
 
 
 def test_revealing_terms_are_generalised_where_that_is_enough_and_otherwise_removed(sanitised):
-    assert texts_of(sanitised, 1) == [f"{prose(1, 5)} [REMOVED] mar* wrote [REMOVED] [EMAIL] {prose(501, 40)} [REMOVED]."]
+    mention = "[REMOVED] mar* wrote [REMOVED] [EMAIL]"
+    assert texts_of(sanitised, 1) == [f"{prose(1, 5)} {mention} {prose(501, 40)} [REMOVED]."]
 
 
 def test_terms_stay_without_an_entity_or_without_enough_evidence(sanitised):

@@ -42,16 +42,17 @@ def test_the_learnt_rotation_keeps_clusters_together():
     points = np.repeat(generator.normal(size=(50, 64)), 20, axis=0) + generator.normal(0, 0.2, (1000, 64))
     learnt = learn_hasher(points, seed=0)
     plain = learnt._replace(projection=np.eye(64))
-    spreads = [np.bitwise_count(hasher.codes(points[::2]) ^ hasher.codes(points[1::2])).mean() for hasher in (learnt, plain)]
+    spreads = [np.bitwise_count(own[::2] ^ own[1::2]).mean() for own in (learnt.codes(points), plain.codes(points))]
     assert spreads[0] < spreads[1] / 2
 
 
 def test_recall_with_a_hot_vector_and_many_small_shards(spark):
     generator = np.random.default_rng(1)
-    vectors = (generator.normal(size=(30, 24))[np.arange(1500) % 30] + generator.normal(0, 0.4, (1500, 24))).astype("f4")
+    centres = generator.normal(size=(30, 24))
+    vectors = (centres[np.arange(1500) % 30] + generator.normal(0, 0.4, (1500, 24))).astype("f4")
     vectors[1000:] = vectors[0]
-    table = documents(spark, enumerate(vectors.tolist()), VECTORS)
-    found = tuples(nearest_neighbours(table.where("vec_id % 20 = 0"), table, settings=SearchSettings(values_per_task=1200)))
+    table, small_tasks = documents(spark, enumerate(vectors.tolist()), VECTORS), SearchSettings(values_per_task=1200)
+    found = tuples(nearest_neighbours(table.where("vec_id % 20 = 0"), table, settings=small_tasks))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 1500, 20) for rank in range(1, 11)]
     assert recall(found, vectors, range(20, 1000, 20)) >= 0.93
     assert [row[2:] for row in found if row[0] == 1000] == [(copy, 0) for copy in (0, *range(1001, 1010))]
@@ -60,9 +61,11 @@ def test_recall_with_a_hot_vector_and_many_small_shards(spark):
 def test_the_query_reaches_its_recall_with_exact_distances(spark):
     rows = sorted(exported_rows(SMALL, "embeddings"), key=lambda row: row["vec_id"])
     places, vectors = {row["vec_id"]: n for n, row in enumerate(rows)}, np.array([row["embedding"] for row in rows])
-    found = [(places[a], rank, places[b], score) for a, rank, b, score in tuples(queries.embedding_neighbours(spark, SMALL))]
+    result = tuples(queries.embedding_neighbours(spark, SMALL))
+    found = [(places[query_id], rank, places[vec_id], score) for query_id, rank, vec_id, score in result]
     assert recall(found, vectors, [place for vec_id, place in places.items() if vec_id % 100 == 0]) >= 0.9
-    assert [row[3] for row in found] == pytest.approx([math.dist(vectors[a], vectors[b]) for a, _, b, _ in found], 1e-12)
+    for query, _, neighbour, score in found:
+        assert score == pytest.approx(math.dist(vectors[query], vectors[neighbour]), rel=1e-12)
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):

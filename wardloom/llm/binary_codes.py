@@ -82,7 +82,8 @@ class Shard:
         rows = self._rows[np.repeat(self._ends[probes] - np.cumsum(counts), counts) + np.arange(counts.sum())]
         rows = rows[np.bitwise_count(self._codes[rows] ^ code) <= self._index.radius]
         for earlier in range(self._table):
-            rows = rows[np.bitwise_count(_substring(self._codes[rows] ^ code, earlier)) > self._index.allowance(earlier)]
+            flipped = np.bitwise_count(_substring(self._codes[rows] ^ code, earlier))
+            rows = rows[flipped > self._index.allowance(earlier)]
         return rows
 
 

@@ -14,10 +14,13 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
 _BLOCKS = (HEADINGS | _CONTAINERS).union(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table th tr ul".split()
+    """address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table th tr
+    ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # The open elements that a start tag ends, since their end tags may be left out.
 _ENDS = {"li": ("li",), "tr": ("td", "th", "tr")} | {tag: pair for pair in (("dd", "dt"), ("td", "th")) for tag in pair}

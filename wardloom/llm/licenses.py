@@ -148,7 +148,8 @@ def _best_matches(matches: DataFrame) -> DataFrame:
     """Per document, at most one match for each notice."""
     containment = (F.size("found") / F.size("wording")).alias("containment")
     match = F.struct("license", "notice", containment, "first_word", "found")
-    best = matches.groupBy("key", "notice").agg(F.min_by(match, F.struct(-F.size("found"), "first_word")).alias("match"))
+    fullest_then_first = F.struct(-F.size("found"), "first_word")
+    best = matches.groupBy("key", "notice").agg(F.min_by(match, fullest_then_first).alias("match"))
     gathered = best.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches"))
 
     def explains(other: Column, own: Column) -> Column:

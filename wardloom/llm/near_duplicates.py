@@ -96,7 +96,8 @@ def _keep_shared_halves(nodes: DataFrame) -> DataFrame:
     halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
     per_node = salted_join(halves, shared, ["half"], spread_by="node").groupBy("node")
-    return per_node.agg(F.collect_list("half").alias("halves"), F.sum("count").alias("weight")).where("size(halves) > 1")
+    weighed = per_node.agg(F.collect_list("half").alias("halves"), F.sum("count").alias("weight"))
+    return weighed.where("size(halves) > 1")
 
 
 def _most_typical_partners(contenders: DataFrame, bucket: Column) -> DataFrame:

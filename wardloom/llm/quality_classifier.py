@@ -37,7 +37,7 @@ def train_quality_model(
     known = materialize(agreed.join(texts, "id", "left_semi").withColumn("draw", F.xxhash64("id", F.lit(seed))))
     good_share = known.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
 
-    drawn = union_all(known.where(F.col("label") == label).orderBy("draw").limit(max_rows_per_class) for label in (0, 1))
+    drawn = union_all(known.where(f"label = {label}").orderBy("draw").limit(max_rows_per_class) for label in (0, 1))
     examples = texts.join(F.broadcast(drawn), "id").groupBy("label", "draw").agg(F.max("text").alias("text"))
     data, size = whole_text("text").cast("binary").alias("data"), F.octet_length("data")
     fitting = examples.select("label", "draw", data).where(size <= max_bytes_per_class)
