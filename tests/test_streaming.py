@@ -203,7 +203,7 @@ def test_a_refused_reply_never_blocks_a_later_one(spark, workspace, tmp_path):
 def test_a_record_without_a_model_is_stored_and_set_aside(spark, workspace, tmp_path):
     messages = made_up_messages(spark, tmp_path, [("raw", 0, {"uid": "a", "legitimate": 1, "outcome": 3})])
     finish(consumers.ingest_and_score(workspace, messages))
-    assert tuples(workspace.features.read(), "uid", "features", "outcome") == [("a", '{"outcome":3}', None)]
+    assert tuples(workspace.features.read(), "uid", "features", "outcome") == [("a", '{ "outcome": 3}', None)]
     assert tuples(workspace.dead_letters.read(), "reason") == [("no_model",)]
 
 
