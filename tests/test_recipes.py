@@ -27,6 +27,7 @@ def test_codes_come_from_the_fit_and_not_from_the_batch(spark, monkeypatch, look
         monkeypatch.setattr(recipes, "INLINE_CATEGORIES", 1)
     if lookup == "stored":
         monkeypatch.setattr(fitting, "LISTED_CATEGORIES", 2)
+        monkeypatch.setattr(recipes, "FREQUENT_CATEGORIES", 1)
     seen = [("udp", "${x}", 0), ("tcp", "Z'", 1), ("icmp", "é", 0), ("tcp", None, 1)]
     fitted = fit_recipe(frame(spark, "p string, q string, label int", seen), ["p", "q"], RecipeRules()).recipe
     assert all(bool(factor.code_table) == (lookup == "stored") for factor in fitted.factors)

@@ -159,7 +159,7 @@ def _fit_vocabularies(records: DataFrame, columns: Sequence[str], code_folder: s
     codes = category_codes(records, columns).where("category IS NOT NULL")
     factors = {}
     for index, name in enumerate(columns):
-        table, path = codes.where(F.col("feature") == name).select("category", "code"), f"{folder}/{index}"
+        table, path = codes.where(F.col("feature") == name).select("category", "code", "n_rows"), f"{folder}/{index}"
         table.write.parquet(path)
         factors[name] = Factor(name, CATEGORICAL, code_table=path, code_table_size=table.count())
     return factors

@@ -14,10 +14,11 @@ from wardloom.schemas import quoted
 from wardloom.session import local_frame
 
 DROPPED = "dropped"
-CODE_TABLE = "category string, code bigint"
+CODE_TABLE = "category string, code bigint, n_rows bigint"
 
 # Up to this many categories are searched in a literal list; more are looked up with a join.
 INLINE_CATEGORIES = 512
+FREQUENT_CATEGORIES = 128
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Factor:
         return self.code_table_size or len(self.categories or ())
 
     def codes(self, spark: SparkSession) -> DataFrame:
-        """The vocabulary as a table of `category` and `code`."""
+        """The vocabulary as a table of `category`, `code` and, for a code table, the category's `n_rows`."""
         if self.code_table:
             return spark.read.schema(CODE_TABLE).parquet(self.code_table)
         first_codes: dict[str, int] = {}
@@ -120,15 +121,27 @@ class Recipe:
 def with_code(records: DataFrame, factor: Factor) -> tuple[DataFrame, Column]:
     """The ordinal code of a categorical feature, and the frame to evaluate it on.
 
-    A large vocabulary is joined to the records. Spark broadcasts it if its size allows, and
-    otherwise splits the partitions of frequent categories at run time.
+    A vocabulary that the recipe lists is bounded, and is broadcast. A code table may be of any size.
     """
-    text = F.col(quoted(factor.feature)).cast("string")
-    if factor.code_table or factor.n_categories > INLINE_CATEGORIES:
-        name = f"_code_{len(records.columns)}"
-        codes = factor.codes(records.sparkSession).toDF("_category", name)
-        records, code = records.join(codes, text == F.col("_category"), "left").drop("_category"), F.col(name)
+    text, name = F.col(quoted(factor.feature)).cast("string"), f"_code_{len(records.columns)}"
+    if factor.code_table:
+        records, code = _join_code_table(records, text, factor.codes(records.sparkSession), name), F.col(name)
+    elif factor.n_categories > INLINE_CATEGORIES:
+        codes = factor.codes(records.sparkSession).selectExpr("category AS _category", f"code AS {name}")
+        records = records.join(F.broadcast(codes), text == F.col("_category"), "left").drop("_category")
+        code = F.col(name)
     else:
         categories = F.from_json(F.lit(json.dumps(factor.categories or [])), "array<string>")
         code = F.nullif(F.array_position(categories, text), F.lit(0)) - 1
     return records, F.coalesce(code, F.lit(factor.n_categories)).cast("double")
+
+
+def _join_code_table(records: DataFrame, text: Column, codes: DataFrame, name: str) -> DataFrame:
+    """The most frequent categories are looked up in place. Their rows, and null ones, are spread over the join."""
+    frequent = dict(codes.orderBy(F.desc("n_rows"), "code").select("category", "code").take(FREQUENT_CATEGORIES))
+    at_hand = F.try_element_at(F.from_json(F.lit(json.dumps(frequent)), "map<string, bigint>"), text)
+    plain = [quoted(column) for column, sql_type in records.dtypes if sql_type in ("string", "int", "bigint", "double")]
+    salt = F.when(text.isNull() | at_hand.isNotNull(), F.hash(text, *plain)).otherwise(0)
+    keyed = codes.select(F.struct("category", F.lit(0).alias("salt")).alias("_key"), F.col("code").alias(name))
+    joined = records.join(keyed, F.struct(text.alias("category"), salt.alias("salt")) == F.col("_key"), "left")
+    return joined.withColumn(name, F.coalesce(at_hand, name)).drop("_key")
