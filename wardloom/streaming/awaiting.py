@@ -26,6 +26,8 @@ from wardloom.streaming import runner
 
 CONTINUOUS_LATENESS = timedelta(days=1)
 
+_MESSAGE_KEY = ("use_case", "message_id")
+
 
 @dataclass(frozen=True)
 class FeatureWait:
@@ -50,7 +52,7 @@ class FeatureWait:
     def settle(self) -> None:
         """Decide all messages that are still waiting, because the input has ended."""
         if batches := self._waiting.tags():
-            self._record(self._tried(self._still_waiting(self._waiting.read())), f"end-{batches[-1]}")
+            self._record(self._tried(without_existing(*self._since_horizon(), _MESSAGE_KEY)), f"end-{batches[-1]}")
 
     def outcomes(self) -> DataFrame:
         """Each settled message with its `status`, `stored` or `dropped`, and its number of `tries`."""
@@ -82,11 +84,8 @@ class FeatureWait:
             if lateness is not None:
                 patience = self.pause * (self.tries - 1) + lateness
                 horizons = horizons.union(opened.agg(F.max("sent_at") - F.lit(patience)))
-            overdue, waiting = _sent_before(horizons), self._waiting.read()
-            (helped,) = narrowed_to(arrivals, RECORD_KEY, waiting.where(~overdue))
-            revisited = self._still_waiting(helped.unionByName(waiting.where(overdue)))
-            new = on_topic(opened, PREPARED).withColumn("is_new", F.lit(True))
-            tried = materialize(self._tried(union_all([new, revisited])))
+            overdue, new = _sent_before(horizons), on_topic(opened, PREPARED).withColumn("is_new", F.lit(True))
+            tried = materialize(self._tried(union_all([new, self._due_again(arrivals, overdue)])))
             # After a successful first try, nothing that arrives later can change the outcome.
             is_settled = overdue | ((F.col("status") == "stored") & (F.col("tries") == 1))
             self._record(tried.where(is_settled), tag)
@@ -94,10 +93,19 @@ class FeatureWait:
             if lateness is not None:
                 self._horizons.replace(horizons.agg(F.max("horizon").alias("horizon")), tag)
 
-    def _still_waiting(self, waited: DataFrame) -> DataFrame:
+    def _due_again(self, arrivals: DataFrame, overdue: Column) -> DataFrame:
+        """The waiting messages whose record has just arrived, or whose time is up."""
+        tables = self._since_horizon()
+        if not self._waiting.tags():
+            return tables[0]
+        helped = narrowed_to(arrivals, RECORD_KEY, *(table.where(~overdue) for table in tables))
+        waited, settled = (part.unionByName(table.where(overdue)) for part, table in zip(helped, tables, strict=True))
+        return materialize(without_existing(waited, settled, _MESSAGE_KEY))
+
+    def _since_horizon(self) -> list[DataFrame]:
+        """The messages that have waited and those that are settled, without the ones that cannot be open."""
         is_recent = ~_sent_before(self._horizons.read())
-        settled = self._outcomes.read().where(is_recent)
-        return without_existing(waited.where(is_recent), settled, ["use_case", "message_id"])
+        return [table.read().where(is_recent) for table in (self._waiting, self._outcomes)]
 
     def _tried(self, messages: DataFrame) -> DataFrame:
         """Add the `status` and `tries` that hold if no further record arrives."""
