@@ -29,6 +29,7 @@ def test_a_repeated_key_counts_once_by_its_last_value(spark, tmp_path):
 def test_discovered_features_get_the_statistics_of_the_declared_ones(spark):
     rows = dicts(lifecycle.publish_discovered_dataset(spark, DIRTY))
     assert not {row["feature"] for row in rows} & set(datasets.NOT_FEATURES)
+    assert {row["label_r"] for row in rows if row["use_case"] == "malware"} == {None}
     for name in ("intrusion", "phishing", "multiclass"):
         declared = run_sql(DIRTY, f"SELECT * EXCLUDE (input_position) FROM ({duckdb_sql(f'publish_{name}_dataset')})")
         found = {row["feature"]: row for row in rows if row["use_case"] == name}
@@ -92,3 +93,7 @@ def test_the_flow_archives_can_be_onboarded(spark):
     assert len(test) == math.ceil(sum(row["outcome"] is not None for row in rows) / 5)
     scored = [row for row in test if row["prediction"] is not None]
     assert sum(row["prediction"] == row["outcome"] for row in scored) >= 0.85 * len(scored)
+
+
+def test_onboarding_no_files_gives_no_rows(spark, tmp_path):
+    assert tuples(lifecycle.onboard_undeclared_files(spark, exports_with(tmp_path, TINY, flow_archives=[]))) == []

@@ -25,7 +25,7 @@ from wardloom.sources import files
 from wardloom.use_cases import DETECTION, INTRUSION, MALWARE, PHISHING
 
 FEATURES = {"signal": "double", "flat": "double", "kind": "string"}
-TOY = replace(PHISHING, features=FEATURES, candidates=("gnb", "dtc"))
+TOY = replace(PHISHING, features=FEATURES, rules=replace(PHISHING.rules, drop_text=False), candidates=("gnb", "dtc"))
 
 
 class Stopped(Exception):

@@ -57,13 +57,17 @@ def publish_multiclass_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_discovered_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each use case's next dataset from whatever keys its payloads hold, and report on every key."""
+    """Publish each use case's next dataset from whatever keys its payloads hold, and report on every key.
+
+    `label_r` is null in a use case whose rules do not look at it.
+    """
     exports = Exports(spark, data_dir)
     workspace, store = exports.working_copy("dataset_versions"), exports.read("feature_store")
     published = concurrently(spark, lambda use_case: publish_discovered(workspace, use_case, store), TABULAR_USE_CASES)
     reports = [empty_frame(spark, f"use_case string, {FIT_REPORT}, n_rows bigint, data_version bigint")]
     for dataset, fit in filter(None, published):
-        reports.append(_report(dataset, fit).withColumn("use_case", F.lit(dataset.use_case.name)))
+        report = _report(dataset, fit).withColumn("use_case", F.lit(dataset.use_case.name))
+        reports.append(report.drop("label_r") if fit.rules.min_label_r is None else report)
     return union_all(reports)
 
 
