@@ -20,7 +20,6 @@ from wardloom.llm.byte_bpe import ID_TYPE, load_encoder
 from wardloom.llm.columns import whole_text
 from wardloom.session import local_frame, materialize, parse_schema
 
-_PIECES_PER_BUCKET = 2048
 _PIECE = "start long, length long, doc_tokens long, ids binary"
 _PLACEMENT = "length long, first_rank long, n_pieces long, skip long, take long, first_sequence long, offset long"
 
@@ -147,10 +146,9 @@ def _tokenize_and_cut(texts: DataFrame, tokenizer_file: str, capacity: int, end_
 def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add a gapless `rank` from 0. A frequent length is hashed into many buckets, which are numbered apart.
 
-    Both the buckets of a length and the pieces in each grow at most with the square root of its pieces.
+    Both the buckets of a length and the pieces in each grow only with the square root of its pieces.
     """
-    n_buckets = {length: min(math.ceil(n / _PIECES_PER_BUCKET), math.isqrt(n)) for length, n in histogram.items()}
-    shares = ({"length": length, "n_buckets": n} for length, n in n_buckets.items())
+    shares = ({"length": length, "n_buckets": math.isqrt(n_pieces)} for length, n_pieces in histogram.items())
     shares = F.broadcast(local_frame(pieces.sparkSession, shares, "length long, n_buckets long"))
     draw = F.xxhash64("id", "start", "doc_tokens")
     dealt = pieces.join(shares, "length").withColumn("bucket", F.pmod(draw, F.col("n_buckets")))
