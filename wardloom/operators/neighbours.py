@@ -69,16 +69,17 @@ class NeighbourIndex:
 
         That is measured on a few examples, whose nearest neighbour is the example itself.
         """
-        audited = materialize(self.examples.orderBy(random_draw("uid")).limit(_AUDITED_EXAMPLES))
+        audited = _at_root(self.examples.orderBy(random_draw("uid")).limit(_AUDITED_EXAMPLES))
+        deeper, n_probes = replace(self, k=self.k + 1), self.n_probes
 
-        def farthest(n_probes: int, exact: bool) -> np.ndarray:
-            found = replace(self, k=self.k + 1, n_probes=n_probes).search(audited, exact)
-            distances = sorted(found.select("uid", F.array_max("neighbours.distance")).collect())
-            return np.array([distance for _, distance in distances])
+        def radii(bounded: DataFrame) -> np.ndarray:
+            return np.array([radius for _, radius in sorted(bounded.select("query", "radius").collect())])
 
-        allowed, n_probes = stretch * farthest(self.n_probes, exact=True), self.n_probes
-        while np.sum(farthest(n_probes, exact=False) <= allowed) < share * len(allowed):
+        near = materialize(deeper._bounded_by(audited, deeper._nearest_below(audited, n_probes)))
+        allowed = stretch * radii(deeper._bounded_by(audited, deeper._nearest_below(near)))
+        while np.sum(radii(near) <= allowed) < share * len(allowed):
             n_probes *= 2
+            near = deeper._bounded_by(audited, deeper._nearest_below(audited, n_probes))
         return replace(self, n_probes=n_probes)
 
     def search(self, queries: DataFrame, exact: bool = True) -> DataFrame:
@@ -86,16 +87,20 @@ class NeighbourIndex:
 
         Distance is Euclidean, and ties go to the smaller uid.
         """
-        probes = materialize(_as_probes(queries.select("uid", "inputs", F.lit(0).cast("bigint").alias("cell"))))
+        probes = _at_root(queries)
         near = materialize(self._nearest_below(probes, self.n_probes))
-        radius = F.coalesce(F.get("neighbours", self.k - 1).distance, F.lit(math.inf))
-        bounded = probes.join(near, "query", "left").withColumn("radius", radius).drop("neighbours")
         if exact:
-            return self._nearest_below(materialize(bounded)).withColumnRenamed("query", "uid")
-        if not (starved := materialize(bounded.where(F.col("radius") == math.inf))).isEmpty():
-            near = near.join(starved, "query", "left_anti").unionByName(self._nearest_below(starved))
+            return self._nearest_below(materialize(self._bounded_by(probes, near))).withColumnRenamed("query", "uid")
+        starved = probes.join(near.where(F.size("neighbours") == self.k), "query", "left_anti")
+        if not starved.isEmpty():
+            near = near.where(F.size("neighbours") == self.k).unionByName(self._nearest_below(materialize(starved)))
         return near.withColumnRenamed("query", "uid")
 
+    def _bounded_by(self, probes: DataFrame, found: DataFrame) -> DataFrame:
+        """The probes, each with the distance of the k-th neighbour found for it as its `radius`."""
+        radius = F.coalesce(F.get("neighbours", self.k - 1).distance, F.lit(math.inf))
+        return probes.join(found, "query", "left").withColumn("radius", radius).drop("neighbours")
+
     def _nearest_below(self, probes: DataFrame, n_probes: int | None = None) -> DataFrame:
         """Go down by the `n_probes` nearest cells of each level, or else by all within the probe's radius."""
         for centres in self.levels:
@@ -151,6 +156,10 @@ def _as_probes(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("uid", "query").withColumn("radius", F.lit(math.inf))
 
 
+def _at_root(queries: DataFrame) -> DataFrame:
+    return materialize(_as_probes(queries.selectExpr("uid", "inputs", "0L AS cell")))
+
+
 def _nearest_pairs(k: int, points: np.ndarray, others: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
     return closest(points, others, k, radius)
 
