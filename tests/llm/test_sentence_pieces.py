@@ -1,3 +1,4 @@
+import tracemalloc
 from hashlib import sha256
 from pathlib import Path
 
@@ -38,6 +39,15 @@ def test_runs_of_every_length_are_merged_as_by_the_library(codec, library):
         assert codec.encode(text).tolist() == library.encode(text, add_eos=True)
 
 
+def test_memory_does_not_grow_with_text_that_has_no_spaces(codec):
+    tracemalloc.start()
+    for number in range(100):
+        codec.encode(f"{number}{'文字' * 1000}")
+    retained_bytes, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert retained_bytes < 200_000
+
+
 def test_odd_and_very_long_texts_are_encoded_and_decoded(spark, library):
     rows = [*ODD_ROWS, (1, prose(1, 50_000)), (2, "ab" * 100_000)]
     coded = documents(spark, rows).withColumn("ids", encode("text", MODEL)).withColumn("back", decode("ids", MODEL))

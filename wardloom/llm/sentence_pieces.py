@@ -26,7 +26,7 @@ from wardloom.llm.columns import map_values, whole_text
 _WORDS = re.compile("▁*[^▁]+|▁+")
 _SPANS_WORDS = re.compile("[^▁]▁")
 _NO_TOKEN = -1
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES, _MEMO_WORD_CHARS = 600_000, 32
 
 
 def encode(text: Column | str, model_file: str) -> Column:
@@ -80,6 +80,13 @@ class _Memo(dict):
         return result
 
 
+class _WordMemo(_Memo):
+    """Long words are not kept. In scripts without spaces they are whole paragraphs, which would fill the memory."""
+
+    def __missing__(self, word: str) -> bytes:
+        return super().__missing__(word) if len(word) <= _MEMO_WORD_CHARS else self._function(word)
+
+
 class PrefixTableCodec:
     """Encodes by the prefix table. The library supplies the vocabulary, normalises and decodes."""
 
@@ -97,7 +104,7 @@ class PrefixTableCodec:
             if self._stages[token][-1].first == piece:
                 self._automaton.add_word(piece, (token, len(piece), token * len(self._pieces)))
         self._automaton.make_automaton()
-        self._words, self._pairs = _Memo(self._encode_word), _Memo(self._are_compatible)
+        self._words, self._pairs = _WordMemo(self._encode_word), _Memo(self._are_compatible)
 
         probe = "".join(list(tokens)[::40])
         is_supported = all(map(library.is_byte, self._byte_ids)) and not any(map(_SPANS_WORDS.search, tokens))
