@@ -151,6 +151,14 @@ def test_one_damaged_member_makes_an_archive_unreadable(spark):
     assert tuples(archives.rejected(members), "archive_id") == [(2,)]
 
 
+def test_members_too_large_to_keep_are_checked_and_read_whole(spark):
+    whole = make_zip([("large", b"x" * 20_000_000 + b"end"), ("small", "y")])
+    # The second archive is deliberately damaged at the end of its large member.
+    members = archives.read_members(archive_rows(spark, whole, whole.replace(b"xend", b"xind")))
+    sizes = members.selectExpr("archive_id", "member_name", "length(content) AS size")
+    assert tuples(sizes) == [(1, "large", 20_000_003), (1, "small", 1), (2, None, None)]
+
+
 def test_flow_archives_load_as_plain_python_reads_them(spark):
     codes = {name: code for code, name in enumerate(ATTACK_CATEGORIES)}
     stored = sorted(dicts(store.load_multiclass_store(spark, DIRTY)), key=lambda row: int(row["uid"]))

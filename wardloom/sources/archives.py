@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import islice
-from typing import Any
+from typing import IO, Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +55,9 @@ _UNPACK_ERRORS = (
     ValueError,
 )
 
-_Unpacker = Callable[[zipfile.ZipFile], Iterable[dict[str, Any]]]
+# Each member's name, and a function that opens it.
+_Members = list[tuple[str, Callable[[], IO[bytes]]]]
+_Unpacker = Callable[[_Members], Iterable[dict[str, Any]]]
 
 
 def scan_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -155,31 +157,41 @@ def _unpack_batches(
 
 
 def _checked(unpacker: _Unpacker, zip_bytes: bytes) -> Iterable[dict[str, Any]]:
-    """The unpacker's rows, once every member has been streamed through its checksum."""
+    """The unpacker's rows, once every member has passed its checksum.
+
+    Members are kept while they fit in `_BATCH_BYTES`, so only those of a large archive are inflated twice.
+    """
+    members, room = [], _BATCH_BYTES
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
         for entry in archive.infolist():
             with archive.open(entry) as member:
+                if len(content := member.read(room + 1)) <= room:
+                    room -= len(content)
+                    members.append((entry.orig_filename, partial(io.BytesIO, content)))
+                else:
+                    members.append((entry.orig_filename, partial(archive.open, entry)))
                 while member.read(_BATCH_BYTES):
                     pass
     except _UNPACK_ERRORS as error:
         return [{"reason": f"unreadable archive: {error!r}"}]
-    return unpacker(archive)
+    return unpacker(members)
 
 
-def _members(names: re.Pattern, archive: zipfile.ZipFile) -> Iterator[dict[str, Any]]:
-    for name, entry in {entry.orig_filename: entry for entry in archive.infolist()}.items():
+def _members(names: re.Pattern, members: _Members) -> Iterator[dict[str, Any]]:
+    for name, open_member in dict(members).items():
         if not name.endswith("/") and names.fullmatch(name):
-            yield {"member_name": name, "content": archive.read(entry)}
+            with open_member() as member:
+                yield {"member_name": name, "content": member.read()}
 
 
-def _header(archive: zipfile.ZipFile) -> Iterator[dict[str, Any]]:
-    return ({"header": lines[0]} for lines in islice(_line_blocks(archive, BLOCK_BYTES), 1))
+def _header(members: _Members) -> Iterator[dict[str, Any]]:
+    return ({"header": lines[0]} for lines in islice(_line_blocks(members, BLOCK_BYTES), 1))
 
 
-def _text_blocks(header: str | None, block_bytes: int, archive: zipfile.ZipFile) -> Iterator[dict[str, Any]]:
+def _text_blocks(header: str | None, block_bytes: int, members: _Members) -> Iterator[dict[str, Any]]:
     line_no = 1
-    for lines in _line_blocks(archive, block_bytes):
+    for lines in _line_blocks(members, block_bytes):
         if header is None:
             header = lines.pop(0)
         if lines:
@@ -187,10 +199,10 @@ def _text_blocks(header: str | None, block_bytes: int, archive: zipfile.ZipFile)
             line_no += len(lines)
 
 
-def _line_blocks(archive: zipfile.ZipFile, block_bytes: int) -> Iterator[list[str]]:
+def _line_blocks(members: _Members, block_bytes: int) -> Iterator[list[str]]:
     """The lines of the first member that are not empty, a few at a time."""
-    for entry in archive.infolist()[:1]:
-        with io.TextIOWrapper(archive.open(entry), "utf-8-sig", "replace", newline="\n") as member:
+    for _, open_member in members[:1]:
+        with io.TextIOWrapper(open_member(), "utf-8-sig", "replace", newline="\n") as member:
             while block := member.readlines(block_bytes):
                 if lines := [line for raw in block if (line := raw.removesuffix("\n").removesuffix("\r"))]:
                     yield lines
