@@ -196,7 +196,7 @@ def test_the_detector_learns_the_brightness_of_its_objects(spark, workspace):
         pixels[4:8, n : n + 4] = 110
         files += [(f"{n}.png", make_png(pixels)), (f"{n}.txt", f"0 {(n + 2) / 16} 0.375 0.25 0.25")]
     archives = frame(spark, schemas.ARCHIVES, [(1, "a.zip", make_zip(files))])
-    assert tuples(detector.retrain_detector(workspace, archives)) == [("detector", 1, 8, 2, 1, 1, 1, True)]
+    assert tuples(detector.retrain_detector(workspace, archives)) == [("detector", 1, 8, 2, 0, 0, 1, 1, 1, True)]
     assert detector.active_bright_region(workspace).brightness == 100
     assert detector.retrain_detector(workspace, archives).isEmpty()
 

@@ -66,7 +66,7 @@ def narrowed_to(batch: DataFrame, key: Sequence[str], *tables: DataFrame) -> lis
 
 
 def attach_by_key(rows: DataFrame, facts: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    """Left-join `facts`, which has one row per key, to rows in which a key may be very frequent.
+    """Left-join `facts` to rows in which a key may be very frequent.
 
     Rows are salted by `row_id`. A fact is copied only to the salts that its key really has, so
     ordinary keys are not multiplied.

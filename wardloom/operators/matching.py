@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardloom.functions.boxes import edges, intersection_over_union, is_complete_box, is_complete_detection
+from wardloom.operators.keys import attach_by_key
 from wardloom.session import materialize
 
 CROWDED_BOXES = 64
@@ -76,7 +77,10 @@ def _best_within_row(pictures: DataFrame) -> DataFrame:
 
 
 def _best_by_grid(pictures: DataFrame) -> DataFrame:
-    """Cells are as large as the picture's median drawn box, and there are about as many cells as boxes."""
+    """Cells are as large as the picture's median drawn box, and there are about as many cells as boxes.
+
+    The detections that pile up in one cell are salted over many tasks.
+    """
     sides = "sort_array(transform(truths, box -> greatest(box.right - box.left, box.bottom - box.top)))"
     gridded = pictures.selectExpr(
         "*",
@@ -89,8 +93,8 @@ def _best_by_grid(pictures: DataFrame) -> DataFrame:
     truths = _in_cells(distinct.agg(F.min("truth").alias("truth")), "truth")
     detections = _detections(gridded, "cell_side", "grid_side")
     best = (
-        _in_cells(detections, "box")
-        .join(truths, ["uid", "class_id", "cell_x", "cell_y"])
+        attach_by_key(_in_cells(detections, "box"), truths, ["uid", "class_id", "cell_x", "cell_y"], "detection_no")
+        .where("truth IS NOT NULL")
         .withColumn("claim", _claim(F.col("truth")))
         .where("claim.loss < 0")
         .groupBy("uid", "detection_no")
