@@ -71,10 +71,11 @@ def test_only_one_complete_json_object_is_a_payload(spark):
     valid = ['{"a": 1}', " {}\n", '{"a": 1, "a": 2}', '{"a": "text"}', '{"a": {"k": 1, "k": 2}, "b": 1}']
     broken = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 1', '{"a": 1,}']
     broken += ['{"a": 1},null] junk', '{"a": 1},{}] junk', '{"a": 1},{"b":"', '{"a": [1,}', '{"a": {"b" 1}}']
+    broken += ['{"a": [}]}', '{"a": [trxue], "b": 1}', '{"a": "open\n}']
     other = ['[{"a": 1}]', "3", '"{}"', "null", " ", "", None]
     for fields in ({"a": "double"}, {"a": "variant"}, {}, None):
         parsed = payloads.json_object("x", fields).isNotNull()
-        assert evaluate(spark, "string", valid + broken + other, parsed) == [True] * 5 + [False] * 20
+        assert evaluate(spark, "string", valid + broken + other, parsed) == [True] * 5 + [False] * 23
 
 
 def test_a_value_of_the_wrong_type_spoils_only_its_column(spark):

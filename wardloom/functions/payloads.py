@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardloom.functions.numeric import finite_sql
 from wardloom.schemas import Columns, ddl, key_of, quoted
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _BASE64 = r"\A[A-Za-z0-9+/]++={0,2}\z"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -21,18 +21,28 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def json_object(text: Column | str, fields: Columns | None = None) -> Column:
-    """Text as a struct with `fields`, or else as a map of variants; null unless it is exactly one JSON object.
+def json_object(column: str, fields: Columns | None = None) -> Column:
+    """A text column as a struct with `fields`, or else as a map of variants; null unless it is one JSON object.
 
     `from_json` alone ignores whatever follows the first value. So the text is parsed as the first of two
     array elements, and the second has a random key that no text can imitate. A field of the wrong type is
-    null by itself.
+    null by itself. Spark treats broken syntax inside a field alike, so a text with null fields is checked again.
     """
-    shape = "map<string, variant>" if fields is None else f"struct<{ddl({**fields, _END: 'int'})}>"
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), f"array<{shape}>", _STRICT_JSON)
-    # Inside `filter`, the parsed pair can be looked at several times without being parsed again.
-    whole = F.filter(F.array(pair), lambda items: (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull())
-    return F.get(F.get(whole, 0), 0)
+
+    def parsed(wanted: Columns | None) -> str:
+        by_key = wanted and {key_of(name): sql_type for name, sql_type in wanted.items()}
+        schema = f"string(X'{_pair_type(by_key).encode().hex()}')"
+        pair = f"""from_json(concat('[', {quoted(column)}, ',{{"{_END}":1}}]'), {schema}, {_STRICT_JSON})"""
+        is_whole = f"size(pair) = 2 AND get(pair, 1)['{_END}'] IS NOT NULL"
+        if by_key != wanted:
+            pair = f"CAST({pair} AS {_pair_type(wanted)})"
+        if wanted:
+            gaps = ", ".join(f"get(pair, 0).{quoted(name)} IS NULL" for name in wanted)
+            is_whole += f" AND (NOT array_contains(array({gaps}), true) OR {parsed({})} IS NOT NULL)"
+        # Inside `filter`, the parsed pair can be looked at several times without being parsed again.
+        return f"get(get(filter(array({pair}), pair -> {is_whole}), 0), 0)"
+
+    return F.expr(parsed(fields))
 
 
 def last_entries(parsed: Column) -> Column:
@@ -42,7 +52,7 @@ def last_entries(parsed: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), latest).otherwise(entries)
 
 
-def without_repeated_keys(payload: Column | str) -> Column:
+def without_repeated_keys(payload: str) -> Column:
     """A payload in which only the last value of each top-level key remains."""
     repeats = F.exists(F.array(F.json_object_keys(payload)), lambda keys: F.size(F.array_distinct(keys)) < F.size(keys))
     once = F.transform(F.array(json_object(payload)), lambda body: F.to_json(F.map_from_entries(last_entries(body))))
@@ -99,8 +109,7 @@ def unpack_payload(rows: DataFrame, columns: Columns, source: str = "features")
     in that column only. A row that holds no JSON object has nulls throughout.
     """
     shape = {name: "variant" if sql_type == "string" else "double" for name, sql_type in columns.items()}
-    record = json_object(source, {key_of(name): kind for name, kind in shape.items()})
-    record = record.cast(f"struct<{ddl({**shape, _END: 'int'})}>")
+    record = json_object(source, shape)
     readers = {"variant": json_text_sql, "double": finite_sql}
     values = [f"{readers[kind]('_record.' + quoted(name))} AS {quoted(name)}" for name, kind in shape.items()]
     return (
@@ -125,6 +134,10 @@ def decode_base64(text: Column) -> Column:
     return F.when(is_base64(text), F.try_to_binary(text, F.lit("base64")))
 
 
+def _pair_type(fields: Columns | None) -> str:
+    return "array<map<string, variant>>" if fields is None else f"array<struct<{ddl({**fields, _END: 'int'})}>>"
+
+
 def _without_nested_members(members: Column, unwanted: str) -> Column:
     """Cut before every comma outside a string, and follow the depth to tell which pieces begin a member."""
 
