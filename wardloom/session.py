@@ -19,7 +19,7 @@ _RUNTIME_SETTINGS = {
     # is larger than that. With this limit Spark splits such stages, which then run several times faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keeps Python workers small when rows are long texts or pictures.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20),
     # Spark notices a line with too few or too many fields only if it parses all of them.
     "spark.sql.csv.parser.columnPruning.enabled": "false",
     # JSON allows an object to repeat a key. The last value then counts.
