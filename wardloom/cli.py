@@ -134,7 +134,8 @@ def compact(workspace: Workspace, arguments: Arguments) -> None:
     """Rewrite the features and predictions sorted by key, and print the folders that may then be deleted."""
     for table in (workspace.features, workspace.predictions):
         table.compact()
-        print(*table.expired_folders(), sep="\n")
+        for folder in table.expired_folders():
+            print(folder)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
