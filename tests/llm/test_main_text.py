@@ -18,6 +18,7 @@ BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a></li>" for n in range(8)) + "</ul>"
 SCRAPS = "".join(f"<div><span><b>{n}</b></span> <i>views</i></div>" for n in range(6))
 CHATTER = f"<p>{prose(4, 300)}</p>"
+TEASERS = "".join(f"<article><h3>Read on</h3><p>{prose(n, 12)}</p></article>" for n in (5, 6))
 INTERRUPTION = f"<div class=ad>{CHATTER}</div><form>Mail</form>"
 FRAGMENTS = ["<", ">", "</", "p", "div", "article", "li", "a href", "<![", "<!--", "&#", " x ", "/>"]
 LAYOUTS = {
@@ -26,6 +27,8 @@ LAYOUTS = {
     "unmarked": f"<div>{MENU}</div><div>{SCRAPS}</div><div>{BODY}</div><div>{SCRAPS}<p>Est. 1999</p></div>",
     "table": f"<table><tr><td>{MENU}{SCRAPS}<td>{BODY}<tr><td>Last changed today</table>",
     "sections": f"<div>{BODY.replace('</p><p>', '</p></div><div><p>')}</div><div>{SCRAPS}</div>",
+    "beside marked teasers": f"<div>{MENU}</div><div>{BODY}</div><div>{TEASERS}</div>",
+    "above marked teasers": f"<main>{BODY}<section>{TEASERS}</section></main>",
     "inside a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "interrupted": f"<article>{BODY.replace('<p>Yes', INTERRUPTION + '<p>Yes')}</article>",
 }
@@ -37,6 +40,10 @@ def test_the_article_is_found_in_every_layout(layout):
     assert extract_article(page).split("\n\n") == BLOCKS
 
 
+def test_a_titled_article_of_a_few_words_beats_long_unnamed_comments():
+    assert extract_article(f"<article><h1>Hi</h1><p>Yes.</article>{MENU}<div>{CHATTER * 3}</div>") == "Hi\n\nYes."
+
+
 def test_markup_references_and_white_space_are_resolved():
     page = "<article><p> a&amp;b&#33;\n\t<b>c</b>d<br>&lt;e&gt;<!-- f --><p hidden>g<p><i>h<p>i<style>p{}</style>"
     assert extract_article(page) == "a&b! cd <e>\n\nh\n\ni"
@@ -61,11 +68,21 @@ def test_null_empty_repeated_deep_and_long_pages(spark):
     assert tuples(documents(spark, [], "html string").withColumn("text", main_text("html"))) == []
 
 
+def marked_text(page):
+    article = "".join(re.findall("(?s)<article>(.*)</article>", page))
+    blocks = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in article.split("<p>"))
+    return "\n\n".join(filter(None, blocks))
+
+
+def test_the_ratios_alone_find_most_articles_once_all_hints_are_gone():
+    pages = [page["html"] or "" for page in exported_rows(DIRTY, "pages")]
+    hints = re.compile(r"<(/?)(?:article|nav|footer|div)\b[^>]*>")
+    assert np.mean([extract_article(hints.sub(r"<\1div>", page)) == marked_text(page) for page in pages]) > 0.95
+
+
 def test_the_query_gives_the_blocks_of_each_marked_article(spark):
     expected = []
     for page in exported_rows(DIRTY, "pages"):
-        article = "".join(re.findall("(?s)<article>(.*)</article>", page["html"] or ""))
-        blocks = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in article.split("<p>"))
-        text = "\n\n".join(filter(None, blocks))
+        text = marked_text(page["html"] or "")
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert tuples(queries.page_articles(spark, DIRTY)) == sorted(expected)

@@ -2,7 +2,8 @@
 
 Articles have much text and few tags. The ratio of each line is smoothed with a Gaussian, and a threshold
 splits the lines into two clusters. The dense lines select regions of the page, which are then kept
-whole, so that headings and one-word paragraphs are not lost.
+whole, so that headings and one-word paragraphs are not lost. Teasers and comments are often marked
+as `<article>` too, so that element only helps to choose among the regions that are dense.
 """
 
 from collections import Counter
@@ -33,12 +34,15 @@ def main_text(html: Column | str, smoothing_lines: float = 1.0) -> Column:
 def extract_article(html: str, smoothing_lines: float = 1.0) -> str:
     """What `main_text` gives for one page."""
     lines = read_lines(html)
-    eligible = _may_be_content(lines)
+    eligible = np.array([_may_be_content(line) for line in lines], bool)
     if not eligible.any():
         return ""
     ratios = eligible * np.log1p([max(line.n_plain_chars, 1) / max(line.n_tags, 1) for line in lines])
     smoothed = smooth(ratios, smoothing_lines)
-    dense = eligible & (smoothed >= min(cluster_threshold(smoothed), smoothed[eligible].max()))
+    # An article of a few words may lie wholly in the lower cluster. The threshold then drops to its peak.
+    titled = eligible & [_is_titled_article(_region(line)) for line in lines]
+    peak = smoothed[titled if titled.any() else eligible].max()
+    dense = eligible & (smoothed >= min(cluster_threshold(smoothed), peak))
     inside = dict.fromkeys(_content_regions(lines, dense), True)
     kept = (lines[place] for place in np.flatnonzero(eligible))
     return "\n\n".join(line.text for line in kept if _lies_inside(_region(line), inside))
@@ -61,37 +65,40 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _may_be_content(lines: Sequence[Line]) -> np.ndarray:
-    """Text counts for nothing in page furniture, in lists of links, and outside the article if one is marked."""
-
-    def standing(line: Line) -> int:
-        block = line.block
-        is_article_prose = block.article is not None and (block.tag == "p" or block.tag in HEADINGS)
-        if block.is_furniture or (3 * line.n_plain_chars < len(line.text) and not is_article_prose):
-            return 0
-        return 1 if block.article is None else 3 if block.article.tag == "article" else 2
-
-    standings = np.array([standing(line) for line in lines], int)
-    return standings >= standings.max(initial=1)
+def _may_be_content(line: Line) -> bool:
+    """Text counts for nothing in page furniture and in lists of links."""
+    block = line.block
+    is_article_prose = block.article is not None and (block.tag == "p" or block.tag in HEADINGS)
+    return not block.is_furniture and (3 * line.n_plain_chars >= len(line.text) or is_article_prose)
 
 
 def _content_regions(lines: Sequence[Line], dense: np.ndarray) -> list[Element]:
     """The region with most dense text, and those built like it, as the sections of one article are.
 
-    Comments can outweigh a short article, so the region that has the page's title wins if it has a dense body.
+    Comments can outweigh a short article, so a region that has the page's title or is marked as an article
+    needs only a fifth of the greatest weight, and one that is both needs none.
     Smoothing also lifts the scraps next to an article, so a slight region counts only between weighty ones.
     """
     weights = Counter()
     for line in compress(lines, dense):
         weights[_region(line)] += 0 if line.block.tag in HEADINGS else line.n_plain_chars
     heaviest = max(weights.values())
-    best = max(weights, key=lambda region: (region.holds_title and 5 * weights[region] >= heaviest, weights[region]))
+
+    def standing(region: Element) -> tuple[bool, bool, int]:
+        is_marked = region.holds_title or region.article is not None
+        return _is_titled_article(region), is_marked and 5 * weights[region] >= heaviest, weights[region]
+
+    best = max(weights, key=standing)
     alike = [region for region in dict.fromkeys(map(_region, lines)) if _build(region) == _build(best)]
     least = min(weights[best] / 5, _SECTION_CHARS)
     weighty = [place for place, region in enumerate(alike) if region in weights and weights[region] >= least]
     return alike[weighty[0] : weighty[-1] + 1]
 
 
+def _is_titled_article(region: Element) -> bool:
+    return region.tag == "article" and region.holds_title
+
+
 def _build(region: Element) -> tuple[str, ...]:
     return region.tag, region.names, region.parent.tag, region.parent.names
 
