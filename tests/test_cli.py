@@ -1,19 +1,28 @@
 """The whole loop, driven as an operator would drive it."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pandas as pd
+import pytest
 
-from tests.support import SMALL, TINY, frame, tuples
+from tests.support import SMALL, TINY, frame, make_zip, tuples
 from wardloom import schemas
 from wardloom.cli import main
+from wardloom.plans.onboarding import onboard
+from wardloom.use_cases import MULTICLASS
 
 
-def test_load_train_serve_review_and_retrain(spark, workspace, tmp_path, capsys):
-    def run(*arguments):
+@pytest.fixture
+def run(workspace, capsys):
+    def run_command(*arguments):
         main(["--workspace", workspace.root, *map(str, arguments)])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_load_train_serve_review_and_retrain(spark, workspace, tmp_path, run):
     def active_versions():
         return tuples(workspace.registry.read().where("in_use"), "data_version")
 
@@ -39,3 +48,29 @@ def test_load_train_serve_review_and_retrain(spark, workspace, tmp_path, capsys)
     run("activate", "phishing", "lrc", 1)
     assert active_versions() == [(1,)]
     assert "scored" in run("score", "phishing", tmp_path / "new")
+
+
+def test_an_onboarded_use_case_is_known_to_later_commands(spark, workspace, tmp_path, run):
+    lines = "length,verdict\n" + "".join(f"{n},benign\n{n + 200},tunnel\n" for n in range(1, 21))
+    archives = frame(spark, schemas.ARCHIVES, [(1, "a.zip", make_zip([("a.csv", lines)]))])
+    onboard(workspace, "dns", archives, "verdict", ["benign", "tunnel"], like=replace(MULTICLASS, candidates=("gnb",)))
+
+    (tmp_path / "more.csv").write_text("length,verdict\n230,tunnel\n")
+    run("load", "dns", tmp_path / "more.csv")
+    assert tuples(workspace.features.read().where("uid = '41'"), "outcome") == [(1,)]
+    run("retrain", "dns", "--trigger", "now")
+    assert tuples(workspace.registry.read().where("in_use"), "model_name", "data_version") == [("gnb", 2)]
+
+    incoming = frame(spark, "line_id long, length double, verdict string", [(1, 9.0, None), (2, 215.0, None)])
+    incoming.write.parquet(str(tmp_path / "new"))
+    run("publish", "dns", tmp_path / "new")
+    run("serve")
+    assert tuples(workspace.predictions.read(), "use_case", "prediction") == [("dns", 0), ("dns", 1)]
+    assert "dns" in run("status")
+
+
+def test_unknown_and_taken_names_are_refused(spark, workspace, run):
+    with pytest.raises(SystemExit, match="Choose from intrusion, malware"):
+        run("retrain", "dns")
+    with pytest.raises(ValueError, match="built-in"):
+        onboard(workspace, "phishing", frame(spark, schemas.ARCHIVES, []), "verdict", ["a", "b"])

@@ -32,9 +32,8 @@ from wardloom.sources.workspace import Workspace
 from wardloom.streaming import consumers, producers
 from wardloom.streaming.runner import finish
 from wardloom.streaming.topics import FolderBroker, KafkaBroker
-from wardloom.use_cases import TABULAR_USE_CASES
+from wardloom.use_cases import DETECTION, TabularUseCase
 
-_USE_CASES = {use_case.name: use_case for use_case in TABULAR_USE_CASES}
 _TRIGGERS = {"feedback": retraining.on_feedback, "count": retraining.on_count, "now": retraining.on_demand}
 
 Arguments = argparse.Namespace
@@ -42,7 +41,7 @@ Arguments = argparse.Namespace
 
 def load(workspace: Workspace, arguments: Arguments) -> DataFrame:
     """Bulk-load the delimited or zipped files that are new into the feature store."""
-    use_case, path = _USE_CASES[arguments.use_case], arguments.path
+    use_case, path = _use_case(workspace, arguments), arguments.path
     setup.create_tables(workspace, use_case)
     if arguments.zipped:
         stored = loading.load_zipped_files(workspace, use_case, scan_archives(workspace.spark, path))
@@ -62,13 +61,13 @@ def onboard(workspace: Workspace, arguments: Arguments) -> DataFrame:
 
 def retrain(workspace: Workspace, arguments: Arguments) -> DataFrame:
     """If the trigger fires, publish a dataset, train and register the candidates, and promote the best."""
-    use_case, trigger = _USE_CASES[arguments.use_case], _TRIGGERS[arguments.trigger]
+    use_case, trigger = _use_case(workspace, arguments), _TRIGGERS[arguments.trigger]
     return retraining.retrain(workspace, use_case, trigger, arguments.candidates).drop("uri")
 
 
 def experiment(workspace: Workspace, arguments: Arguments) -> DataFrame:
     """Train candidates without recording a version or a model."""
-    return training.run_experiment(workspace, _USE_CASES[arguments.use_case], arguments.candidates).drop("uri")
+    return training.run_experiment(workspace, _use_case(workspace, arguments), arguments.candidates).drop("uri")
 
 
 def retrain_detector(workspace: Workspace, arguments: Arguments) -> DataFrame:
@@ -85,13 +84,13 @@ def activate(workspace: Workspace, arguments: Arguments) -> None:
 def score(workspace: Workspace, arguments: Arguments) -> DataFrame:
     """Score Parquet files of raw records, keyed by line_id, with the active model."""
     records = workspace.spark.read.parquet(arguments.path)
-    scored = scoring.score_batch(workspace, _USE_CASES[arguments.use_case], records, key="line_id")
+    scored = scoring.score_batch(workspace, _use_case(workspace, arguments), records, key="line_id")
     return scored.groupBy("status", "prediction").count()
 
 
 def publish(workspace: Workspace, arguments: Arguments) -> None:
     """Send the raw records that arrive in a Parquet folder, keyed by line_id, as messages."""
-    use_case, active = _USE_CASES[arguments.use_case], scoring.active_models(workspace).get(arguments.use_case)
+    use_case, active = _use_case(workspace, arguments), scoring.active_models(workspace).get(arguments.use_case)
     if active is None:
         raise SystemExit(f"{use_case.name} has no active model whose recipe could prepare the records.")
     records = workspace.spark.readStream.schema(ddl({"line_id": "bigint", **use_case.record})).parquet(arguments.path)
@@ -125,7 +124,8 @@ def merge_verdicts(workspace: Workspace, arguments: Arguments) -> DataFrame:
 
 def status(workspace: Workspace, arguments: Arguments) -> DataFrame:
     """Show each use case's feedback, whether retraining is due, and its active model."""
-    due = feedback_trigger(workspace.features.read(), workspace.predictions.read(), workspace.versions.read())
+    tables = (table.read() for table in (workspace.features, workspace.predictions, workspace.versions))
+    due = feedback_trigger(*tables, [*onboarding.known_use_cases(workspace).values(), DETECTION])
     active = active_rows(workspace.registry.read()).select("use_case", "model_name", "data_version")
     return due.join(active, "use_case", "left").orderBy("use_case")
 
@@ -148,6 +148,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         summary.show(truncate=False)
 
 
+def _use_case(workspace: Workspace, arguments: Arguments) -> TabularUseCase:
+    known = onboarding.known_use_cases(workspace)
+    if arguments.use_case not in known:
+        raise SystemExit(f"Unknown use case {arguments.use_case!r}. Choose from {', '.join(sorted(known))}.")
+    return known[arguments.use_case]
+
+
 def _broker(workspace: Workspace, arguments: Arguments) -> FolderBroker | KafkaBroker:
     if arguments.kafka:
         return KafkaBroker(workspace.spark, arguments.kafka)
@@ -156,7 +163,7 @@ def _broker(workspace: Workspace, arguments: Arguments) -> FolderBroker | KafkaB
 
 def _parser() -> argparse.ArgumentParser:
     options = {
-        "use_case": {"choices": _USE_CASES},
+        "use_case": {"help": "a built-in use case of records, or one that was onboarded"},
         "path": {"help": "a file or folder that Spark can read"},
         "name": {"help": "the name of the new use case"},
         "model_name": {},
