@@ -130,6 +130,17 @@ def test_early_stopping_restores_the_best_weights(spark):
     assert loss == pytest.approx(min(epoch.valid_loss for epoch in result.history))
 
 
+def test_a_self_stopping_network_validates_on_training_rows_that_it_does_not_learn_from(spark, monkeypatch):
+    def note_rows(data, validation):
+        return network.EarlyStopping((tuples(data.rows, "uid"), tuples(validation, "uid")), 1, [])
+
+    monkeypatch.setattr(network, "train_with_early_stopping", note_rows)
+    rows = examples(spark, np.zeros((500, 1)), np.arange(500) % 2)
+    learnt, validated = network.train_self_stopping_network(training_set(rows, 1))
+    assert sorted(learnt + validated) == tuples(rows, "uid")
+    assert 25 < len(validated) < 75
+
+
 def test_a_family_below_the_floor_keeps_its_row(spark):
     noise = frame(spark, "uid int, x double, label int", [(n, float(n), n % 2) for n in range(60)])
     (row,) = dicts(acceptance_check(Study(noise, ["x"], RecipeRules()), ["gnb"]))

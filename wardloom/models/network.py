@@ -1,13 +1,13 @@
 """A small fully connected network, trained for a fixed time or until validation loss stops falling."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.functions.identity import DEFAULT_SEED
+from wardloom.functions.identity import DEFAULT_SEED, random_share
 from wardloom.models.base import TrainingSet
 from wardloom.models.mllib import MllibClassifier, fit_estimator
 
@@ -19,6 +19,7 @@ MAX_EPOCHS, PATIENCE = 60, 5
 STEPS_PER_EPOCH = 10
 
 _BLOCK_ROWS = 256
+_HELD_BACK_SHARE = 0.1
 _SMALLEST_PROBABILITY = 1e-15
 
 
@@ -68,6 +69,18 @@ def train_with_early_stopping(
     return EarlyStopping(best, best_epoch, history)
 
 
+def train_self_stopping_network(data: TrainingSet) -> MllibClassifier:
+    """Stop early on a tenth of the training rows, so that the test rows have no say in the model.
+
+    With more than two classes, or too few rows to hold any back, it trains for the usual fixed time.
+    """
+    held_back = random_share("uid", "early stopping") <= _HELD_BACK_SHARE
+    validation, rest = data.rows.where(held_back), data.rows.where(~held_back)
+    if len(data.classes) > 2 or validation.isEmpty() or rest.isEmpty():
+        return train_network(data)
+    return train_with_early_stopping(replace(data, rows=rest), validation).classifier
+
+
 def _measure(network: MllibClassifier, rows: DataFrame) -> Epoch:
     of_label = f"if(label = {network.classes[1]}, probability, 1 - probability)"
     loss, right = f"-ln(greatest({of_label}, {_SMALLEST_PROBABILITY}))", "double(prediction = label)"
