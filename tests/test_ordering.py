@@ -58,10 +58,15 @@ def test_facts_reach_every_row_of_a_hot_key(spark):
 
 
 def test_only_a_small_batch_has_its_keys_broadcast(spark, monkeypatch):
-    table, batch = spark.range(100), spark.range(95, 105)
-    assert keys.narrowed_to(batch, ["id"], table)[0].count() == 5
+    def narrowed():
+        (part,) = keys.narrowed_to(spark.range(90, 110, 2), ["id"], spark.range(100))
+        return [key for (key,) in tuples(part)]
+
+    assert narrowed() == [90, 92, 94, 96, 98]
+    monkeypatch.setattr(keys, "_LISTED_KEYS", 9)
+    assert narrowed() == [90, 92, 94, 96, 98]
     monkeypatch.setattr(keys, "BROADCAST_ROWS", 9)
-    assert keys.narrowed_to(batch, ["id"], table) == [table]
+    assert narrowed() == list(range(90, 100))
 
 
 @pytest.mark.parametrize(("n", "share"), [(0, "0.2"), (1, "0.2"), (11, "0.2"), (10, "0.3"), (100, "0.07"), (9, "1")])

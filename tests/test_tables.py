@@ -83,6 +83,16 @@ def test_the_keys_of_a_small_batch_reach_the_scan(spark, table, capsys):
     assert "PushedFilters: [In(v, [" in capsys.readouterr().out
 
 
+def test_the_key_ranges_of_a_large_batch_reach_the_scan(spark, table, capsys):
+    table.append(frame(spark, SCHEMA, [(1, "it's"), (2, "b"), (5000, "it's")]))
+    batch = spark.range(2000).select(F.col("id").cast("int").alias("k"), F.lit("it's").alias("v"))
+    (part,) = narrowed_to(batch, ["v", "k"], table.read())
+    assert tuples(part, "k") == [(1,)]
+    part.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(v,it's)" in plan and "LessThanOrEqual(k,1999)" in plan
+
+
 def test_a_copy_is_lasting_and_leaves_its_base_alone(spark, table, tmp_path):
     base = str(tmp_path / "base")
     frame(spark, SCHEMA, [(1, "a")]).write.parquet(base)

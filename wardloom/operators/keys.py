@@ -49,20 +49,25 @@ def narrowed_to(batch: DataFrame, key: Sequence[str], *tables: DataFrame) -> lis
     """For each table, a part of it that holds at least the keys of `batch`.
 
     A micro-batch is usually tiny beside the tables it is checked against. A few keys become a filter,
-    by which the scan of a compacted table skips most files. More keys are broadcast, which saves
-    shuffling the tables. For a large batch the tables are returned whole.
+    by which the scan of a compacted table skips most files. Of more keys, the scan is given each column's
+    range, which still skips the files of use cases outside it. While they are small enough they are also
+    broadcast, which saves shuffling the tables.
     """
     keys = batch.select(*key)
-    n_rows, n_bytes = keys.agg(F.count("*"), F.sum(row_bytes(keys))).first()
-    if n_rows > BROADCAST_ROWS or (n_bytes or 0) > BROADCAST_BYTES:
-        return list(tables)
-    if n_rows > _LISTED_KEYS:
-        return [table.join(F.broadcast(keys), list(key), "left_semi") for table in tables]
-    listed = keys.agg(*(F.collect_set(F.hex(F.col(name).cast("string"))) for name in key)).first()
-    # As SQL text, a long list reaches the JVM in one call. Hexadecimal literals need no escaping.
-    lists = (", ".join(f"string(X'{value}')" for value in values) or "null" for values in listed)
-    condition = " AND ".join(f"{quoted(name)} IN ({values})" for name, values in zip(key, lists, strict=True))
-    return [table.where(condition) for table in tables]
+    ends = (F.array(_hex(F.min(name)), _hex(F.max(name))) for name in key)
+    n_rows, n_bytes, *ranges = keys.agg(F.count("*"), F.sum(row_bytes(keys)), *ends).first()
+    is_small = n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES
+    is_listed = is_small and n_rows <= _LISTED_KEYS
+    if is_listed:
+        listed = keys.agg(*(F.collect_set(_hex(F.col(name))) for name in key)).first()
+        tests = (f"IN ({', '.join(map(_literal, values or [None]))})" for values in listed)
+    else:
+        tests = (f"BETWEEN {_literal(low)} AND {_literal(high)}" for low, high in ranges)
+    condition = " AND ".join(f"{quoted(name)} {test}" for name, test in zip(key, tests, strict=True))
+    parts = [table.where(condition) for table in tables]
+    if is_small and not is_listed:
+        return [part.join(F.broadcast(keys), list(key), "left_semi") for part in parts]
+    return parts
 
 
 def attach_by_key(rows: DataFrame, facts: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
@@ -101,3 +106,12 @@ def validate_rows(
     )
     judged = attach_by_key(checked, claims, key, row_id).withColumn("status", F.coalesce("status", by_key))
     return judged.select(*rows.columns, "status")
+
+
+def _hex(value: Column) -> Column:
+    return F.hex(value.cast("string"))
+
+
+def _literal(hex_digits: str | None) -> str:
+    """As SQL text, a long list reaches the JVM in one call. Hexadecimal literals need no escaping."""
+    return "null" if hex_digits is None else f"string(X'{hex_digits}')"
