@@ -68,6 +68,18 @@ def test_a_forest_finds_a_class_of_twelve_among_400_000_rows(spark):
     assert tuples(forest.predict(rows.where("uid < 5000")).where("prediction = 1"), "uid") == [(n,) for n in range(12)]
 
 
+def test_a_forest_is_the_mean_of_a_hundred_trees_in_different_groves(spark):
+    generator = np.random.default_rng(4)
+    inputs = generator.normal(size=(60, 2))
+    rows = examples(spark, inputs, inputs[:, 0] + generator.normal(size=60) > 0)
+    forest = mllib.train_forest(training_set(rows, 2))
+    whole, *parts = (tuples(model.predict(rows), "uid", "probability") for model in (forest, *forest.groves))
+    assert sum(grove.model.getNumTrees for grove in forest.groves) == 100
+    assert len(set(map(tuple, parts))) == len(parts)
+    assert np.allclose(whole, np.mean(parts, axis=0))
+    assert sum(forest.importances()) == pytest.approx(1)
+
+
 def test_a_training_sample_keeps_rare_classes_whole(spark):
     rows = spark.range(30_000).selectExpr("id AS uid", "int(id > 4) + int(id > 9999) AS label", "array(0d) AS inputs")
     sample = training_set(rows, 1).sample(3000)

@@ -3,7 +3,7 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
 
 from pyspark.ml.functions import array_to_vector
@@ -48,6 +48,10 @@ class TrainingSet:
         vector = array_to_vector(F.col("inputs"))
         return self.rows.select(vector.alias(VECTOR), index.cast("double").alias(TARGET, metadata=nominal))
 
+    def in_tasks(self, n_tasks: int) -> "TrainingSet":
+        """The same rows, laid out for another number of tasks."""
+        return replace(self, rows=_laid_out(self.rows, n_tasks))
+
     def sample(self, max_rows: int | None) -> "TrainingSet":
         """A repeatable sample of about `max_rows` in which rare classes stay whole; all rows if they fit.
 
@@ -72,8 +76,11 @@ def training_set(rows: DataFrame, n_inputs: int) -> TrainingSet:
     sizes = dict(rows.groupBy("label").count().collect())
     n_rows = sum(sizes.values())
     n_tasks = max(1, min(_SMALL_SET_TASKS, n_rows // _MIN_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS))
-    laid_out = rows.select("uid", "label", "inputs").repartition(n_tasks, "uid").sortWithinPartitions("uid")
-    return TrainingSet(checkpoint(laid_out), n_inputs, sizes)
+    return TrainingSet(_laid_out(rows, n_tasks), n_inputs, sizes)
+
+
+def _laid_out(rows: DataFrame, n_tasks: int) -> DataFrame:
+    return checkpoint(rows.select("uid", "label", "inputs").repartition(n_tasks, "uid").sortWithinPartitions("uid"))
 
 
 class Classifier(ABC):

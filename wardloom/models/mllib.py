@@ -1,14 +1,16 @@
 """Any MLlib classifier as a candidate, and the three tree models."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import import_module
+from operator import add
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.identity import DEFAULT_SEED, random_share
@@ -21,9 +23,12 @@ MAX_TREE_DEPTH = 30
 # A model is sent to every task, and fully grown trees gain leaves with every noisy row they learn from.
 FOREST_TRAINING_ROWS, TREE_TRAINING_ROWS = 200_000, 20_000_000
 TREE_BINS, TREE_LEAF_ROWS, VALIDATION_SHARE = 256, (1, 3, 9), 0.25
-FOREST_SIZE = 100
+FOREST_SIZE, GROVES = 100, 4
 BOOSTING_STAGES, BOOSTING_DEPTH, BOOSTING_RATE = 100, 3, 0.1
 
+_GROVE_TASK_ROWS = 100_000
+# MLlib adds the number of a partition to the seed, so the seeds of the groves lie far apart.
+_GROVE_SEEDS = [DEFAULT_SEED + grove * 2**24 for grove in range(GROVES)]
 # Without cached node ids, every pass would walk each row down from the root again.
 _DEEP = {"impurity": "gini", "maxDepth": MAX_TREE_DEPTH, "cacheNodeIds": True, "seed": DEFAULT_SEED}
 _COLUMNS = {
@@ -44,15 +49,11 @@ class MllibClassifier(Classifier):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` and, where the model has one for two classes, the larger one's `probability`."""
-        complete = has_no_gaps()
-        # MLlib fails on a missing input, so such a row is scored on zeros and its result discarded.
-        filled = F.when(complete, F.col("inputs")).otherwise(F.array_repeat(F.lit(0.0), F.size("inputs")))
-        scored = self.model.transform(rows.withColumn(VECTOR, array_to_vector(filled)))
+        scored = self.model.transform(_with_vector(rows))
         outputs = {"prediction": class_at(self.classes, F.col("_index"))}
         if len(self.classes) == 2 and "_probabilities" in scored.columns:
             outputs["probability"] = vector_to_array(F.col("_probabilities"))[1]
-        masked = {name: F.when(complete, value) for name, value in outputs.items()}
-        return scored.withColumns(masked).drop(*_COLUMNS.values())
+        return _with_outputs(scored, outputs)
 
     def importances(self) -> list[float]:
         """Each input's share of a tree model's total decrease in impurity."""
@@ -68,6 +69,45 @@ class MllibClassifier(Classifier):
         return cls(model_type.read().session(spark).load(f"{folder}/mllib"), state["classes"])
 
 
+@dataclass(frozen=True)
+class Forest(Classifier):
+    """A random forest that consists of smaller MLlib forests. Every tree has an equal vote."""
+
+    groves: list[MllibClassifier]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction`, the smaller class on a tie, and with two classes the larger one's `probability`."""
+        classes, votes = self.groves[0].classes, F.col("_votes")
+        scored = _with_vector(rows).withColumn("_votes", F.lit([0.0] * len(classes)))
+        for model in (grove.model for grove in self.groves):
+            scored = model.transform(scored, {model.predictionCol: "", model.probabilityCol: ""})
+            added = F.zip_with(votes, vector_to_array(F.col("_raw_scores")), add)
+            scored = scored.withColumn("_votes", added).drop("_raw_scores")
+        outputs = {"prediction": class_at(classes, F.array_position(votes, F.array_max(votes)) - 1)}
+        if len(classes) == 2:
+            outputs["probability"] = votes[1] / (votes[0] + votes[1])
+        return _with_outputs(scored, outputs).drop("_votes")
+
+    def importances(self) -> list[float]:
+        """Each input's share of the decrease in impurity, averaged over the groves that split at all."""
+        sums = [sum(shares) for shares in zip(*(grove.importances() for grove in self.groves), strict=True)]
+        total = sum(sums) or 1.0
+        return [share / total for share in sums]
+
+    def store(self, folder: str) -> dict[str, Any]:
+        def store_grove(number: int) -> dict[str, Any]:
+            return self.groves[number].store(f"{folder}/grove-{number}")
+
+        return {"groves": concurrently(SparkSession.active(), store_grove, range(len(self.groves)))}
+
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> Self:
+        def restore_grove(number: int) -> MllibClassifier:
+            return MllibClassifier.restore(spark, f"{folder}/grove-{number}", state["groves"][number])
+
+        return cls(concurrently(spark, restore_grove, range(len(state["groves"]))))
+
+
 def fit_estimator(estimator: Estimator, data: TrainingSet) -> MllibClassifier:
     """Fit a copy of an MLlib classifier. Ordinal codes count as numbers, like every other input."""
     columns = {estimator.getParam(name): column for name, column in _COLUMNS.items() if estimator.hasParam(name)}
@@ -104,13 +144,22 @@ def train_tree(
     return grow(data, min(zip(errors, leaf_rows, strict=True))[1])
 
 
-def train_forest(data: TrainingSet, max_training_rows: int | None = FOREST_TRAINING_ROWS) -> MllibClassifier:
+def train_forest(data: TrainingSet, max_training_rows: int | None = FOREST_TRAINING_ROWS) -> Forest:
     """A random forest of fully grown Gini trees, each split choosing among the square root of the inputs.
 
     It learns from a `TrainingSet.sample` of `max_training_rows`, or from all rows if that is None.
+
+    Every task fills and shuffles a histogram for each open node of each tree, however few rows it has.
+    So the trees grow side by side in groves with large tasks, rather than all together in many small ones.
     """
-    forest = RandomForestClassifier(numTrees=FOREST_SIZE, featureSubsetStrategy="sqrt", **_DEEP)
-    return fit_estimator(forest, data.sample(max_training_rows))
+    data = data.sample(max_training_rows)
+    data = data.in_tasks(max(2, math.ceil(data.n_rows / _GROVE_TASK_ROWS)))
+
+    def grow(seed: int) -> MllibClassifier:
+        grove = RandomForestClassifier(numTrees=FOREST_SIZE // GROVES, featureSubsetStrategy="sqrt", **_DEEP)
+        return fit_estimator(grove.setSeed(seed), data)
+
+    return Forest(concurrently(data.rows.sparkSession, grow, _GROVE_SEEDS))
 
 
 def train_boosting(data: TrainingSet) -> MllibClassifier:
@@ -119,3 +168,14 @@ def train_boosting(data: TrainingSet) -> MllibClassifier:
         maxIter=BOOSTING_STAGES, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, lossType="logistic", seed=DEFAULT_SEED
     )
     return fit_estimator(boosting, data)
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    """MLlib fails on a missing input, so such a row is scored on zeros, and `_with_outputs` discards its result."""
+    filled = F.when(has_no_gaps(), F.col("inputs")).otherwise(F.array_repeat(F.lit(0.0), F.size("inputs")))
+    return rows.withColumn(VECTOR, array_to_vector(filled))
+
+
+def _with_outputs(scored: DataFrame, outputs: dict[str, Column]) -> DataFrame:
+    masked = {name: F.when(has_no_gaps(), value) for name, value in outputs.items()}
+    return scored.withColumns(masked).drop(*_COLUMNS.values())

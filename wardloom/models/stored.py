@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardloom.models.base import Classifier, ConstantClassifier
 from wardloom.models.kernel_svm import KernelClassifier
 from wardloom.models.linear import LinearClassifier
-from wardloom.models.mllib import MllibClassifier
+from wardloom.models.mllib import Forest, MllibClassifier
 from wardloom.models.naive_bayes import GaussianClassifier
 from wardloom.models.neighbours import NeighbourClassifier
 from wardloom.operators.recipes import Recipe
@@ -19,6 +19,7 @@ _CLASSIFIERS = {
     kind.__name__: kind
     for kind in (
         ConstantClassifier,
+        Forest,
         GaussianClassifier,
         KernelClassifier,
         LinearClassifier,
