@@ -76,6 +76,23 @@ def test_a_term_goes_once_it_discloses_enough_of_a_protected_phrase(spark, max_d
     assert tuples(result, "doc_id", "sanitised")[3:5] == [(3, f"3: [PROTECTED], {cure}"), (4, texts[4])]
 
 
+def test_terms_disclose_an_entity_from_anywhere_in_its_documents(spark):
+    def letter(n, heading, signature):
+        return f"{heading}\n{prose(n, 200)}\n{signature}"
+
+    # A name that is always far from its address, one that is far only once, and one that is part of the address.
+    cases = [("Zyxwick", "a@mail.test", "[REMOVED]", "[EMAIL]")] * 3
+    cases += [("", "Quorble b@mail.test", "", "[REMOVED] [EMAIL]")] * 3
+    cases += [("Quorble", "b@mail.test", "[REMOVED]", "[EMAIL]")]
+    cases += [("Vexby", "vexby@mail.test 10.0.0.1", "[REMOVED]", "[EMAIL] [IP]")] * 3
+    cases += [("", "wjumk@mail.test", "", "[EMAIL]")] * 3
+    texts = [letter(n, *case[:2]) for n, case in enumerate(cases)]
+    others = [prose(n % len(cases), 200) for n in range(200)]
+    result = tuples(sanitise(documents(spark, enumerate(texts + others))), "doc_id", "sanitised", "spans.kind")
+    assert [row[1] for row in result] == [letter(n, *case[2:]) for n, case in enumerate(cases)] + others
+    assert list(result[len(cases) - 1][2]) == ["email"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(sanitise(documents(spark, []))) == []
 

@@ -1,28 +1,19 @@
 """Remove personal data, and the terms from which it could be inferred (after Sánchez and Batet, 2016).
 
 Every e-mail address, IP address, card and phone number is a protected entity `c`, and so is any phrase
-that the policy names. It carries `-log p(c)` of information. A term `t` near it discloses
+that the policy names. It carries `-log p(c)` of information. A term `t` in the same document discloses
 `log p(c | t) / p(c)` of that, with all probabilities counted over the documents of the whole corpus.
 Only DataFrame functions are used.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.columns import TERM, bind, find_all, row_key, whole_text
-from wardloom.llm.joins import broadcast_if_measured_small, salted_join, with_findings
-from wardloom.llm.personal_data import (
-    KINDS,
-    entity_of,
-    locate,
-    personal_spans,
-    phrase_kind,
-    replace_spans,
-    with_excerpts,
-)
+from wardloom.llm.joins import look_up, salted_join, with_findings
+from wardloom.llm.personal_data import KINDS, entity_of, locate, personal_spans, phrase_kind, replace_spans
 from wardloom.session import materialize
 
 REMOVED = "[REMOVED]"
@@ -33,14 +24,13 @@ class DisclosurePolicy:
     """When a term gives an entity away, and how it is blurred.
 
     A term is unsafe if it discloses at least the share `max_disclosure` of an entity's information.
-    It co-occurs with an entity if it lies within `context_chars` of a mention. It must do so in
-    `min_contexts` different contexts, since any rare word would seem to reveal an entity that is
+    It co-occurs with an entity if one document holds both, however far apart. It must do so in `min_contexts`
+    documents that differ in their terms, since any rare word would seem to reveal an entity that is
     mentioned once, or only in copies of one text. Its generalisation is its first `stem_chars` and `*`.
     `protected_phrases` are further entities, such as the names of people or diagnoses.
     """
 
     max_disclosure: float = 0.8
-    context_chars: int = 120
     min_contexts: int = 3
     stem_chars: int = 3
     protected_phrases: tuple[str, ...] = ()
@@ -71,7 +61,7 @@ def sanitise(
     """Add `spans` (`kind`, `start`, `end`, `replacement`) and the `sanitised` text to every row.
 
     Entities come first, and are replaced by their kind, as in `[EMAIL]`. Spans of kind `term` follow.
-    An unsafe term is replaced throughout each document in which it stands near the entity it reveals:
+    An unsafe term is replaced throughout each document that holds the entity it reveals:
     by its generalisation if that is safe, and otherwise by `REMOVED`. Texts without entities never change.
 
     A null text counts as empty. Null and repeated ids are allowed, and repeated rows each count and get
@@ -79,66 +69,97 @@ def sanitise(
     """
     key, text = row_key(id_column, text_column), whole_text(text_column)
     texts = documents.select(key.alias("key"), text.alias("text"))
-    mentions = materialize(_mentions(texts, policy))
-    unsafe = materialize(_unsafe_forms(texts, mentions, policy))
-    replacements = materialize(_replacements(mentions, unsafe, policy))
+    holders = materialize(_holders(texts, policy))
+    mentions = materialize(_recurring_mentions(holders, texts.count(), policy))
+    suspects = materialize(_suspects(texts, holders, mentions, policy))
+    replacements = materialize(_replacements(holders, _unsafe_forms(suspects, policy), policy))
     marked = with_findings(documents, key, replacements, lambda found: {"spans": _all_spans(text, found, policy)})
     return marked.withColumn("sanitised", replace_spans(text, F.col("spans")))
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per mention: `key`, a `row` number, the `entity` and the whole `terms` around it."""
-    reach = policy.context_chars + 1
+def _holders(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """One row per document with `entities`: `key`, a `row` number, all its `terms` and their hash, the `context`.
 
-    def describe(excerpt: Callable[[Column, Column], Column], span: Column) -> Column:
-        context = F.regexp_replace(excerpt(span["start"], span["end"] + 2 * reach), rf"\A{TERM}", "")
-        context = F.reverse(F.regexp_replace(F.reverse(context), rf"\A{TERM}", ""))
-        terms = F.array_except(find_all(F.lower(context), TERM), find_all(F.lower(span["value"]), TERM))
-        return F.struct(entity_of(span).alias("entity"), terms.alias("terms"))
+    The `covered` terms occur only inside its entities, and disappear with them.
+    """
+
+    def terms_of(text: Column) -> Column:
+        return F.array_distinct(find_all(F.lower(text), TERM))
 
-    def describe_all(spans: Column) -> Column:
-        padded = F.concat(F.lit(" " * reach), F.col("text"), F.lit(" " * reach))
-        described = with_excerpts(padded, lambda excerpt: F.transform(spans, lambda span: describe(excerpt, span)))
-        return F.when(F.size(spans) > 0, described)
+    def describe(spans: Column) -> Column:
+        rest = replace_spans(F.col("text"), F.transform(spans, lambda span: span.withField("replacement", F.lit(" "))))
+        described = F.struct(
+            F.array_distinct(F.transform(spans, entity_of)).alias("entities"),
+            F.sort_array(terms_of(F.col("text"))).alias("terms"),
+            F.array_except(terms_of(F.array_join(spans["value"], " ")), terms_of(rest)).alias("covered"),
+        )
+        return F.when(F.size(spans) > 0, F.array(described))
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    return numbered.select("key", "row", F.inline(bind(policy.entities(F.col("text")), describe_all)))
+    holders = numbered.select("key", "row", F.inline(bind(policy.entities(F.col("text")), describe)))
+    return holders.withColumn("context", F.xxhash64("terms"))
+
+
+def _recurring_mentions(holders: DataFrame, n_texts: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each `row` and `entity`, with `n_entity` and `information`, of the entities that have enough contexts.
+
+    Entities that are in just the same documents are disclosed by the same terms, so one stands for them all.
+    A reprinted list of addresses then costs no more than one address.
+    """
+    mentions = holders.select("row", "context", F.explode("entities").alias("entity"))
+    counted = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows_hash"), _recurs(policy)
+    )
+    entities = counted.where("recurs").groupBy("n_entity", "rows_hash").agg(F.min("entity").alias("entity"))
+    entities = entities.select("entity", "n_entity", F.log(n_texts / F.col("n_entity")).alias("information"))
+    return salted_join(mentions, entities, ["entity"], spread_by="row")
 
 
-def _unsafe_forms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The pairs of `entity` and `form` in which the term or generalisation discloses too much."""
-    context = F.xxhash64("terms").alias("context")
-    n_rows, n_contexts = F.count_distinct("row"), F.count_distinct("context").alias("n_contexts")
-    recurs = F.col("n_contexts") >= policy.min_contexts
-    entities = mentions.select("*", context).groupBy("entity").agg(n_rows.alias("n_entity"), n_contexts)
-    recurring = salted_join(mentions, entities.where(recurs), ["entity"], spread_by="row")
-    near = recurring.select("entity", "n_entity", "row", context, F.explode(policy.forms(F.col("terms"))).alias("form"))
-    pairs = near.groupBy("entity", "n_entity", "form").agg(n_rows.alias("n_both"), n_contexts)
-    pairs = materialize(pairs.where(recurs))
+def _suspects(texts: DataFrame, holders: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each mention with every `form` of its document that is rare enough to be unsafe, and that form's `n_form`.
+
+    As `n_both <= n_entity`, an unsafe form has `n_form <= n_entity * (N / n_entity) ** (1 - max_disclosure)`
+    in a corpus of `N` documents. Leaving out the others changes no result.
+    """
+    limit = F.ceil(F.col("n_entity") * F.exp((1 - policy.max_disclosure) * F.col("information")))
+    at_risk = materialize(holders.join(mentions.groupBy("row").agg(F.max(limit).alias("limit")), "row"))
+    held = at_risk.select("row", "limit", F.explode(policy.forms(F.col("terms"))).alias("form"))
 
     forms = texts.select(F.explode(policy.forms(find_all(F.lower("text"), TERM))).alias("form"))
     frequencies = forms.groupBy("form").agg(F.count("*").alias("n_form"))
-    frequencies = frequencies.join(broadcast_if_measured_small(pairs.select("form").distinct()), "form", "left_semi")
-    information = F.log(texts.count() / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("n_form"))
-    scored = salted_join(pairs, frequencies, ["form"], spread_by="entity")
-    return scored.where((disclosed > 0) & (disclosed >= policy.max_disclosure * information)).select("entity", "form")
+    frequencies = materialize(frequencies.where(F.col("n_form") >= policy.min_contexts))
+    rare = look_up(held, frequencies, ["form"], spread_by="row").where(F.col("n_form") <= F.col("limit"))
+    per_document = rare.groupBy("row").agg(F.collect_list(F.struct("form", "n_form")).alias("rare"))
+    within_limit = F.filter("rare", lambda form: form["n_form"] <= limit)
+    return mentions.join(per_document, "row").select(*mentions.columns, F.inline(within_limit))
+
+
+def _unsafe_forms(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The suspects whose term or generalisation discloses too much of their entity."""
+    pairs = suspects.groupBy("entity", "information", "form", "n_form")
+    pairs = pairs.agg(F.count("*").alias("n_both"), _recurs(policy)).where("recurs")
+    disclosed = F.col("information") + F.log(F.col("n_both") / F.col("n_form"))
+    unsafe = pairs.where((disclosed > 0) & (disclosed >= policy.max_disclosure * F.col("information")))
+    return salted_join(suspects, unsafe.select("entity", "form"), ["entity", "form"], spread_by="row", how="left_semi")
+
+
+def _recurs(policy: DisclosurePolicy) -> Column:
+    return (F.count_distinct("context") >= policy.min_contexts).alias("recurs")
 
 
-def _replacements(mentions: DataFrame, unsafe: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _replacements(holders: DataFrame, unsafe: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """For each document that has unsafe terms, a map from those to what is written instead."""
-    at_risk = salted_join(mentions, unsafe.select("entity").distinct(), ["entity"], spread_by="row", how="left_semi")
-    near = materialize(at_risk).select("key", "row", "entity", F.explode(policy.forms(F.col("terms"))).alias("form"))
-    found = salted_join(near, unsafe, ["entity", "form"], spread_by="row", how="left_semi")
-    per_document = found.groupBy("key").agg(F.collect_set("form").alias("forms"))
+    per_row = unsafe.groupBy("row").agg(F.collect_set("form").alias("forms"))
+    per_document = holders.select("key", "row", "covered").dropDuplicates(["key"]).join(per_row, "row")
 
     def entry(term: Column) -> Column:
         broader = policy.generalise(term)
         hides_nothing = F.array_contains("forms", broader) | (F.length(term) <= policy.stem_chars)
         return F.struct(term, F.when(hides_nothing, REMOVED).otherwise(broader))
 
-    terms = F.filter("forms", lambda form: ~form.endswith("*"))
-    return per_document.select("key", F.map_from_entries(F.transform(terms, entry)).alias("replacements"))
+    terms = F.array_except(F.filter("forms", lambda form: ~form.endswith("*")), "covered")
+    exposed = per_document.where(F.size(terms) > 0)
+    return exposed.select("key", F.map_from_entries(F.transform(terms, entry)).alias("replacements"))
 
 
 def _all_spans(text: Column, replacements: Column, policy: DisclosurePolicy) -> Column:
