@@ -24,6 +24,12 @@ def test_sites_count_and_repeats_do_not(spark):
     assert Counter(tuples(result, "doc_id", "text", "n_removed_lines", "line")) == Counter(expected)
 
 
+def test_by_default_a_line_goes_once_four_sites_share_it(spark):
+    rows = [(site, "\n".join(f"on {n} sites" for n in (3, 4, 9) if site < n), f"site {site}") for site in range(9)]
+    result = remove_boilerplate(documents(spark, rows))
+    assert tuples(result, "doc_id", "text") == [(site, "on 3 sites" if site < 3 else "") for site in range(9)]
+
+
 def test_one_copy_of_a_reprinted_text_can_stay(spark):
     rows = [(3, "news\nSign up", "a"), (2, "news\nSign up", "b"), (1, "other\nSign up", "b")]
     result = remove_boilerplate(documents(spark, rows), min_sites=2, keep_first=True)

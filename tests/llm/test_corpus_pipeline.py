@@ -38,12 +38,12 @@ def test_poor_documents_go_and_good_ones_stay(texts):
     assert poor < 0.3 and good > 0.97
 
 
-def test_no_line_of_ten_sources_is_left(results):
+def test_no_line_of_four_sources_is_left(results):
     def widest_spread(rows):
         places = {(line.strip(), row["source"]) for row in rows for line in row["text"].split("\n") if line.strip()}
         return max(Counter(line for line, _ in places).values())
 
-    assert widest_spread(results[2]) < 10 <= widest_spread(results[1])
+    assert widest_spread(results[2]) < 4 and widest_spread(results[1]) >= 10
     assert all(row["n_chars"] == len(row["text"]) for row in results[2] + results[4])
 
 

@@ -11,13 +11,15 @@ from wardloom.llm.columns import bind, row_key, whole_text
 from wardloom.llm.joins import salted_join, with_findings
 from wardloom.session import materialize
 
+MIN_SITES = 4
+
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _STANDARD_ERRORS = 6
 
 
 def remove_boilerplate(
     documents: DataFrame,
-    min_sites: int = 10,
+    min_sites: int = MIN_SITES,
     sketch_bits: int = 10,
     keep_first: bool = False,
     site_column: str = "source",

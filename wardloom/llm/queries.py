@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.llm.boilerplate import remove_boilerplate
+from wardloom.llm.boilerplate import MIN_SITES, remove_boilerplate
 from wardloom.llm.byte_network import ByteNetwork
 from wardloom.llm.licenses import scan_licenses
 from wardloom.llm.main_text import main_text
@@ -26,13 +26,15 @@ from wardloom.session import tune
 
 MIN_QUALITY_SCORE = 0.5
 
-TEXTS_WITHOUT_BOILERPLATE_SQL = r"""
+TEXTS_WITHOUT_BOILERPLATE_SQL = rf"""
 WITH split AS (SELECT doc_id, source, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (
     SELECT *, regexp_replace(line, '^[ \t\v\f\r]+|[ \t\v\f\r]+$', '', 'g') AS trimmed
     FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split)
 ),
-spread AS (SELECT trimmed, trimmed <> '' AND count(DISTINCT source) >= 10 AS removed FROM lines GROUP BY trimmed)
+spread AS (
+    SELECT trimmed, trimmed <> '' AND count(DISTINCT source) >= {MIN_SITES} AS removed FROM lines GROUP BY trimmed
+)
 SELECT doc_id,
        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') AS text,
        count(*) FILTER (removed) AS n_removed_lines
@@ -123,7 +125,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources have."""
+    """Each document's text without the lines that `MIN_SITES` or more sources have."""
     return remove_boilerplate(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_removed_lines")
 
 
