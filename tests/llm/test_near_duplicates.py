@@ -65,6 +65,12 @@ def test_components_of_paths_stars_and_cycles(spark, edges_per_task):
     assert tuples(connected_components(frame(spark, "a long, b long", links), edges_per_task)) == sorted(expected)
 
 
+@pytest.mark.parametrize("edges_per_task", [1, 1000])
+def test_repeated_links_in_a_forest_of_stars_give_one_row_per_node(spark, edges_per_task):
+    links = frame(spark, "a long, b long", [(1, 2), (2, 1), (1, 3), (7, 8), (7, 8), (9, 7)])
+    assert tuples(connected_components(links, edges_per_task)) == [(2, 1), (3, 1), (8, 7), (9, 7)]
+
+
 def test_salting_spreads_a_hot_key_and_changes_no_row(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     facts = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS fact")

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     the paths (Liu and Tarjan, 2019), so the passes grow only with the logarithm of a component's size.
     Every pass is written down. A graph of at most `edges_per_task` edges is finished within one task.
     """
-    edges = materialize(_downward(links))
+    edges = materialize(_downward(links).distinct())
     while edges.count() > edges_per_task:
         moved = materialize(_hook_and_shortcut(edges))
         if moved.where("changed").isEmpty():
