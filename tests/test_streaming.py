@@ -274,6 +274,23 @@ def test_every_raw_record_is_published_under_its_own_lasting_uid(spark):
     assert len({row[2] for row in first}) == len(first) == n_records
 
 
+def test_evenly_split_records_are_published_densely_and_without_a_shuffle(spark, tmp_path):
+    sender, plans = working_copy(spark), []
+
+    class WatchedBroker(topics.FolderBroker):
+        def send(self, messages, *route):
+            plans.append(messages._jdf.queryExecution().optimizedPlan().toString())
+            super().send(messages, *route)
+
+    scans = Exports(spark, TINY).read("url_scans").repartition(spark.sparkContext.defaultParallelism)
+    scans.write.parquet(str(tmp_path / "url_scans.parquet"))
+    broker, recipe = WatchedBroker(spark, sender.path("topics")), active_models(sender)["phishing"].model.recipe
+    finish(producers.publish_records(sender, PHISHING, Exports(spark, tmp_path).stream("url_scans"), recipe, broker))
+    written = Path(sender.root).rglob("part-*.parquet")
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in written} == {"ZSTD"}
+    assert ["Repartition" in plan for plan in plans] == [False, False]
+
+
 def test_messages_keep_their_route_through_kafka_columns(spark):
     sent = frame(spark, "uid string, use_case string, topic string, payload string", [("u", "a-b", "raw", "é")])
     records = topics.to_kafka(sent).selectExpr(

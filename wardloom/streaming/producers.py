@@ -13,9 +13,9 @@ from wardloom.operators.messages import IMAGE, PREPARED, RAW, image_payload, pre
 from wardloom.operators.recipes import Recipe
 from wardloom.operators.sampling import shuffle_rows
 from wardloom.plans.pictures import readable_members
-from wardloom.session import cached, concurrently, spread
+from wardloom.session import cached, concurrently, spread_if_uneven
 from wardloom.sources.archives import PICTURES, read_zipped_csv, rejected, usable
-from wardloom.sources.tables import Table
+from wardloom.sources.tables import DENSE, Table
 from wardloom.sources.workspace import Workspace
 from wardloom.streaming.runner import start
 from wardloom.streaming.topics import Broker
@@ -25,13 +25,13 @@ from wardloom.use_cases import DETECTION, TabularUseCase, UseCase
 def sent_records(workspace: Workspace, use_case: TabularUseCase) -> Table:
     """The ledger of `publish_records`: which line went out under which uid, and with what values."""
     schema = "use_case string, line_id bigint, uid string, sent_label int, inputs array<double>"
-    return workspace.table(f"{use_case.name}_sent_records", schema)
+    return workspace.table(f"{use_case.name}_sent_records", schema, write_options=DENSE)
 
 
 def sent_lines(workspace: Workspace, use_case: TabularUseCase) -> Table:
     """The ledger of `publish_zipped_records`."""
     schema = "archive_id bigint, line_no bigint, uid string, sent_label int, inputs array<double>"
-    return workspace.table(f"{use_case.name}_sent_lines", schema)
+    return workspace.table(f"{use_case.name}_sent_lines", schema, write_options=DENSE)
 
 
 def publish_records(
@@ -45,8 +45,8 @@ def publish_records(
     """Publish a stream of raw records that have a unique, rising `line_id`."""
 
     def handle(batch: DataFrame, tag: str) -> None:
-        line_id = F.col("line_id")
-        identified = spread(batch).withColumns({"uid": record_id(F.lit(use_case.name), line_id), "message_id": line_id})
+        line_id, rows = F.col("line_id"), spread_if_uneven(batch)
+        identified = rows.withColumns({"uid": record_id(F.lit(use_case.name), line_id), "message_id": line_id})
         _send_twins(identified, use_case, recipe, broker, sent_records(workspace, use_case), tag)
 
     return start(workspace, f"publish-{use_case.name}", records, handle, every)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom import schemas
-from wardloom.sources.tables import Table
+from wardloom.sources.tables import DENSE, Table
 
 # More partitions than a Kafka topic is ever given.
 _KAFKA_PARTITIONS = 2**16
@@ -32,7 +32,7 @@ class FolderBroker:
     root: str
 
     def table(self, use_case: str, topic: str) -> Table:
-        return Table(self.spark, f"{self.root}/{use_case}-{topic}", schemas.MESSAGES)
+        return Table(self.spark, f"{self.root}/{use_case}-{topic}", schemas.MESSAGES, write_options=DENSE)
 
     def send(self, messages: DataFrame, use_case: str, topic: str, tag: str) -> None:
         self.table(use_case, topic).append(messages, tag)
