@@ -53,6 +53,18 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     assert inferred.dtypes[:2] == [("n", "bigint"), ("text", "string")]
 
 
+def test_one_reading_numbers_good_lines_without_gaps_and_keeps_bad_ones(spark, tmp_path):
+    # Lines spoilt on purpose for the test: scattered ones, and a long unbroken series.
+    is_good = [number % 7 != 0 and not 1000 < number < 3100 for number in range(5000)]
+    for name, numbers in (("a.csv", range(4000)), ("b.csv", range(4000, 5000))):
+        (tmp_path / name).write_text("n,size\n" + "".join(f"{n},{1 if is_good[n] else 'big'}\n" for n in numbers))
+    read = delimited.read_delimited(spark, str(tmp_path), {"n": "int", "size": "double"})
+    lines, good = delimited.number_lines(read, "position"), [n for n in range(5000) if is_good[n]]
+    assert not any(name.endswith(".csv") for name in lines.inputFiles())
+    assert tuples(archives.usable(lines), "position", "n") == list(enumerate(good, start=1))
+    assert archives.rejected(lines).where("position IS NULL").count() == 5000 - len(good)
+
+
 def test_colliding_names_fail(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Name,NAME\n1,2\n")
     with pytest.raises(ValueError, match="collide"):
