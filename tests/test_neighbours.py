@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from tests.support import SMALL, dicts, frame, run_sql
 from wardloom.operators.neighbours import CELL_ROWS, NeighbourIndex, majority_label
@@ -33,6 +34,24 @@ def test_exact_search_with_ties_copies_outliers_and_split_cells(spark):
     assert found == brute_force(queries, examples, 3)
 
 
+def test_a_query_that_reaches_every_cell_is_not_copied_for_each_in_python(spark, monkeypatch):
+    apply_in_arrow = PandasCogroupedOps.applyInArrow
+
+    def with_size_limit(tiles, pair_up, schema):
+        def checked(lane, block):
+            pairs = pair_up(lane, block)
+            if pairs.nbytes > 3 * (lane.nbytes + block.nbytes):
+                raise MemoryError(f"{pairs.nbytes} bytes of pairs from {lane.nbytes} bytes of queries")
+            return pairs
+
+        return apply_in_arrow(tiles, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", with_size_limit)
+    generator = np.random.default_rng(2)
+    examples, queries = (generator.integers(0, 9, (n, 30)).astype(float) for n in (100, 2500))
+    assert search(spark, queries, examples, 2, cell_rows=12) == brute_force(queries, examples, 2)
+
+
 def test_approximate_search_is_nearly_always_close(spark):
     generator = np.random.default_rng(1)
     examples, queries = generator.normal(size=(4000, 12)), generator.normal(size=(300, 12))
