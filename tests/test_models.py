@@ -80,6 +80,15 @@ def test_a_forest_is_the_mean_of_a_hundred_trees_in_different_groves(spark):
     assert sum(forest.importances()) == pytest.approx(1)
 
 
+def test_a_filter_on_predictions_does_not_walk_the_forest_again(spark, blobs):
+    data, test = blobs
+    predicted = mllib.train_forest(data).predict(test).where("prediction IS NOT NULL")
+    plan = predicted._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("UDF" in step for step in plan)
+    assert not any("Filter" in step and "UDF" in step for step in plan)
+    assert predicted.count() == 60
+
+
 def test_a_training_sample_keeps_rare_classes_whole(spark):
     rows = spark.range(30_000).selectExpr("id AS uid", "int(id > 4) + int(id > 9999) AS label", "array(0d) AS inputs")
     sample = training_set(rows, 1).sample(3000)
