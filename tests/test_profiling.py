@@ -1,4 +1,5 @@
 import math
+from timeit import repeat
 
 import numpy as np
 import pandas as pd
@@ -105,3 +106,12 @@ def test_schema_discovery_tells_json_types_apart(spark):
         (1, "a", "numeric", 2, 0, 1, 0, 1),
         (1, "b", "categorical", 0, 1, 0, 2, 1),
     ]
+
+
+def test_fractions_are_typed_about_as_fast_as_whole_numbers(spark):
+    def seconds(suffix, expected):
+        texts = spark.range(1_000_000, numPartitions=1).selectExpr(f"concat(id, '{suffix}') AS x")
+        assert profiling.infer_types(texts, ["x"]) == {"x": expected}
+        return min(repeat(lambda: profiling.infer_types(texts, ["x"]), number=1, repeat=2))
+
+    assert seconds(".0", "double") < 4 * seconds("", "bigint")
