@@ -89,6 +89,20 @@ def test_a_filter_on_predictions_does_not_walk_the_forest_again(spark, blobs):
     assert predicted.count() == 60
 
 
+def test_a_saved_forest_votes_like_its_groves_without_rebuilding_them(spark, tmp_path, monkeypatch):
+    generator = np.random.default_rng(5)
+    inputs = generator.integers(0, 6, (200, 2)).astype(float)
+    forest = mllib.train_forest(training_set(examples(spark, inputs, inputs[:, 0] + generator.normal(size=200) > 2), 2))
+    on_cuts = examples(spark, inputs / 2, np.zeros(200))
+    expected = np.mean([tuples(grove.predict(on_cuts), "uid", "probability") for grove in forest.groves], axis=0)
+    uri = Model(Recipe(()), forest).save(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(mllib.MllibClassifier, "restore", None)
+        loaded = Model.load(spark, uri).classifier
+        assert np.allclose(tuples(loaded.predict(on_cuts), "uid", "probability"), expected, rtol=0, atol=1e-12)
+    assert loaded.importances() == pytest.approx(forest.importances())
+
+
 def test_a_training_sample_keeps_rare_classes_whole(spark):
     rows = spark.range(30_000).selectExpr("id AS uid", "int(id > 4) + int(id > 9999) AS label", "array(0d) AS inputs")
     sample = training_set(rows, 1).sample(3000)
