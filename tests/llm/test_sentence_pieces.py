@@ -1,6 +1,8 @@
 import tracemalloc
 from hashlib import sha256
+from itertools import permutations
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file
 from tests.support import DIRTY, exported_rows, tuples
-from wardloom.llm import queries
+from wardloom.llm import queries, sentence_pieces
 from wardloom.llm.sentence_pieces import PrefixTableCodec, decode, encode
 
 MODEL = tokenizer_file("piece_bpe_32k.model")
@@ -48,6 +50,30 @@ def test_memory_does_not_grow_with_text_that_has_no_spaces(codec):
     assert retained_bytes < 200_000
 
 
+def watch_tables(codec, monkeypatch):
+    """A list that gains every word for which the codec builds a prefix table."""
+    built, scan = [], codec._automaton.iter
+    monkeypatch.setattr(codec, "_automaton", SimpleNamespace(iter=lambda word: built.append(word) or scan(word)))
+    return built
+
+
+def test_known_words_need_no_new_table_beside_other_punctuation(codec, library, monkeypatch):
+    codec.encode("harbour. lantern,\nmeadow")
+    built, text = watch_tables(codec, monkeypatch), "harbour, lantern.\n\nmeadow lantern"
+    assert codec.encode(text).tolist() == library.encode(text, add_eos=True)
+    assert built == []
+
+
+def test_a_frequent_word_outlasts_a_flood_of_rare_ones(codec, library, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "_MEMO_ENTRIES", 100)
+    codec._words.clear()
+    built = watch_tables(codec, monkeypatch)
+    text = " ".join(f"harbour {''.join(letters)}" for letters in permutations("senior"))
+    assert codec.encode(text).tolist() == library.encode(text, add_eos=True)
+    assert built.count("▁harbour") == 1
+    assert len(codec._words) <= 100
+
+
 def test_odd_and_very_long_texts_are_encoded_and_decoded(spark, library):
     rows = [*ODD_ROWS, (1, prose(1, 50_000)), (2, "ab" * 100_000)]
     coded = documents(spark, rows).withColumn("ids", encode("text", MODEL)).withColumn("back", decode("ids", MODEL))

@@ -23,7 +23,6 @@ from sentencepiece import SentencePieceProcessor
 
 from wardloom.llm.columns import map_values, whole_text
 
-_WORDS = re.compile("▁*[^▁]+|▁+")
 _SPANS_WORDS = re.compile("[^▁]▁")
 _NO_TOKEN = -1
 _MEMO_ENTRIES, _MEMO_WORD_CHARS = 600_000, 32
@@ -67,16 +66,18 @@ class _Stage(NamedTuple):
 
 
 class _Memo(dict):
-    """The results of a function, forgotten whenever there are too many."""
+    """The results of a function. When full, it forgets the newer half, since frequent keys are met early."""
 
     def __init__(self, function: Callable[[Any], Any]):
         super().__init__()
         self._function = function
 
     def __missing__(self, key: Hashable) -> Any:
+        result = self._function(key)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        self[key] = result = self._function(key)
+            for _ in range(_MEMO_ENTRIES // 2):
+                self.popitem()
+        self[key] = result
         return result
 
 
@@ -99,6 +100,7 @@ class PrefixTableCodec:
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._end = array("i", [library.eos_id()]).tobytes()
         self._stages = {token: self._merge_stages(piece) for piece, token in tokens.items()}
+        self._joinable = {pair for piece in tokens for pair in pairwise(piece)}
         self._automaton = ahocorasick.Automaton()
         for piece, token in tokens.items():
             if self._stages[token][-1].first == piece:
@@ -106,14 +108,15 @@ class PrefixTableCodec:
         self._automaton.make_automaton()
         self._words, self._pairs = _WordMemo(self._encode_word), _Memo(self._are_compatible)
 
-        probe = "".join(list(tokens)[::40])
+        probe = "".join(list(tokens)[::40]) + " a  b"
         is_supported = all(map(library.is_byte, self._byte_ids)) and not any(map(_SPANS_WORDS.search, tokens))
         if not is_supported or self.encode(probe).tolist() != library.encode(probe, add_eos=True):
             raise ValueError("The model must be a BPE with byte fallback whose pieces stay within words.")
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, and the end id. No piece spans words, so each distinct word has its own table."""
-        words = _WORDS.findall(self._library.normalize(text))
+        # Normalising turns every space into a mark, so a space can stand for the border before each run of marks.
+        words = self._library.normalize(text).replace("▁", " ▁").replace("▁ ", "▁").split(" ")
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)) + self._end, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -121,6 +124,13 @@ class PrefixTableCodec:
         return self._library.decode(ids.tolist()) if len(ids) else ""
 
     def _encode_word(self, word: str) -> bytes:
+        """No token spans two characters that no piece joins. Cut there, a new word is mostly known parts."""
+        if self._joinable.issuperset(pairwise(word)):
+            return self._encode_by_table(word)
+        cuts = [place for place, pair in enumerate(pairwise(word), start=1) if pair not in self._joinable]
+        return b"".join([self._words[word[start:end]] for start, end in pairwise([0, *cuts, len(word)])])
+
+    def _encode_by_table(self, word: str) -> bytes:
         # The extra last entry serves as the one before the first character.
         last_token, compatible = [_NO_TOKEN] * (len(word) + 1), self._pairs
         for end, (token, size, pair_base) in self._automaton.iter(word):
