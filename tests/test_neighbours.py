@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import PandasCogroupedOps
 
 from tests.support import SMALL, dicts, frame, run_sql
+from wardloom.operators import neighbours
 from wardloom.operators.neighbours import CELL_ROWS, NeighbourIndex, majority_label
 from wardloom.queries import duckdb_sql, scoring
 
@@ -60,6 +61,34 @@ def test_approximate_search_is_nearly_always_close(spark):
     assert np.mean(close) >= 0.95
 
 
+def test_an_approximate_search_joins_once_and_only_with_the_cells_that_it_visits(spark, monkeypatch):
+    apply_in_arrow, n_tiles = PandasCogroupedOps.applyInArrow, spark.sparkContext.accumulator(0)
+
+    def with_count(tiles, pair_up, schema):
+        def counted(lane, block):
+            n_tiles.add(1)
+            return pair_up(lane, block)
+
+        return apply_in_arrow(tiles, counted, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", with_count)
+    examples = np.random.default_rng(3).normal(size=(600, 3))
+    index = NeighbourIndex.build(points(spark, examples), 2, cell_rows=10, branches=10)
+    (found,) = index.search(points(spark, examples[:1]), exact=False).collect()
+    assert found.neighbours[0].uid == "0000"
+    assert (len(index.levels), n_tiles.value) == (2, index.n_probes)
+
+
+def test_broadcast_and_joined_levels_find_the_same_neighbours(spark, monkeypatch):
+    generator, found = np.random.default_rng(4), {}
+    examples, queries = (points(spark, generator.integers(0, 4, (n, 8))) for n in (600, 200))
+    for room in (0, 1000, 10**6):
+        monkeypatch.setattr(neighbours, "_BROADCAST_CENTRE_BYTES", room)
+        index = replace(NeighbourIndex.build(examples, 2, cell_rows=10, branches=10), n_probes=2)
+        found[len(index._top_levels)] = sorted(index.search(queries, exact=False).collect())
+    assert found[0] == found[1] == found[2]
+
+
 def test_fewer_examples_than_neighbours(spark):
     assert search(spark, [[0, 0]], [[3, 4]], 2) == [[(5.0, 0)]]
     assert search(spark, [[0, 0]], [], 2) == []
