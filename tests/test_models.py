@@ -51,6 +51,19 @@ def test_the_kernel_separates_what_no_line_can(spark):
     assert accuracy(dicts(candidates.train(as_trainer(LinearSVC(maxIter=5)), data).predict(test))) < 0.75
 
 
+def test_the_kernel_waves_are_not_cached_beside_the_copy_that_mllib_keeps(blobs, monkeypatch):
+    fit, plans = LinearSVC.fit, []
+
+    def watched_fit(estimator, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(LinearSVC, "fit", watched_fit)
+    data, _ = blobs
+    candidates.train("svc", data.where(data.rows.label != 8))
+    assert ["InMemoryRelation" in plan for plan in plans] == [False]
+
+
 def test_a_tree_does_not_memorise_scattered_wrong_labels(spark):
     generator = np.random.default_rng(3)
     inputs = generator.normal(size=(2000, 4))

@@ -1,9 +1,12 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from wardloom.functions.descent import Point, descend
 from wardloom.functions.identity import DEFAULT_SEED
+from wardloom.functions.perceptron import gradient_sums
 from wardloom.models import network
 from wardloom.models.base import training_set
 from wardloom.models.mllib import fit_estimator
@@ -36,6 +39,23 @@ def test_all_epochs_share_one_reading_of_the_rows(spark):
     assert n_read.value == 100
 
 
+def test_stacks_share_their_matrices_without_affecting_each_other():
+    generator, sizes, allocated = np.random.default_rng(0), [3, 64, 64, 2], []
+    weights = generator.normal(size=4 * 64 + 65 * 64 + 65 * 2)
+    stacks = [(generator.normal(size=(n, 3)), generator.integers(0, 2, n)) for n in (256, 256, 255, 1)]
+
+    def watched():
+        for stack in stacks:
+            tracemalloc.start()
+            yield stack
+            allocated.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+    (together,) = gradient_sums(sizes, weights, watched())
+    assert together == pytest.approx(sum(next(gradient_sums(sizes, weights, [stack])) for stack in stacks), abs=1e-12)
+    assert allocated[1] < np.empty((256, 64)).nbytes
+
+
 def test_descent_follows_a_curved_valley_and_stops_at_its_bottom():
     def valley(weights):
         x, y = weights
